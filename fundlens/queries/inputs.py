@@ -1,0 +1,46 @@
+"""The cleaned inputs that the queries start from."""
+
+from pyspark.sql import DataFrame
+
+from fundlens.cleaning.funds import unique_holdings
+from fundlens.cleaning.prices import calendar_returns, published_prices
+from fundlens.cleaning.transactions import clean_transactions, unique_transactions
+from fundlens.sources import schemas
+from fundlens.sources.folders import InputFolder
+from fundlens.warehouse.rows import dim_fund
+
+
+class FundData(InputFolder):
+    """A folder of raw datasets, offering each in the form that the analyses take."""
+
+    def master(self) -> DataFrame:
+        """The fund master as delivered."""
+        return self.read(schemas.FUND_MASTER)
+
+    def funds(self, *columns: str) -> DataFrame:
+        """The fund dimension, filled from the master's required columns and the given ones."""
+        return dim_fund(self.master().select(*schemas.FUND_MASTER.required, *columns))
+
+    def indices(self) -> DataFrame:
+        """The index closes as delivered."""
+        return self.read(schemas.BENCHMARK_INDICES)
+
+    def prices(self) -> DataFrame:
+        """One published price per fund and day."""
+        return published_prices(self.read(schemas.NAV_HISTORY))
+
+    def calendar_returns(self) -> DataFrame:
+        """One return per fund and calendar day."""
+        return calendar_returns(self.prices())
+
+    def transactions(self, *columns: str) -> DataFrame:
+        """Each cleaned transaction once, with its id and the given columns."""
+        return unique_transactions(self.read(schemas.INVESTOR_TRANSACTIONS), *columns)
+
+    def transactions_with_repeats(self) -> DataFrame:
+        """The cleaned transactions, which saves a shuffle where repeats cannot matter."""
+        return clean_transactions(self.read(schemas.INVESTOR_TRANSACTIONS))
+
+    def holdings(self) -> DataFrame:
+        """Each fund's stocks once per snapshot."""
+        return unique_holdings(self.read(schemas.PORTFOLIO_HOLDINGS))

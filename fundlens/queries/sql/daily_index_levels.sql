@@ -1,0 +1,4 @@
+SELECT index_name, days.date, level
+FROM (SELECT index_name, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+      FROM benchmark_indices GROUP BY index_name) days
+ASOF JOIN index_returns USING (index_name, date)
