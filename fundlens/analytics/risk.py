@@ -15,7 +15,7 @@ from fundlens.conventions import MARKET_PHASES, RISK_FREE_RATE, TAIL_FRACTION, M
 from fundlens.functions.dates import market_phase
 from fundlens.functions.finance import reward_to_risk
 from fundlens.operators.ranking import exact_quantiles, is_at_most_quantile, quantile
-from fundlens.operators.timeseries import with_rolling_moments
+from fundlens.operators.rolling import with_rolling_moments
 from fundlens.runtime import materialize
 
 ROLLING_DAYS = 90

@@ -32,9 +32,13 @@ def risk_profiles(prices: DataFrame, min_returns: int = MIN_RETURNS) -> DataFram
 
 
 def cluster_funds(profiles: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
-    """Add a ``cluster`` label from k-means on the standardised risk profiles."""
+    """Add a ``cluster`` label from k-means on the standardised risk profiles.
+
+    There are never more clusters than different profiles.
+    """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    clusters = profiles.select(*PROFILE_COLUMNS).distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     stages = [
         VectorAssembler(inputCols=PROFILE_COLUMNS, outputCol="profile"),

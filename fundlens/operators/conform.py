@@ -69,6 +69,11 @@ def project_onto(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return cast_columns(rows, types).withColumns(absent).select(*types)
 
 
+def fit_to(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Like :func:`project_onto`, for rows whose columns may go by their aliases."""
+    return project_onto(rename_aliases(rows, types), types)
+
+
 def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, with a costly derived column computed once per row.
 

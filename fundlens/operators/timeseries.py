@@ -36,21 +36,6 @@ def with_drawdown(series: DataFrame, key: str, value: str) -> DataFrame:
     return peaks.withColumn("drawdown", relative_change(value, "running_max"))
 
 
-def with_rolling_moments(series: DataFrame, key: str, value: str, length: int) -> DataFrame:
-    """Add ``rolling_mean`` and ``rolling_std`` of the last ``length`` rows.
-
-    Both are null unless all of those rows have a value. Equal values have a deviation of exactly 0.
-    """
-    frame = in_date_order(key).rowsBetween(1 - length, Window.currentRow)
-    full = F.count(value).over(frame) == length
-    return series.withColumns(
-        {
-            "rolling_mean": F.when(full, F.avg(value).over(frame)),
-            "rolling_std": F.when(full, F.stddev_samp(value).over(frame)),
-        }
-    )
-
-
 def fill_calendar(series: DataFrame, key: str) -> DataFrame:
     """One row per day from a series' first date to its last; an added day copies the row before.
 

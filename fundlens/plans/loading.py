@@ -1,4 +1,4 @@
-"""Building the warehouse from scratch, and publishing its standard reports."""
+"""Building the warehouse from scratch, and asking questions of it."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -11,6 +11,7 @@ from fundlens.plans.summaries import summary
 from fundlens.runtime import run_concurrently
 from fundlens.sources.folders import InputFolder, OutputFolder
 from fundlens.warehouse import reports, schema
+from fundlens.warehouse.integrity import find_orphans
 from fundlens.warehouse.rows import SOURCES, derive, source_of
 from fundlens.warehouse.schema import TableSpec
 from fundlens.warehouse.store import Warehouse
@@ -89,3 +90,14 @@ def run_warehouse_reports(spark: SparkSession, warehouse_dir: str, report_dir: s
         }
     )
     return summary(spark, counts.items(), "report_name string, row_count bigint")
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement on the six warehouse tables."""
+    Warehouse(spark, warehouse_dir).register_views()
+    return spark.sql(statement)
+
+
+def check_foreign_keys(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the fund codes and dates that the stored facts use but the dimensions lack."""
+    return find_orphans(Warehouse(spark, warehouse_dir).read)

@@ -42,3 +42,8 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and name[0] != "_"
     }
+
+
+def run_query(spark: SparkSession, query: str, raw_dir: str) -> DataFrame:
+    """Run one of the ready-made queries on a raw folder."""
+    return all_queries()[query](spark, raw_dir)

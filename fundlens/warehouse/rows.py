@@ -10,7 +10,7 @@ from fundlens.cleaning.prices import published_prices
 from fundlens.cleaning.transactions import clean_transactions
 from fundlens.conventions import VALUATION_DATE
 from fundlens.functions.dates import each_day
-from fundlens.operators.conform import project_onto, rename_aliases
+from fundlens.operators.conform import fit_to
 from fundlens.sources import schemas
 from fundlens.sources.folders import InputFolder
 from fundlens.warehouse import schema
@@ -57,13 +57,14 @@ def dim_fund(master: DataFrame) -> DataFrame:
 
 def fact_nav(deliveries: DataFrame) -> DataFrame:
     """The published prices. Days without one are not filled."""
-    prices = published_prices(project_onto(deliveries, schemas.NAV_HISTORY.columns))
+    prices = published_prices(fit_to(deliveries, schemas.NAV_HISTORY.columns))
     return conform(prices.withColumn("nav_id", fund_day_id(F.col("date"))), schema.FACT_NAV)
 
 
 def fact_transactions(raw: DataFrame) -> DataFrame:
     """Each cleaned transaction once, under the id it came with."""
-    return conform(clean_transactions(raw), schema.FACT_TRANSACTIONS).distinct()
+    cleaned = clean_transactions(fit_to(raw, schemas.INVESTOR_TRANSACTIONS.columns))
+    return conform(cleaned, schema.FACT_TRANSACTIONS).distinct()
 
 
 def fact_performance(sheet: DataFrame, as_of: date = VALUATION_DATE) -> DataFrame:
@@ -100,8 +101,7 @@ def derive(spec: TableSpec, source: DataFrame, as_of: date = VALUATION_DATE) ->
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Map header aliases, keep the table's columns, and drop rows that lack a required value."""
-    fitted = project_onto(rename_aliases(rows, spec.columns), spec.columns)
-    return fitted.dropna(subset=list(spec.required))
+    return fit_to(rows, spec.columns).dropna(subset=list(spec.required))
 
 
 def fund_day_id(day: Column) -> Column:

@@ -1,16 +1,18 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.sources.schemas import ALL_DATASETS, Layout
+from fundlens.cleaning.transactions import clean_transactions
+from fundlens.sources.schemas import ALL_DATASETS, INVESTOR_TRANSACTIONS, Layout
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -39,13 +41,56 @@ def arrow_table(columns: Mapping[str, str], rows: Iterable[Mapping | Sequence])
     return pa.Table.from_pylist(records, schema)
 
 
-def frame(spark: SparkSession, layout: Layout | str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
+def frame(
+    spark: SparkSession, layout: Layout | str, rows: Iterable[Mapping | Sequence]
+) -> DataFrame:
     """A DataFrame of a declared layout, or of columns given as ``"name type, name type"``."""
     if isinstance(layout, str):
         layout = Layout("", dict(column.split() for column in layout.split(",")))
     return spark.createDataFrame(arrow_table(layout.columns, rows))
 
 
+def price_series(spark: SparkSession, navs_by_fund: Mapping[int, Sequence]) -> DataFrame:
+    """Published prices on consecutive days from :func:`day` 0; None leaves a day out."""
+    rows = [
+        (fund, day(offset), float(nav))
+        for fund, navs in navs_by_fund.items()
+        for offset, nav in enumerate(navs)
+        if nav is not None
+    ]
+    return frame(spark, "amfi_code bigint, date date, nav double", rows)
+
+
+def raw_transaction(transaction_id: int, **changes) -> dict:
+    """A valid raw SIP payment, with the given columns changed. A date may be given as a date."""
+    row = {
+        "transaction_id": transaction_id,
+        "investor_id": 1,
+        "amfi_code": 1,
+        "transaction_date": day(0),
+        "transaction_type": "SIP",
+        "amount_inr": 100.0,
+        "units": 1.0,
+        "kyc_status": "Verified",
+        "received_at": moment(0),
+    } | changes
+    if isinstance(row["transaction_date"], date):
+        row["transaction_date"] = row["transaction_date"].isoformat()
+    return row
+
+
+def transactions(spark: SparkSession, *changes: Mapping) -> DataFrame:
+    """Cleaned transactions with ids from 1, each a :func:`raw_transaction` with some changes."""
+    rows = [raw_transaction(number, **change) for number, change in enumerate(changes, start=1)]
+    return clean_transactions(frame(spark, INVESTOR_TRANSACTIONS, rows))
+
+
+def evaluate(spark: SparkSession, function: Callable, data_type: str, values: Iterable) -> list:
+    """The results of a column function for each of the values."""
+    rows = frame(spark, f"place int, value {data_type}", enumerate(values))
+    return [result for _, result in tuples(rows.select("place", function("value")))]
+
+
 def write_dataset(folder: Path, layout: Layout, rows: Iterable[Mapping | Sequence]) -> str:
     """Put a Parquet dataset into a folder, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -60,6 +105,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(records, key=lambda row: [(value is not None, value) for value in row])
 
 
+def close_to(rows: Iterable[Sequence], tolerance: float = 1e-9) -> list:
+    """Expected rows for :func:`tuples`, whose floats may be off by the tolerance."""
+
+    def expect(value: object) -> object:
+        return pytest.approx(value, tolerance, tolerance) if isinstance(value, float) else value
+
+    return [tuple(map(expect, row)) for row in rows]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every dataset in the folder."""
     connection = duckdb.connect()
