@@ -7,6 +7,8 @@ take the join, which Spark spreads over all tasks.
 """
 
 import math
+from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from fundlens.analytics.positions import open_positions
 from fundlens.analytics.risk import tail_risk
 from fundlens.conventions import TAIL_FRACTION
-from fundlens.runtime import materialize, ship_with_tasks
+from fundlens.runtime import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -48,6 +50,7 @@ def portfolio_value_at_risk(
     if (widest or 0) <= max_batched_funds:
         risks = _risk_in_batches(held, returns, batches)
     else:
+        returns = materialize(returns)
         wide = investors.where(F.col("funds") > max_batched_funds)
         risks = _risk_in_batches(
             held.join(wide, "investor_id", "left_anti"), returns, batches
@@ -65,47 +68,74 @@ def _risk_by_join(held: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def _risk_in_batches(held: DataFrame, returns: DataFrame, batches: int) -> DataFrame:
-    batch = F.pmod(F.xxhash64("investor_id"), F.lit(batches))
     moves = F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))
-    series = returns.groupBy(F.col("amfi_code").alias("fund")).agg(moves.alias("moves"))
-    needed = held.select(batch.alias("batch"), F.col("amfi_code").alias("fund")).distinct()
-    histories = needed.join(series, "fund").select(
-        "batch", "fund", "moves.day", "moves.daily_return"
+    pack = F.pandas_udf(_pack_returns, "binary")
+    series = (
+        returns.groupBy(F.col("amfi_code").alias("fund"))
+        .agg(F.min(F.unix_date("date")).alias("first_day"), moves.alias("moves"))
+        .select("fund", "first_day", pack("moves.day", "moves.daily_return").alias("packed"))
     )
+    batch = F.pmod(F.xxhash64("investor_id"), F.lit(batches)).alias("batch")
+    needed = held.select(batch, F.col("amfi_code").alias("fund")).distinct()
+    histories = needed.join(series, "fund").withColumnRenamed("batch", "needed_by")
     return (
-        held.withColumn("batch", batch)
+        spread(held.select("*", batch), "batch")
         .groupBy("batch")
-        .cogroup(histories.groupBy("batch"))
+        .cogroup(spread(histories, "needed_by").groupBy("needed_by"))
         .applyInPandas(_batch_risk, "investor_id bigint, var_95 double, cvar_95 double")
     )
 
 
-def _batch_risk(held: pd.DataFrame, histories: pd.DataFrame) -> pd.DataFrame:
+def _pack_returns(days: pd.Series, returns: pd.Series) -> pd.Series:
+    """Each fund's returns as the bytes of one double per calendar day, NaN where it has none.
+
+    A series is copied to many batches, and bytes are copied far faster than array elements.
+    """
+
+    def pack(own_days: np.ndarray, own_returns: np.ndarray) -> bytes:
+        dense = np.full(np.ptp(own_days) + 1, np.nan)
+        dense[own_days - own_days.min()] = own_returns
+        return dense.tobytes()
+
+    return pd.Series(map(pack, days, returns))
+
+
+class _History(NamedTuple):
+    """A fund's returns from day ``start`` until before ``end``; 0 on days not marked ``known``."""
+
+    start: int
+    end: int
+    returns: np.ndarray
+    known: np.ndarray
+
+    @classmethod
+    def unpack(cls, first_day: int, packed: bytes) -> "_History":
+        dense = np.frombuffer(packed)
+        known = ~np.isnan(dense)
+        return cls(first_day, first_day + len(dense), np.where(known, dense, 0.0), known)
+
+
+def _batch_risk(held: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
     """Value at risk and tail mean of every investor of one batch."""
-    held = held[held["amfi_code"].isin(histories["fund"])].sort_values("amfi_code")
-    if held.empty:
-        return pd.DataFrame()
-    returns, has_return = _return_matrix(histories)
-    fund_rows = pd.Index(histories["fund"]).get_indexer(held["amfi_code"])
-    values = held["market_value"].to_numpy()
-    risks = []
-    for investor, own in held.groupby("investor_id").indices.items():
-        rows = fund_rows[own]
-        results = (values[own] @ returns[rows])[has_return[rows].any(axis=0)]
-        risks.append((investor, *_tail(results)))
+    histories = {row.fund: _History.unpack(row.first_day, row.packed) for row in series.itertuples()}
+    portfolios = defaultdict(list)
+    for row in held.sort_values("amfi_code").itertuples():
+        if row.amfi_code in histories:
+            portfolios[row.investor_id].append((row.market_value, histories[row.amfi_code]))
+    risks = [(investor, *_tail(_daily_results(own))) for investor, own in portfolios.items()]
     return pd.DataFrame(risks, columns=_RISK_COLUMNS)
 
 
-def _return_matrix(histories: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Returns by fund and day, 0 where there is none, and a mask of the real ones."""
-    days = np.sort(pd.unique(np.concatenate(histories["day"].to_list())))
-    returns = np.zeros((len(histories), len(days)))
-    has_return = np.zeros(returns.shape, dtype=bool)
-    for row, fund in enumerate(histories.itertuples()):
-        columns = np.searchsorted(days, fund.day)
-        returns[row, columns] = fund.daily_return
-        has_return[row, columns] = True
-    return returns, has_return
+def _daily_results(portfolio: list[tuple[float, _History]]) -> np.ndarray:
+    """What the positions together gained or lost on each day on which any of them has a return."""
+    start = min(history.start for _, history in portfolio)
+    length = max(history.end for _, history in portfolio) - start
+    results, known = np.zeros(length), np.zeros(length, dtype=bool)
+    for value, history in portfolio:
+        days = slice(history.start - start, history.end - start)
+        results[days] += value * history.returns
+        known[days] |= history.known
+    return results[known]
 
 
 def _tail(results: np.ndarray) -> tuple[float, float]:

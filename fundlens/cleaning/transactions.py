@@ -26,14 +26,16 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_columns(raw: DataFrame, *columns: str) -> DataFrame:
+    """The ``transaction_id`` and the given columns of the cleaned transactions, with repeats."""
+    rows = clean_transactions(raw).select("transaction_id", *columns)
+    return evaluate_once(rows, "transaction_date") if "transaction_date" in columns else rows
+
+
 def unique_transactions(raw: DataFrame, *columns: str) -> DataFrame:
     """Every cleaned transaction once, with its ``transaction_id`` and the given columns.
 
     Rows that share an id are copies. Removing them is the one large shuffle of most analyses,
-    so callers name the columns they need and nothing else is read or moved. A stream remembers
-    only the ids it has seen.
+    so callers name the columns they need and nothing else is read or moved.
     """
-    rows = clean_transactions(raw).select("transaction_id", *columns)
-    if "transaction_date" in columns:
-        rows = evaluate_once(rows, "transaction_date")
-    return rows.dropDuplicates(["transaction_id"]) if rows.isStreaming else rows.distinct()
+    return clean_columns(raw, *columns).distinct()

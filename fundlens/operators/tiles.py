@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.ranking import top_per_group
-from fundlens.runtime import ship_with_tasks
+from fundlens.runtime import ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -70,7 +70,8 @@ def map_tiles(
         right = left if low == high else rows[rows["block"] == high]
         return pd.DataFrame() if left.empty or right.empty else compare(Tile(left, right))
 
-    return copies.groupBy("peer_group", "low", "high").applyInPandas(compare_tile, schema)
+    tile_key = ("peer_group", "low", "high")
+    return spread(copies, *tile_key).groupBy(*tile_key).applyInPandas(compare_tile, schema)
 
 
 def nearest_peers(

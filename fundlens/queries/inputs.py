@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from fundlens.cleaning.funds import unique_holdings
 from fundlens.cleaning.prices import calendar_returns, published_prices
-from fundlens.cleaning.transactions import clean_transactions, unique_transactions
+from fundlens.cleaning.transactions import clean_columns, unique_transactions
 from fundlens.sources import schemas
 from fundlens.sources.folders import InputFolder
 from fundlens.warehouse.rows import dim_fund
@@ -37,9 +37,9 @@ class FundData(InputFolder):
         """Each cleaned transaction once, with its id and the given columns."""
         return unique_transactions(self.read(schemas.INVESTOR_TRANSACTIONS), *columns)
 
-    def transactions_with_repeats(self) -> DataFrame:
-        """The cleaned transactions, which saves a shuffle where repeats cannot matter."""
-        return clean_transactions(self.read(schemas.INVESTOR_TRANSACTIONS))
+    def transactions_with_repeats(self, *columns: str) -> DataFrame:
+        """The same with repeats left in, which saves a shuffle where they cannot matter."""
+        return clean_columns(self.read(schemas.INVESTOR_TRANSACTIONS), *columns)
 
     def holdings(self) -> DataFrame:
         """Each fund's stocks once per snapshot."""

@@ -47,7 +47,11 @@ def local_session(
 ) -> SparkSession:
     """Start a session on this machine, with one shuffle partition per core."""
     cores = cores or os.cpu_count() or 1
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
     return build_session({**local, **(settings or {})})
 
 
@@ -96,6 +100,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by exactly these keys over all shuffle partitions, ahead of heavy computation.
+
+    Left alone, Spark would keep a coarser partitioning that it already has, or merge partitions
+    because they hold few bytes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def run_concurrently(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

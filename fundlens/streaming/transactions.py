@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundlens.analytics import flows, investors
 from fundlens.cleaning.funds import fund_attributes
-from fundlens.cleaning.transactions import clean_transactions, unique_transactions
+from fundlens.cleaning.transactions import clean_columns, clean_transactions
 from fundlens.functions.numbers import is_positive
 from fundlens.functions.vocabulary import KYC_FAILED
 from fundlens.sources.schemas import INVESTOR_TRANSACTIONS, Layout
+from fundlens.streaming.deduplication import first_arrivals
 from fundlens.streaming.runner import Batch, start_job
 
 TRANSACTIONS = Layout(
@@ -73,14 +74,15 @@ def load_transactions(
         batch.append(KYC_ALERTS, graded.where(F.col("kyc_status") == KYC_FAILED))
         batch.append(UNPAID_TRANSACTIONS, unpaid)
 
-    return start_job(arrivals.dropDuplicates(["transaction_id"]), folder, store, interval)
+    return start_job(first_arrivals(arrivals, "transaction_id"), folder, store, interval)
 
 
 def track_daily_flows(
     arrivals: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``daily_fund_flows`` current; a late transaction updates the total of its own date."""
-    transactions = unique_transactions(arrivals, *flows.FLOW_COLUMNS, "received_at")
+    cleaned = clean_columns(arrivals, *flows.FLOW_COLUMNS, "received_at")
+    transactions = first_arrivals(cleaned, "transaction_id")
 
     def store(batch: Batch) -> None:
         batch.upsert(DAILY_FLOWS, batch.rows)
@@ -95,7 +97,8 @@ def track_sip_continuity(
 
     A late payment can clear the status again. Staying at risk raises no further alert.
     """
-    transactions = unique_transactions(arrivals, *investors.SIP_COLUMNS)
+    sips = investors.dated_sips(clean_columns(arrivals, *investors.SIP_COLUMNS))
+    transactions = first_arrivals(sips, "transaction_id")
 
     def store(batch: Batch) -> None:
         # Alerts come first, while the stored statuses are still those before this batch.
