@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fundlens.conventions import GILT_INDEX, MARKET_INDEX
 from fundlens.functions.finance import relative_change
-from fundlens.functions.numbers import is_positive
-from fundlens.operators.timeseries import fill_calendar, fill_forward, with_returns
+from fundlens.functions.numbers import is_finite, is_positive
+from fundlens.operators.timeseries import with_returns
 
 MIN_ALIGNED_DAYS = 10
 
@@ -20,9 +20,9 @@ def index_closes(indices: DataFrame) -> DataFrame:
 
 
 def conflicting_closes(indices: DataFrame) -> DataFrame:
-    """The days on which an index was given two different valid closes."""
+    """The days on which an index was given two different closes."""
     return (
-        indices.where(is_positive("close_value"))
+        indices.where(is_finite("close_value"))
         .groupBy("index_name", "date")
         .agg(F.min("close_value").alias("lowest"), F.max("close_value").alias("highest"))
         .where(F.col("lowest") < F.col("highest"))
@@ -58,16 +58,6 @@ def benchmark_returns(
     return indices.groupBy("date").agg(*closes).withColumns(returns)
 
 
-def daily_index_levels(indices: DataFrame) -> DataFrame:
-    """Each index's level on every calendar day from its first listing to its last.
-
-    Unlisted days and listed days without a valid close take the latest earlier close.
-    """
-    valid_close = F.when(is_positive("close_value"), F.col("close_value"))
-    listed = indices.groupBy("index_name", "date").agg(F.max(valid_close).alias("level"))
-    return fill_calendar(fill_forward(listed, "index_name", ["level"]), "index_name")
-
-
 def align_with_benchmarks(
     prices: DataFrame, benchmarks: DataFrame, min_days: int = MIN_ALIGNED_DAYS
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from fundlens.conventions import MARKET_PHASES, MarketPhase
 from fundlens.functions.dates import market_phase
 from fundlens.functions.numbers import finite_or_null
 from fundlens.functions.vocabulary import is_sip
-from fundlens.operators.ranking import exact_quantiles
+from fundlens.operators.quantiles import exact_quantiles
+from fundlens.operators.timeseries import fill_calendar, fill_forward
 from fundlens.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -41,6 +42,22 @@ def aum_by_year(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def time_weighted_aum(snapshots: DataFrame) -> DataFrame:
+    """Each fund house's assets and number of schemes per year, averaged over the days.
+
+    Snapshots are unevenly spaced, so their plain mean overweights the busy part of a year. Here a
+    figure holds until the next one is reported, from a house's first snapshot to its last.
+    """
+    figures = ["aum_crore", "num_schemes"]
+    reported = snapshots.select("fund_house", "date", *figures).distinct()
+    daily = fill_calendar(fill_forward(reported, "fund_house", figures), "fund_house")
+    return daily.groupBy(F.year("date").alias("year"), "fund_house").agg(
+        F.count("aum_crore").alias("days_covered"),
+        F.avg("aum_crore").alias("avg_aum"),
+        F.avg("num_schemes").alias("avg_schemes"),
+    )
+
+
 def sip_inflow_trend(inflows: DataFrame) -> DataFrame:
     """The industry's SIP inflow per month, in order, with the latest month marked."""
     latest = inflows.agg(F.max("month")).scalar()

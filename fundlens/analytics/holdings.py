@@ -1,4 +1,4 @@
-"""What the funds own: concentration by stock and by sector."""
+"""What the funds own: concentration by stock and by sector, and turnover."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +44,40 @@ def sector_allocation(holdings: DataFrame) -> DataFrame:
     return sectors.withColumn("share", F.try_divide("weight_pct", total))
 
 
+def portfolio_turnover(holdings: DataFrame) -> DataFrame:
+    """How much each fund's portfolio changed since its previous snapshot.
+
+    ``turnover_pct`` is half the sum of all changes in weight, so replacing everything gives 100.
+    Holdings without a weight are left out. Each holding counts once for its own snapshot and once
+    against the next, which finds entries and exits without an outer join.
+    """
+    weighted = holdings.where(F.col("weight_pct").isNotNull())
+    in_order = Window.partitionBy("amfi_code").orderBy("portfolio_date")
+    snapshots = weighted.select("amfi_code", "portfolio_date").distinct()
+    neighbours = snapshots.withColumns(
+        {
+            "before": F.lag("portfolio_date").over(in_order),
+            "after": F.lead("portfolio_date").over(in_order),
+        }
+    )
+    sides = F.stack(
+        F.lit(2), "portfolio_date", "before", F.lit(1), "after", "portfolio_date", F.lit(-1)
+    )
+    period = ["amfi_code", "portfolio_date", "previous_date"]
+    stocks = (
+        weighted.join(neighbours, ["amfi_code", "portfolio_date"])
+        .select("amfi_code", "stock_symbol", "weight_pct", sides.alias(*period[1:], "sign"))
+        .dropna(subset=period)
+        .groupBy(*period, "stock_symbol")
+        .agg(F.sum("sign").alias("net"), F.sum(F.col("sign") * F.col("weight_pct")).alias("change"))
+    )
+    return stocks.groupBy(*period).agg(
+        F.count_if(F.col("net") > 0).alias("stocks_entered"),
+        F.count_if(F.col("net") < 0).alias("stocks_exited"),
+        (F.sum(F.abs("change")) / 2).alias("turnover_pct"),
+    )
+
+
 def _herfindahl() -> Column:
     """Aggregate: the Herfindahl-Hirschman index, the sum of the squared weights as fractions."""
     fraction = F.col("weight_pct") / 100

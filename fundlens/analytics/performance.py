@@ -1,16 +1,27 @@
 """How funds have done: growth, risk-adjusted return, drawdown and fit to an index."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.analytics.benchmarks import MIN_ALIGNED_DAYS, index_closes
 from fundlens.cleaning.funds import fund_attributes
-from fundlens.conventions import CALENDAR_DAYS_PER_YEAR, RISK_FREE_RATE, TRADING_DAYS_PER_YEAR
+from fundlens.conventions import (
+    CALENDAR_DAYS_PER_YEAR,
+    RISK_FREE_RATE,
+    TRADING_DAYS_PER_YEAR,
+    VALUATION_DATE,
+)
 from fundlens.functions import finance
 from fundlens.operators.ranking import with_percentile_rank
-from fundlens.operators.timeseries import with_drawdown, with_returns
+from fundlens.operators.timeseries import in_date_order, up_to_date, with_drawdown, with_returns
 from fundlens.runtime import materialize
 
+MIN_EPISODE_DEPTH = 0.05
+TRAILING_MONTHS = {"return_1m": 1, "return_3m": 3, "return_6m": 6, "return_1y": 12, "return_3y": 36}
+
 
 def fund_metrics(
     aligned: DataFrame, master: DataFrame, risk_free_rate: float = RISK_FREE_RATE
@@ -94,6 +105,57 @@ def drawdown_trough(prices: DataFrame) -> DataFrame:
     )
 
 
+def drawdown_episodes(prices: DataFrame, min_depth: float = MIN_EPISODE_DEPTH) -> DataFrame:
+    """Every fall of at least ``min_depth`` from a peak: its dates, depth and time under water.
+
+    An episode ends with the first price that regains the peak. One that has not ended has no
+    ``recovery_date``, and its days are counted up to the fund's last price.
+    """
+    peak_date = F.max(F.when(F.col("drawdown") == 0, F.col("date"))).over(up_to_date("amfi_code"))
+    worst = F.min(F.struct("drawdown", "date"))
+    recovery_date = F.max_by("next_date", "date")
+    until = F.coalesce(recovery_date, F.max("date"))
+    return (
+        with_drawdown(prices, "amfi_code", "nav")
+        .withColumn("next_date", F.lead("date").over(in_date_order("amfi_code")))
+        .withColumn("peak_date", peak_date)
+        .groupBy("amfi_code", "peak_date")
+        .agg(
+            worst["date"].alias("trough_date"),
+            recovery_date.alias("recovery_date"),
+            worst["drawdown"].alias("drawdown"),
+            F.datediff(until, "peak_date").alias("days_under_water"),
+        )
+        .where(F.col("drawdown") <= -min_depth)
+    )
+
+
+def trailing_returns(
+    prices: DataFrame, as_of: date = VALUATION_DATE, horizons: Mapping[str, int] = TRAILING_MONTHS
+) -> DataFrame:
+    """Each fund's point-to-point returns up to a day, as a fact sheet shows them.
+
+    Both ends use the price in force on their day. Returns over more than a year are annualised,
+    and a fund that is younger than a horizon has none for it.
+    """
+
+    def price_in_force(months_back: int) -> Column:
+        reached = F.col("date") <= F.add_months(F.lit(as_of), -months_back)
+        return F.max_by("nav", F.when(reached, F.col("date")))
+
+    def trailing(months: int) -> Column:
+        return F.pow(price_in_force(0) / price_in_force(months), min(1.0, 12 / months)) - 1
+
+    return (
+        prices.where(F.col("date") <= as_of)
+        .groupBy("amfi_code")
+        .agg(
+            F.max("date").alias("nav_date"),
+            *[trailing(months).alias(name) for name, months in horizons.items()],
+        )
+    )
+
+
 def trading_day_growth(prices: DataFrame) -> DataFrame:
     """Each fund's compound annual growth, counting every new price as one trading day."""
     ends = prices.groupBy("amfi_code").agg(

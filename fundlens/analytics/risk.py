@@ -14,7 +14,7 @@ from fundlens.cleaning.funds import fund_attributes
 from fundlens.conventions import MARKET_PHASES, RISK_FREE_RATE, TAIL_FRACTION, MarketPhase
 from fundlens.functions.dates import market_phase
 from fundlens.functions.finance import reward_to_risk
-from fundlens.operators.ranking import exact_quantiles, is_at_most_quantile, quantile
+from fundlens.operators.quantiles import exact_quantiles, is_at_most_quantile, quantile
 from fundlens.operators.rolling import with_rolling_moments
 from fundlens.runtime import materialize
 

@@ -6,7 +6,7 @@ class FundlensError(Exception):
 
 
 class ConfigurationError(FundlensError):
-    """The Spark session lacks a setting that the job needs."""
+    """The session's settings or the given folders do not allow the job to run safely."""
 
 
 class MissingInputError(FundlensError):

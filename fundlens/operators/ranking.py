@@ -1,24 +1,13 @@
-"""Top rows, ranks and exact quantiles of groups of any size.
+"""Top rows and ranks within groups of any size, without sorting a whole group in one task."""
 
-A plain window would sort a whole group in one task. Ranks and quantiles instead cut the number
-line into narrow bands, count the rows per band, and sort only the distinct values inside a band.
-The bands follow from the values alone, so a retried task always finds the same ones.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions import ColumnOrName, as_column
+from fundlens.functions import ColumnOrName
 from fundlens.runtime import materialize
 
-# Each band is about 0.05% wider than the one before, from magnitudes of 1e-12 upwards.
-_BANDS_PER_E_FOLD = 2048
-_SMALLEST_MAGNITUDE = 1e-12
-
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
@@ -38,23 +27,31 @@ def first_per_group(
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``position``, which numbers all rows from 1 in the given order.
+def with_running_count(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], weight: str | None = None
+) -> DataFrame:
+    """Add ``preceding``, the number of earlier rows in the group, and the group's ``total``.
 
-    The rows are cut into ranges and numbered within each, on top of the sizes of the ranges
-    before it. Spark picks the ranges by sampling, so they are written down before they are used.
+    Keys must not be null, and ``order`` must leave no ties. A row counts ``weight`` times if that
+    is given. Rows are cut into ranges of similar size and counted within each, on top of the sizes
+    of the ranges before. Spark picks the ranges by sampling, so they are stored before use.
     """
+    size = F.col(weight) if weight else F.lit(1)
     ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    )
+    # This window sees at most one row per shuffle partition.
+    group = Window.partitionBy(*keys)
+    offsets = ranged.groupBy(*keys, "_range").agg(
+        (F.sum(F.sum(size)).over(group.orderBy("_range")) - F.sum(size)).alias("_offset"),
+        F.sum(F.sum(size)).over(group).alias("total"),
     )
-    # One row per shuffle partition, so this window and the broadcast are small.
-    before = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
-    offsets = ranged.groupBy("_range").count().select("_range", before.alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    within_range = F.sum(size).over(Window.partitionBy(*keys, "_range").orderBy(*order)) - size
     return (
-        ranged.join(F.broadcast(offsets), "_range")
-        .withColumn("position", F.col("_before") + within)
-        .drop("_range", "_before")
+        ranged.withColumn("preceding", within_range)
+        .join(offsets, [*keys, "_range"])
+        .withColumn("preceding", F.col("preceding") + F.col("_offset"))
+        .drop("_range", "_offset")
     )
 
 
@@ -62,90 +59,15 @@ def with_percentile_rank(rows: DataFrame, keys: Sequence[str], value: str) -> Da
     """Add ``percentile_rank`` in (0, 1] and ``peer_count``, the number of values in the group.
 
     The rank is the row's position by ascending value, from 1, divided by ``peer_count``. Equal
-    values share the mean of their positions. Rows with a null key or value get nulls. ``rows``
-    is read three times, so it should be cheap or materialized.
+    values share the mean of their positions and are ranked once, however many there are. Rows
+    with a null key or value get nulls. ``rows`` is read twice and should be materialized.
     """
-    banded = _banded(rows, keys, value, F.lit(1))
-    positions = _positions(banded, _bands(banded, keys), keys, value)
-    mean_position = F.col("below") + (F.col("ties") + 1) / 2
-    ranks = positions.select(
+    values = rows.dropna(subset=[*keys, value]).groupBy(*keys, value).count()
+    mean_position = F.col("preceding") + (F.col("count") + 1) / 2
+    ranks = with_running_count(values, keys, [value], weight="count").select(
         *keys,
         value,
         F.col("total").alias("peer_count"),
         (mean_position / F.col("total")).alias("percentile_rank"),
     )
     return rows.join(ranks, [*keys, value], "left")
-
-
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    fractions: Mapping[str, float],
-    weight: str | None = None,
-) -> DataFrame:
-    """One row per group, with a linearly interpolated quantile for each named fraction.
-
-    A row counts ``weight`` times if that is given. Null keys and values are skipped. ``rows`` is
-    scanned twice, and only the few bands that hold a quantile are ever shuffled.
-    """
-    banded = _banded(rows, keys, value, F.col(weight) if weight else F.lit(1))
-    wanted = reduce(or_, [_band_holds(fraction) for fraction in fractions.values()])
-    bands = materialize(_bands(banded, keys).where(wanted))
-    quantiles = [quantile(value, fraction).alias(name) for name, fraction in fractions.items()]
-    return _positions(banded, bands, keys, value).groupBy(*keys).agg(*quantiles)
-
-
-def quantile(value: ColumnOrName, fraction: float) -> Column:
-    """Aggregate: the interpolated quantile of rows that know their place in the group.
-
-    The rows need ``below``, the number of smaller values, and ``total``, the number of values.
-    """
-    lower = F.max(F.when(is_at_most_quantile(fraction), as_column(value)))
-    upper = F.max(F.when(F.col("below") <= F.ceil(_position(fraction)), as_column(value)))
-    return lower + (upper - lower) * F.max(_position(fraction) - F.floor(_position(fraction)))
-
-
-def is_at_most_quantile(fraction: float) -> Column:
-    """Whether a row's value is at or below :func:`quantile`, decided without rounding error."""
-    return F.col("below") <= _position(fraction)
-
-
-def _position(fraction: float) -> Column:
-    return (F.col("total") - 1) * fraction
-
-
-def _band_holds(fraction: float) -> Column:
-    """Whether a band holds one of the two values that the quantile lies between."""
-    start, position = F.col("band_start"), _position(fraction)
-    return (start <= F.ceil(position)) & (position < start + F.col("band_size"))
-
-
-def _banded(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
-    magnitude = F.floor(F.log1p(F.abs(value) / _SMALLEST_MAGNITUDE) * _BANDS_PER_E_FOLD)
-    return rows.dropna(subset=[*keys, value]).select(
-        *keys, value, (F.signum(value) * magnitude).alias("band"), weight.alias("weight")
-    )
-
-
-def _bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and band: its size, the number of values before it, and the group's size."""
-    group = Window.partitionBy(*keys)
-    sizes = banded.groupBy(*keys, "band").agg(F.sum("weight").alias("band_size"))
-    return sizes.withColumns(
-        {
-            "band_start": F.sum("band_size").over(group.orderBy("band")) - F.col("band_size"),
-            "total": F.sum("band_size").over(group),
-        }
-    )
-
-
-def _positions(banded: DataFrame, bands: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per distinct value in the given bands: its ``ties``, the values ``below`` it, the total."""
-    counts = (
-        banded.join(bands, [*keys, "band"])
-        .groupBy(*keys, "band_start", "total", value)
-        .agg(F.sum("weight").alias("ties"))
-    )
-    within_band = F.sum("ties").over(Window.partitionBy(*keys, "band_start").orderBy(value))
-    return counts.withColumn("below", F.col("band_start") + within_band - F.col("ties"))

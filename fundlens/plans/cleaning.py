@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlens.cleaning.funds import clean_rating_sheet
 from fundlens.cleaning.prices import calendar_prices, conflicting_prices, published_prices
 from fundlens.cleaning.transactions import clean_transactions
+from fundlens.errors import ConfigurationError
 from fundlens.operators.conform import project_onto
 from fundlens.plans.summaries import summary
 from fundlens.runtime import run_concurrently
-from fundlens.sources import schemas
+from fundlens.sources import schemas, storage
 from fundlens.sources.folders import InputFolder, OutputFolder
 
 CLEANED_SUFFIX = "_cleaned"
@@ -22,6 +23,8 @@ def clean_raw_folder(spark: SparkSession, raw_dir: str, processed_dir: str) -> D
     CSV datasets without a declared layout are cleaned too, and other files are ignored. A known
     dataset that is missing is reported and does not stop the rest.
     """
+    if storage.is_same_location(spark, raw_dir, processed_dir):
+        raise ConfigurationError("Cleaning into the raw folder itself could overwrite raw data")
     inputs, processed = InputFolder(spark, raw_dir), OutputFolder(spark, processed_dir)
     readers = {
         layout.name: partial(inputs.read_as_delivered, layout)

@@ -20,6 +20,11 @@ def aum_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.aum_by_year(FundData(spark, data_dir).read(schemas.AUM_BY_FUND_HOUSE))
 
 
+def time_weighted_aum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund house's assets per year, with every snapshot weighted by how long it held."""
+    return exploration.time_weighted_aum(FundData(spark, data_dir).read(schemas.AUM_BY_FUND_HOUSE))
+
+
 def sip_inflow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry's monthly SIP inflows, with the latest month marked."""
     return exploration.sip_inflow_trend(FundData(spark, data_dir).read(schemas.MONTHLY_SIP_INFLOWS))

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from fundlens.cleaning.funds import unique_holdings
+from fundlens.cleaning.funds import fund_attributes, unique_holdings
 from fundlens.cleaning.prices import calendar_returns, published_prices
 from fundlens.cleaning.transactions import clean_columns, unique_transactions
 from fundlens.sources import schemas
 from fundlens.sources.folders import InputFolder
-from fundlens.warehouse.rows import dim_fund
+from fundlens.warehouse.rows import conform
+from fundlens.warehouse.schema import DIM_FUND
 
 
 class FundData(InputFolder):
@@ -18,8 +19,8 @@ class FundData(InputFolder):
         return self.read(schemas.FUND_MASTER)
 
     def funds(self, *columns: str) -> DataFrame:
-        """The fund dimension, filled from the master's required columns and the given ones."""
-        return dim_fund(self.master().select(*schemas.FUND_MASTER.required, *columns))
+        """The fund dimension, with its required columns and the given ones of the master."""
+        return conform(fund_attributes(self.master(), *DIM_FUND.required, *columns), DIM_FUND)
 
     def indices(self) -> DataFrame:
         """The index closes as delivered."""

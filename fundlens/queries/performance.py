@@ -14,11 +14,6 @@ def benchmark_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.export_benchmarks(spark, data_dir, scratch_folder(spark, "reports"))
 
 
-def daily_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every index's level on every calendar day, carried over holidays and missing closes."""
-    return benchmarks.daily_index_levels(FundData(spark, data_dir).indices())
-
-
 def aligned_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's daily returns beside those of the two benchmarks."""
     return _aligned(FundData(spark, data_dir))
@@ -63,6 +58,16 @@ def drawdown_trough(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.drawdown_trough(FundData(spark, data_dir).prices())
 
 
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fall of 5% or more from a peak, with the time it took to recover."""
+    return performance.drawdown_episodes(FundData(spark, data_dir).prices())
+
+
+def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's returns over the last month, quarter, half year, year and three years."""
+    return performance.trailing_returns(FundData(spark, data_dir).prices())
+
+
 def cagr_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's growth per year of 252 trading days."""
     return performance.trading_day_growth(FundData(spark, data_dir).prices())

@@ -24,6 +24,11 @@ def sector_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdings.sector_allocation(FundData(spark, data_dir).holdings())
 
 
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each fund's portfolio changed from one snapshot to the next."""
+    return holdings.portfolio_turnover(FundData(spark, data_dir).holdings())
+
+
 def portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three funds of each fund's sub-category that most duplicate its holdings."""
     data = FundData(spark, data_dir)

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning.funds import RETURN_COLUMNS
+from fundlens.cleaning.prices import conflicting_prices, winning_deliveries
 from fundlens.plans import cleaning, ingestion, inspection
+from fundlens.quality import price_feed
 from fundlens.runtime import scratch_folder
 from fundlens.sources import distributor_files, schemas
 from fundlens.sources.folders import InputFolder, OutputFolder
@@ -41,6 +43,17 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.check_keys(spark, data_dir)
 
 
+def price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fund-days that were delivered with different valid prices."""
+    return conflicting_prices(InputFolder(spark, data_dir).read(schemas.NAV_HISTORY))
+
+
+def price_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late prices, gaps, standstills and suspect jumps in each fund's series."""
+    deliveries = InputFolder(spark, data_dir).read(schemas.NAV_HISTORY)
+    return price_feed.price_feed_health(winning_deliveries(deliveries))
+
+
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One price per fund and calendar day, as stored in the processed folder."""
     return _cleaned(spark, data_dir, schemas.NAV_HISTORY)

@@ -50,6 +50,7 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return build_session({**local, **(settings or {})})

@@ -29,6 +29,7 @@ FIELD_PARSERS = {
     "kyc_status": standard_kyc,
 }
 
+_ORIGIN = ("file_id", "file_name", "received_at")
 _LINES_PER_CHUNK = 2048
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -62,35 +63,27 @@ def parse_lines(files: DataFrame) -> DataFrame:
     ``reason`` says why a line is refused and is null for an accepted one. Lines are dealt out in
     chunks before they are parsed, so one huge file is shared among tasks.
     """
+    places = [F.array_position("header", name).cast("int") - 1 for name in FIELD_PARSERS]
     lines = (
         inspect_files(files)
         .where(F.col("status") == READ)
-        .select(
-            "file_id",
-            "file_name",
-            "received_at",
-            "header",
-            F.posexplode(F.split("content", r"\r?\n")).alias("offset", "line"),
-        )
+        .withColumns({"width": F.size("header"), "places": F.array(*places)})
+        .select(*_ORIGIN, "width", "places", F.posexplode(F.split("content", r"\r?\n")))
+        .withColumnsRenamed({"pos": "offset", "col": "line"})
         .where((F.col("offset") > 0) & (strip("line") != ""))
         .repartition("file_id", F.floor(F.col("offset") / _LINES_PER_CHUNK))
     )
     split = evaluate_once(lines.withColumn("fields", _split_fields(F.col("line"))), "fields")
-    typed = split.withColumns({name: _field(name) for name in FIELD_PARSERS}).withColumns(
-        {name: parse(name) for name, parse in FIELD_PARSERS.items()}
+    # The line's texts in the order of FIELD_PARSERS; null where blank or not in the file.
+    texts = F.transform("places", lambda place: strip_to_null(F.get("fields", place)))
+    typed = evaluate_once(split.withColumn("texts", texts), "texts").withColumns(
+        {name: parse(F.col("texts")[n]) for n, (name, parse) in enumerate(FIELD_PARSERS.items())}
     )
-    reason = F.when(F.size("fields") != F.size("header"), MALFORMED).when(
+    reason = F.when(F.size("fields") != F.col("width"), MALFORMED).when(
         F.coalesce("amount", F.lit(0.0)) <= 0, BAD_AMOUNT
     )
-    return typed.select(
-        "file_id",
-        "file_name",
-        "received_at",
-        (F.col("offset") + 1).alias("line_no"),
-        "line",
-        *FIELD_PARSERS,
-        reason.alias("reason"),
-    )
+    line_no = (F.col("offset") + 1).alias("line_no")
+    return typed.select(*_ORIGIN, line_no, "line", *FIELD_PARSERS, reason.alias("reason"))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -118,12 +111,6 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     return statuses.join(counts, "file_id", "left").fillna(0, subset=list(tallies))
 
 
-def _field(name: str) -> Column:
-    """A line's value in the column that its file calls ``name``; null if absent or blank."""
-    position = F.array_position("header", name).cast("int")
-    return strip_to_null(F.get("fields", position - 1))
-
-
 def _split_fields(line: Column) -> Column:
     """The fields of one CSV record. Only lines with quotes need more than a plain split."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))

@@ -49,7 +49,7 @@ class InputFolder:
                 f"No CSV or Parquet dataset in {self.path} for: {', '.join(missing)}"
             )
 
-    def read(self, layout: Layout, needing: Iterable[str] = ()) -> DataFrame:
+    def read(self, layout: Layout, needing: Collection[str] = ()) -> DataFrame:
         """Exactly the declared columns.
 
         Those that were not delivered are null, unless the layout requires them or the caller is
@@ -63,16 +63,18 @@ class InputFolder:
         readers = {layout.name: partial(self.read, layout) for layout in layouts}
         return list(run_concurrently(self.spark, readers).values())
 
-    def read_as_delivered(self, layout: Layout, needing: Iterable[str] = ()) -> DataFrame:
+    def read_as_delivered(self, layout: Layout, needing: Collection[str] = ()) -> DataFrame:
         """All delivered columns and no others; declared ones get their declared name and type."""
         self.require(layout)
         entry, *rivals = self._entries_of(layout)
         if rivals:
             raise LayoutError(f"{layout.name} is in {self.path} twice: {entry} and {rivals[0]}")
         rows = rename_aliases(self._open(entry), layout.columns)
-        missing = [name for name in (*layout.required, *needing) if name not in rows.columns]
-        if missing:
-            raise LayoutError(f"{entry} in {self.path} lacks the columns {', '.join(missing)}")
+        absent = [name for name in layout.columns if name not in rows.columns]
+        if vital := [name for name in absent if name in (*layout.required, *needing)]:
+            raise LayoutError(f"{entry} in {self.path} lacks the columns {', '.join(vital)}")
+        if absent:
+            log.warning("%s in %s comes without %s", entry, self.path, ", ".join(absent))
         return cast_columns(rows, layout.columns)
 
     def other_csv_names(self, known: Iterable[Layout]) -> list[str]:

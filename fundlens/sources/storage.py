@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def is_same_location(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths, each relative or a full URI, name the same place."""
+    resolved = [_resolve(spark, location) for location in (one, other)]
+    return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, path = _resolve(spark, location)

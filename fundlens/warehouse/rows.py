@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.funds import clean_rating_sheet
@@ -50,9 +50,13 @@ def dim_date(
 def dim_fund(master: DataFrame) -> DataFrame:
     """The funds that have a house and a name.
 
-    Only exact copies are merged, so two different rows for one fund fail the key check.
+    Only exact copies are merged. Different rows for one fund all stay, even incomplete ones, so
+    that they fail the key check.
     """
-    return conform(master.distinct(), schema.DIM_FUND)
+    funds = fit_to(master.distinct(), schema.DIM_FUND.columns)
+    complete = F.col("fund_house").isNotNull() & F.col("scheme_name").isNotNull()
+    disputed = F.count("*").over(Window.partitionBy("amfi_code")) > 1
+    return funds.withColumn("keep", complete | disputed).where("keep").drop("keep")
 
 
 def fact_nav(deliveries: DataFrame) -> DataFrame:

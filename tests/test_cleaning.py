@@ -4,11 +4,14 @@ import logging
 import math
 
 import pyarrow.parquet as pq
+import pytest
 
 from fundlens.cleaning import funds, prices
 from fundlens.cleaning.transactions import clean_transactions, unique_transactions
+from fundlens.errors import ConfigurationError
 from fundlens.plans import cleaning, inspection
 from fundlens.quality import violations
+from fundlens.quality.price_feed import price_feed_health
 from fundlens.quality.profile import profile_dataset
 from fundlens.queries.preparation import profile_raw_datasets
 from fundlens.sources import schemas
@@ -105,6 +108,17 @@ def test_a_folder_is_cleaned_dataset_by_dataset(spark, tmp_path, caplog):
     assert "fund_master is missing" in caplog.text
 
 
+def test_a_raw_folder_is_never_cleaned_into_itself(spark, tmp_path):
+    with pytest.raises(ConfigurationError):
+        cleaning.clean_raw_folder(spark, str(tmp_path), f"{tmp_path.as_uri()}/")
+
+
+def test_feed_health_shows_late_prices_gaps_standstills_and_jumps(spark):
+    navs = {0: 10.0, 1: 10.1, 2: 10.1, 9: 10.1, 10: 101.0}
+    winners = frame(spark, schemas.NAV_HISTORY, [(1, day(n), navs[n], moment(48)) for n in navs])
+    assert tuples(price_feed_health(winners)) == [(1, day(10), 5, 2, 7, 8, 1)]
+
+
 def test_a_profile_counts_gaps_and_repeats(spark):
     rows = frame(
         spark,

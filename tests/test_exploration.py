@@ -8,7 +8,7 @@ from fundlens.analytics import exploration
 from fundlens.plans.exploration import FINDINGS_FILE, INPUTS, write_findings
 from fundlens.queries.sql import with_dependencies
 from fundlens.sources import schemas
-from tests.support import duck, frame, transactions, tuples, write_dataset
+from tests.support import day, duck, frame, transactions, tuples, write_dataset
 
 
 def test_postings_add_up_but_repeats_do_not(spark):
@@ -24,6 +24,13 @@ def test_the_latest_month_is_marked_whatever_its_inflow(spark):
     assert trend.collect() == [("2023-12", 9, False), ("2024-02", None, True)]
 
 
+def test_assets_count_for_as_long_as_they_held_even_past_a_blank_snapshot(spark):
+    snapshots = [(day(0), "North", None, 10, 4), (day(2), "North", None, None, 6)] * 2
+    reported = frame(spark, schemas.AUM_BY_FUND_HOUSE, [*snapshots, (day(3), "North", None, 50, 6)])
+    assert tuples(exploration.time_weighted_aum(reported)) == [(2024, "North", 4, 20.0, 5.0)]
+    assert tuples(exploration.aum_by_year(reported)) == [(2024, "North", 30.0)]
+
+
 def test_an_amount_on_the_fence_is_no_outlier(spark):
     amounts = [1, 20, 20, 20, 25, 30, 30, 45, 46]
     book = transactions(spark, *[{"age_group": "60+", "amount_inr": amount} for amount in amounts])

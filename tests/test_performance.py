@@ -88,6 +88,21 @@ def test_the_first_of_equal_troughs_is_reported(spark):
     ]
 
 
+def test_an_episode_ends_when_the_peak_is_regained_and_shallow_dips_do_not_count(spark):
+    prices = price_series(spark, {1: [100, 99, 120, 90, 119, 120, 60, None, 61]})
+    assert tuples(performance.drawdown_episodes(prices)) == [
+        (1, day(2), day(3), day(5), -0.25, 3),
+        (1, day(5), day(6), None, -0.5, 3),
+    ]
+
+
+def test_trailing_returns_use_the_prices_in_force_and_annualise_long_horizons(spark):
+    rows = [(1, day(-800), 100), (1, day(-40), 110), (1, day(-1), 121), (1, day(1), 999)]
+    prices = frame(spark, "amfi_code bigint, date date, nav double", rows + [(2, day(0), 5)])
+    found = performance.trailing_returns(prices, day(0), {"month": 1, "two_years": 24})
+    assert tuples(found) == close_to([(1, day(-1), 0.1, 0.1), (2, day(0), None, None)])
+
+
 def test_growth_on_the_trading_day_clock(spark):
     prices = price_series(spark, {1: [100] * 504 + [None, 121], 2: [5]})
     growth = performance.trading_day_growth(prices)

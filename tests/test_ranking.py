@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundlens.operators import ranking
 from fundlens.operators.components import connected_components
+from fundlens.operators.quantiles import exact_quantiles
 from tests.support import close_to, frame, tuples
 
 FRACTIONS = {"lowest": 0.0, "tail": 0.05, "middle": 0.5, "upper": 0.75, "highest": 1.0}
@@ -46,7 +47,7 @@ def test_percentile_ranks_match_pandas(spark, rows):
 @given(GROUPED_VALUES)
 def test_exact_quantiles_match_numpy(spark, rows):
     with_nulls = frame(spark, "team string, value double", [*rows, ("a", None), (None, 1.0)])
-    found = ranking.exact_quantiles(with_nulls, ["team"], "value", FRACTIONS)
+    found = exact_quantiles(with_nulls, ["team"], "value", FRACTIONS)
     expected = [
         (team, *np.quantile(values, list(FRACTIONS.values())))
         for team, values in pd.DataFrame(rows).groupby(0)[1]
@@ -56,17 +57,25 @@ def test_exact_quantiles_match_numpy(spark, rows):
 
 def test_weighted_rows_count_as_often_as_their_weight(spark):
     rows = frame(spark, "team string, value double, n int", [("a", 1, 3), ("a", 5, 1), ("a", 9, 2)])
-    found = ranking.exact_quantiles(rows, ["team"], "value", FRACTIONS, weight="n")
+    found = exact_quantiles(rows, ["team"], "value", FRACTIONS, weight="n")
     expected = np.quantile([1, 1, 1, 5, 9, 9], list(FRACTIONS.values()))
     assert tuples(found) == close_to([("a", *expected)])
 
 
-def test_positions_run_on_across_ranges(spark, setting):
+def test_a_crowded_band_is_narrowed_until_it_can_be_sorted(spark):
+    values = [-5.0, *[1.0] * 40, *(1 + np.geomspace(1e-14, 1e-3, 157))]
+    rows = frame(spark, "team string, value double", [("a", value) for value in values])
+    found = exact_quantiles(rows, ["team"], "value", FRACTIONS, max_sorted_rows=3)
+    expected = np.quantile(values, list(FRACTIONS.values()))
+    assert tuples(found) == close_to([("a", *expected)], 1e-15)
+
+
+def test_running_counts_carry_on_across_ranges_but_not_across_groups(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = spark.range(500).withColumn("score", F.col("id") % 7)
-    placed = ranking.with_position(rows, [F.desc("score"), F.asc("id")])
-    expected = sorted(range(500), key=lambda number: (-(number % 7), number))
-    assert tuples(placed, "position", "id") == list(enumerate(expected, start=1))
+    rows = spark.range(500).withColumn("large", F.col("id") >= 50)
+    counted = ranking.with_running_count(rows, ["large"], [F.desc("id")])
+    expected = [(n, 499 - n, 450) if n >= 50 else (n, 49 - n, 50) for n in range(500)]
+    assert tuples(counted, "id", "preceding", "total") == expected
 
 
 @pytest.mark.parametrize("shape", ["shuffled chain", "sparse graph"])

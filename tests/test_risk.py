@@ -58,3 +58,11 @@ def test_concentration_by_stock_and_by_sector(spark):
 def test_sector_shares_are_null_if_the_weights_cancel(spark):
     held = frame(spark, HOLDINGS, [(1, day(0), "A", 5), (1, day(0), "B", -5), (1, day(0), None, 9)])
     assert tuples(holdings.sector_allocation(held), "sector", "share") == [("A", None), ("B", None)]
+
+
+def test_turnover_compares_neighbouring_snapshots_however_far_apart(spark):
+    rows = [(1, day(0), "A", 60), (1, day(0), "B", 40), (2, day(0), "A", 100)]
+    rows += [(1, day(180), "A", 50), (1, day(180), "C", 50), (1, day(180), "D", None)]
+    columns = "amfi_code bigint, portfolio_date date, stock_symbol string, weight_pct double"
+    turnover = holdings.portfolio_turnover(frame(spark, columns, rows))
+    assert tuples(turnover) == [(1, day(180), day(0), 1, 1, 50.0)]

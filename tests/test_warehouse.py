@@ -66,9 +66,10 @@ def test_broken_rules_are_shown_and_nothing_is_stored(spark, warehouse):
         warehouse.read(FACT_TRANSACTIONS)
 
 
-def test_two_different_rows_for_one_fund_are_refused(spark, warehouse):
+@pytest.mark.parametrize("difference", [{"fund_manager": "Someone else"}, {"fund_house": None}])
+def test_two_different_rows_for_one_fund_are_refused(spark, warehouse, difference):
     fund = {"amfi_code": 1, "fund_house": "House", "scheme_name": "Fund"}
-    master = frame(spark, schemas.FUND_MASTER, [fund, fund | {"fund_manager": "Someone else"}])
+    master = frame(spark, schemas.FUND_MASTER, [fund, fund | difference])
     with pytest.raises(ConstraintError, match="amfi_code repeats"):
         warehouse.replace(schema.DIM_FUND, rows.dim_fund(master))
 
