@@ -1,7 +1,5 @@
 """Market indices: their closes, their returns, and fund returns set beside them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +27,20 @@ def conflicting_closes(indices: DataFrame) -> DataFrame:
     )
 
 
-def close_matrix(indices: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def close_matrix(indices: DataFrame) -> DataFrame:
     """One row per date on which any index is listed, and one column of closes per index.
 
-    Without ``names`` all indices get a column, up to ``spark.sql.pivotMaxValues``.
+    Spark refuses more indices than ``spark.sql.pivotMaxValues``. It also takes column names that
+    differ only in case for the same, so the later of such names get trailing underscores.
     """
     valid_close = F.when(is_positive("close_value"), F.col("close_value"))
-    return indices.groupBy("date").pivot("index_name", names).agg(F.max(valid_close))
+    matrix = indices.groupBy("date").pivot("index_name").agg(F.max(valid_close))
+    headers: dict[str, str] = {}
+    for name in matrix.columns:
+        while name.lower() in headers:
+            name += "_"
+        headers[name.lower()] = name
+    return matrix.toDF(*headers.values())
 
 
 def benchmark_returns(

@@ -117,7 +117,9 @@ class _History(NamedTuple):
 
 def _batch_risk(held: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
     """Value at risk and tail mean of every investor of one batch."""
-    histories = {row.fund: _History.unpack(row.first_day, row.packed) for row in series.itertuples()}
+    histories = {
+        row.fund: _History.unpack(row.first_day, row.packed) for row in series.itertuples()
+    }
     portfolios = defaultdict(list)
     for row in held.sort_values("amfi_code").itertuples():
         if row.amfi_code in histories:

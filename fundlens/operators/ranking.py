@@ -55,6 +55,16 @@ def with_running_count(
     )
 
 
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows from 1 by their content, so the same rows always get the same ids.
+
+    Equal rows are told apart by an arbitrary mark, which cannot show in the result.
+    """
+    marked = F.struct("*", F.monotonically_increasing_id().alias("_mark")).alias("row")
+    counted = with_running_count(materialize(rows.select(marked)), [], ["row"])
+    return counted.select((F.col("preceding") + 1).alias(name), "row.*").drop("_mark")
+
+
 def with_percentile_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``percentile_rank`` in (0, 1] and ``peer_count``, the number of values in the group.
 

@@ -62,7 +62,7 @@ def _with_stretch(series: DataFrame, key: str, value: str, length: int) -> DataF
 def _merge(parts: Sequence[_Stretch]) -> _Stretch:
     """Join stretches. Means are taken relative to the first, so equal ones cancel exactly."""
     size = sum(part.size for part in parts)
-    offsets = [part.mean - parts[0].mean for part in parts]
-    shift = sum(part.size * offset for part, offset in zip(parts, offsets)) / size
-    squares = sum(part.squares + part.size * offset * offset for part, offset in zip(parts, offsets))
+    offsets = [(part, part.mean - parts[0].mean) for part in parts]
+    shift = sum(part.size * offset for part, offset in offsets) / size
+    squares = sum(part.squares + part.size * offset * offset for part, offset in offsets)
     return _Stretch(size, parts[0].mean + shift, squares - size * shift * shift)

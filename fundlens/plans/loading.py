@@ -1,6 +1,6 @@
 """Building the warehouse from scratch, and asking questions of it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,38 +12,49 @@ from fundlens.runtime import run_concurrently
 from fundlens.sources.folders import InputFolder, OutputFolder
 from fundlens.warehouse import reports, schema
 from fundlens.warehouse.integrity import find_orphans
-from fundlens.warehouse.rows import SOURCES, derive, source_of
+from fundlens.warehouse.rows import derive, source_of
 from fundlens.warehouse.schema import TableSpec
 from fundlens.warehouse.store import Warehouse
 
 
+def open_sources(inputs: InputFolder, tables: Sequence[TableSpec]) -> dict[str, DataFrame]:
+    """The raw rows for each of the tables. A missing source is reported and left out.
+
+    If all sources are missing the folder must be the wrong one, and that is an error.
+    """
+    needed = {spec.source.name: spec.source for spec in tables if spec.source}.values()
+    available = inputs.available(needed)
+    if not available:
+        inputs.require(*needed)
+    readers = {
+        spec.name: partial(source_of, inputs, spec)
+        for spec in tables
+        if spec.source is None or spec.source in available
+    }
+    return run_concurrently(inputs.spark, readers)
+
+
 def load_tables(
-    inputs: InputFolder,
     warehouse: Warehouse,
-    tables: Sequence[TableSpec] = schema.TABLES,
+    tables: Sequence[TableSpec],
+    sources: Mapping[str, DataFrame],
     as_of: date = VALUATION_DATE,
 ) -> dict[str, int]:
-    """Recreate tables from their sources, dimensions first, and return the rows stored in each.
+    """Recreate the tables, dimensions first, and return the number of rows stored in each.
 
-    A table whose source is missing is reported, recreated empty and left out of the result. If
-    all sources are missing the folder must be the wrong one, and nothing is changed.
+    A table that has no source is recreated empty.
     """
-    sources = {SOURCES[spec.name].name: SOURCES[spec.name] for spec in tables if spec.name in SOURCES}
-    available = inputs.available(sources.values())
-    if not available:
-        inputs.require(*sources.values())
 
-    def load(spec: TableSpec) -> int | None:
-        if spec.name in SOURCES and SOURCES[spec.name] not in available:
-            warehouse.clear(spec)
-            return None
-        return warehouse.replace(spec, derive(spec, source_of(inputs, spec), as_of))
+    def load(spec: TableSpec) -> int:
+        if spec.name not in sources:
+            return warehouse.replace(spec, warehouse.spark.range(0))
+        return warehouse.replace(spec, derive(spec, sources[spec.name], as_of))
 
     stored = {}
     for tier in (schema.DIMENSIONS, schema.FACTS):
         actions = {spec.name: partial(load, spec) for spec in tier if spec in tables}
-        stored |= run_concurrently(inputs.spark, actions)
-    return {name: count for name, count in stored.items() if count is not None}
+        stored |= run_concurrently(warehouse.spark, actions)
+    return stored
 
 
 def load_warehouse(
@@ -54,17 +65,16 @@ def load_warehouse(
     ``as_of`` is the date of the rating sheet. Each table changes all at once, so a load that
     stops midway leaves only whole tables behind and can simply be run again.
     """
-    inputs = InputFolder(spark, raw_dir)
-    stored = load_tables(inputs, Warehouse(spark, warehouse_dir), as_of=as_of)
-
-    def account(spec: TableSpec) -> tuple[str, int, int, int]:
-        offered = source_of(inputs, spec).distinct().count()
-        return spec.name, offered, offered - stored[spec.name], stored[spec.name]
-
-    loaded = [spec for spec in schema.TABLES if spec.name in stored]
-    accounts = run_concurrently(spark, {spec.name: partial(account, spec) for spec in loaded})
-    columns = "table_name string, source_rows bigint, rows_dropped bigint, rows_stored bigint"
-    return summary(spark, accounts.values(), columns)
+    sources = open_sources(InputFolder(spark, raw_dir), schema.TABLES)
+    load = partial(load_tables, Warehouse(spark, warehouse_dir), schema.TABLES, sources, as_of)
+    counters = {name: rows.distinct().count for name, rows in sources.items()}
+    offered = run_concurrently(spark, {"load": load, **counters})
+    stored = offered.pop("load")
+    return summary(
+        spark,
+        [(name, count, count - stored[name], stored[name]) for name, count in offered.items()],
+        "table_name string, source_rows bigint, rows_dropped bigint, rows_stored bigint",
+    )
 
 
 def run_warehouse_reports(spark: SparkSession, warehouse_dir: str, report_dir: str) -> DataFrame:

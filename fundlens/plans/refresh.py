@@ -34,7 +34,9 @@ def run_full_refresh(
     and would distort the warehouse and the scorecard.
     """
     stages: dict[str, Callable[[], DataFrame]] = {
-        "ingest_nav_payloads": partial(ingestion.ingest_nav_payloads, spark, raw_dir, processed_dir),
+        "ingest_nav_payloads": partial(
+            ingestion.ingest_nav_payloads, spark, raw_dir, processed_dir
+        ),
         "clean_raw_folder": partial(cleaning.clean_raw_folder, spark, raw_dir, processed_dir),
         "load_warehouse": partial(loading.load_warehouse, spark, raw_dir, warehouse_dir),
         "fund_scorecard": partial(scoring.run_scorecard, spark, raw_dir, report_dir),

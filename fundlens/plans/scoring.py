@@ -50,14 +50,10 @@ def measure_funds(
 ) -> DataFrame:
     """Compute every fund's performance measures, and export some as ``alpha_beta.csv``."""
     inputs = InputFolder(spark, raw_dir)
-    inputs.require(NAV_HISTORY, BENCHMARK_INDICES, FUND_MASTER)
-    aligned = benchmarks.align_with_benchmarks(
-        published_prices(inputs.read(NAV_HISTORY)),
-        benchmarks.benchmark_returns(inputs.read(BENCHMARK_INDICES), market_index, regression_index),
-    )
-    metrics = materialize(
-        performance.fund_metrics(aligned, inputs.read(FUND_MASTER), risk_free_rate)
-    )
+    deliveries, indices, master = inputs.read_all(NAV_HISTORY, BENCHMARK_INDICES, FUND_MASTER)
+    index_returns = benchmarks.benchmark_returns(indices, market_index, regression_index)
+    aligned = benchmarks.align_with_benchmarks(published_prices(deliveries), index_returns)
+    metrics = materialize(performance.fund_metrics(aligned, master, risk_free_rate))
     OutputFolder(spark, report_dir).write_csv("alpha_beta", metrics.select(*ALPHA_BETA_COLUMNS))
     return metrics
 

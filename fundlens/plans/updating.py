@@ -23,7 +23,9 @@ def backfill_transactions(spark: SparkSession, raw_dir: str, warehouse_dir: str)
     The result says for every batch how many rows came, how many it added and how large the table
     was afterwards. It is read from the table's history, so a rerun reports the same.
     """
-    raw = InputFolder(spark, raw_dir).read(schemas.INVESTOR_TRANSACTIONS, needing=["received_at"])
+    raw = InputFolder(spark, raw_dir).read(
+        schemas.INVESTOR_TRANSACTIONS, needing=["transaction_id", "received_at"]
+    )
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(FACT_TRANSACTIONS)
     years = raw.groupBy(F.year(utc_date("received_at"))).count().collect()
@@ -35,9 +37,9 @@ def backfill_transactions(spark: SparkSession, raw_dir: str, warehouse_dir: str)
         batch = raw.where(F.col("received_at").between(first, last))
         warehouse.append(FACT_TRANSACTIONS, fact_transactions(batch), str(year))
 
-        own = [commit for commit in table.commits() if commit.label == str(year)]
+        own = [commit for commit in table.history() if commit.label == str(year)]
         added = sum(commit.row_count for commit in own)
-        ledger.append((year, received, added, table.size_after(own[-1])))
+        ledger.append((year, received, added, table.size_after(own[0])))
     columns = "batch_year int, rows_received bigint, rows_added bigint, rows_stored bigint"
     return summary(spark, ledger, columns)
 

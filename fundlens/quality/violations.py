@@ -56,9 +56,11 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     One version means harmless repeats; more mean that the rows contradict each other.
     """
-    versions = rows.dropna(subset=list(key)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return (
-        versions.groupBy(*key)
+        rows.dropna(subset=list(key))
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*key)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
         .where(F.col("row_count") > 1)
     )

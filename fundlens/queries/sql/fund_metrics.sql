@@ -4,7 +4,8 @@ SELECT amfi_code, scheme_name, expense_ratio_pct, cagr,
        if(gilt_varies, intercept * 252, NULL) AS alpha, if(gilt_varies, slope, NULL) AS beta,
        max_drawdown, tracking_error
 FROM (SELECT amfi_code,
-             pow(arg_max(nav, date) / arg_min(nav, date), 365.25e0 / (max(date) - min(date))) - 1 AS cagr,
+             pow(arg_max(nav, date) / arg_min(nav, date),
+                 365.25e0 / (max(date) - min(date))) - 1 AS cagr,
              avg(daily_return) - 0.065e0 / 252 AS excess,
              stddev_samp(daily_return) AS spread,
              stddev_samp(daily_return) FILTER (daily_return < 0) AS loss_spread,

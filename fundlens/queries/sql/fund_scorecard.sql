@@ -4,7 +4,8 @@ WITH measures AS (
     FROM fund_metrics),
 ranks AS (
     SELECT amfi_code, weight,
-           (rank() OVER ordered + count(*) OVER ordered) / 2 / count(*) OVER (PARTITION BY weight) AS share
+           (rank() OVER ordered + count(*) OVER ordered) / 2
+               / count(*) OVER (PARTITION BY weight) AS share
     FROM measures
     WHERE merit IS NOT NULL
     WINDOW ordered AS (PARTITION BY weight ORDER BY merit))

@@ -70,5 +70,6 @@ def run_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded(spark: SparkSession, data_dir: str, *tables: schema.TableSpec) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    loading.load_tables(InputFolder(spark, data_dir), warehouse, tables)
+    sources = loading.open_sources(InputFolder(spark, data_dir), tables)
+    loading.load_tables(warehouse, tables, sources)
     return warehouse

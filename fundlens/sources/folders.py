@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.errors import LayoutError, MissingInputError
 from fundlens.operators.conform import cast_columns, project_onto, rename_aliases
+from fundlens.operators.ranking import with_row_ids
 from fundlens.runtime import run_concurrently, scratch_folder
 from fundlens.sources import storage
 from fundlens.sources.csv_files import csv_writer, read_csv
@@ -55,7 +56,7 @@ class InputFolder:
         Those that were not delivered are null, unless the layout requires them or the caller is
         ``needing`` them.
         """
-        return project_onto(self.read_as_delivered(layout, needing), layout.columns)
+        return project_onto(self.read_identified(layout, needing), layout.columns)
 
     def read_all(self, *layouts: Layout) -> list[DataFrame]:
         """Several datasets, opened side by side once all of them are known to be there."""
@@ -63,6 +64,16 @@ class InputFolder:
         readers = {layout.name: partial(self.read, layout) for layout in layouts}
         return list(run_concurrently(self.spark, readers).values())
 
+    def read_identified(self, layout: Layout, needing: Collection[str] = ()) -> DataFrame:
+        """The delivered columns, and the layout's generated id if it is not among them.
+
+        Without ids nothing tells a repeat from a second, equal row, so all rows then count.
+        """
+        rows = self.read_as_delivered(layout, needing)
+        if layout.generated_id and layout.generated_id not in rows.columns:
+            return with_row_ids(rows, layout.generated_id)
+        return rows
+
     def read_as_delivered(self, layout: Layout, needing: Collection[str] = ()) -> DataFrame:
         """All delivered columns and no others; declared ones get their declared name and type."""
         self.require(layout)

@@ -9,12 +9,14 @@ class Layout:
     """A dataset's name and its columns with their SQL types.
 
     ``key`` names the columns that should identify a row, ``required`` those it cannot do without.
+    Rows that are delivered without the column ``generated_id`` are numbered in it.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    generated_id: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -142,7 +144,8 @@ INVESTOR_TRANSACTIONS = Layout(
         "received_at": "timestamp",
     },
     key=("transaction_id",),
-    required=("transaction_id", "transaction_date", "transaction_type", "amount_inr"),
+    required=("transaction_date", "transaction_type", "amount_inr"),
+    generated_id="transaction_id",
 )
 
 PORTFOLIO_HOLDINGS = Layout(

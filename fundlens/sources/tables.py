@@ -8,7 +8,7 @@ DataFrame read before a change keeps showing the old rows. A table has one write
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 # Upserts are resolved on reading. After this many they are folded into a fresh copy.
 MAX_PENDING_UPSERTS = 16
 
+# Markers are filed in pages, so that a write lists few of them however long the table has lived.
+_MARKERS_PER_PAGE = 256
 _MARKERS = "_commits"
 _VERSION = "_version"
 
@@ -60,10 +62,16 @@ class Table:
         self.path = storage.join(folder, layout.name)
         self.layout = layout
 
-    def commits(self) -> list[Commit]:
-        """All published writes, oldest first."""
-        markers = storage.list_names(self.spark, storage.join(self.path, _MARKERS))
-        return [Commit.from_marker(marker) for marker in markers]
+    def history(self) -> Iterator[Commit]:
+        """The published writes, newest first."""
+        markers = storage.join(self.path, _MARKERS)
+        for page in reversed(storage.list_names(self.spark, markers)):
+            for marker in reversed(storage.list_names(self.spark, storage.join(markers, page))):
+                yield Commit.from_marker(marker)
+
+    def last_commit(self) -> Commit | None:
+        """The newest published write, if there is any."""
+        return next(self.history(), None)
 
     def read(self, after: Commit | None = None) -> DataFrame:
         """The current rows, or those right after a commit, even one that is not published yet."""
@@ -91,17 +99,17 @@ class Table:
 
         The commit carries the number of rows found in the written files, for the block to check.
         """
-        known = self.commits()
-        commit = Commit(len(known) + 1, mode, uuid.uuid4().hex, 0, label)
-        stamped = project_onto(rows, self.layout.columns).withColumn(
-            _VERSION, F.lit(commit.version)
-        )
+        previous = self.last_commit()
+        commit = Commit(previous.version + 1 if previous else 1, mode, uuid.uuid4().hex, 0, label)
+        fitted = project_onto(rows, self.layout.columns)
+        stamped = fitted.withColumn(_VERSION, F.lit(commit.version))
         stamped.write.mode("errorifexists").parquet(storage.join(self.path, commit.folder))
         commit = commit._replace(row_count=self._scan([commit]).count())
         yield commit
-        if self.commits() != known:
+        if self.last_commit() != previous:
             raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")
-        storage.create_marker(self.spark, storage.join(self.path, _MARKERS, commit.marker))
+        page = f"{commit.version // _MARKERS_PER_PAGE:06d}"
+        storage.create_marker(self.spark, storage.join(self.path, _MARKERS, page, commit.marker))
 
     def write(self, rows: DataFrame, mode: str, label: str = "") -> Commit:
         """Write and publish ``rows``."""
@@ -109,15 +117,17 @@ class Table:
             return commit
 
     def write_once(self, rows: DataFrame, mode: str, label: str) -> None:
-        """Write a batch unless one with this label is published, which makes replays harmless."""
-        if all(commit.label != label for commit in self.commits()):
+        """Write a batch unless it was the last one written, which makes its replay harmless."""
+        last = self.last_commit()
+        if last is None or last.label != label:
             self.write(rows, mode, label)
             self.compact_if_due()
 
     def compact_if_due(self) -> None:
-        """Fold piled-up upserts into one plain copy of the table."""
-        if sum(commit.mode == UPSERT for commit in self._live()) >= MAX_PENDING_UPSERTS:
-            self.write(self.read(), REPLACE, "compaction")
+        """Fold piled-up upserts into one plain copy, which keeps the last batch's label."""
+        live = self._live()
+        if sum(commit.mode == UPSERT for commit in live) >= MAX_PENDING_UPSERTS:
+            self.write(self.read(), REPLACE, live[-1].label)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes. They are kept, for a retention policy to expire."""
@@ -127,11 +137,15 @@ class Table:
 
     def _live(self, last: Commit | None = None) -> list[Commit]:
         """The commits that make up the table: the latest replacement and all that follow it."""
-        commits = self.commits()
+        commits = self.history()
         if last:
-            commits = [*commits[: last.version - 1], last]
-        replacements = [place for place, commit in enumerate(commits) if commit.mode == REPLACE]
-        return commits[max(replacements, default=0) :]
+            commits = chain([last], (older for older in commits if older.version < last.version))
+        live = []
+        for commit in commits:
+            live.append(commit)
+            if commit.mode == REPLACE:
+                break
+        return live[::-1]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = Layout(self.layout.name, {**self.layout.columns, _VERSION: "int"})

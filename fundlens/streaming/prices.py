@@ -132,7 +132,7 @@ def _combine_standings(standings: DataFrame) -> DataFrame:
 
 
 def _continue_drawdowns(prices: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Rows of ``drawdowns`` for the prices, going on from a fund's ``earlier`` row if it has one."""
+    """Rows of ``drawdowns`` for the prices, going on from a fund's ``earlier`` row, if any."""
     carried = earlier.select(
         "amfi_code", F.col("peak_nav").alias("old_peak"), F.col("max_drawdown").alias("old_worst")
     )

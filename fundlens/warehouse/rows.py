@@ -1,6 +1,7 @@
 """The rows of each warehouse table, derived from its raw source."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,15 +19,6 @@ from fundlens.warehouse.schema import TableSpec
 
 CALENDAR_START, CALENDAR_END = date(2020, 1, 1), date(2026, 12, 31)
 
-# The dataset that each table is loaded from. The calendar is generated.
-SOURCES = {
-    schema.DIM_FUND.name: schemas.FUND_MASTER,
-    schema.FACT_NAV.name: schemas.NAV_HISTORY,
-    schema.FACT_TRANSACTIONS.name: schemas.INVESTOR_TRANSACTIONS,
-    schema.FACT_PERFORMANCE.name: schemas.SCHEME_PERFORMANCE,
-    schema.FACT_AUM.name: schemas.SCHEME_PERFORMANCE,
-}
-
 _DAY_DIGITS = 10**8
 _LARGEST_SPELLED_CODE = 2**63 // _DAY_DIGITS - 1
 
@@ -85,22 +77,22 @@ def fact_aum(sheet: DataFrame, as_of: date = VALUATION_DATE) -> DataFrame:
 
 def source_of(inputs: InputFolder, spec: TableSpec) -> DataFrame:
     """The raw rows from which :func:`derive` makes a table."""
-    if spec is schema.DIM_DATE:
+    if spec.source is None:
         return dim_date(inputs.spark)
-    return inputs.read_as_delivered(SOURCES[spec.name])
+    return inputs.read_identified(spec.source)
 
 
 def derive(spec: TableSpec, source: DataFrame, as_of: date = VALUATION_DATE) -> DataFrame:
     """The rows of any table, from those of its source."""
     builders = {
-        schema.DIM_DATE.name: lambda: source,
-        schema.DIM_FUND.name: lambda: dim_fund(source),
-        schema.FACT_NAV.name: lambda: fact_nav(source),
-        schema.FACT_TRANSACTIONS.name: lambda: fact_transactions(source),
-        schema.FACT_PERFORMANCE.name: lambda: fact_performance(source, as_of),
-        schema.FACT_AUM.name: lambda: fact_aum(source, as_of),
+        schema.DIM_DATE.name: partial(conform, spec=schema.DIM_DATE),
+        schema.DIM_FUND.name: dim_fund,
+        schema.FACT_NAV.name: fact_nav,
+        schema.FACT_TRANSACTIONS.name: fact_transactions,
+        schema.FACT_PERFORMANCE.name: partial(fact_performance, as_of=as_of),
+        schema.FACT_AUM.name: partial(fact_aum, as_of=as_of),
     }
-    return builders[spec.name]()
+    return builders[spec.name](source)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:

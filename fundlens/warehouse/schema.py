@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from fundlens.functions.vocabulary import KYC_STATUSES, TRANSACTION_TYPES
+from fundlens.sources import schemas
 from fundlens.sources.schemas import Layout
 
 
@@ -11,10 +12,14 @@ from fundlens.sources.schemas import Layout
 class TableSpec(Layout):
     """A warehouse table. ``key`` is its primary key, and ``required`` columns are never null.
 
-    ``domains`` lists the allowed values of a column. ``foreign_keys`` maps a column to the
-    dimension it points to; these are reported on but not enforced.
+    ``source`` is the raw dataset it is loaded from; the calendar has none. ``domains`` lists the
+    allowed values of a column. ``foreign_keys`` maps a column to the dimension it points to; these
+    are reported on but not enforced. Files are ``sorted_by`` the columns that questions usually
+    filter on, which lets Parquet skip most of their pages.
     """
 
+    source: Layout | None = None
+    sorted_by: tuple[str, ...] = ()
     domains: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     foreign_keys: Mapping[str, "TableSpec"] = field(default_factory=dict)
 
@@ -32,6 +37,7 @@ DIM_FUND = TableSpec(
     },
     key=("amfi_code",),
     required=("fund_house", "scheme_name"),
+    source=schemas.FUND_MASTER,
 )
 
 DIM_DATE = TableSpec(
@@ -52,6 +58,8 @@ FACT_NAV = TableSpec(
     {"nav_id": "bigint", "amfi_code": "bigint", "date_key": "date", "nav": "double"},
     key=("nav_id",),
     required=("nav",),
+    source=schemas.NAV_HISTORY,
+    sorted_by=("amfi_code", "date_key"),
     foreign_keys={"amfi_code": DIM_FUND, "date_key": DIM_DATE},
 )
 
@@ -70,6 +78,8 @@ FACT_TRANSACTIONS = TableSpec(
     },
     key=("transaction_id",),
     required=("amount",),
+    source=schemas.INVESTOR_TRANSACTIONS,
+    sorted_by=("transaction_date",),
     domains={"transaction_type": TRANSACTION_TYPES, "kyc_status": KYC_STATUSES},
     foreign_keys={"amfi_code": DIM_FUND, "transaction_date": DIM_DATE},
 )
@@ -86,6 +96,7 @@ FACT_PERFORMANCE = TableSpec(
         "expense_ratio_anomaly": "int",
     },
     key=("performance_id",),
+    source=schemas.SCHEME_PERFORMANCE,
     foreign_keys={"amfi_code": DIM_FUND},
 )
 
@@ -94,6 +105,7 @@ FACT_AUM = TableSpec(
     {"aum_id": "bigint", "amfi_code": "bigint", "date_key": "date", "aum_amount": "double"},
     key=("aum_id",),
     required=("aum_amount",),
+    source=schemas.SCHEME_PERFORMANCE,
     foreign_keys={"amfi_code": DIM_FUND, "date_key": DIM_DATE},
 )
 

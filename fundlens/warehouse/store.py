@@ -28,7 +28,7 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table that has been loaded."""
         table = self.table(spec)
-        if not table.commits():
+        if table.last_commit() is None:
             raise MissingInputError(f"{spec.name} has not been loaded into {self.path}")
         return table.read()
 
@@ -41,15 +41,10 @@ class Warehouse:
         """Recreate a table with exactly these rows, and return how many it holds."""
         with cached(project_onto(rows, spec.columns)) as offered:
             count = validate(offered, spec)
-            with self.table(spec).writing(offered, REPLACE) as commit:
+            with self.table(spec).writing(_in_stored_order(offered, spec), REPLACE) as commit:
                 _reconcile(spec, "offered", count, "stored", commit.row_count)
         return commit.row_count
 
-    def clear(self, spec: TableSpec) -> None:
-        """Recreate a table with its declared columns and no rows."""
-        table = self.table(spec)
-        table.write(table.read().limit(0), REPLACE)
-
     def append(self, spec: TableSpec, rows: DataFrame, batch: str) -> int:
         """Add the rows whose key is not stored yet, and return by how many the table grew.
 
@@ -59,8 +54,8 @@ class Warehouse:
         unseen = project_onto(rows, spec.columns).join(table.read(), list(spec.key), "left_anti")
         with cached(unseen) as offered:
             count = validate(offered, spec)
-            if count or all(commit.label != batch for commit in table.commits()):
-                with table.writing(offered, APPEND, batch) as commit:
+            if count or all(commit.label != batch for commit in table.history()):
+                with table.writing(_in_stored_order(offered, spec), APPEND, batch) as commit:
                     _reconcile(spec, "offered", count, "added", commit.row_count)
         return count
 
@@ -81,6 +76,10 @@ class Warehouse:
         return inserted
 
 
+def _in_stored_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.sortWithinPartitions(*spec.sorted_by) if spec.sorted_by else rows
+
+
 def _reconcile(spec: TableSpec, given: str, expected: int, outcome: str, found: int) -> None:
     account = f"{spec.name}: {expected} rows {given}, {found} {outcome}"
     if found != expected:

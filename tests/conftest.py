@@ -38,7 +38,7 @@ def small_data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    """A sample large enough to judge models and estimates by."""
+    """A sample large enough to measure the accuracy of models and estimates."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

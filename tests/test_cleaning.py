@@ -56,7 +56,8 @@ def test_a_weekend_returns_nothing_and_monday_carries_the_move(spark):
 def test_cleaning_keeps_repeats_and_undated_rows_but_not_unpaid_ones(spark):
     undated = raw_transaction(1, transaction_date="n/a")
     unpaid = [raw_transaction(3, amount_inr=bad) for bad in (0.0, -1.0, math.nan, math.inf, None)]
-    raw = frame(spark, schemas.INVESTOR_TRANSACTIONS, [undated, undated, raw_transaction(2), *unpaid])
+    rows = [undated, undated, raw_transaction(2), *unpaid]
+    raw = frame(spark, schemas.INVESTOR_TRANSACTIONS, rows)
     cleaned = clean_transactions(raw)
     assert tuples(cleaned, "transaction_id", "transaction_date") == [(1, None)] * 2 + [(2, day(0))]
     assert tuples(unique_transactions(raw, "amount")) == [(1, 100.0), (2, 100.0)]
@@ -81,7 +82,8 @@ def test_unreadable_returns_become_zero(spark):
 def test_the_latest_snapshot_is_chosen_before_weights_are_checked(spark):
     holdings = frame(
         spark,
-        "amfi_code bigint, portfolio_date date, stock_symbol string, weight_pct double, sector string",
+        "amfi_code bigint, portfolio_date date, stock_symbol string, weight_pct double,"
+        "sector string",
         [(1, day(0), "A", 5.0), (1, day(9), "B", math.nan), (2, day(0), "A", 5.0)] * 2,
     )
     assert tuples(funds.current_portfolios(holdings), "amfi_code") == [(2,)]
@@ -129,7 +131,8 @@ def test_a_profile_counts_gaps_and_repeats(spark):
         ("odd", "name", 1, "string", 3, 4, 2, 1),
         ("odd", "number", 2, "double", 3, 4, 2, 1),
     ]
-    assert tuples(profile_dataset("odd", rows.limit(0)), "missing_count", "row_count") == [(0, 0)] * 2
+    empty = profile_dataset("odd", rows.limit(0))
+    assert tuples(empty, "missing_count", "row_count") == [(0, 0)] * 2
 
 
 def test_profiling_logs_samples_gaps_repeats_and_missing_datasets(spark, tmp_path, caplog):

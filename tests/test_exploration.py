@@ -59,9 +59,10 @@ def test_findings_agree_with_the_chart_tables(spark, data_dir, tmp_path):
         f"SELECT 100 * list_sum(max(amount, 3)) / sum(amount) FROM {states}",
         f"""SELECT 100 * sum(amount) FILTER (amount < mean) / sum(amount)
             FROM (SELECT amount, avg(amount) OVER () AS mean FROM {states})""",
-        """SELECT 100 * arg_max(total_folios_crore, month) / arg_min(total_folios_crore, month) - 100
+        """SELECT 100 * arg_max(total_folios_crore, month)
+                      / arg_min(total_folios_crore, month) - 100
            FROM folio_trend""",
-        "SELECT 100 * share FROM sector_allocation ORDER BY portfolio_date DESC, share DESC LIMIT 1",
+        "SELECT 100 * share FROM sector_allocation ORDER BY portfolio_date DESC, share DESC",
     ]
     expected = [duck(data_dir).sql(with_dependencies(sql)).fetchall()[0][0] for sql in questions]
 

@@ -76,7 +76,8 @@ def test_a_refresh_replaces_only_the_funds_it_brings_newer_prices_for(spark, tmp
 
 def test_each_file_is_read_by_its_own_header(spark):
     files = delivered(
-        " Amt ,TRANSACTION_ID,amfi,transaction_date,transaction_type\r\n\r\n 5.5 ,1,x,3-4-2024, sell\r\n",
+        " Amt ,TRANSACTION_ID,amfi,transaction_date,transaction_type\r\n"
+        "\r\n 5.5 ,1,x,3-4-2024, sell\r\n",
         '\N{BYTE ORDER MARK}kyc_status,"amount_inr",remarks,units\nno,7,"a, b",NaN',
     )
     lines = distributor_files.parse_lines(frame(spark, TRANSACTION_FILES, files))
@@ -87,7 +88,7 @@ def test_each_file_is_read_by_its_own_header(spark):
 
 
 def test_fields_are_split_like_a_csv_reader_does(spark):
-    states = ['"a,b"', '"a ""b"", c"', '""""', 'a"b', '"a"b', '"open, end', '"' + "x," * 9000 + 'y"']
+    states = ['"a,b"', '"a ""b"", c"', '""""', 'a"b', '"a"b', '"open, end', '"' + "x," * 9000 + '"']
     content = "amount,state\n" + "\n".join(f"1,{state}" for state in states)
     lines = distributor_files.parse_lines(frame(spark, TRANSACTION_FILES, delivered(content)))
     expected = [next(csv.reader([state]))[0] for state in states]

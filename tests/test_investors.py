@@ -31,9 +31,8 @@ def test_a_cohort_keeps_its_investors_later_and_undated_transactions(spark):
 
 def test_exactly_35_days_is_active_and_five_payments_are_too_few(spark):
     plans = {1: (6, 35), 2: (6, 36), 3: (5, 99)}
-    book = transactions(
-        spark, *[paid(who, day(n * gap)) for who, (count, gap) in plans.items() for n in range(count)]
-    )
+    sips = [paid(who, day(n * gap)) for who, (count, gap) in plans.items() for n in range(count)]
+    book = transactions(spark, *sips)
     assert tuples(investors.sip_continuity(book)) == [(1, 6, 35, "Active"), (2, 6, 36, "At-Risk")]
     assert tuples(investors.sip_status(book))[2] == (3, 5, day(396), None, "New")
 

@@ -24,7 +24,8 @@ def test_risk_clusters_are_tight(spark, large_data_dir):
     funds = risk.fund_risk_clusters(spark, large_data_dir).toPandas().sort_values("amfi_code")
     expected = exact(
         large_data_dir,
-        """SELECT amfi_code, avg(daily_return) * 252, stddev(daily_return) * sqrt(252), min(drawdown)
+        """SELECT amfi_code, avg(daily_return) * 252, stddev(daily_return) * sqrt(252),
+                  min(drawdown)
            FROM running_drawdown GROUP BY amfi_code HAVING count(daily_return) >= 90""",
     )
     np.testing.assert_allclose(funds.iloc[:, :4], expected.sort_values("amfi_code"), atol=1e-12)
@@ -104,9 +105,9 @@ def test_suggestions_beat_popularity_on_later_purchases(spark, large_data_dir):
 
 def test_suggestions_prefer_affinity_fall_back_on_popularity_and_can_run_out(spark):
     books = {who: [1, 2] for who in range(1, 6)} | {who: [3] for who in range(10, 30)}
-    books |= {40: [1], 41: [4], 42: [1, 2, 3, 4, 5], 43: [1, 2, 3, 4]}
+    books |= {40: [1], 41: [4], 42: [1, 2, 3, 4, 5], 43: [1, 2, 3, 4], 44: [6]}
     purchases = [(who, fund, day(fund)) for who, funds in books.items() for fund in funds]
-    found = tuples(suggestions.suggest_funds(frame(spark, PURCHASES, purchases + [(44, 6, day(0))])))
+    found = tuples(suggestions.suggest_funds(frame(spark, PURCHASES, purchases)))
 
     def funds_for(investor):
         return [fund for who, _, fund, _ in found if who == investor]

@@ -47,11 +47,11 @@ def test_an_index_without_a_close_keeps_its_level(spark):
 
 
 def test_the_close_matrix_is_exported_unless_closes_conflict(spark, tmp_path):
-    rows = index_rows(NIFTY50=[100.0], **{"S&P.500": [7.0]}) * 2
+    rows = index_rows(NIFTY50=[100.0], nifty50=[1.0], **{"S&P.500": [7.0]}) * 2
     scoring.export_benchmarks(spark, write_dataset(tmp_path, BENCHMARK_INDICES, rows), tmp_path)
     matrix = read_csv(spark, str(tmp_path / "index_closes.csv"))
-    assert matrix.columns == ["date", "NIFTY50", "S&P.500"]
-    assert tuples(matrix) == [("2024-01-01", "100.0", "7.0")]
+    assert matrix.columns == ["date", "NIFTY50", "S&P.500", "nifty50_"]
+    assert tuples(matrix) == [("2024-01-01", "100.0", "7.0", "1.0")]
 
     raw = write_dataset(tmp_path / "bad", BENCHMARK_INDICES, rows + index_rows(NIFTY50=[101.0]))
     with pytest.raises(ConstraintError, match="NIFTY50"):
@@ -112,9 +112,9 @@ def test_growth_on_the_trading_day_clock(spark):
 def test_cheap_funds_score_high_and_a_missing_measure_voids_the_score(spark):
     metrics = frame(
         spark,
-        "amfi_code bigint, cagr double, sharpe_ratio double, alpha double, expense_ratio_pct double,"
-        "max_drawdown double, scheme_name string, sortino_ratio double",
-        [(1, 0.3, 2, 0.2, 0.5, -0.1), (2, 0.1 + 0.2, 1, 0.1, 1.5, -0.2), (3, 0, 0, None, 2.0, -0.3)],
+        "amfi_code bigint, cagr double, sharpe_ratio double, alpha double,"
+        "expense_ratio_pct double, max_drawdown double, scheme_name string, sortino_ratio double",
+        [(1, 0.3, 2, 0.2, 0.5, -0.1), (2, 0.1 + 0.2, 1, 0.1, 1.5, -0.2), (3, 0, 0, None, 2, -0.3)],
     )
     shared_cagr_rank = 30 * 2.5 / 3
     assert tuples(scorecard.score_funds(metrics), "amfi_code", "composite_score") == close_to(

@@ -41,7 +41,8 @@ def test_funds_without_a_portfolio_count_towards_the_total_only(spark):
         "amfi_code bigint, sector string, weight_pct double",
         [(1, "Banks", 10), (1, "Banks", 20), (1, None, 70), (2, "Banks", 50)],
     )
-    assert tuples(positions.sector_exposure(held, portfolios)) == close_to([(1, "Banks", 130, 0.13)])
+    exposure = positions.sector_exposure(held, portfolios)
+    assert tuples(exposure) == close_to([(1, "Banks", 130, 0.13)])
 
 
 @pytest.mark.parametrize("batch_size, max_funds", [(1000, 100), (4, 3)])
@@ -107,7 +108,8 @@ def test_every_rate_of_the_sample_discounts_its_flows_to_zero(spark, data_dir):
             GROUP BY ALL""")
     )
     expected, found = sorted(flows.fetchall()), tuples(investor_xirr(spark, data_dir))
-    assert [row[:4] for row in found] == close_to((*row[:2], len(row[3]), row[2]) for row in expected)
+    counted = [(investor, fund, len(cash), value) for investor, fund, value, _, cash in expected]
+    assert [row[:4] for row in found] == close_to(counted)
 
     for (*_, rate), (_, _, value, days_ago, cash) in zip(found, expected):
         years = (max(days_ago) - np.array([*days_ago, 0])) / 365.25

@@ -28,7 +28,7 @@ def test_tail_risk_interpolates_and_includes_ties_at_the_cut_off(spark):
 def test_only_losses_beyond_the_limit_of_the_year_just_before_are_breaches(spark):
     last_year = [(fund, day(-n), -0.01) for fund in (1, 2) for n in range(fund, 91)]
     long_ago = [(3, day(-400 - n), -0.01) for n in range(90)]
-    this_year = [(fund, day(n), loss) for fund in (1, 2, 3) for n, loss in enumerate([-0.01, -0.02])]
+    this_year = [(fund, day(n), -0.01 * n) for fund in (1, 2, 3) for n in (1, 2)]
     backtest = risk.var_backtest(frame(spark, RETURNS, last_year + long_ago + this_year))
     assert tuples(backtest) == [(1, 2024, -0.01, 2, 1, 0.5)]
 

@@ -64,7 +64,8 @@ def test_the_tiles_of_one_large_group_are_bounded_and_use_all_tasks(spark):
 
     features = spark.range(1000).toDF("member")
     groups = features.withColumn("peer_group", F.lit("all")).repartition("peer_group")
-    tiles = map_tiles(groups, features, describe, "task int, members int", block_size=100).toPandas()
+    schema = "task int, members int"
+    tiles = map_tiles(groups, features, describe, schema, block_size=100).toPandas()
     assert len(tiles) == 10 * 11 / 2
     assert tiles["members"].max() < 150
     assert tiles["task"].nunique() == int(spark.conf.get("spark.sql.shuffle.partitions"))

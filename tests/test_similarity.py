@@ -27,11 +27,11 @@ def master_of(spark, groups: dict[int, str | None]):
 def uneven_navs() -> dict[int, list]:
     """Funds that open late, close early, skip days, copy each other, or never move."""
     chance = np.random.default_rng(5)
-    market = chance.normal(0, 0.01, DAYS)
+    market, days = chance.normal(0, 0.01, DAYS), np.arange(DAYS)
     navs = {}
     for fund in range(1, 11):
         series = 10 * np.cumprod(1 + market + chance.normal(0, 0.002 * fund, DAYS))
-        priced = (chance.random(DAYS) > 0.1) & (np.arange(DAYS) >= 4 * fund) & (np.arange(DAYS) != 50)
+        priced = (chance.random(DAYS) > 0.1) & (days >= 4 * fund) & (days != 50)
         navs[fund] = [nav if known else None for nav, known in zip(series, priced)]
     navs[11] = navs[12] = navs[2]
     navs[13] = [7.0] * DAYS
@@ -77,8 +77,9 @@ def test_closest_peers_break_ties_by_code(spark, block_size):
     found = correlation.closest_peers(
         price_series(spark, navs), master_of(spark, dict.fromkeys(navs, "A")), block_size=block_size
     )
-    expected = [(fund, rank, peer, scores[fund, peer]) for fund, rank, peer in best_three(scores, 8)]
-    assert tuples(found) == close_to(expected)
+    assert tuples(found) == close_to(
+        (fund, rank, peer, scores[fund, peer]) for fund, rank, peer in best_three(scores, 8)
+    )
 
 
 def test_a_chain_of_neighbours_is_one_group_though_its_ends_differ(spark, block_size):

@@ -54,6 +54,16 @@ def test_csv_is_found_by_name_and_read_by_its_declared_layout(spark, tmp_path):
     assert delivered.columns == ["nav", "amfi_code", "date", "Desk.Note"]
 
 
+def test_transactions_without_ids_are_numbered_whatever_their_order(spark, tmp_path):
+    def numbered(*amounts):
+        lines = ["transaction_date,transaction_type,amount", *(f"n/a,SIP,{n}" for n in amounts)]
+        (tmp_path / "investor_transactions.csv").write_text("\n".join(lines))
+        rows = InputFolder(spark, tmp_path).read(schemas.INVESTOR_TRANSACTIONS)
+        return tuples(rows, "transaction_id", "amount_inr")
+
+    assert numbered(9, 5, 9) == numbered(9, 9, 5) == [(1, 5.0), (2, 9.0), (3, 9.0)]
+
+
 def test_all_missing_datasets_are_named_at_once(spark, tmp_path):
     with pytest.raises(MissingInputError, match="fund_master, nav_history"):
         InputFolder(spark, tmp_path).read_all(schemas.FUND_MASTER, schemas.NAV_HISTORY)

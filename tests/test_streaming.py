@@ -111,8 +111,8 @@ def test_an_older_fetch_arriving_late_is_counted_but_does_not_set_the_price(spar
 
 def test_a_restated_peak_leaves_no_trace(spark, tmp_path):
     feed = Feed(spark, tmp_path, "drawdowns")
-    opening = [(fund, day(n), nav, moment(1)) for fund in (1, 2) for n, nav in enumerate([80, 200, 100])]
-    feed.deliver(opening)
+    navs = [80, 200, 100]
+    feed.deliver([(fund, day(n), nav, moment(1)) for fund in (1, 2) for n, nav in enumerate(navs)])
 
     second = [(1, day(1), 125, moment(2)), (1, day(2), 5, moment(0)), (2, day(3), 150, moment(2))]
     assert feed.deliver(second, crash_after="price_log") == close_to(

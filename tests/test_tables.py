@@ -12,7 +12,8 @@ NOTES = Layout("notes", {"id": "bigint", "note": "string"}, key=("id",))
 
 
 @pytest.fixture
-def table(spark, tmp_path):
+def table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_MARKERS_PER_PAGE", 2)
     return Table(spark, tmp_path, NOTES)
 
 
@@ -56,6 +57,6 @@ def test_piled_up_upserts_are_compacted_without_changing_the_rows(spark, table,
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     table.write_once(frame(spark, NOTES, [(1, "a"), (2, "b")]), UPSERT, "one")
     table.write_once(frame(spark, NOTES, [(2, "c")]), UPSERT, "two")
-    assert table.commits()[-1].mode == REPLACE
+    assert table.last_commit().mode == REPLACE
     table.write_once(frame(spark, NOTES, [(2, "replayed")]), UPSERT, "two")
     assert tuples(table.read()) == [(1, "a"), (2, "c")]

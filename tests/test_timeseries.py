@@ -15,7 +15,8 @@ SERIES = "amfi_code bigint, date date, nav double"
 def test_a_return_spans_any_gap_and_never_two_funds(spark):
     prices = price_series(spark, {1: [100, None, None, 110], 2: [50]})
     returns = timeseries.with_returns(prices, "amfi_code", "nav")
-    assert tuples(returns, "amfi_code", "daily_return") == close_to([(1, None), (1, 0.1), (2, None)])
+    expected = [(1, None), (1, 0.1), (2, None)]
+    assert tuples(returns, "amfi_code", "daily_return") == close_to(expected)
 
 
 def test_filling_the_calendar_copies_rows_and_is_idempotent(spark):
@@ -33,7 +34,8 @@ def test_filling_forward_also_replaces_delivered_nulls(spark):
 
 
 def test_rebasing_starts_at_the_first_value_from_the_start_date(spark):
-    rebased = timeseries.rebase(price_series(spark, {1: [7, None, 20, 25]}), "amfi_code", "nav", day(1))
+    prices = price_series(spark, {1: [7, None, 20, 25]})
+    rebased = timeseries.rebase(prices, "amfi_code", "nav", day(1))
     assert tuples(rebased, "date", "rebased_value") == [(day(2), 100.0), (day(3), 125.0)]
 
 
@@ -59,7 +61,7 @@ def test_equal_values_have_no_rolling_deviation_at_all(spark):
 
 def test_as_of_join_matches_brute_force(spark):
     chance = random.Random(1)
-    prices = {(chance.randint(1, 3), day(chance.randint(5, 40))): chance.random() for _ in range(25)}
+    prices = {(chance.randint(1, 3), day(chance.randint(5, 40))): float(n) for n in range(25)}
     days = [None, day(-9000), day(9000), *map(day, range(50))]
     events = [(n, chance.choice([1, 1, 1, 2, 3, 4, None]), chance.choice(days)) for n in range(300)]
 

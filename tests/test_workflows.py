@@ -27,7 +27,8 @@ def test_a_stopped_refresh_of_csv_data_resumes_and_gives_the_right_outputs(
     raw, _, warehouse, reports = folders = [
         str(tmp_path / zone) for zone in ("raw", "processed", "warehouse", "reports")
     ]
-    datasets = {layout.name: InputFolder(spark, small_data_dir).read(layout) for layout in ALL_DATASETS}
+    sample = InputFolder(spark, small_data_dir)
+    datasets = {layout.name: sample.read(layout) for layout in ALL_DATASETS}
     OutputFolder(spark, raw).publish(datasets, as_csv=datasets)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -46,7 +47,9 @@ def test_a_stopped_refresh_of_csv_data_resumes_and_gives_the_right_outputs(
     for name in outputs:
         stored = spark.read.parquet(f"{reports}/{name}.parquet")
         assert_matches_sql(stored, statement(name), small_data_dir)
-    exports = {path.stem: read_csv(spark, str(path)).columns for path in Path(reports).glob("*.csv")}
+    exports = {
+        path.stem: read_csv(spark, str(path)).columns for path in Path(reports).glob("*.csv")
+    }
     assert exports.keys() == {"alpha_beta", "fund_scorecard", "var_cvar_report"}
     assert exports["alpha_beta"] == ["amfi_code", "scheme_name", "alpha", "beta", "tracking_error"]
 
