@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundlens.cleaning.funds import fund_attributes
 from fundlens.operators.components import connected_components
+from fundlens.operators.joins import join_aggregate
 from fundlens.operators.tiles import BLOCK_SIZE, Tile, map_tiles, nearest_peers
 from fundlens.operators.timeseries import with_returns
 from fundlens.runtime import ship_with_tasks
@@ -95,13 +96,14 @@ def comovement_groups(
     links = map_tiles(groups, series, links_of, "node bigint, root bigint", block_size)
     roots = connected_components(links).withColumnRenamed("node", "amfi_code")
     followers = roots.groupBy(F.col("root").alias("group_id")).count()
-    return (
+    members = (
         fund_attributes(master)
         .join(prices.select("amfi_code").distinct(), "amfi_code")
         .join(roots, "amfi_code", "left")
         .withColumn("group_id", F.coalesce("root", "amfi_code"))
-        .join(followers, "group_id", "left")
-        .select("amfi_code", "group_id", (F.zeroifnull("count") + 1).alias("group_size"))
+    )
+    return join_aggregate(members, followers, "group_id", "left").select(
+        "amfi_code", "group_id", (F.zeroifnull("count") + 1).alias("group_size")
     )
 
 

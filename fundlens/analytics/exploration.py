@@ -10,6 +10,7 @@ from fundlens.conventions import MARKET_PHASES, MarketPhase
 from fundlens.functions.dates import market_phase
 from fundlens.functions.numbers import finite_or_null
 from fundlens.functions.vocabulary import is_sip
+from fundlens.operators.joins import join_aggregate
 from fundlens.operators.quantiles import exact_quantiles
 from fundlens.operators.timeseries import fill_calendar, fill_forward
 from fundlens.runtime import materialize
@@ -116,7 +117,7 @@ def sip_ticket_distribution(transactions: DataFrame) -> DataFrame:
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     inside = F.col("amount").between(F.col("q1") - reach, F.col("q3") + reach)
     return (
-        amounts.join(boxes, "age_group")
+        join_aggregate(amounts, boxes, "age_group")
         .groupBy("age_group")
         .agg(
             F.sum("sips").alias("sip_count"),

@@ -9,7 +9,7 @@ from fundlens.conventions import VALUATION_DATE
 from fundlens.functions.finance import total_purchased, total_redeemed
 from fundlens.functions.numbers import is_positive
 from fundlens.functions.vocabulary import is_redemption
-from fundlens.operators.timeseries import join_as_of
+from fundlens.operators.joins import join_aggregate, join_as_of
 
 POSITION_COLUMNS = (
     "investor_id",
@@ -52,8 +52,8 @@ def signed_units() -> Column:
 def with_market_value(balances: DataFrame, closing_prices: DataFrame) -> DataFrame:
     """Settle ``net_units`` to 4 decimals and value them; an oversold balance is worth nothing."""
     return (
-        balances.withColumn("net_units", F.round("net_units", 4))
-        .join(closing_prices, "amfi_code", "left")
+        join_aggregate(balances, closing_prices, "amfi_code", "left")
+        .withColumn("net_units", F.round("net_units", 4))
         .withColumn("market_value", F.greatest("net_units", F.lit(0.0)) * F.col("nav"))
         .select(*balances.columns, "market_value")
     )

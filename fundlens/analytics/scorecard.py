@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundlens.analytics.benchmarks import index_closes
 from fundlens.cleaning.funds import fund_attributes
 from fundlens.conventions import MARKET_INDEX
+from fundlens.operators.joins import join_aggregate
 from fundlens.operators.ranking import top_per_group, with_percentile_rank
 from fundlens.operators.timeseries import rebase
 
@@ -104,7 +105,7 @@ def recommend_peers(
         targets = targets.where(F.col("target_amfi") == target)
     others = F.filter("shortlist", lambda peer: peer["amfi_code"] != F.col("target_amfi"))
     return (
-        targets.join(shortlists, peer_column)
+        join_aggregate(targets, shortlists, peer_column)
         .select("target_amfi", F.posexplode(F.slice(others, 1, count)).alias("offset", "peer"))
         .select("target_amfi", (F.col("offset") + 1).alias("peer_rank"), "peer.*")
         .drop("place")

@@ -7,6 +7,7 @@ number of edges never grows, and a chain of n nodes is contracted in about log n
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.joins import join_aggregate
 from fundlens.runtime import materialize
 
 
@@ -32,14 +33,14 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _skip_one_level(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to its own lowest neighbour."""
     onward = _lowest_neighbours(links).withColumnRenamed("node", "lower")
-    moved = links.join(onward, "lower", "left")
+    moved = join_aggregate(links, onward, "lower", "left")
     return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
 
 
 def _merge_lower_neighbours(links: DataFrame) -> DataFrame:
     """Tie every node and all of its lower neighbours to the lowest of them."""
     tied = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    joined = links.join(_lowest_neighbours(links), "node")
+    joined = join_aggregate(links, _lowest_neighbours(links), "node")
     return joined.select(tied.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 

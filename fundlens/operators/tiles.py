@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.joins import join_aggregate
 from fundlens.operators.ranking import top_per_group
 from fundlens.runtime import ship_with_tasks, spread
 
@@ -57,7 +58,7 @@ def map_tiles(
     groups = groups.where(F.col("peer_group").isNotNull())
     sizes = groups.groupBy("peer_group").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     copies = (
-        features.join(groups.join(sizes, "peer_group"), "member")
+        features.join(join_aggregate(groups, sizes, "peer_group"), "member")
         .withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -1,6 +1,7 @@
 """Reading a landing folder as a stream, and starting a job on it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,7 +75,7 @@ def start_job(
         settings.set(name, settings.get(name, value))
 
     def process(rows: DataFrame, number: int) -> None:
-        with cached(rows):
+        with _adaptive_execution(rows.sparkSession), cached(rows):
             # Computing the batch commits its state, which must happen even if a replay finds
             # that every table is already written.
             rows.count()
@@ -88,3 +89,15 @@ def start_job(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
+    """Let the joins inside a batch split hot keys. Stateful streams start with that turned off."""
+    setting = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(setting)
+    stream_session.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        stream_session.conf.set(setting, before)

@@ -5,6 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from fundlens.operators.joins import join_aggregate
 from fundlens.operators.tiles import map_tiles
 from fundlens.queries.catalog import all_queries
 
@@ -57,6 +58,17 @@ def test_growing_tables_are_not_broadcast_gathered_or_sent_to_python(plan_of, na
         assert operator not in plan
 
 
+def test_a_hot_key_joined_to_an_aggregate_is_split_among_tasks(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
+    joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 50_000
+    assert placed["task"].value_counts().max() < 10_000
+
+
 def test_the_tiles_of_one_large_group_are_bounded_and_use_all_tasks(spark):
     def describe(tile):
         task = TaskContext.get().partitionId()

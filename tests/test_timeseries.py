@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fundlens.operators import timeseries
+from fundlens.operators.joins import join_as_of
 from fundlens.operators.rolling import with_rolling_moments
 from tests.support import close_to, day, frame, price_series, tuples
 
@@ -69,7 +70,7 @@ def test_as_of_join_matches_brute_force(spark):
         known = [key for key in prices if key[0] == fund and asked and key[1] <= asked]
         return (max(known)[1], prices[max(known)]) if known else (None, None)
 
-    joined = timeseries.join_as_of(
+    joined = join_as_of(
         frame(spark, "id int, amfi_code bigint, asked date", events),
         frame(spark, SERIES, [(*key, nav) for key, nav in prices.items()]),
         "amfi_code",
