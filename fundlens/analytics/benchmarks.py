@@ -1,12 +1,13 @@
 """Market indices: their closes, their returns, and fund returns set beside them."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.conventions import GILT_INDEX, MARKET_INDEX
-from fundlens.functions.finance import relative_change
 from fundlens.functions.numbers import is_finite, is_positive
-from fundlens.operators.timeseries import with_returns
+from fundlens.operators.timeseries import fill_forward, with_returns
 
 MIN_ALIGNED_DAYS = 10
 
@@ -43,24 +44,43 @@ def close_matrix(indices: DataFrame) -> DataFrame:
     return matrix.toDF(*headers.values())
 
 
+def index_returns(indices: DataFrame, names: Collection[str]) -> DataFrame:
+    """The named indices' ``close_value`` and ``daily_return`` on every date that any index lists.
+
+    An index without a valid close keeps its level: it returns 0, and its next close carries the
+    whole move. Up to its first close it has no return.
+    """
+    is_own_close = (F.col("index_name") == F.col("wanted")) & is_positive("close_value")
+    closes = (
+        indices.withColumn("wanted", F.explode(F.lit(sorted(names))))
+        .groupBy(F.col("wanted").alias("index_name"), "date")
+        .agg(F.max(F.when(is_own_close, F.col("close_value"))).alias("close_value"))
+    )
+    levels = fill_forward(closes.withColumn("level", F.col("close_value")), "index_name", ["level"])
+    return with_returns(levels, "index_name", "level").drop("level")
+
+
 def benchmark_returns(
     indices: DataFrame, market_index: str = MARKET_INDEX, gilt_index: str = GILT_INDEX
 ) -> DataFrame:
-    """Closes and returns of the market and gilt indices, on every date that any index lists.
+    """The :func:`index_returns` of the market and gilt indices side by side, one row per date.
 
-    An index without a close keeps its level: it returns 0, and its next close carries the whole
-    move. With one row per calendar day at most, the result can be sorted in one task and
-    broadcast, however large the other tables are.
+    The calendar bounds the result, so it can be broadcast however large the other tables are.
     """
-    closes, returns = [], {}
-    for label, name in (("nifty", market_index), ("gilt", gilt_index)):
-        is_close = (F.col("index_name") == name) & is_positive("close_value")
-        closes.append(F.max(F.when(is_close, F.col("close_value"))).alias(f"{label}_close"))
-        earlier_days = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-        previous = F.last(f"{label}_close", ignorenulls=True).over(earlier_days)
-        level = F.coalesce(f"{label}_close", previous)
-        returns[f"{label}_return"] = relative_change(level, previous)
-    return indices.groupBy("date").agg(*closes).withColumns(returns)
+
+    def of(index: str, column: str) -> Column:
+        return F.max(F.when(F.col("index_name") == index, F.col(column)))
+
+    return (
+        index_returns(indices, {market_index, gilt_index})
+        .groupBy("date")
+        .agg(
+            of(market_index, "close_value").alias("nifty_close"),
+            of(gilt_index, "close_value").alias("gilt_close"),
+            of(market_index, "daily_return").alias("nifty_return"),
+            of(gilt_index, "daily_return").alias("gilt_return"),
+        )
+    )
 
 
 def align_with_benchmarks(
@@ -72,9 +92,9 @@ def align_with_benchmarks(
     out, and so are funds that keep fewer than ``min_days`` rows.
     """
     returns = with_returns(prices, "amfi_code", "nav").where(F.col("daily_return").isNotNull())
-    index_returns = F.broadcast(benchmarks.select("date", "nifty_return", "gilt_return"))
+    index_days = F.broadcast(benchmarks.select("date", "nifty_return", "gilt_return"))
     return (
-        returns.join(index_returns, "date")
+        returns.join(index_days, "date")
         .withColumn("days", F.count("*").over(Window.partitionBy("amfi_code")))
         .where(F.col("days") >= min_days)
         .select("amfi_code", "date", "nav", "daily_return", "nifty_return", "gilt_return")

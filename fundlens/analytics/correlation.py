@@ -7,7 +7,7 @@ have in common the last n grid dates, where n is the number of returns of the yo
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.funds import fund_attributes
@@ -114,10 +114,10 @@ def _groups(master: DataFrame, column: str) -> DataFrame:
 def _return_series(prices: DataFrame) -> DataFrame:
     """One row per fund: its returns and, as ``age``, how many grid dates follow each of them.
 
-    The calendar bounds both the arrays and the grid, which is numbered in one task and broadcast.
+    The calendar bounds both the arrays and the grid, so the grid can be broadcast.
     """
-    newest_first = Window.orderBy(F.desc("date"))
-    grid = prices.select("date").distinct().withColumn("age", F.row_number().over(newest_first) - 1)
+    dates = prices.select("date").distinct().agg(F.collect_list("date").alias("dates"))
+    grid = dates.select(F.posexplode(F.sort_array("dates", asc=False)).alias("age", "date"))
     return (
         with_returns(prices, "amfi_code", "nav")
         .join(F.broadcast(grid), "date")

@@ -1,226 +1,53 @@
-"""Ten findings for management, each computed from the exploratory tables.
+"""Findings: published datasets boiled down to a sentence each, for readers who want no tables.
 
-A finding is one row with a ``subject``, a headline ``value`` and a ``statement`` that puts both
-into words. It has no row if the data has nothing to say.
+A finding reduces its dataset to one row: a ``subject``, a headline ``value`` and a ``statement``
+that puts both into words.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.analytics.exploration import MONTH_COLUMNS
-from fundlens.conventions import BULL_RUN, CORRECTION, MarketPhase
 from fundlens.functions import ColumnOrName, as_column
-from fundlens.functions.finance import relative_change
-from fundlens.functions.numbers import is_finite
-
-LEADING_STATES = 3
 
 
 class Finding(NamedTuple):
-    """A question, the chart table that answers it, the unit of the answer, and how to get it."""
+    """A question, the dataset that answers it, the unit of the answer, and how to get it."""
 
     topic: str
-    chart: str
+    dataset: str
     unit: str
     compute: Callable[[DataFrame], DataFrame]
 
-    def evaluate(self, charts: Mapping[str, DataFrame]) -> DataFrame:
-        return self.compute(charts[self.chart]).dropna(subset=["subject", "value"])
-
-
-def _market_breadth(nav_trend: DataFrame) -> DataFrame:
-    def change_in(phase: MarketPhase) -> Column:
-        day = F.when(F.col("period") == phase.name, F.col("date"))
-        return relative_change(F.max_by("nav", day), F.min_by("nav", day))
-
-    funds = nav_trend.groupBy("amfi_code").agg(
-        change_in(BULL_RUN).alias("boom"), change_in(CORRECTION).alias("bust")
-    )
-    counts = funds.agg(
-        F.count_if(F.col("boom") > 0).alias("rose"),
-        F.count("boom").alias("in_boom"),
-        F.count_if(F.col("bust") < 0).alias("fell"),
-        F.count("bust").alias("in_bust"),
-    )
-    return _stated(
-        counts,
-        F.lit(BULL_RUN.name),
-        100 * F.try_divide("rose", "in_boom"),
-        f"%,d of %,d funds rose during the {BULL_RUN.name},"
-        f" and %,d of %,d fell during the {CORRECTION.name}.",
-        counts.columns,
-    )
-
-
-def _largest_house(aum_by_year: DataFrame) -> DataFrame:
-    known = aum_by_year.dropna()
-    latest = known.where(F.col("year") == known.agg(F.max("year")).scalar())
-    return _stated(
-        _leaders(latest, "avg_aum", "fund_house"),
-        "fund_house",
-        "avg_aum",
-        "%s managed the most assets in %d: %,.0f crore on average, or %.1f%% of the market.",
-        ["fund_house", "year", "avg_aum", "percent"],
-    )
-
+    def evaluate(self, rows: DataFrame) -> tuple[str | None, float | None, str]:
+        """The subject, value and statement that follow from the dataset's rows."""
+        answer = self.compute(rows).dropna(subset=["subject", "value"]).first()
+        return tuple(answer) if answer else (None, None, "The data holds nothing on this topic.")
 
-def _sip_peak(sip_inflow_trend: DataFrame) -> DataFrame:
-    inflow = F.col("sip_inflow_crore")
-    extremes = sip_inflow_trend.dropna().agg(
-        F.max(inflow).alias("peak"),
-        F.max(F.struct(inflow, "month"))["month"].alias("peak_month"),
-        F.min_by(inflow, "month").alias("first"),
-        F.min("month").alias("first_month"),
-    )
-    return _stated(
-        extremes,
-        "peak_month",
-        "peak",
-        "Monthly SIP inflows peaked at %,d crore in %s; they were %,d crore in %s.",
-        extremes.columns,
-    )
-
-
-def _favourite_category(category_inflow_matrix: DataFrame) -> DataFrame:
-    cells = category_inflow_matrix.unpivot("category", list(MONTH_COLUMNS), "month", "inflow")
-    totals = cells.groupBy("category").agg(F.sum("inflow").alias("inflow"))
-    return _stated(
-        _leaders(totals, "inflow", "category"),
-        "category",
-        "inflow",
-        "%s funds drew the largest net inflow, %,.0f crore in all.",
-        ["category", "inflow"],
-    )
-
-
-def _busiest_age_group(age_group_share: DataFrame) -> DataFrame:
-    return _stated(
-        _leaders(age_group_share, "transaction_count", "age_group"),
-        "age_group",
-        "share_pct",
-        "Investors aged %s are the most active, with %.1f%% of all transactions.",
-        ["age_group", "share_pct"],
-    )
-
-
-def _largest_sips(sip_ticket_distribution: DataFrame) -> DataFrame:
-    return _stated(
-        _leaders(sip_ticket_distribution, "median", "age_group"),
-        "age_group",
-        "median",
-        "Investors aged %s pay the largest SIPs: the median is %,.0f rupees,"
-        " and half lie between %,.0f and %,.0f.",
-        ["age_group", "median", "q1", "q3"],
-    )
 
-
-def _leading_states(capital_by_state: DataFrame) -> DataFrame:
-    leaders = _leaders(_merge_spellings(capital_by_state), "amount", "state", LEADING_STATES)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("amount"), "state")))["state"]
-    together = leaders.agg(
-        F.array_join(in_order, "; ").alias("states"), F.sum("percent").alias("percent")
-    )
-    return _stated(
-        together,
-        "states",
-        "percent",
-        "The leading states (%s) bring %.1f%% of all capital.",
-        together.columns,
-    )
-
-
-def _regional_reach(capital_by_state: DataFrame) -> DataFrame:
-    states = _merge_spellings(capital_by_state)
-    smaller = states.where(F.col("amount") < states.agg(F.avg("amount")).scalar())
-    tail = smaller.agg(F.count("*").alias("states"), F.sum("amount").alias("amount"))
-    return _stated(
-        tail.withColumn("percent", _percent_of_total(states, "amount")),
-        F.lit("States below the mean"),
-        "percent",
-        "The %,d states with less capital than the mean state together bring %.1f%% of it.",
-        ["states", "percent"],
-    )
-
-
-def _folio_growth(folio_trend: DataFrame) -> DataFrame:
-    ends = folio_trend.where(is_finite("total_folios_crore")).agg(
-        F.min_by("total_folios_crore", "month").alias("first"),
-        F.min("month").alias("first_month"),
-        F.max_by("total_folios_crore", "month").alias("last"),
-        F.max("month").alias("last_month"),
-    )
-    grown = ends.withColumn("growth", 100 * relative_change("last", "first"))
-    return _stated(
-        grown,
-        "last_month",
-        "growth",
-        "Investor accounts went from %.2f crore in %s to %.2f crore in %s (%+.1f%%).",
-        grown.columns,
-    )
-
-
-def _largest_sector(sector_allocation: DataFrame) -> DataFrame:
-    newest_and_largest = (
-        sector_allocation.dropna()
-        .orderBy(F.desc("portfolio_date"), F.desc("share"), "sector")
-        .limit(1)
-        .withColumn("percent", 100 * F.col("share"))
-    )
-    return _stated(
-        newest_and_largest,
-        "sector",
-        "percent",
-        "%s is the largest sector in the portfolios of %s, with %.1f%% of all weight.",
-        ["sector", F.col("portfolio_date").cast("string"), "percent"],
-    )
-
-
-def _merge_spellings(capital_by_state: DataFrame) -> DataFrame:
-    """One row per named state, whatever its case and padding, under its most used spelling."""
-    name = F.trim("state")
-    return (
-        capital_by_state.where(name != "")
-        .groupBy(F.lower(name).alias("folded"))
-        .agg(F.max_by(name, "amount").alias("state"), F.sum("amount").alias("amount"))
-    )
-
-
-def _leaders(rows: DataFrame, measure: str, label: str, count: int = 1) -> DataFrame:
+def leading(rows: DataFrame, measure: str, label: str, count: int = 1) -> DataFrame:
     """The rows that lead on a measure, each with its ``percent`` of the measure's total."""
     leaders = rows.orderBy(F.desc_nulls_last(measure), label).limit(count)
-    return leaders.withColumn("percent", _percent_of_total(rows, measure))
+    return leaders.withColumn("percent", percent_of_total(rows, measure))
 
 
-def _percent_of_total(rows: DataFrame, measure: str) -> Column:
+def percent_of_total(rows: DataFrame, measure: str) -> Column:
+    """The column ``measure`` as a percentage of its sum over ``rows``."""
     return 100 * F.try_divide(measure, rows.agg(F.sum(measure)).scalar())
 
 
-def _stated(
+def stated(
     row: DataFrame,
     subject: ColumnOrName,
     value: ColumnOrName,
     sentence: str,
     figures: list[ColumnOrName],
 ) -> DataFrame:
+    """A finding's row, with the ``figures`` filled into the printf-style ``sentence``."""
     return row.select(
         as_column(subject).alias("subject"),
         as_column(value).cast("double").alias("value"),
         F.format_string(sentence, *figures).alias("statement"),
     )
-
-
-FINDINGS = (
-    Finding("How widely prices moved together", "nav_trend", "% of funds", _market_breadth),
-    Finding("The largest fund house", "aum_by_year", "crore", _largest_house),
-    Finding("The peak of SIP inflows", "sip_inflow_trend", "crore", _sip_peak),
-    Finding("Where new money went", "category_inflow_matrix", "crore", _favourite_category),
-    Finding("The most active age group", "age_group_share", "% of deals", _busiest_age_group),
-    Finding("Who pays the largest SIPs", "sip_ticket_distribution", "rupees", _largest_sips),
-    Finding("Regional concentration", "capital_by_state", "% of capital", _leading_states),
-    Finding("Reach into smaller markets", "capital_by_state", "% of capital", _regional_reach),
-    Finding("Growth in investor accounts", "folio_trend", "% growth", _folio_growth),
-    Finding("The largest sector", "sector_allocation", "% of weight", _largest_sector),
-)

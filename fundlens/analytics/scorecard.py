@@ -12,6 +12,7 @@ from fundlens.conventions import MARKET_INDEX
 from fundlens.operators.joins import join_aggregate
 from fundlens.operators.ranking import top_per_group, with_percentile_rank
 from fundlens.operators.timeseries import rebase
+from fundlens.runtime import materialize
 
 # The share that each ranked measure has in the composite score.
 SCORE_WEIGHTS = {
@@ -60,11 +61,8 @@ def leaders_against_index(
     index: str = MARKET_INDEX,
 ) -> DataFrame:
     """The ``count`` best-scored funds and one index, each as a series that starts at 100."""
-    leaders = F.broadcast(
-        scorecard.orderBy(_best_score_first(), "amfi_code")
-        .limit(count)
-        .select("amfi_code", "scheme_name")
-    )
+    best = scorecard.orderBy(_best_score_first(), "amfi_code").limit(count)
+    leaders = F.broadcast(materialize(best.select("amfi_code", "scheme_name")))
     # Spark moves a semi join below aggregations, so other funds' prices are never resolved.
     funds = (
         prices.join(leaders, "amfi_code", "left_semi")

@@ -13,6 +13,7 @@ from fundlens.errors import FundlensError
 from fundlens.plans import (
     cleaning,
     exploration,
+    findings,
     ingestion,
     inspection,
     loading,
@@ -44,7 +45,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "recommend": scoring.recommend_peers,
     "risk": risk.run_risk_analytics,
     "explore": exploration.run_exploration,
-    "findings": exploration.write_findings,
+    "market-findings": findings.write_market_findings,
+    "risk-findings": findings.write_risk_findings,
     "stream": run_stream,
     "query": run_query,
 }
@@ -76,11 +78,11 @@ ARGUMENTS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show or save its result. Returns the process's exit code."""
     options = vars(build_parser().parse_args(arguments))
-    job, save_to, rows = (options.pop(name) for name in ("run", "save", "show"))
+    job, settings, save_to, rows = (options.pop(name) for name in ("run", "conf", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundlens").setLevel(logging.INFO)
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(dict(settings)), **options)
     except FundlensError as error:
         print(f"fundlens: {error}", file=sys.stderr)
         return 1
@@ -105,9 +107,19 @@ def build_parser() -> argparse.ArgumentParser:
             _add_argument(command, parameter)
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
         command.add_argument("--save", help="new folder for the result: Parquet, or CSV if *.csv")
+        command.add_argument(
+            "--conf", action="append", type=_setting, default=[], help="Spark setting, name=value"
+        )
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"expected name=value, not {text}")
+    return name, value
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     settings = dict(ARGUMENTS[parameter.name])
     if parameter.default is parameter.empty:

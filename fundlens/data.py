@@ -1,18 +1,28 @@
-"""The cleaned inputs that the queries start from."""
+"""The inputs of the analyses, in the form in which they take them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning.funds import fund_attributes, unique_holdings
 from fundlens.cleaning.prices import calendar_returns, published_prices
 from fundlens.cleaning.transactions import clean_columns, unique_transactions
+from fundlens.operators.conform import rename_aliases
 from fundlens.sources import schemas
 from fundlens.sources.folders import InputFolder
 from fundlens.warehouse.rows import conform
-from fundlens.warehouse.schema import DIM_FUND
+from fundlens.warehouse.schema import DIM_FUND, FACT_NAV, FACT_TRANSACTIONS
+from fundlens.warehouse.store import Warehouse
 
 
 class FundData(InputFolder):
-    """A folder of raw datasets, offering each in the form that the analyses take."""
+    """A folder of raw datasets, cleaned as they are read.
+
+    Resolving prices and removing repeated transactions each cost a shuffle of a whole table. Given
+    a warehouse that was loaded from the same folder, its facts are read instead.
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None):
+        super().__init__(spark, raw_dir)
+        self.warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
 
     def master(self) -> DataFrame:
         """The fund master as delivered."""
@@ -26,8 +36,14 @@ class FundData(InputFolder):
         """The index closes as delivered."""
         return self.read(schemas.BENCHMARK_INDICES)
 
+    def holdings(self) -> DataFrame:
+        """Each fund's stocks once per snapshot."""
+        return unique_holdings(self.read(schemas.PORTFOLIO_HOLDINGS))
+
     def prices(self) -> DataFrame:
         """One published price per fund and day."""
+        if self.warehouse:
+            return rename_aliases(self.warehouse.read(FACT_NAV), ["date"]).drop("nav_id")
         return published_prices(self.read(schemas.NAV_HISTORY))
 
     def calendar_returns(self) -> DataFrame:
@@ -36,12 +52,10 @@ class FundData(InputFolder):
 
     def transactions(self, *columns: str) -> DataFrame:
         """Each cleaned transaction once, with its id and the given columns."""
+        if self.warehouse and all(name in FACT_TRANSACTIONS.columns for name in columns):
+            return self.warehouse.read(FACT_TRANSACTIONS).select("transaction_id", *columns)
         return unique_transactions(self.read(schemas.INVESTOR_TRANSACTIONS), *columns)
 
     def transactions_with_repeats(self, *columns: str) -> DataFrame:
-        """The same with repeats left in, which saves a shuffle where they cannot matter."""
+        """Raw transactions cleaned without a shuffle, for analyses that repeats cannot change."""
         return clean_columns(self.read(schemas.INVESTOR_TRANSACTIONS), *columns)
-
-    def holdings(self) -> DataFrame:
-        """Each fund's stocks once per snapshot."""
-        return unique_holdings(self.read(schemas.PORTFOLIO_HOLDINGS))

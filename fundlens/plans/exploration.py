@@ -1,20 +1,17 @@
-"""Publishing the data behind the exploratory charts, and the findings drawn from it."""
+"""Publishing the data behind the exploratory charts."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.analytics import correlation, exploration, holdings
-from fundlens.analytics.findings import FINDINGS, Finding
-from fundlens.cleaning.funds import unique_holdings
-from fundlens.cleaning.prices import published_prices
-from fundlens.cleaning.transactions import unique_transactions
+from fundlens.data import FundData
 from fundlens.plans.summaries import summary
 from fundlens.runtime import cached, run_concurrently
-from fundlens.sources import schemas, storage
-from fundlens.sources.folders import InputFolder, OutputFolder
+from fundlens.sources import schemas
+from fundlens.sources.folders import OutputFolder
 
 INPUTS = (
     schemas.FUND_MASTER,
@@ -27,62 +24,46 @@ INPUTS = (
     schemas.PORTFOLIO_HOLDINGS,
 )
 
-FINDINGS_FILE = "findings.md"
 
-_FINDINGS_SCHEMA = (
-    "finding_no int, topic string, subject string, value double, unit string, statement string,"
-    " chart string"
-)
-_NO_EVIDENCE = (None, None, "The data holds nothing on this topic.")
-
-
-def run_exploration(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
-    """Publish one dataset per exploratory chart, and count the rows of each."""
-    with _chart_tables(InputFolder(spark, raw_dir)) as charts:
-        counts = OutputFolder(spark, report_dir).publish(charts)
-    return summary(spark, counts.items(), "output_name string, row_count bigint")
+def run_exploration(
+    spark: SparkSession, raw_dir: str, report_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Publish one dataset per exploratory chart, and count the rows of each.
 
+    Prices are taken from the warehouse if one is given.
+    """
 
-def write_findings(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
-    """Write the management report ``findings.md``, and return its ten findings as rows."""
+    def publish(name: str) -> int:
+        return OutputFolder(spark, report_dir).write_parquet(name, charts[name]()).count()
 
-    def evaluate(number: int, finding: Finding) -> tuple:
-        subject, value, statement = finding.evaluate(charts).first() or _NO_EVIDENCE
-        return number, finding.topic, subject, value, finding.unit, statement, finding.chart
-
-    with _chart_tables(InputFolder(spark, raw_dir)) as charts:
-        actions = {
-            finding.topic: partial(evaluate, number, finding)
-            for number, finding in enumerate(FINDINGS, start=1)
-        }
-        findings = list(run_concurrently(spark, actions).values())
-    sections = [
-        f"## {number}. {topic}\n\n{statement}\n\nData: `{chart}`\n"
-        for number, topic, *_, statement, chart in findings
-    ]
-    report = "\n".join(["# Mutual-fund market findings\n", *sections])
-    storage.write_text(spark, storage.join(report_dir, FINDINGS_FILE), report)
-    return summary(spark, findings, _FINDINGS_SCHEMA)
+    with chart_builders(FundData(spark, raw_dir, warehouse_dir)) as charts:
+        counts = run_concurrently(spark, {name: partial(publish, name) for name in charts})
+    return summary(spark, counts.items(), "output_name string, row_count bigint")
 
 
 @contextmanager
-def _chart_tables(inputs: InputFolder) -> Iterator[dict[str, DataFrame]]:
-    """The ten chart tables. Within the block they share the cleaned prices and transactions."""
-    master, deliveries, aum, sips, inflows, folios, raw, portfolios = inputs.read_all(*INPUTS)
-    columns = ("transaction_type", "amount", "state", "age_group")
+def chart_builders(data: FundData) -> Iterator[dict[str, Callable[[], DataFrame]]]:
+    """A builder for each chart's table. Within the block they share prices and transactions."""
+    data.require(*INPUTS)
     with (
-        cached(published_prices(deliveries)) as prices,
-        cached(unique_transactions(raw, *columns)) as transactions,
+        cached(data.prices()) as prices,
+        cached(data.transactions("transaction_type", "amount", "state", "age_group")) as deals,
     ):
         yield {
-            "nav_trend": exploration.nav_trend(prices, master),
-            "return_correlation": correlation.correlation_matrix(prices, master),
-            "aum_by_year": exploration.aum_by_year(aum),
-            "sip_inflow_trend": exploration.sip_inflow_trend(sips),
-            "category_inflow_matrix": exploration.category_inflow_matrix(inflows),
-            "age_group_share": exploration.age_group_share(transactions),
-            "sip_ticket_distribution": exploration.sip_ticket_distribution(transactions),
-            "capital_by_state": exploration.capital_by_state(transactions),
-            "folio_trend": exploration.folio_trend(folios),
-            "sector_allocation": holdings.sector_allocation(unique_holdings(portfolios)),
+            "nav_trend": partial(exploration.nav_trend, prices, data.master()),
+            "return_correlation": partial(correlation.correlation_matrix, prices, data.master()),
+            "age_group_share": partial(exploration.age_group_share, deals),
+            "sip_ticket_distribution": partial(exploration.sip_ticket_distribution, deals),
+            "capital_by_state": partial(exploration.capital_by_state, deals),
+            "sector_allocation": partial(holdings.sector_allocation, data.holdings()),
+            "aum_by_year": partial(exploration.aum_by_year, data.read(schemas.AUM_BY_FUND_HOUSE)),
+            "sip_inflow_trend": partial(
+                exploration.sip_inflow_trend, data.read(schemas.MONTHLY_SIP_INFLOWS)
+            ),
+            "category_inflow_matrix": partial(
+                exploration.category_inflow_matrix, data.read(schemas.CATEGORY_INFLOWS)
+            ),
+            "folio_trend": partial(
+                exploration.folio_trend, data.read(schemas.INDUSTRY_FOLIO_COUNT)
+            ),
         }

@@ -59,6 +59,7 @@ def check_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     A price sent again at another time is a mere repeat, so ``fetched_at`` makes no version.
     """
     inputs = InputFolder(spark, raw_dir)
+    inputs.require(*KEYED_DATASETS)
 
     def report(layout: schemas.Layout) -> DataFrame:
         repeats = violations.repeated_keys(inputs.read(layout).drop("fetched_at"), layout.key)

@@ -24,14 +24,12 @@ def open_sources(inputs: InputFolder, tables: Sequence[TableSpec]) -> dict[str,
     """
     needed = {spec.source.name: spec.source for spec in tables if spec.source}.values()
     available = inputs.available(needed)
-    if not available:
-        inputs.require(*needed)
-    readers = {
-        spec.name: partial(source_of, inputs, spec)
+    inputs.require(*(available or needed))
+    return {
+        spec.name: source_of(inputs, spec)
         for spec in tables
         if spec.source is None or spec.source in available
     }
-    return run_concurrently(inputs.spark, readers)
 
 
 def load_tables(

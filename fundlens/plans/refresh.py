@@ -30,19 +30,19 @@ def run_full_refresh(
     are written, and the next call resumes at the first unfinished one. After a complete run, or
     with ``from_start`` (say, because the raw data has changed), all stages run again.
 
-    The analyses read the raw folder: the processed prices are filled over days without trading,
-    and would distort the warehouse and the scorecard.
+    The analyses take their prices from the warehouse, and that from the raw folder. The processed
+    prices are filled over days without trading, and would distort both.
     """
+    to_processed = (spark, raw_dir, processed_dir)
+    to_reports = (spark, raw_dir, report_dir, warehouse_dir)
     stages: dict[str, Callable[[], DataFrame]] = {
-        "ingest_nav_payloads": partial(
-            ingestion.ingest_nav_payloads, spark, raw_dir, processed_dir
-        ),
-        "clean_raw_folder": partial(cleaning.clean_raw_folder, spark, raw_dir, processed_dir),
+        "ingest_nav_payloads": partial(ingestion.ingest_nav_payloads, *to_processed),
+        "clean_raw_folder": partial(cleaning.clean_raw_folder, *to_processed),
         "load_warehouse": partial(loading.load_warehouse, spark, raw_dir, warehouse_dir),
-        "fund_scorecard": partial(scoring.run_scorecard, spark, raw_dir, report_dir),
-        "run_risk_analytics": partial(risk.run_risk_analytics, spark, raw_dir, report_dir),
+        "fund_scorecard": partial(scoring.run_scorecard, *to_reports),
+        "run_risk_analytics": partial(risk.run_risk_analytics, *to_reports),
         "peer_recommendations": partial(_publish_peers, spark, raw_dir, report_dir),
-        "run_exploration": partial(exploration.run_exploration, spark, raw_dir, report_dir),
+        "run_exploration": partial(exploration.run_exploration, *to_reports),
     }
     progress = storage.join(report_dir, PROGRESS_FOLDER)
     run, finished = _latest_run(spark, progress)

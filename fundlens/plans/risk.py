@@ -1,17 +1,17 @@
 """The risk run: tail risk of funds, steadiness of investors and concentration of portfolios."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.analytics import holdings, investors, risk
-from fundlens.cleaning.funds import unique_holdings
-from fundlens.cleaning.prices import calendar_returns, published_prices
-from fundlens.cleaning.transactions import unique_transactions
+from fundlens.data import FundData
 from fundlens.plans.summaries import summary
 from fundlens.runtime import cached
 from fundlens.sources import schemas
-from fundlens.sources.folders import InputFolder, OutputFolder
+from fundlens.sources.folders import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -23,27 +23,39 @@ INPUTS = (
 )
 
 
-def run_risk_analytics(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
+def run_risk_analytics(
+    spark: SparkSession, raw_dir: str, report_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish the six risk outputs, and count the rows of each.
 
-    Prices and transactions are cleaned once and shared among the outputs.
+    Prices and transactions are cleaned once for all outputs, or taken from the given warehouse.
     """
-    deliveries, master, raw, portfolios = InputFolder(spark, raw_dir).read_all(*INPUTS)
+    data = FundData(spark, raw_dir, warehouse_dir)
     with (
-        cached(calendar_returns(published_prices(deliveries))) as returns,
-        cached(unique_transactions(raw, *investors.SIP_COLUMNS, "amount")) as transactions,
+        shared_inputs(data) as (returns, transactions),
         cached(investors.sip_continuity(transactions)) as continuity,
     ):
         counts = OutputFolder(spark, report_dir).publish(
             {
-                "var_cvar_report": risk.fund_tail_risk(returns, master),
+                "var_cvar_report": risk.fund_tail_risk(returns, data.master()),
                 "rolling_sharpe": risk.rolling_sharpe(returns),
                 "investor_cohorts": investors.investor_cohorts(transactions),
                 "sip_continuity": continuity,
-                "portfolio_hhi": holdings.portfolio_hhi(unique_holdings(portfolios), master),
+                "portfolio_hhi": holdings.portfolio_hhi(data.holdings(), data.master()),
                 "at_risk_investors": investors.at_risk_investors(continuity),
             },
             as_csv={"var_cvar_report"},
         )
     log.info("%d regular SIP investors are at risk", counts["at_risk_investors"])
     return summary(spark, counts.items(), "output_name string, row_count bigint")
+
+
+@contextmanager
+def shared_inputs(data: FundData) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The calendar returns and the transactions, computed once for all uses within the block."""
+    data.require(*INPUTS)
+    with (
+        cached(data.calendar_returns()) as returns,
+        cached(data.transactions(*investors.SIP_COLUMNS, "amount")) as transactions,
+    ):
+        yield returns, transactions

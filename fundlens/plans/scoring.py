@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.analytics import benchmarks, performance, scorecard
-from fundlens.cleaning.prices import published_prices
 from fundlens.conventions import GILT_INDEX, MARKET_INDEX, RISK_FREE_RATE
+from fundlens.data import FundData
 from fundlens.errors import ConstraintError
 from fundlens.runtime import materialize
 from fundlens.sources.folders import InputFolder, OutputFolder
@@ -40,28 +40,37 @@ def export_benchmarks(spark: SparkSession, raw_dir: str, report_dir: str) -> Dat
     return benchmarks.benchmark_returns(indices)
 
 
+def aligned_returns(
+    data: FundData, market_index: str = MARKET_INDEX, regression_index: str = GILT_INDEX
+) -> DataFrame:
+    """Every fund's daily returns beside those of the two indices it is measured against."""
+    data.require(NAV_HISTORY, BENCHMARK_INDICES)
+    index_returns = benchmarks.benchmark_returns(data.indices(), market_index, regression_index)
+    return benchmarks.align_with_benchmarks(data.prices(), index_returns)
+
+
 def measure_funds(
-    spark: SparkSession,
-    raw_dir: str,
-    report_dir: str,
+    data: FundData,
     risk_free_rate: float = RISK_FREE_RATE,
     market_index: str = MARKET_INDEX,
     regression_index: str = GILT_INDEX,
 ) -> DataFrame:
-    """Compute every fund's performance measures, and export some as ``alpha_beta.csv``."""
-    inputs = InputFolder(spark, raw_dir)
-    deliveries, indices, master = inputs.read_all(NAV_HISTORY, BENCHMARK_INDICES, FUND_MASTER)
-    index_returns = benchmarks.benchmark_returns(indices, market_index, regression_index)
-    aligned = benchmarks.align_with_benchmarks(published_prices(deliveries), index_returns)
-    metrics = materialize(performance.fund_metrics(aligned, master, risk_free_rate))
-    OutputFolder(spark, report_dir).write_csv("alpha_beta", metrics.select(*ALPHA_BETA_COLUMNS))
-    return metrics
+    """Every fund's performance measures, materialized for the several uses that follow."""
+    data.require(NAV_HISTORY, BENCHMARK_INDICES, FUND_MASTER)
+    aligned = aligned_returns(data, market_index, regression_index)
+    return materialize(performance.fund_metrics(aligned, data.master(), risk_free_rate))
+
+
+def export_alpha_beta(metrics: DataFrame, outputs: OutputFolder) -> None:
+    """Write the measures that relate funds to the indices as ``alpha_beta.csv``."""
+    outputs.write_csv("alpha_beta", metrics.select(*ALPHA_BETA_COLUMNS))
 
 
 def run_scorecard(
     spark: SparkSession,
     raw_dir: str,
     report_dir: str,
+    warehouse_dir: str | None = None,
     risk_free_rate: float = RISK_FREE_RATE,
     market_index: str = MARKET_INDEX,
     regression_index: str = GILT_INDEX,
@@ -69,15 +78,16 @@ def run_scorecard(
     """Score all funds and return the scorecard.
 
     The run writes ``alpha_beta.csv``, ``fund_scorecard.csv`` and ``top_funds_vs_benchmark``.
+    Prices are taken from the warehouse if one is given.
     """
-    inputs, outputs = InputFolder(spark, raw_dir), OutputFolder(spark, report_dir)
-    metrics = measure_funds(
-        spark, raw_dir, report_dir, risk_free_rate, market_index, regression_index
-    )
+    data, outputs = FundData(spark, raw_dir, warehouse_dir), OutputFolder(spark, report_dir)
+    metrics = measure_funds(data, risk_free_rate, market_index, regression_index)
+    export_alpha_beta(metrics, outputs)
     scores = outputs.write_csv(SCORECARD.name, scorecard.score_funds(metrics))
-    prices, indices = published_prices(inputs.read(NAV_HISTORY)), inputs.read(BENCHMARK_INDICES)
-    leaders = scorecard.leaders_against_index(scores, prices, indices, index=market_index)
-    outputs.write_parquet("top_funds_vs_benchmark", leaders)
+    outputs.write_parquet(
+        "top_funds_vs_benchmark",
+        scorecard.leaders_against_index(scores, data.prices(), data.indices(), index=market_index),
+    )
     return scores
 
 

@@ -23,9 +23,8 @@ def backfill_transactions(spark: SparkSession, raw_dir: str, warehouse_dir: str)
     The result says for every batch how many rows came, how many it added and how large the table
     was afterwards. It is read from the table's history, so a rerun reports the same.
     """
-    raw = InputFolder(spark, raw_dir).read(
-        schemas.INVESTOR_TRANSACTIONS, needing=["transaction_id", "received_at"]
-    )
+    layout = schemas.INVESTOR_TRANSACTIONS.requiring("transaction_id", "received_at")
+    raw = InputFolder(spark, raw_dir).read(layout)
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(FACT_TRANSACTIONS)
     years = raw.groupBy(F.year(utc_date("received_at"))).count().collect()

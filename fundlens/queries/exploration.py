@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.analytics import estimates, exploration
-from fundlens.queries.inputs import FundData
+from fundlens.data import FundData
 from fundlens.sources import schemas
 
 _TICKET_COLUMNS = ("age_group", "transaction_type", "amount")

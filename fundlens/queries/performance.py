@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.analytics import benchmarks, performance, scorecard
+from fundlens.analytics import performance, scorecard
+from fundlens.data import FundData
 from fundlens.plans import scoring
-from fundlens.queries.inputs import FundData
-from fundlens.runtime import materialize, scratch_folder
+from fundlens.runtime import scratch_folder
 from fundlens.sources.folders import OutputFolder
 
 
@@ -16,12 +16,14 @@ def benchmark_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_fund_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fund's daily returns beside those of the two benchmarks."""
-    return _aligned(FundData(spark, data_dir))
+    return scoring.aligned_returns(FundData(spark, data_dir))
 
 
 def fund_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth, risk-adjusted return, alpha, beta, drawdown and tracking error of every fund."""
-    return scoring.measure_funds(spark, data_dir, scratch_folder(spark, "reports"))
+    metrics = scoring.measure_funds(FundData(spark, data_dir))
+    scoring.export_alpha_beta(metrics, OutputFolder.scratch(spark))
+    return metrics
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,8 @@ def peer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def own_benchmark_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alpha, beta and tracking error of each fund against its declared benchmark."""
     data = FundData(spark, data_dir)
-    return performance.own_benchmark_fit(_aligned(data), data.indices(), data.master())
+    aligned = scoring.aligned_returns(data)
+    return performance.own_benchmark_fit(aligned, data.indices(), data.master())
 
 
 def running_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +82,5 @@ def yearly_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.yearly_peer_ranks(data.prices(), data.master())
 
 
-def _aligned(data: FundData) -> DataFrame:
-    index_returns = benchmarks.benchmark_returns(data.indices())
-    return benchmarks.align_with_benchmarks(data.prices(), index_returns)
-
-
 def _scores(data: FundData) -> DataFrame:
-    metrics = materialize(performance.fund_metrics(_aligned(data), data.master()))
-    return scorecard.score_funds(metrics)
+    return scorecard.score_funds(scoring.measure_funds(data))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.analytics import correlation, holdings, overlap
 from fundlens.cleaning.funds import current_portfolios
-from fundlens.queries.inputs import FundData
+from fundlens.data import FundData
 from fundlens.sources.schemas import PORTFOLIO_HOLDINGS
 
 

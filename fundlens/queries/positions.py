@@ -7,7 +7,7 @@ from fundlens.analytics import money_weighted, portfolio_risk, positions
 from fundlens.cleaning.funds import current_portfolios
 from fundlens.cleaning.prices import calendar_returns, latest_prices
 from fundlens.conventions import VALUATION_DATE
-from fundlens.queries.inputs import FundData
+from fundlens.data import FundData
 from fundlens.sources.schemas import NAV_HISTORY, PORTFOLIO_HOLDINGS
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.queries.inputs import FundData
+from fundlens.data import FundData
 from fundlens.sources.schemas import NAV_HISTORY, SCHEME_PERFORMANCE
 from fundlens.warehouse import reports, rows
 

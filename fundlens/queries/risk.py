@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.analytics import estimates, risk
+from fundlens.data import FundData
 from fundlens.models import clusters
-from fundlens.queries.inputs import FundData
 from fundlens.sources.folders import OutputFolder
 
 

@@ -40,6 +40,7 @@ def load_performance_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund codes and dates that the facts would use but the dimensions would lack."""
     inputs = InputFolder(spark, data_dir)
+    inputs.require(*[spec.source for spec in schema.TABLES if spec.source])
     return find_orphans(lambda spec: rows.derive(spec, rows.source_of(inputs, spec)))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.plans import exploration, refresh, risk
+from fundlens.plans import exploration, findings, refresh, risk
 from fundlens.runtime import scratch_folder
 
 
@@ -17,8 +17,13 @@ def run_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten findings of the management report."""
-    return exploration.write_findings(spark, data_dir, scratch_folder(spark, "reports"))
+    """The ten findings of the management report on the market."""
+    return findings.write_market_findings(spark, data_dir, scratch_folder(spark, "reports"))
+
+
+def risk_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five findings of the management report on risk and investor behaviour."""
+    return findings.write_risk_findings(spark, data_dir, scratch_folder(spark, "reports"))
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

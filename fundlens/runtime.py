@@ -1,6 +1,5 @@
 """Sessions, intermediate results and side-by-side Spark actions."""
 
-import os
 import sys
 import tempfile
 import uuid
@@ -20,40 +19,47 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # A job runs many short queries in one session; these three trim the fixed cost of each.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+}
+
+_QUERY_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the package's defaults; master and sizing come from the launcher."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("fundlens").config(map=options).getOrCreate()
+    """Start a session for the jobs. Master and sizing come from the launcher or from ``settings``.
+
+    On a single machine, work is cut into one part per core instead of a cluster's hundreds.
+    """
+    options = {**_STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("fundlens").config(map=options).getOrCreate()
+    set_defaults(spark, _QUERY_DEFAULTS)
+    if _is_single_machine(spark):
+        cores = str(spark.sparkContext.defaultParallelism)
+        small_scale = {
+            "spark.sql.shuffle.partitions": cores,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        }
+        set_defaults(spark, small_scale)
+    return spark
 
 
-def local_session(
-    cores: int | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session on this machine, with one shuffle partition per core."""
-    cores = cores or os.cpu_count() or 1
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-    }
-    return build_session({**local, **(settings or {})})
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply those of the settings that the user has not made."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise ConfigurationError(
             f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write."
         )
@@ -117,6 +123,8 @@ def run_concurrently(
 
     All actions end before the first failure, if there is one, is raised.
     """
+    if len(actions) < 2:
+        return {name: action() for name, action in actions.items()}
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(action))
@@ -128,3 +136,7 @@ def run_concurrently(
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -31,6 +31,7 @@ class InputFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._opened: dict[str, DataFrame] = {}
 
     def available(self, layouts: Iterable[Layout]) -> list[Layout]:
         """Those of the datasets that the folder holds; each missing one is warned about."""
@@ -43,50 +44,34 @@ class InputFolder:
         return found
 
     def require(self, *layouts: Layout) -> None:
-        """Fail, naming all of them at once, if any of the datasets is missing."""
+        """Open the datasets and check their headers; all missing ones are named at once."""
         missing = [layout.name for layout in layouts if not self._entries_of(layout)]
         if missing:
             raise MissingInputError(
                 f"No CSV or Parquet dataset in {self.path} for: {', '.join(missing)}"
             )
+        unopened = [layout for layout in layouts if layout.name not in self._opened]
+        openers = {layout.name: partial(self._open_declared, layout) for layout in unopened}
+        self._opened.update(run_concurrently(self.spark, openers))
 
-    def read(self, layout: Layout, needing: Collection[str] = ()) -> DataFrame:
-        """Exactly the declared columns.
-
-        Those that were not delivered are null, unless the layout requires them or the caller is
-        ``needing`` them.
-        """
-        return project_onto(self.read_identified(layout, needing), layout.columns)
-
-    def read_all(self, *layouts: Layout) -> list[DataFrame]:
-        """Several datasets, opened side by side once all of them are known to be there."""
-        self.require(*layouts)
-        readers = {layout.name: partial(self.read, layout) for layout in layouts}
-        return list(run_concurrently(self.spark, readers).values())
+    def read_as_delivered(self, layout: Layout) -> DataFrame:
+        """All delivered columns and no others; declared ones get their declared name and type."""
+        self.require(layout)
+        return self._opened[layout.name]
 
-    def read_identified(self, layout: Layout, needing: Collection[str] = ()) -> DataFrame:
+    def read_identified(self, layout: Layout) -> DataFrame:
         """The delivered columns, and the layout's generated id if it is not among them.
 
         Without ids nothing tells a repeat from a second, equal row, so all rows then count.
         """
-        rows = self.read_as_delivered(layout, needing)
+        rows = self.read_as_delivered(layout)
         if layout.generated_id and layout.generated_id not in rows.columns:
             return with_row_ids(rows, layout.generated_id)
         return rows
 
-    def read_as_delivered(self, layout: Layout, needing: Collection[str] = ()) -> DataFrame:
-        """All delivered columns and no others; declared ones get their declared name and type."""
-        self.require(layout)
-        entry, *rivals = self._entries_of(layout)
-        if rivals:
-            raise LayoutError(f"{layout.name} is in {self.path} twice: {entry} and {rivals[0]}")
-        rows = rename_aliases(self._open(entry), layout.columns)
-        absent = [name for name in layout.columns if name not in rows.columns]
-        if vital := [name for name in absent if name in (*layout.required, *needing)]:
-            raise LayoutError(f"{entry} in {self.path} lacks the columns {', '.join(vital)}")
-        if absent:
-            log.warning("%s in %s comes without %s", entry, self.path, ", ".join(absent))
-        return cast_columns(rows, layout.columns)
+    def read(self, layout: Layout) -> DataFrame:
+        """Exactly the declared columns; optional ones that were not delivered are null."""
+        return project_onto(self.read_identified(layout), layout.columns)
 
     def other_csv_names(self, known: Iterable[Layout]) -> list[str]:
         """The names of the CSV datasets that are none of the known ones."""
@@ -109,6 +94,18 @@ class InputFolder:
         pattern = re.compile(rf"(\d+_)?{re.escape(layout.name)}(_cleaned)?\.(csv|parquet)")
         return [entry for entry in self._entries if pattern.fullmatch(entry)]
 
+    def _open_declared(self, layout: Layout) -> DataFrame:
+        entry, *rivals = self._entries_of(layout)
+        if rivals:
+            raise LayoutError(f"{layout.name} is in {self.path} twice: {entry} and {rivals[0]}")
+        rows = rename_aliases(self._open(entry), layout.columns)
+        absent = [name for name in layout.columns if name not in rows.columns]
+        if vital := [name for name in absent if name in layout.required]:
+            raise LayoutError(f"{entry} in {self.path} lacks the columns {', '.join(vital)}")
+        if absent:
+            log.warning("%s in %s comes without %s", entry, self.path, ", ".join(absent))
+        return cast_columns(rows, layout.columns)
+
     def _open(self, entry: str) -> DataFrame:
         path = storage.join(self.path, entry)
         if entry.endswith(".csv"):

@@ -1,7 +1,7 @@
 """The declared layout of every input dataset."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,10 @@ class Layout:
         """The columns as a schema string for Spark's readers."""
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    def requiring(self, *columns: str) -> "Layout":
+        """The same layout, for a reader that cannot do without these columns either."""
+        return replace(self, required=(*self.required, *columns))
+
 
 FUND_MASTER = Layout(
     "fund_master",

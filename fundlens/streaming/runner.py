@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlens.runtime import cached
+from fundlens.runtime import cached, set_defaults
 from fundlens.sources import storage
 from fundlens.sources.schemas import Layout
 from fundlens.sources.tables import APPEND, UPSERT, Table
@@ -70,9 +70,7 @@ def start_job(
     With an ``interval`` such as ``"1 minute"`` the job keeps running. Without, it works through
     what has arrived so far and ends.
     """
-    settings = changes.sparkSession.conf
-    for name, value in STATE_DEFAULTS.items():
-        settings.set(name, settings.get(name, value))
+    set_defaults(changes.sparkSession, STATE_DEFAULTS)
 
     def process(rows: DataFrame, number: int) -> None:
         with _adaptive_execution(rows.sparkSession), cached(rows):

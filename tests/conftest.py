@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from fundlens.runtime import local_session
+from fundlens.runtime import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -13,12 +13,13 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
+        "spark.master": "local[4]",
         "spark.driver.memory": "4g",
         # The tests' queries end before the optimising compiler would pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
     }
-    session = local_session(4, settings)
+    session = build_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -6,12 +6,14 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning.transactions import clean_transactions
+from fundlens.queries.sql import with_dependencies
 from fundlens.sources.schemas import ALL_DATASETS, INVESTOR_TRANSACTIONS, Layout
 
 ARROW_TYPES = {
@@ -124,6 +126,11 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_result(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of a statement that may select from the datasets and from the SQL files."""
+    return duck(data_dir).sql(with_dependencies(sql)).df()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows as the statement gives, in any order."""
     assert_same_table(result.toArrow(), duck(data_dir).sql(sql).to_arrow_table())

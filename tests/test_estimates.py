@@ -5,12 +5,7 @@ import pandas as pd
 
 from fundlens.analytics import estimates
 from fundlens.queries import exploration, investors, risk
-from fundlens.queries.sql import with_dependencies
-from tests.support import day, duck, transactions, tuples
-
-
-def exact(data_dir: str, sql: str) -> pd.DataFrame:
-    return duck(data_dir).sql(with_dependencies(sql)).df()
+from tests.support import day, sql_result, transactions, tuples
 
 
 def assert_rank_is_close(values: pd.Series, estimate: float, fraction: float) -> None:
@@ -20,7 +15,7 @@ def assert_rank_is_close(values: pd.Series, estimate: float, fraction: float) ->
 
 
 def test_sip_quartiles(spark, large_data_dir):
-    sips = exact(large_data_dir, "SELECT * FROM transactions WHERE transaction_type = 'SIP'")
+    sips = sql_result(large_data_dir, "SELECT * FROM transactions WHERE transaction_type = 'SIP'")
     groups = sips.groupby("age_group")["amount"]
     found = tuples(exploration.approx_sip_ticket_quartiles(spark, large_data_dir))
     assert [row[:2] for row in found] == list(groups.size().items())
@@ -30,7 +25,7 @@ def test_sip_quartiles(spark, large_data_dir):
 
 
 def test_category_value_at_risk(spark, large_data_dir):
-    pools = exact(
+    pools = sql_result(
         large_data_dir,
         """SELECT sub_category, year(date) AS year, r
            FROM calendar_returns JOIN funds USING (amfi_code) WHERE r IS NOT NULL""",
@@ -42,7 +37,7 @@ def test_category_value_at_risk(spark, large_data_dir):
 
 
 def test_active_investors_and_folios(spark, large_data_dir):
-    deals = exact(
+    deals = sql_result(
         large_data_dir, "SELECT investor_id, amfi_code, transaction_date FROM transactions"
     ).dropna()
     months = deals.pop("transaction_date").dt.to_period("M")

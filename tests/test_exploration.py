@@ -1,14 +1,10 @@
-"""Chart tables and the findings drawn from them."""
+"""The tables behind the exploratory charts."""
 
 import math
 
-import pytest
-
 from fundlens.analytics import exploration
-from fundlens.plans.exploration import FINDINGS_FILE, INPUTS, write_findings
-from fundlens.queries.sql import with_dependencies
 from fundlens.sources import schemas
-from tests.support import day, duck, frame, transactions, tuples, write_dataset
+from tests.support import day, frame, transactions, tuples
 
 
 def test_postings_add_up_but_repeats_do_not(spark):
@@ -41,39 +37,3 @@ def test_states_come_largest_first_and_keep_their_spelling(spark):
     states = ["Goa", "", "", "GOA", "GOA", "GOA", None]
     book = transactions(spark, *[{"state": state} for state in states])
     assert exploration.capital_by_state(book).collect() == [("GOA", 300), ("", 200), ("Goa", 100)]
-
-
-def test_findings_agree_with_the_chart_tables(spark, data_dir, tmp_path):
-    states = """(SELECT sum(amount) AS amount FROM capital_by_state
-                 WHERE trim(state) <> '' GROUP BY lower(trim(state)))"""
-    questions = [
-        """SELECT 100 * avg(rose::INT) FROM (
-           SELECT arg_max(nav, date) > arg_min(nav, date) AS rose
-           FROM prices WHERE year(date) = 2023 GROUP BY amfi_code)""",
-        "SELECT max(avg_aum) FROM aum_by_year GROUP BY year ORDER BY year DESC LIMIT 1",
-        "SELECT max(sip_inflow_crore) FROM monthly_sip_inflows",
-        """SELECT sum(net_inflow_crore) FROM (SELECT DISTINCT * FROM category_inflows)
-           WHERE isfinite(net_inflow_crore) GROUP BY category ORDER BY 1 DESC LIMIT 1""",
-        "SELECT max(share_pct) FROM age_group_share",
-        "SELECT max(median) FROM sip_ticket_distribution",
-        f"SELECT 100 * list_sum(max(amount, 3)) / sum(amount) FROM {states}",
-        f"""SELECT 100 * sum(amount) FILTER (amount < mean) / sum(amount)
-            FROM (SELECT amount, avg(amount) OVER () AS mean FROM {states})""",
-        """SELECT 100 * arg_max(total_folios_crore, month)
-                      / arg_min(total_folios_crore, month) - 100
-           FROM folio_trend""",
-        "SELECT 100 * share FROM sector_allocation ORDER BY portfolio_date DESC, share DESC",
-    ]
-    expected = [duck(data_dir).sql(with_dependencies(sql)).fetchall()[0][0] for sql in questions]
-
-    findings = write_findings(spark, data_dir, tmp_path).orderBy("finding_no").collect()
-    assert [finding.value for finding in findings] == pytest.approx(expected)
-    report = (tmp_path / FINDINGS_FILE).read_text(encoding="utf-8")
-    assert all(finding.statement in report for finding in findings)
-
-
-def test_findings_admit_it_when_there_is_no_data(spark, tmp_path):
-    for layout in INPUTS:
-        write_dataset(tmp_path, layout, [])
-    findings = write_findings(spark, tmp_path, tmp_path / "reports")
-    assert tuples(findings, "finding_no", "value") == [(number, None) for number in range(1, 11)]

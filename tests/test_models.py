@@ -3,26 +3,20 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from fundlens.analytics.investors import SIP_COLUMNS
+from fundlens.data import FundData
 from fundlens.models import clusters, lapse, suggestions
 from fundlens.queries import investors, risk
-from fundlens.queries.inputs import FundData
-from fundlens.queries.sql import with_dependencies
-from tests.support import close_to, day, duck, frame, price_series, transactions, tuples
+from tests.support import close_to, day, frame, price_series, sql_result, transactions, tuples
 
 PURCHASES = "investor_id bigint, amfi_code bigint, since date"
 
 
-def exact(data_dir: str, sql: str) -> pd.DataFrame:
-    return duck(data_dir).sql(with_dependencies(sql)).df()
-
-
 def test_risk_clusters_are_tight(spark, large_data_dir):
     funds = risk.fund_risk_clusters(spark, large_data_dir).toPandas().sort_values("amfi_code")
-    expected = exact(
+    expected = sql_result(
         large_data_dir,
         """SELECT amfi_code, avg(daily_return) * 252, stddev(daily_return) * sqrt(252),
                   min(drawdown)
@@ -47,7 +41,7 @@ def test_clustering_copes_with_few_funds_and_with_none(spark):
 
 
 def test_lapse_probabilities_rank_and_size_the_later_lapses(spark, large_data_dir):
-    outcomes = exact(
+    outcomes = sql_result(
         large_data_dir,
         """SELECT investor_id, count(*) FILTER (known) AS sip_count, count(*) = sip_count AS lapsed
            FROM (SELECT *, transaction_date <= DATE '2025-09-30' AS known FROM dated_sips)
@@ -80,7 +74,7 @@ def test_lapse_prediction_without_any_past_outcome_is_undecided(spark):
 
 
 def test_suggestions_beat_popularity_on_later_purchases(spark, large_data_dir):
-    bought = exact(
+    bought = sql_result(
         large_data_dir,
         """SELECT investor_id, amfi_code, min(transaction_date) <= DATE '2025-06-30' AS known
            FROM transactions WHERE transaction_type <> 'Redemption' GROUP BY ALL""",

@@ -18,6 +18,7 @@ WITHOUT_SQL = {
     "investor_fund_recommendations",
     "investor_xirr",
     "profile_raw_datasets",
+    "risk_findings",
     "sip_lapse_model",
 }
 

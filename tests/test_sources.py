@@ -66,7 +66,7 @@ def test_transactions_without_ids_are_numbered_whatever_their_order(spark, tmp_p
 
 def test_all_missing_datasets_are_named_at_once(spark, tmp_path):
     with pytest.raises(MissingInputError, match="fund_master, nav_history"):
-        InputFolder(spark, tmp_path).read_all(schemas.FUND_MASTER, schemas.NAV_HISTORY)
+        InputFolder(spark, tmp_path).require(schemas.FUND_MASTER, schemas.NAV_HISTORY)
 
 
 def test_a_header_without_a_required_column_is_refused(spark, tmp_path):
