@@ -1,4 +1,9 @@
-"""Funds that own the same stocks."""
+"""Funds that own the same stocks.
+
+A few stocks are in nearly every fund, so a join on the stock would pair all funds many times over.
+Portfolios are compared tile by tile instead. Only a fund with too many stocks to fit into a tile
+takes the join, which Spark spreads over all tasks.
+"""
 
 import numpy as np
 import pandas as pd
@@ -6,29 +11,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.funds import fund_attributes
+from fundlens.operators.ranking import top_per_group
 from fundlens.operators.tiles import BLOCK_SIZE, Tile, nearest_peers
-from fundlens.runtime import ship_with_tasks
+from fundlens.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MAX_TILED_STOCKS = 5000
+
+_DECIMALS = 6
+
 
 def most_overlapping_peers(
-    portfolios: DataFrame, master: DataFrame, count: int = 3, block_size: int = BLOCK_SIZE
+    portfolios: DataFrame,
+    master: DataFrame,
+    count: int = 3,
+    block_size: int = BLOCK_SIZE,
+    max_tiled_stocks: int = MAX_TILED_STOCKS,
 ) -> DataFrame:
     """For every fund, the ``count`` funds of its sub-category that most duplicate its holdings.
 
     ``portfolios`` is :func:`fundlens.cleaning.funds.current_portfolios`. The overlap of two funds
-    sums the smaller of their weights over the stocks they share. A few stocks are in nearly every
-    fund, so a join on the stock would pair all funds several times over. Portfolios, whose length
-    the number of listed stocks bounds, are compared tile by tile instead.
+    sums the smaller of their weights over the stocks they share.
     """
-    features = (
-        portfolios.groupBy(F.col("amfi_code").alias("member"))
-        .agg(F.collect_list(F.struct("stock_symbol", "weight_pct")).alias("held"))
-        .select("member", "held.stock_symbol", "held.weight_pct")
+    held = materialize(
+        portfolios.select(F.col("amfi_code").alias("member"), "stock_symbol", "weight_pct")
     )
     groups = fund_attributes(master, "sub_category").toDF("member", "peer_group")
-    peers = nearest_peers(groups, features, _overlaps, count, decimals=6, block_size=block_size)
+    wide = held.groupBy("member").count().where(F.col("count") > max_tiled_stocks)
+
+    def best_in_tiles(tiled: DataFrame) -> DataFrame:
+        features = (
+            tiled.groupBy("member")
+            .agg(F.collect_list(F.struct("stock_symbol", "weight_pct")).alias("stocks"))
+            .select("member", "stocks.stock_symbol", "stocks.weight_pct")
+        )
+        return nearest_peers(groups, features, _overlaps, count, _DECIMALS, block_size)
+
+    if wide.isEmpty():
+        peers = best_in_tiles(held)
+    else:
+        wide = materialize(wide)
+        tiled = best_in_tiles(held.join(wide, "member", "left_anti")).drop("peer_rank")
+        candidates = tiled.unionByName(_overlaps_by_join(held.join(groups, "member"), wide))
+        order = [F.round("score", _DECIMALS).desc(), "peer"]
+        peers = top_per_group(candidates, ["member"], order, count, "peer_rank")
     return peers.select(
         F.col("member").alias("amfi_code"),
         "peer_rank",
@@ -38,6 +65,23 @@ def most_overlapping_peers(
     )
 
 
+def _overlaps_by_join(held: DataFrame, wide: DataFrame) -> DataFrame:
+    """The overlaps between the ``wide`` funds and their peers, once in each direction."""
+    others = held.withColumnsRenamed({"member": "peer", "weight_pct": "peer_weight"})
+    outward = (
+        held.join(wide, "member", "left_semi")
+        .join(others, ["peer_group", "stock_symbol"])
+        .where(F.col("member") != F.col("peer"))
+        .groupBy("member", "peer")
+        .agg(
+            F.sum(F.least("weight_pct", "peer_weight")).alias("score"),
+            F.count("*").cast("int").alias("support"),
+        )
+    )
+    inward = outward.toDF("peer", "member", "score", "support").join(wide, "member", "left_anti")
+    return outward.unionByName(inward)
+
+
 def _overlaps(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
     """The overlap, NaN without a common stock, and the number of common stocks."""
     overlap = np.zeros((len(tile.left), len(tile.right)))

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the rows are
 only counted, per band of the number line, which tells in which band a quantile lies. That band is
-cut into finer ones until it is small enough to sort. No other row is ever shuffled.
+cut into finer ones until it is small enough to sort. No other row is ever sorted.
 """
 
 import math

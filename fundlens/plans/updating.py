@@ -36,9 +36,9 @@ def backfill_transactions(spark: SparkSession, raw_dir: str, warehouse_dir: str)
         batch = raw.where(F.col("received_at").between(first, last))
         warehouse.append(FACT_TRANSACTIONS, fact_transactions(batch), str(year))
 
-        own = [commit for commit in table.history() if commit.label == str(year)]
+        own = [commit for commit in table.live_commits() if commit.label == str(year)]
         added = sum(commit.row_count for commit in own)
-        ledger.append((year, received, added, table.size_after(own[0])))
+        ledger.append((year, received, added, table.size_after(own[-1])))
     columns = "batch_year int, rows_received bigint, rows_added bigint, rows_stored bigint"
     return summary(spark, ledger, columns)
 

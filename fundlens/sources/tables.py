@@ -62,20 +62,25 @@ class Table:
         self.path = storage.join(folder, layout.name)
         self.layout = layout
 
-    def history(self) -> Iterator[Commit]:
-        """The published writes, newest first."""
-        markers = storage.join(self.path, _MARKERS)
-        for page in reversed(storage.list_names(self.spark, markers)):
-            for marker in reversed(storage.list_names(self.spark, storage.join(markers, page))):
-                yield Commit.from_marker(marker)
-
     def last_commit(self) -> Commit | None:
         """The newest published write, if there is any."""
-        return next(self.history(), None)
+        return next(self._history(), None)
+
+    def live_commits(self, last: Commit | None = None) -> list[Commit]:
+        """The commits that make up the table: the latest replacement and all that follow it."""
+        commits = self._history()
+        if last:
+            commits = chain([last], (older for older in commits if older.version < last.version))
+        live = []
+        for commit in commits:
+            live.append(commit)
+            if commit.mode == REPLACE:
+                break
+        return live[::-1]
 
     def read(self, after: Commit | None = None) -> DataFrame:
         """The current rows, or those right after a commit, even one that is not published yet."""
-        live = self._live(after)
+        live = self.live_commits(after)
         settled = list(takewhile(lambda commit: commit.mode != UPSERT, live))
         rows = self._scan(settled)
         if pending := live[len(settled) :]:
@@ -88,7 +93,7 @@ class Table:
 
     def size_after(self, commit: Commit) -> int:
         """The number of rows right after a commit. Only upserts make it necessary to count."""
-        live = self._live(commit)
+        live = self.live_commits(commit)
         if any(earlier.mode == UPSERT for earlier in live):
             return self.read(commit).count()
         return sum(earlier.row_count for earlier in live)
@@ -125,27 +130,22 @@ class Table:
 
     def compact_if_due(self) -> None:
         """Fold piled-up upserts into one plain copy, which keeps the last batch's label."""
-        live = self._live()
+        live = self.live_commits()
         if sum(commit.mode == UPSERT for commit in live) >= MAX_PENDING_UPSERTS:
             self.write(self.read(), REPLACE, live[-1].label)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes. They are kept, for a retention policy to expire."""
-        used = {commit.folder for commit in self._live()}
+        used = {commit.folder for commit in self.live_commits()}
         names = storage.list_names(self.spark, self.path)
         return [storage.join(self.path, name) for name in names if name not in used]
 
-    def _live(self, last: Commit | None = None) -> list[Commit]:
-        """The commits that make up the table: the latest replacement and all that follow it."""
-        commits = self.history()
-        if last:
-            commits = chain([last], (older for older in commits if older.version < last.version))
-        live = []
-        for commit in commits:
-            live.append(commit)
-            if commit.mode == REPLACE:
-                break
-        return live[::-1]
+    def _history(self) -> Iterator[Commit]:
+        """The published writes, newest first."""
+        markers = storage.join(self.path, _MARKERS)
+        for page in reversed(storage.list_names(self.spark, markers)):
+            for marker in reversed(storage.list_names(self.spark, storage.join(markers, page))):
+                yield Commit.from_marker(marker)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         stored = Layout(self.layout.name, {**self.layout.columns, _VERSION: "int"})

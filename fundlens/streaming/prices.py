@@ -63,7 +63,8 @@ def track_current_prices(
 
     def store(batch: Batch) -> None:
         batch.append(UNUSABLE_FETCHES, unusable_fetches(batch.rows))
-        known = batch.read(CURRENT_PRICES).join(batch.rows, "scheme_code", "left_semi")
+        touched = batch.rows.select("scheme_code").distinct()
+        known = batch.read(CURRENT_PRICES).join(touched, "scheme_code", "left_semi")
         fetches = batch.rows.select(*CURRENT_PRICES.columns)
         batch.upsert(CURRENT_PRICES, _combine_standings(known.unionByName(fetches)))
 

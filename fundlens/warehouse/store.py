@@ -54,7 +54,7 @@ class Warehouse:
         unseen = project_onto(rows, spec.columns).join(table.read(), list(spec.key), "left_anti")
         with cached(unseen) as offered:
             count = validate(offered, spec)
-            if count or all(commit.label != batch for commit in table.history()):
+            if count or all(commit.label != batch for commit in table.live_commits()):
                 with table.writing(_in_stored_order(offered, spec), APPEND, batch) as commit:
                     _reconcile(spec, "offered", count, "added", commit.row_count)
         return count

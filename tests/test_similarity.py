@@ -97,12 +97,15 @@ def test_a_chain_of_neighbours_is_one_group_though_its_ends_differ(spark, block_
     assert tuples(found) == [(1, 1, 1), *[(fund, 2, 8) for fund in sorted(chain)], (10, 10, 1)]
 
 
-def test_overlap_matches_a_comparison_of_all_pairs(spark, block_size):
+@pytest.mark.parametrize("max_tiled_stocks", [3, 100])
+def test_overlap_matches_a_comparison_of_all_pairs(spark, block_size, max_tiled_stocks):
     chance = random.Random(2)
     weights = {
         fund: {stock: chance.choice([0.1, 0.2, 0.3]) for stock in chance.sample("ABCDEFGH", 3)}
         for fund in range(1, 13)
-    } | {13: {"only mine": 50.0}}
+    }
+    weights[13] = {"only mine": 50.0}
+    weights[14], weights[15] = dict.fromkeys("ABCDEF", 0.1), dict.fromkeys("CDEFGH", 0.2)
     shared = {
         (a, b): [min(weights[a][stock], weights[b][stock]) for stock in common]
         for a, b in itertools.permutations(weights, 2)
@@ -114,8 +117,9 @@ def test_overlap_matches_a_comparison_of_all_pairs(spark, block_size):
         "amfi_code bigint, stock_symbol string, weight_pct double",
         [(fund, *holding) for fund in weights for holding in weights[fund].items()],
     )
+    master = master_of(spark, dict.fromkeys(weights, "A"))
     found = overlap.most_overlapping_peers(
-        portfolios, master_of(spark, dict.fromkeys(weights, "A")), block_size=block_size
+        portfolios, master, block_size=block_size, max_tiled_stocks=max_tiled_stocks
     )
     assert tuples(found) == close_to(
         (fund, rank, peer, len(shared[fund, peer]), scores[fund, peer])

@@ -127,6 +127,10 @@ def test_a_backfill_survives_a_stop_and_a_rerun(spark, warehouse, tmp_path, monk
         assert tuples(ledger) == [(2023, 1, 1, 1), (2024, 3, 2, 3), (2025, 1, 0, 3)]
     assert tuples(warehouse.read(FACT_TRANSACTIONS)) == tuples(facts(spark, 1, 2, 3))
 
+    warehouse.replace(FACT_TRANSACTIONS, facts(spark, 1, 2))
+    ledger = updating.backfill_transactions(spark, raw, warehouse.path)
+    assert tuples(ledger) == [(2023, 1, 0, 2), (2024, 3, 1, 3), (2025, 1, 0, 3)]
+
 
 def test_a_batch_that_has_grown_adds_only_its_new_rows(spark, warehouse):
     assert warehouse.append(FACT_TRANSACTIONS, facts(spark, 1, 2), "2024") == 2
