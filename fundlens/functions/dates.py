@@ -19,10 +19,21 @@ _DATE_OR_ANYTHING = rf"(?s)\A(?:{_PADDING}(?:{_DAY_FIRST}|{_YEAR_FIRST}){_PADDIN
 def parse_date(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd`` or day-first ``d-M-yyyy``; other text and impossible days give null.
 
-    One replacement puts either layout year first and blanks anything else. Casting the result is
-    cheaper than trying two date patterns, which fail by throwing.
+    The text is rewritten year first and then cast, which is cheaper than trying date patterns that
+    fail by throwing. The usual ``dd-MM-yyyy`` is rewritten by position, and the cast checks its
+    remaining digits. A regular expression sorts out all other text.
     """
-    return F.regexp_replace(text, _DATE_OR_ANYTHING, "$3$2$1$4").try_cast("date")
+    text = as_column(text)
+    is_usual = (
+        (F.octet_length(text) == 10)
+        & (text >= "0")
+        & text.substr(2, 1).between("0", "9")
+        & (text.substr(3, 1) == "-")
+        & (text.substr(6, 2) == "-2")
+    )
+    swapped = F.concat(text.substr(7, 4), text.substr(3, 4), text.substr(1, 2))
+    matched = F.regexp_replace(text, _DATE_OR_ANYTHING, "$3$2$1$4")
+    return F.when(is_usual, swapped).otherwise(matched).try_cast("date")
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:

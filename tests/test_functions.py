@@ -1,7 +1,9 @@
 """Column functions on awkward values. The corrupted texts are made up for the tests."""
 
 import math
-from datetime import date
+import re
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +71,27 @@ def test_text_is_read_without_raising(spark, setting, function, ansi):
     assert dict(zip(cases, evaluate(spark, function, "string", cases))) == cases
 
 
+def test_every_near_miss_of_a_date_is_read_like_python_reads_it(spark):
+    def expected(candidate: str) -> date | None:
+        layouts = {r"\d{4}-\d\d-\d\d": "%Y-%m-%d", r"\d\d?-\d\d?-\d{4}": "%d-%m-%Y"}
+        for shape, layout in layouts.items():
+            if re.fullmatch(shape, candidate.strip()):
+                with suppress(ValueError):
+                    return datetime.strptime(candidate.strip(), layout).date()
+        return None
+
+    candidates = {"13-04-2024", "2024-04-13"}
+    for _ in range(2):
+        candidates |= {
+            candidate[:place] + typo + candidate[place + 1 :]
+            for candidate in candidates
+            for place in range(11)
+            for typo in ["", *"03- \tT+é"]
+        }
+    found = dict(zip(candidates, evaluate(spark, dates.parse_date, "string", candidates)))
+    assert found == {candidate: expected(candidate) for candidate in candidates}
+
+
 def test_nan_and_infinity_count_as_missing(spark):
     values = [2.0, 0.0, -1.0, math.nan, math.inf, -math.inf, None]
     assert evaluate(spark, numbers.finite_or_null, "double", values) == [2, 0, -1] + [None] * 4
