@@ -32,9 +32,11 @@ _QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Without this, cached rows keep every shuffle partition and are written as that many tiny files.
+_CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Master and sizing come from the launcher or from ``settings``.
@@ -62,6 +64,17 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -100,6 +113,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in the block; lost blocks are recomputed."""
+    set_defaults(rows.sparkSession, _CACHE_DEFAULTS)
     rows.persist()
     try:
         yield rows

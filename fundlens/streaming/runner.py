@@ -1,13 +1,12 @@
 """Reading a landing folder as a stream, and starting a job on it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fundlens.runtime import cached, set_defaults
+from fundlens.runtime import cached, set_defaults, temporary_setting
 from fundlens.sources import storage
 from fundlens.sources.schemas import Layout
 from fundlens.sources.tables import APPEND, UPSERT, Table
@@ -73,7 +72,9 @@ def start_job(
     set_defaults(changes.sparkSession, STATE_DEFAULTS)
 
     def process(rows: DataFrame, number: int) -> None:
-        with _adaptive_execution(rows.sparkSession), cached(rows):
+        # Stateful streams turn adaptive execution off, but a batch's joins need it for hot keys.
+        adaptive = temporary_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true")
+        with adaptive, cached(rows):
             # Computing the batch commits its state, which must happen even if a replay finds
             # that every table is already written.
             rows.count()
@@ -87,15 +88,3 @@ def start_job(
         .trigger(**trigger)
         .start()
     )
-
-
-@contextmanager
-def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
-    """Let the joins inside a batch split hot keys. Stateful streams start with that turned off."""
-    setting = "spark.sql.adaptive.enabled"
-    before = stream_session.conf.get(setting)
-    stream_session.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        stream_session.conf.set(setting, before)

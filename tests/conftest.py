@@ -1,11 +1,12 @@
 """The shared Spark session and the sample data."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from fundlens.runtime import build_session
+from fundlens.runtime import build_session, temporary_setting
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -46,12 +47,5 @@ def large_data_dir() -> str:
 @pytest.fixture
 def setting(spark):
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_setting(spark, name, value))
