@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.analytics import money_weighted, portfolio_risk, positions
+from fundlens.analytics import gains, money_weighted, portfolio_risk, positions
 from fundlens.cleaning.funds import current_portfolios
 from fundlens.cleaning.prices import calendar_returns, latest_prices
 from fundlens.conventions import VALUATION_DATE
@@ -42,6 +42,11 @@ def investor_xirr(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_weighted.investor_xirr(*_transactions_and_prices(FundData(spark, data_dir)))
 
 
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each investor's short- and long-term gains per fund and year, first in, first out."""
+    return gains.realised_gains(FundData(spark, data_dir).transactions(*positions.POSITION_COLUMNS))
+
+
 def _positions(data: FundData) -> DataFrame:
     return positions.investor_positions(*_transactions_and_prices(data))
 

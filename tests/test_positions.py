@@ -1,12 +1,14 @@
 """Investors' positions, their look-through exposure, their risk and their returns."""
 
+import random
+from collections import defaultdict, deque
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from fundlens.analytics import money_weighted, portfolio_risk, positions
+from fundlens.analytics import gains, money_weighted, portfolio_risk, positions
 from fundlens.conventions import VALUATION_DATE
 from fundlens.queries.positions import investor_xirr
 from fundlens.queries.sql import with_dependencies
@@ -75,6 +77,28 @@ def test_portfolio_risk_is_the_same_in_batches_and_by_join(spark, batch_size, ma
     assert tuples(found) == close_to(expected)
 
 
+def test_realised_gains_match_a_queue_of_single_units(spark):
+    chance = random.Random(6)
+    book, expected = [], defaultdict(lambda: np.zeros(4))
+    for investor in range(12):
+        held = deque()
+        for when in [day(offset) for offset in (-500, -366, -365, -100, 0, 1, 200, 400)]:
+            for kind in ("Lumpsum", "Redemption"):
+                units, price = chance.choice([0, 0, 2, 3, 5, 8]), chance.randint(5, 20)
+                deal = {"investor_id": investor, "transaction_date": when, "transaction_type": kind}
+                book.append(deal | {"units": units, "amount_inr": units * price})
+                if kind == "Lumpsum":
+                    held += [(when, price)] * units
+                    continue
+                for bought_on, cost in [held.popleft() for _ in range(min(units, len(held)))]:
+                    long_term = price - cost if (when - bought_on).days > 365 else 0
+                    short_term = price - cost - long_term
+                    expected[investor, 1, when.year] += (1, price, short_term, long_term)
+
+    found = gains.realised_gains(transactions(spark, *book))
+    assert tuples(found) == close_to((*key, *figures) for key, figures in expected.items())
+
+
 def test_money_weighted_returns_of_simple_histories(spark):
     def bought(investor, days_ago, amount, **changes):
         when = VALUATION_DATE - timedelta(days=days_ago)
