@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fundlens.functions.numbers import is_positive
 from fundlens.operators.timeseries import fill_calendar, with_returns
 
+PRICE_COLUMNS = ("amfi_code", "date", "nav")
+
 
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries that name a fund and a day and carry a finite price above zero."""
@@ -16,20 +18,29 @@ def valid_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def winning_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per fund and day, the valid delivery fetched last; of simultaneous ones, the highest.
+def resolve_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Per fund and day, the delivery that counts, and the number and range of all valid ones.
 
-    This is an aggregate rather than a window, so a price that was sent over and over shrinks to
-    one row per task before anything is shuffled.
+    The one fetched last counts; of simultaneous ones, the highest. This is an aggregate rather than
+    a window, so a price that was sent over and over shrinks to one row per task before the shuffle.
     """
-    latest = F.max(F.struct("fetched_at", "nav")).alias("latest")
-    per_day = valid_deliveries(deliveries).groupBy("amfi_code", "date").agg(latest)
-    return per_day.select("amfi_code", "date", "latest.nav", "latest.fetched_at")
+    latest = F.max(F.struct("fetched_at", "nav"))
+    return (
+        valid_deliveries(deliveries)
+        .groupBy("amfi_code", "date")
+        .agg(
+            latest["nav"].alias("nav"),
+            latest["fetched_at"].alias("fetched_at"),
+            F.count("*").alias("deliveries"),
+            F.min("nav").alias("lowest_nav"),
+            F.max("nav").alias("highest_nav"),
+        )
+    )
 
 
 def published_prices(deliveries: DataFrame) -> DataFrame:
-    """The price that counts for each fund and day: ``amfi_code``, ``date`` and ``nav``."""
-    return winning_deliveries(deliveries).drop("fetched_at")
+    """The price that counts for each fund and day, in ``PRICE_COLUMNS``."""
+    return resolve_deliveries(deliveries).select(*PRICE_COLUMNS)
 
 
 def latest_prices(deliveries: DataFrame, as_of: date) -> DataFrame:
@@ -39,18 +50,9 @@ def latest_prices(deliveries: DataFrame, as_of: date) -> DataFrame:
     return known.groupBy("amfi_code").agg(latest["nav"].alias("nav"))
 
 
-def conflicting_prices(deliveries: DataFrame) -> DataFrame:
-    """The fund-days that were delivered with different valid prices, and the range of these."""
-    return (
-        valid_deliveries(deliveries)
-        .groupBy("amfi_code", "date")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("nav").alias("lowest_nav"),
-            F.max("nav").alias("highest_nav"),
-        )
-        .where(F.col("lowest_nav") < F.col("highest_nav"))
-    )
+def conflicting_prices(resolved: DataFrame) -> DataFrame:
+    """The fund-days of :func:`resolve_deliveries` that came with different valid prices."""
+    return resolved.where(F.col("lowest_nav") < F.col("highest_nav")).drop("nav", "fetched_at")
 
 
 def calendar_prices(prices: DataFrame) -> DataFrame:

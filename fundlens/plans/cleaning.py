@@ -5,12 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning.funds import clean_rating_sheet
-from fundlens.cleaning.prices import calendar_prices, conflicting_prices, published_prices
+from fundlens.cleaning.prices import (
+    PRICE_COLUMNS,
+    calendar_prices,
+    conflicting_prices,
+    resolve_deliveries,
+)
 from fundlens.cleaning.transactions import clean_transactions
 from fundlens.errors import ConfigurationError
 from fundlens.operators.conform import project_onto
 from fundlens.plans.summaries import summary
-from fundlens.runtime import run_concurrently
+from fundlens.runtime import cached, run_concurrently
 from fundlens.sources import schemas, storage
 from fundlens.sources.folders import InputFolder, OutputFolder
 
@@ -49,14 +54,13 @@ def clean_dataset(name: str, raw: DataFrame, processed: OutputFolder) -> DataFra
     Prices become gap-free daily series, and their conflicts go to ``price_conflicts``.
     Transactions and the rating sheet are standardised. Any other dataset loses its repeated rows.
     """
+    store = partial(processed.write_csv, name + CLEANED_SUFFIX)
     if name == schemas.NAV_HISTORY.name:
-        deliveries = project_onto(raw, schemas.NAV_HISTORY.columns)
-        processed.set_aside("price_conflicts", conflicting_prices(deliveries))
-        cleaned = calendar_prices(published_prices(deliveries))
-    elif name == schemas.INVESTOR_TRANSACTIONS.name:
-        cleaned = clean_transactions(raw)
-    elif name == schemas.SCHEME_PERFORMANCE.name:
-        cleaned = clean_rating_sheet(raw)
-    else:
-        cleaned = raw.distinct()
-    return processed.write_csv(name + CLEANED_SUFFIX, cleaned)
+        with cached(resolve_deliveries(project_onto(raw, schemas.NAV_HISTORY.columns))) as resolved:
+            processed.set_aside("price_conflicts", conflicting_prices(resolved))
+            return store(calendar_prices(resolved.select(*PRICE_COLUMNS)))
+    if name == schemas.INVESTOR_TRANSACTIONS.name:
+        return store(clean_transactions(raw))
+    if name == schemas.SCHEME_PERFORMANCE.name:
+        return store(clean_rating_sheet(raw))
+    return store(raw.distinct())

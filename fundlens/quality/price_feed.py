@@ -10,17 +10,17 @@ from fundlens.operators.timeseries import in_date_order, up_to_date, with_return
 SUSPECT_MOVE = 0.10
 
 
-def price_feed_health(winners: DataFrame, suspect_move: float = SUSPECT_MOVE) -> DataFrame:
+def price_feed_health(resolved: DataFrame, suspect_move: float = SUSPECT_MOVE) -> DataFrame:
     """Per fund: late prices, the longest gap, the longest standstill and suspect jumps.
 
-    ``winners`` is :func:`fundlens.cleaning.prices.winning_deliveries`. Calendar filling hides gaps
+    ``resolved`` is :func:`fundlens.cleaning.prices.resolve_deliveries`. Calendar filling hides gaps
     and standstills, and both make a fund look safer than it is; this report shows them.
     """
     previous_date = F.lag("date").over(in_date_order("amfi_code"))
     moved = ~F.col("daily_return").eqNullSafe(0.0)
     last_move = F.max(F.when(moved, F.col("date"))).over(up_to_date("amfi_code"))
     return (
-        with_returns(winners, "amfi_code", "nav")
+        with_returns(resolved, "amfi_code", "nav")
         .withColumn("gap", F.datediff("date", previous_date))
         .withColumn("standstill", F.datediff("date", last_move))
         .groupBy("amfi_code")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning.funds import RETURN_COLUMNS
-from fundlens.cleaning.prices import conflicting_prices, winning_deliveries
+from fundlens.cleaning.prices import conflicting_prices, resolve_deliveries
 from fundlens.plans import cleaning, ingestion, inspection
 from fundlens.quality import price_feed
 from fundlens.runtime import scratch_folder
@@ -45,13 +45,14 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund-days that were delivered with different valid prices."""
-    return conflicting_prices(InputFolder(spark, data_dir).read(schemas.NAV_HISTORY))
+    deliveries = InputFolder(spark, data_dir).read(schemas.NAV_HISTORY)
+    return conflicting_prices(resolve_deliveries(deliveries))
 
 
 def price_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late prices, gaps, standstills and suspect jumps in each fund's series."""
     deliveries = InputFolder(spark, data_dir).read(schemas.NAV_HISTORY)
-    return price_feed.price_feed_health(winning_deliveries(deliveries))
+    return price_feed.price_feed_health(resolve_deliveries(deliveries))
 
 
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The tests compare each query with the file of its name. These statements favour the obvious
 formulation over an efficient one, and no job runs them. A file may select from another file by
-that file's name.
+that file's name. Files that start with a comment are such shared steps, or hold the true figures
+against which estimates and models are measured.
 """
 
 import re

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning.transactions import clean_transactions
-from fundlens.queries.sql import with_dependencies
+from fundlens.queries.sql import statement
 from fundlens.sources.schemas import ALL_DATASETS, INVESTOR_TRANSACTIONS, Layout
 
 ARROW_TYPES = {
@@ -126,9 +126,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_result(data_dir: str, sql: str) -> pd.DataFrame:
-    """The result of a statement that may select from the datasets and from the SQL files."""
-    return duck(data_dir).sql(with_dependencies(sql)).df()
+def sql_result(data_dir: str, name: str) -> pd.DataFrame:
+    """The result of one of the package's SQL files."""
+    return duck(data_dir).sql(statement(name)).df()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

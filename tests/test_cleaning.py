@@ -44,7 +44,8 @@ def test_the_valid_price_fetched_last_counts_and_ties_go_to_the_highest(spark):
     deliveries = frame(spark, schemas.NAV_HISTORY, DELIVERIES)
     assert tuples(prices.published_prices(deliveries)) == [(1, day(0), 11.0), (1, day(2), 13.0)]
     assert tuples(prices.latest_prices(deliveries, day(1))) == [(1, 11.0)]
-    assert tuples(prices.conflicting_prices(deliveries)) == [(1, day(0), 3, 10.0, 12.0)]
+    conflicts = prices.conflicting_prices(prices.resolve_deliveries(deliveries))
+    assert tuples(conflicts) == [(1, day(0), 3, 10.0, 12.0)]
 
 
 def test_a_weekend_returns_nothing_and_monday_carries_the_move(spark):

@@ -15,7 +15,7 @@ def assert_rank_is_close(values: pd.Series, estimate: float, fraction: float) ->
 
 
 def test_sip_quartiles(spark, large_data_dir):
-    sips = sql_result(large_data_dir, "SELECT * FROM transactions WHERE transaction_type = 'SIP'")
+    sips = sql_result(large_data_dir, "transactions").query("transaction_type == 'SIP'")
     groups = sips.groupby("age_group")["amount"]
     found = tuples(exploration.approx_sip_ticket_quartiles(spark, large_data_dir))
     assert [row[:2] for row in found] == list(groups.size().items())
@@ -25,11 +25,7 @@ def test_sip_quartiles(spark, large_data_dir):
 
 
 def test_category_value_at_risk(spark, large_data_dir):
-    pools = sql_result(
-        large_data_dir,
-        """SELECT sub_category, year(date) AS year, r
-           FROM calendar_returns JOIN funds USING (amfi_code) WHERE r IS NOT NULL""",
-    ).groupby(["sub_category", "year"])["r"]
+    pools = sql_result(large_data_dir, "pooled_returns").groupby(["sub_category", "year"])["r"]
     found = tuples(risk.approx_category_var(spark, large_data_dir))
     assert [(row[:2], row[2]) for row in found] == list(pools.size().items())
     for sub_category, year, _, estimate in found:
@@ -37,9 +33,8 @@ def test_category_value_at_risk(spark, large_data_dir):
 
 
 def test_active_investors_and_folios(spark, large_data_dir):
-    deals = sql_result(
-        large_data_dir, "SELECT investor_id, amfi_code, transaction_date FROM transactions"
-    ).dropna()
+    columns = ["investor_id", "amfi_code", "transaction_date"]
+    deals = sql_result(large_data_dir, "transactions")[columns].dropna()
     months = deals.pop("transaction_date").dt.to_period("M")
     found = tuples(investors.approx_active_investors(spark, large_data_dir))
     assert [row[:2] for row in found] == sorted(months.astype(str).value_counts().items())

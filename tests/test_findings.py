@@ -6,53 +6,18 @@ from fundlens.plans.findings import write_market_findings, write_risk_findings
 from fundlens.sources.schemas import FLAT_DATASETS
 from tests.support import sql_result, tuples, write_dataset
 
-
-def assert_report_answers(findings, report, questions, data_dir):
-    rows = tuples(findings, "finding_no", "value", "statement")
-    expected = [sql_result(data_dir, question).iat[0, 0] for question in questions]
-    assert [value for _, value, _ in rows] == pytest.approx(expected)
-    assert all(statement in report.read_text(encoding="utf-8") for _, _, statement in rows)
-
-
-def test_market_findings(spark, data_dir, tmp_path):
-    states = """(SELECT sum(amount) AS amount FROM capital_by_state
-                 WHERE trim(state) <> '' GROUP BY lower(trim(state)))"""
-    questions = [
-        """SELECT 100 * avg(rose::INT) FROM (
-           SELECT arg_max(nav, date) > arg_min(nav, date) AS rose
-           FROM prices WHERE year(date) = 2023 GROUP BY amfi_code)""",
-        "SELECT max(avg_aum) FROM aum_by_year GROUP BY year ORDER BY year DESC LIMIT 1",
-        "SELECT max(sip_inflow_crore) FROM monthly_sip_inflows",
-        """SELECT sum(net_inflow_crore) FROM (SELECT DISTINCT * FROM category_inflows)
-           WHERE isfinite(net_inflow_crore) GROUP BY category ORDER BY 1 DESC LIMIT 1""",
-        "SELECT max(share_pct) FROM age_group_share",
-        "SELECT max(median) FROM sip_ticket_distribution",
-        f"SELECT 100 * list_sum(max(amount, 3)) / sum(amount) FROM {states}",
-        f"""SELECT 100 * sum(amount) FILTER (amount < mean) / sum(amount)
-            FROM (SELECT amount, avg(amount) OVER () AS mean FROM {states})""",
-        """SELECT 100 * arg_max(total_folios_crore, month)
-                      / arg_min(total_folios_crore, month) - 100
-           FROM folio_trend""",
-        "SELECT 100 * share FROM sector_allocation ORDER BY portfolio_date DESC, share DESC",
-    ]
-    findings = write_market_findings(spark, data_dir, tmp_path)
-    assert_report_answers(findings, tmp_path / "market_findings.md", questions, data_dir)
-
-
-def test_risk_findings(spark, data_dir, tmp_path):
-    per_category = """JOIN funds USING (amfi_code) WHERE sub_category IS NOT NULL
-                      GROUP BY sub_category ORDER BY 1 DESC"""
-    questions = [
-        f"SELECT -100 * avg(var_95) FROM var_cvar_report {per_category}",
-        "SELECT 100 * max(total_invested) / sum(total_invested) FROM investor_cohorts",
-        "SELECT 100 * avg((gap_days > 35)::INT) FROM sip_continuity",
-        f"""SELECT avg(hhi_score) FROM (
-            SELECT DISTINCT ON (amfi_code) * FROM portfolio_hhi ORDER BY portfolio_date DESC)
-            {per_category}""",
-        "SELECT max(median_sharpe) FROM market_phase_performance WHERE period = '2024 Correction'",
-    ]
-    findings = write_risk_findings(spark, data_dir, tmp_path)
-    assert_report_answers(findings, tmp_path / "risk_findings.md", questions, data_dir)
+COLUMNS = ("finding_no", "value", "statement")
+
+
+@pytest.mark.parametrize(
+    "write, topic", [(write_market_findings, "market"), (write_risk_findings, "risk")]
+)
+def test_findings_are_right_and_written_up(spark, data_dir, tmp_path, write, topic):
+    _, values, statements = zip(*tuples(write(spark, data_dir, tmp_path), *COLUMNS))
+    expected = sql_result(data_dir, f"{topic}_finding_values")["value"]
+    assert values == pytest.approx(expected.tolist())
+    report = (tmp_path / f"{topic}_findings.md").read_text(encoding="utf-8")
+    assert all(statement in report for statement in statements)
 
 
 @pytest.mark.parametrize("write, count", [(write_market_findings, 10), (write_risk_findings, 5)])

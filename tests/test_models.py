@@ -16,12 +16,7 @@ PURCHASES = "investor_id bigint, amfi_code bigint, since date"
 
 def test_risk_clusters_are_tight(spark, large_data_dir):
     funds = risk.fund_risk_clusters(spark, large_data_dir).toPandas().sort_values("amfi_code")
-    expected = sql_result(
-        large_data_dir,
-        """SELECT amfi_code, avg(daily_return) * 252, stddev(daily_return) * sqrt(252),
-                  min(drawdown)
-           FROM running_drawdown GROUP BY amfi_code HAVING count(daily_return) >= 90""",
-    )
+    expected = sql_result(large_data_dir, "risk_profiles")
     np.testing.assert_allclose(funds.iloc[:, :4], expected.sort_values("amfi_code"), atol=1e-12)
 
     profiles = funds[clusters.PROFILE_COLUMNS]
@@ -41,14 +36,7 @@ def test_clustering_copes_with_few_funds_and_with_none(spark):
 
 
 def test_lapse_probabilities_rank_and_size_the_later_lapses(spark, large_data_dir):
-    outcomes = sql_result(
-        large_data_dir,
-        """SELECT investor_id, count(*) FILTER (known) AS sip_count, count(*) = sip_count AS lapsed
-           FROM (SELECT *, transaction_date <= DATE '2025-09-30' AS known FROM dated_sips)
-           WHERE transaction_date <= DATE '2025-09-30' + 90
-           GROUP BY investor_id
-           HAVING sip_count >= 6 AND max(transaction_date) FILTER (known) >= DATE '2025-08-26'""",
-    )
+    outcomes = sql_result(large_data_dir, "lapse_outcomes")
     scores = investors.sip_lapse_model(spark, large_data_dir).toPandas()
     scored = scores.merge(outcomes, on=["investor_id", "sip_count"])
     assert len(scored) == len(scores) == len(outcomes)
@@ -74,12 +62,8 @@ def test_lapse_prediction_without_any_past_outcome_is_undecided(spark):
 
 
 def test_suggestions_beat_popularity_on_later_purchases(spark, large_data_dir):
-    bought = sql_result(
-        large_data_dir,
-        """SELECT investor_id, amfi_code, min(transaction_date) <= DATE '2025-06-30' AS known
-           FROM transactions WHERE transaction_type <> 'Redemption' GROUP BY ALL""",
-    ).dropna()
-    history = bought[bought["known"].astype(bool)]
+    bought = sql_result(large_data_dir, "purchased_funds")
+    history = bought[bought["known"]]
     owned = history.groupby("investor_id")["amfi_code"].agg(set)
     later = bought.drop(history.index).groupby("investor_id")["amfi_code"].agg(set)
     popular = history.groupby("amfi_code").size().sort_values(ascending=False, kind="stable").index

@@ -11,8 +11,7 @@ import pytest
 from fundlens.analytics import gains, money_weighted, portfolio_risk, positions
 from fundlens.conventions import VALUATION_DATE
 from fundlens.queries.positions import investor_xirr
-from fundlens.queries.sql import with_dependencies
-from tests.support import close_to, day, duck, frame, transactions, tuples
+from tests.support import close_to, day, frame, sql_result, transactions, tuples
 
 POSITIONS = "investor_id bigint, amfi_code bigint, market_value double"
 CLOSING_PRICES = "amfi_code bigint, nav double"
@@ -122,16 +121,8 @@ def test_money_weighted_returns_of_simple_histories(spark):
 
 
 def test_every_rate_of_the_sample_discounts_its_flows_to_zero(spark, data_dir):
-    flows = duck(data_dir).sql(
-        with_dependencies("""
-            SELECT investor_id, amfi_code, market_value, list(DATE '2025-12-31' - transaction_date),
-                   list(if(transaction_type = 'Redemption', amount, -amount))
-            FROM transactions JOIN investor_positions USING (investor_id, amfi_code)
-            WHERE isfinite(units) AND units > 0 AND transaction_date <= DATE '2025-12-31'
-              AND market_value IS NOT NULL
-            GROUP BY ALL""")
-    )
-    expected, found = sorted(flows.fetchall()), tuples(investor_xirr(spark, data_dir))
+    expected = sorted(sql_result(data_dir, "position_cash_flows").itertuples(index=False))
+    found = tuples(investor_xirr(spark, data_dir))
     counted = [(investor, fund, len(cash), value) for investor, fund, value, _, cash in expected]
     assert [row[:4] for row in found] == close_to(counted)
 

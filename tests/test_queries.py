@@ -1,5 +1,7 @@
 """Every ready-made query against the plain SQL statement of what it should return."""
 
+from pathlib import Path
+
 import pytest
 
 from fundlens.queries.catalog import all_queries
@@ -30,3 +32,9 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 def test_no_query_is_left_without_a_check():
     assert {name for name in QUERIES if not has_statement(name)} == WITHOUT_SQL
+
+
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in guide
