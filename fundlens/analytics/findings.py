@@ -46,8 +46,9 @@ def stated(
     figures: list[ColumnOrName],
 ) -> DataFrame:
     """A finding's row, with the ``figures`` filled into the printf-style ``sentence``."""
+    on_one_line = F.regexp_replace(F.format_string(sentence, *figures), r"\s+", " ")
     return row.select(
         as_column(subject).alias("subject"),
         as_column(value).cast("double").alias("value"),
-        F.format_string(sentence, *figures).alias("statement"),
+        F.trim(on_one_line).alias("statement"),
     )

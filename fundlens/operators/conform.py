@@ -84,4 +84,9 @@ def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _convert(value: Column, found: str, wanted: str) -> Column:
-    return parse_date(value) if (found, wanted) == ("string", "date") else value.try_cast(wanted)
+    if (found, wanted) == ("string", "date"):
+        return parse_date(value)
+    if (found, wanted) == ("timestamp_ntz", "timestamp"):
+        # Delivered times are UTC; a plain cast would place them in the session's time zone.
+        value = F.concat(value.cast("string"), F.lit("Z"))
+    return value.try_cast(wanted)

@@ -1,5 +1,7 @@
 """Jobs on the stream of raw transactions: loading, daily flows and SIP continuity."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,7 @@ from fundlens.cleaning.funds import fund_attributes
 from fundlens.cleaning.transactions import clean_columns, clean_transactions
 from fundlens.functions.numbers import is_positive
 from fundlens.functions.vocabulary import KYC_FAILED
+from fundlens.runtime import run_concurrently
 from fundlens.sources.schemas import INVESTOR_TRANSACTIONS, Layout
 from fundlens.streaming.deduplication import first_arrivals
 from fundlens.streaming.runner import Batch, start_job
@@ -70,9 +73,10 @@ def load_transactions(
     def store(batch: Batch) -> None:
         graded = clean_transactions(batch.rows).join(grades, "amfi_code", "left")
         unpaid = batch.rows.where(~F.coalesce(is_positive("amount_inr"), F.lit(False)))
-        batch.append(TRANSACTIONS, graded)
-        batch.append(KYC_ALERTS, graded.where(F.col("kyc_status") == KYC_FAILED))
-        batch.append(UNPAID_TRANSACTIONS, unpaid)
+        failed = graded.where(F.col("kyc_status") == KYC_FAILED)
+        outputs = [(TRANSACTIONS, graded), (KYC_ALERTS, failed), (UNPAID_TRANSACTIONS, unpaid)]
+        writes = {layout.name: partial(batch.append, layout, rows) for layout, rows in outputs}
+        run_concurrently(batch.rows.sparkSession, writes)
 
     return start_job(first_arrivals(arrivals, "transaction_id"), folder, store, interval)
 

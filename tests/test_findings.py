@@ -2,9 +2,10 @@
 
 import pytest
 
+from fundlens.analytics.findings import stated
 from fundlens.plans.findings import write_market_findings, write_risk_findings
 from fundlens.sources.schemas import FLAT_DATASETS
-from tests.support import sql_result, tuples, write_dataset
+from tests.support import frame, sql_result, tuples, write_dataset
 
 COLUMNS = ("finding_no", "value", "statement")
 
@@ -26,3 +27,9 @@ def test_findings_admit_it_when_there_is_no_data(spark, tmp_path, write, count):
         write_dataset(tmp_path, layout, [])
     findings = write(spark, tmp_path, tmp_path / "reports")
     assert tuples(findings, "finding_no", "value") == [(n + 1, None) for n in range(count)]
+
+
+def test_a_name_with_a_line_break_does_not_break_the_sentence(spark):
+    row = frame(spark, "house string, share double", [(" North\r\nStar", 12.5)])
+    finding = stated(row, "house", "share", "%s has %.1f%%.", row.columns)
+    assert tuples(finding, "statement") == [("North Star has 12.5%.",)]

@@ -95,6 +95,12 @@ def test_projection_orders_converts_and_fills_columns(spark):
     assert tuples(fitted) == [(date(2024, 4, 3), 2.5, None)]
 
 
+def test_times_without_a_zone_are_taken_as_utc(spark, setting):
+    setting("spark.sql.session.timeZone", "Asia/Kolkata")
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-01-01 01:30:00' AS received_at")
+    assert tuples(project_onto(rows, {"received_at": "timestamp"})) == [(moment(1.5),)]
+
+
 def test_publishing_replaces_earlier_editions_and_counts_empty_ones(spark, tmp_path):
     outputs = OutputFolder(spark, tmp_path)
     outputs.publish({"plain": spark.range(5), "text": spark.range(5)}, as_csv={"text"})
