@@ -56,6 +56,7 @@ def flows_rollup(transactions: DataFrame, dim_fund: DataFrame, dim_date: DataFra
     category. Rows are summed per investor before the rollup copies them for each depth.
     """
     levels = ["year", "category", "fund_house"]
+    # The date dimension has one row per day, however large the facts are.
     calendar = F.broadcast(dim_date.select(F.col("date_key").alias("transaction_date"), "year"))
     per_investor = (
         transactions.join(calendar, "transaction_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundlens.runtime import cached, materialize
 from fundlens.sources import distributor_files, payloads, storage
-from fundlens.sources.csv_files import csv_writer, read_csv
+from fundlens.sources.csv_files import csv_writer, read_back_csv
 from fundlens.sources.folders import InputFolder, OutputFolder
 from fundlens.sources.schemas import NAV_PAYLOADS, TRANSACTION_FILES, Layout
 
@@ -47,7 +47,7 @@ def ingest_nav_payloads(spark: SparkSession, raw_dir: str, processed_dir: str) -
 def read_fetched_prices(spark: SparkSession, processed_dir: str) -> DataFrame:
     """The histories stored by :func:`ingest_nav_payloads`."""
     store = storage.join(processed_dir, FETCHED_PRICES.name)
-    return read_csv(spark, store, FETCHED_PRICES.ddl).select(*FETCHED_PRICES.columns)
+    return read_back_csv(spark, store, FETCHED_PRICES.ddl).select(*FETCHED_PRICES.columns)
 
 
 def audit_transaction_files(spark: SparkSession, raw_dir: str, quarantine_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ def backfill_transactions(spark: SparkSession, raw_dir: str, warehouse_dir: str)
     raw = InputFolder(spark, raw_dir).read(layout)
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(FACT_TRANSACTIONS)
+    # One row per calendar year.
     years = raw.groupBy(F.year(utc_date("received_at"))).count().collect()
 
     ledger = []

@@ -4,7 +4,7 @@ Padding, commas, quotes and line breaks survive, and so does the difference betw
 empty field) and empty text (``""``).
 """
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,17 +25,18 @@ _NULL_NAME = chr(0xFDD0)
 SPLIT_WORTHY_BYTES = 128 * 1024 * 1024
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read a CSV file or a folder of them; without a schema every column is text.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a delivered CSV file, or a folder of them, with every column as text.
 
-    A file whose header disagrees with the schema, or with the other files, fails the read.
+    A file whose header disagrees with the others fails the read.
     """
     large = storage.total_bytes(spark, path) > SPLIT_WORTHY_BYTES
-    whole_files = not large or has_multiline_records(spark, path)
-    reader = spark.read.options(
-        **_DIALECT, nullValue=_NULL_NAME, enforceSchema=False, multiLine=whole_files
-    )
-    return reader.csv(path, schema=schema)
+    return _reader(spark, whole_files=not large or has_multiline_records(spark, path)).csv(path)
+
+
+def read_back_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what :func:`csv_writer` wrote. Its files are a task's worth each and need no split."""
+    return _reader(spark, whole_files=True).csv(path, schema=schema)
 
 
 def has_multiline_records(spark: SparkSession, path: str) -> bool:
@@ -47,3 +48,9 @@ def has_multiline_records(spark: SparkSession, path: str) -> bool:
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of ``rows`` in the dialect that :func:`read_csv` reads."""
     return rows.write.format("csv").options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
+
+
+def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
+    return spark.read.options(
+        **_DIALECT, nullValue=_NULL_NAME, enforceSchema=False, multiLine=whole_files
+    )

@@ -15,7 +15,7 @@ from fundlens.operators.conform import cast_columns, project_onto, rename_aliase
 from fundlens.operators.ranking import with_row_ids
 from fundlens.runtime import run_concurrently, scratch_folder
 from fundlens.sources import storage
-from fundlens.sources.csv_files import csv_writer, read_csv
+from fundlens.sources.csv_files import csv_writer, read_back_csv, read_csv
 from fundlens.sources.schemas import Layout
 
 log = logging.getLogger(__name__)
@@ -129,7 +129,7 @@ class OutputFolder:
         """Write ``<name>.csv``, with a header in every part file."""
         path = storage.join(self.path, f"{name}.csv")
         csv_writer(rows).mode("overwrite").save(path)
-        return read_csv(self.spark, path, rows.schema)
+        return read_back_csv(self.spark, path, rows.schema)
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet``."""

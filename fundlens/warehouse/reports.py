@@ -47,6 +47,7 @@ def monthly_average_nav(fact_nav: DataFrame) -> DataFrame:
 
 def sip_capital_by_year(fact_transactions: DataFrame, dim_date: DataFrame) -> DataFrame:
     """SIP money per year. Payments dated outside the date dimension drop out."""
+    # The date dimension has one row per day, however large the facts are.
     years = F.broadcast(dim_date.select(F.col("date_key").alias("transaction_date"), "year"))
     sips = fact_transactions.where(is_sip()).join(years, "transaction_date")
     return sips.groupBy("year").agg(F.sum("amount").alias("total_sip_capital"))
