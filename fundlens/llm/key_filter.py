@@ -17,13 +17,13 @@ _BIT_CHOICES = (40, 46, 52)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may be among ``keys``, and those whose key certainly is not."""
+    """The rows whose ``key`` may be among ``keys``, and those where it is null or surely not."""
     slot, bits = unused_name(), unused_name()
     hashed = F.xxhash64(key)
     word, mask = F.pmod(hashed, F.lit(FILTER_WORDS)), _mask(hashed)
     words = keys.groupBy(word.alias(slot)).agg(F.bit_or(mask).alias(bits))
     probed = rows.join(F.broadcast(words), word == F.col(slot), "left")
-    passes = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    passes = F.col(key).isNotNull() & F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
     return probed.where(passes).drop(slot, bits), probed.where(~passes).drop(slot, bits)
 
 

@@ -103,7 +103,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with a ``placeholder`` for each stretch of secrets in ``text``.
 
-    Texts without a secret, null ones included, stay exactly as they are.
+    Texts without a secret, null ones included, stay exactly as they are. Where a text changes,
+    its ``n_chars`` is corrected, if there is such a column.
     """
     digest, findings = unused_name(), unused_name()
     blobs = documents.select(content_digest().alias("digest"))
@@ -111,6 +112,11 @@ def redact_secrets(
     suspects, clean = split_by_keys(documents.withColumn(digest, content_digest()), found, digest)
     redacted = F.coalesce(_blanked(whole_text(), F.col(findings), placeholder), "text")
     changed = suspects.join(found, digest, "left").withColumn("text", redacted)
+    if "n_chars" in documents.columns:
+        length = F.when(F.col(findings).isNotNull(), F.length("text"))
+        changed = changed.withColumn(
+            "n_chars", F.coalesce(length.cast(documents.schema["n_chars"].dataType), "n_chars")
+        )
     return clean.drop(digest).union(changed.drop(digest, findings))
 
 

@@ -31,16 +31,6 @@ class Vocabulary:
     library: str
     content: bytes
 
-    @classmethod
-    def load(cls, file_name: str, folder: str | None = None) -> "Vocabulary":
-        """Read a ``.json`` or ``.model`` file; ``folder`` defaults to ``$TOKENIZER_DIR``."""
-        path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), file_name)
-        if path.suffix not in _LIBRARY_BY_SUFFIX or not path.is_file():
-            raise ConfigurationError(
-                f"{path} is no .json or .model tokenizer file; check {FOLDER_VARIABLE}."
-            )
-        return cls(_LIBRARY_BY_SUFFIX[path.suffix], path.read_bytes())
-
     def version(self) -> str:
         """A digest of all that decides a count: the file, its library and the library's release."""
         reader = f"{self.library} {metadata.version(self.library)}\n"
@@ -59,6 +49,14 @@ class Vocabulary:
         ]
 
 
+def load_vocabulary(file_name: str, folder: str | None = None) -> Vocabulary:
+    """Read a ``.json`` or ``.model`` tokenizer file; ``folder`` defaults to ``$TOKENIZER_DIR``."""
+    path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), file_name)
+    if path.suffix not in _LIBRARY_BY_SUFFIX or not path.is_file():
+        raise ConfigurationError(f"{path} is no .json or .model file; check {FOLDER_VARIABLE}.")
+    return Vocabulary(_LIBRARY_BY_SUFFIX[path.suffix], path.read_bytes())
+
+
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache_dir: str) -> DataFrame:
     """Replace each row's ``text`` by its ``n_bytes`` (UTF-8) and ``n_tokens``.
 

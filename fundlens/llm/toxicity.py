@@ -19,6 +19,9 @@ from fundlens.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The feature value of a term that is frequent in toxic texts and absent from all others.
+_FULL_SALIENCE = 3.0
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -139,4 +142,4 @@ def _salience(toxic: np.ndarray, seen: np.ndarray, base_rate: float) -> np.ndarr
     evidence += (seen - toxic) * np.log(np.maximum(1 - rate, 1e-9) / (1 - base_rate))
     by_chance = np.log(len(seen) + 1) / 2
     lean = np.maximum(rate - base_rate, 0) / (1 - base_rate)
-    return lean * (1 - by_chance / np.maximum(evidence, by_chance))
+    return _FULL_SALIENCE * lean * (1 - by_chance / np.maximum(evidence, by_chance))
