@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fundlens.errors import LayoutError
 from fundlens.functions import quoted
 from fundlens.functions.dates import parse_date
+from fundlens.functions.text import strip
 
 # Each group holds the names under which one column is known.
 COLUMN_ALIASES = (
@@ -40,10 +41,13 @@ def rename_aliases(
 ) -> DataFrame:
     """Give target columns their proper names, whatever their case, padding or alias.
 
-    Other columns keep their names. Two columns that mean the same are an error.
+    ``more_aliases`` take the place of the usual aliases of their targets. Other columns keep their
+    names. Two columns that mean the same are an error.
     """
     targets = list(targets)
-    proper = {name: name for name in targets} | aliases_of(targets) | dict(more_aliases or {})
+    named = {alias.strip().lower(): target for alias, target in (more_aliases or {}).items()}
+    usual = aliases_of(target for target in targets if target not in named.values())
+    proper = {name: name for name in targets} | usual | named
     names = [proper.get(name.strip().lower(), name) for name in rows.columns]
     doubled = [name for name, uses in Counter(names).items() if uses > 1]
     if doubled:
@@ -61,6 +65,19 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns(converted) if converted else rows
 
 
+def unreadable_value(rows: DataFrame, types: Mapping[str, str]) -> Column:
+    """Names the first column whose non-blank text :func:`cast_columns` would turn into null."""
+    failures = [
+        F.when(
+            (strip(quoted(name)) != "") & _convert(quoted(name), found, types[name]).isNull(),
+            f"unreadable_{name}",
+        )
+        for name, found in rows.dtypes
+        if found == "string" != types.get(name, found)
+    ]
+    return F.coalesce(*failures, F.lit(None).cast("string"))
+
+
 def project_onto(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the columns of ``types``, in order and converted; absent ones are null."""
     if rows.dtypes == list(types.items()):
@@ -86,6 +103,10 @@ def evaluate_once(rows: DataFrame, column: str) -> DataFrame:
 def _convert(value: Column, found: str, wanted: str) -> Column:
     if (found, wanted) == ("string", "date"):
         return parse_date(value)
+    if found == "string" and wanted in ("int", "bigint"):
+        # Many tools write a whole number as 119551.0 once its column has a blank.
+        decimal = value.try_cast("decimal(38, 18)")
+        return F.coalesce(value.try_cast(wanted), F.when(decimal % 1 == 0, decimal.try_cast(wanted)))
     if (found, wanted) == ("timestamp_ntz", "timestamp"):
         # Delivered times are UTC; a plain cast would place them in the session's time zone.
         value = F.concat(value.cast("string"), F.lit("Z"))

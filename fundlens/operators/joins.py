@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.runtime import split_hot_keys
+
 
 def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to the result of a ``groupBy`` on the same key.
@@ -11,6 +13,7 @@ def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str, how: str = "in
     aggregate needs none. Rebalancing it gives it one, and reveals its true size, so that it is
     broadcast if it is small and the hot key is split if it is not.
     """
+    split_hot_keys(rows.sparkSession)
     return rows.join(per_key.hint("rebalance"), key, how)
 
 

@@ -26,11 +26,13 @@ def clean_raw_folder(spark: SparkSession, raw_dir: str, processed_dir: str) -> D
     """Write every dataset of the raw folder as ``<name>_cleaned.csv``, and count rows in and out.
 
     CSV datasets without a declared layout are cleaned too, and other files are ignored. A known
-    dataset that is missing is reported and does not stop the rest.
+    dataset that is missing is reported and does not stop the rest. CSV records that are malformed
+    or hold an unreadable value are listed in ``<name>_flaws``.
     """
     if storage.is_same_location(spark, raw_dir, processed_dir):
         raise ConfigurationError("Cleaning into the raw folder itself could overwrite raw data")
-    inputs, processed = InputFolder(spark, raw_dir), OutputFolder(spark, processed_dir)
+    processed = OutputFolder(spark, processed_dir)
+    inputs = InputFolder(spark, raw_dir, quarantine=processed)
     readers = {
         layout.name: partial(inputs.read_as_delivered, layout)
         for layout in inputs.available(schemas.FLAT_DATASETS)
@@ -39,9 +41,8 @@ def clean_raw_folder(spark: SparkSession, raw_dir: str, processed_dir: str) -> D
         readers[name] = partial(inputs.read_other_csv, name)
 
     def clean_and_count(name: str) -> tuple[str, str, int, int]:
-        raw = readers[name]()
-        stored = clean_dataset(name, raw, processed)
-        return name, name + CLEANED_SUFFIX, raw.count(), stored.count()
+        stored = clean_dataset(name, readers[name](), processed)
+        return name, name + CLEANED_SUFFIX, inputs.count_records(name), stored.count()
 
     counts = run_concurrently(spark, {name: partial(clean_and_count, name) for name in readers})
     columns = "dataset string, output_name string, rows_read bigint, rows_written bigint"

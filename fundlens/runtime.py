@@ -28,11 +28,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_QUERY_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+_SESSION_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+_SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # Without this, cached rows keep every shuffle partition and are written as that many tiny files.
 _CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -45,7 +42,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     options = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName("fundlens").config(map=options).getOrCreate()
-    set_defaults(spark, _QUERY_DEFAULTS)
+    set_defaults(spark, _SESSION_DEFAULTS)
+    split_hot_keys(spark)
     if _is_single_machine(spark):
         cores = str(spark.sparkContext.defaultParallelism)
         small_scale = {
@@ -64,6 +62,11 @@ def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
             spark.conf.set(name, value)
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Have any session split a hot join key, even where that costs the next step a shuffle."""
+    set_defaults(spark, _SKEW_DEFAULTS)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of the block."""
@@ -97,7 +100,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return storage.join(shared_folder(spark), f"fundlens-{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder and read that instead.
 
     The table cuts the lineage, outlives any executor and tells the planner its true size, so it
@@ -105,7 +108,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "intermediate")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.parquet(path, "errorifexists", list(partition_by) or None)
     storage.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -2,55 +2,187 @@
 
 Padding, commas, quotes and line breaks survive, and so does the difference between null (an
 empty field) and empty text (``""``).
+
+Delivered files are read line by line, whatever their size, so they split among tasks and may mix LF
+and CRLF. Only a file in which a quoted value runs over a line end has its lines joined again first.
+Blank lines are skipped; every other record is accounted for.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+import re
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundlens.sources import storage
+from fundlens.errors import LayoutError
+from fundlens.functions.text import WHITE_SPACE, strip
+from fundlens.operators.conform import evaluate_once
+from fundlens.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# The column that says where a row came from: its ``file``, its ``record`` and its ``flaw``, if any.
+ORIGIN = "_origin"
+UNCLOSED_QUOTE, WRONG_FIELD_COUNT = "unclosed_quote", "wrong_field_count"
+
+# A quote that is still open after this many characters is taken for a mistake.
+MAX_RECORD_CHARS = 1 << 24
+_RECORDS_PER_BATCH = 4096
+
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Spark reads "" as null unless null has another name. This noncharacter never occurs in text.
-_NULL_NAME = chr(0xFDD0)
+# This noncharacter never occurs in text. Spark reads "" as null unless null has another name.
+_UNUSED = chr(0xFDD0)
 
-# Above this size it pays to find out whether a dataset's files can be split among tasks.
-SPLIT_WORTHY_BYTES = 128 * 1024 * 1024
+# A quote opens a value only at the start of a field, and is doubled inside it.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}$'
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a delivered CSV file, or a folder of them, with every column as text.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of a delivered file or folder, with its columns as text and its ``ORIGIN``.
 
-    A file whose header disagrees with the others fails the read.
+    A record with an unclosed quote or a wrong number of fields has a flaw, and never affects the
+    records around it. A file whose header disagrees with the others fails the read.
     """
-    large = storage.total_bytes(spark, path) > SPLIT_WORTHY_BYTES
-    return _reader(spark, whole_files=not large or has_multiline_records(spark, path)).csv(path)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("record"),
+    )
+    names, tangled = _survey(lines)
+    # With a separator that never occurs, the CSV reader gives the lines after each file's header.
+    plain = spark.read.csv(
+        path, "record string", sep=_UNUSED, quote="", lineSep="\n", header=True
+    ).select(F.col("_metadata.file_path").alias("file"), "record", F.lit(False).alias("unclosed"))
+    if not tangled:
+        return _split(plain, names)
+    is_tangled = F.col("file").isin(tangled)
+    return _split(plain.where(~is_tangled).union(_untangle(lines.where(is_tangled), names)), names)
 
 
-def read_back_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`csv_writer` wrote. Its files are a task's worth each and need no split."""
-    return _reader(spark, whole_files=True).csv(path, schema=schema)
+def well_formed(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_records` that have no flaw, without their origin."""
+    return records.where(F.col(ORIGIN)["flaw"].isNull()).drop(ORIGIN)
 
 
-def has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted value runs over a line break, which rules out splitting files at lines."""
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def flawed(records: DataFrame, other_flaw: Column) -> DataFrame:
+    """The ``file``, ``record`` and ``reason`` of the records that have either kind of flaw."""
+    reason = F.coalesce(F.col(ORIGIN)["flaw"], other_flaw).alias("reason")
+    return records.select(f"{ORIGIN}.file", f"{ORIGIN}.record", reason).dropna(subset="reason")
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer of ``rows`` in the dialect that :func:`read_csv` reads."""
-    return rows.write.format("csv").options(**_DIALECT, timestampFormat=_TIMESTAMP_FORMAT)
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a delivered file or folder with every column as text; a flawed record fails the read."""
+    records = read_records(spark, path)
+    if first := flawed(records, F.lit(None)).first():
+        raise LayoutError(f"{first.reason} in {first.file}: {first.record}")
+    return records.drop(ORIGIN)
+
+
+def read_back_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what :func:`csv_writer` wrote. Its files are a task's worth each and need no split."""
+    reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=True)
+    return reader.csv(path, schema, nullValue=_UNUSED)
 
 
-def _reader(spark: SparkSession, whole_files: bool) -> DataFrameReader:
-    return spark.read.options(
-        **_DIALECT, nullValue=_NULL_NAME, enforceSchema=False, multiLine=whole_files
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of ``rows`` in the dialect that :func:`read_csv` reads."""
+    writer = rows.write.format("csv")
+    return writer.options(**_DIALECT, header=True, timestampFormat=_TIMESTAMP_FORMAT)
+
+
+def _survey(lines: DataFrame) -> tuple[list[str], list[str]]:
+    """The column names, and the files in which some line ends inside quotes."""
+    record = F.col("record")
+    files = (
+        lines.where(strip(record) != "")
+        .groupBy("file")
+        .agg(
+            F.min_by(record, "place").alias("header"),
+            F.bool_or(record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)).alias("tangled"),
+        )
+    )
+    tangled = F.collect_list(F.when(F.col("tangled"), F.col("file")))
+    variants = sorted(files.groupBy("header").agg(F.min("file"), tangled).collect())
+    headers = {file: _fields(header.lstrip(_BYTE_ORDER_MARK)) for header, file, _ in variants}
+    spelled = {tuple(name.strip().lower() for name in names): f for f, names in headers.items()}
+    if len(spelled) > 1:
+        raise LayoutError("{} and {} have different headers".format(*spelled.values()))
+    names = [name or f"_c{n}" for n, name in enumerate(next(iter(headers.values()), []))]
+    if len(set(map(str.lower, names))) < len(names):
+        raise LayoutError(f"The header of {next(iter(headers))} names a column twice")
+    return names, [file for _, _, own in variants for file in own]
+
+
+def _untangle(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The records after each file's header. A file's lines stream through one task in order."""
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for file, own in groupby(rows, key=lambda row: row[0]):
+            records = islice(_records((line for _, line in own), len(names)), 1, None)
+            while chunk := list(islice(records, _RECORDS_PER_BATCH)):
+                texts, unclosed = zip(*chunk)
+                columns = {"file": [file] * len(chunk), "record": texts, "unclosed": unclosed}
+                yield pa.record_batch(columns)
+
+    ordered = lines.repartition("file").sortWithinPartitions("file", "place").drop("place")
+    return ordered.mapInArrow(join_lines, "file string, record string, unclosed boolean")
+
+
+def _records(lines: Iterable[str], width: int) -> Iterator[tuple[str, bool]]:
+    """Each record, and whether it is a single line whose quote is never properly closed.
+
+    Lines are joined only if that gives a record of the right width. Otherwise the opening line
+    stands alone, and the lines after it are read again.
+    """
+    unread, put_back = iter(lines), deque()
+
+    def next_line() -> str | None:
+        return put_back.popleft() if put_back else next(unread, None)
+
+    while (line := next_line()) is not None:
+        if not re.match(_ENDS_INSIDE_QUOTES, line):
+            if line.strip(WHITE_SPACE):
+                yield line, False
+            continue
+        parts, size, closed = [line], len(line), False
+        while not closed and size < MAX_RECORD_CHARS and (line := next_line()) is not None:
+            parts.append(line)
+            size += len(line) + 1
+            if not re.match(rf'{_QUOTED_TEXT}(?:$|",|"\r?$)', line):
+                break
+            closed = not re.match(_ENDS_INSIDE_QUOTES, f'"{line}')
+        record = "\n".join(parts)
+        if closed and len(_fields(record)) == width:
+            yield record, False
+        else:
+            yield parts[0], True
+            put_back.extendleft(reversed(parts[1:]))
+
+
+def _fields(record: str) -> list[str]:
+    found = re.findall(rf',(?:"({_QUOTED_TEXT})")?([^,]*)', "," + record.removesuffix("\r"))
+    return [inside.replace('""', '"') + outside for inside, outside in found]
+
+
+def _split(records: DataFrame, names: list[str]) -> DataFrame:
+    schema = ", ".join([*(f"f{n} string" for n in range(len(names))), "misfit string"])
+    options = {**_DIALECT, "nullValue": _UNUSED, "columnNameOfCorruptRecord": "misfit"}
+    parsed = records.withColumn("record", F.rtrim("record", F.lit("\r"))).withColumn(
+        "fields", F.from_csv("record", schema, options)
+    )
+    flaw = F.when(F.col("unclosed"), UNCLOSED_QUOTE).when(
+        F.col("fields.misfit").isNotNull(), WRONG_FIELD_COUNT
+    )
+    return evaluate_once(parsed, "fields").select(
+        *[F.col(f"fields.f{n}").alias(name) for n, name in enumerate(names)],
+        F.struct("file", "record", flaw.alias("flaw")).alias(ORIGIN),
     )

@@ -11,11 +11,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.errors import LayoutError, MissingInputError
-from fundlens.operators.conform import cast_columns, project_onto, rename_aliases
+from fundlens.operators.conform import cast_columns, project_onto, rename_aliases, unreadable_value
 from fundlens.operators.ranking import with_row_ids
-from fundlens.runtime import run_concurrently, scratch_folder
-from fundlens.sources import storage
-from fundlens.sources.csv_files import csv_writer, read_back_csv, read_csv
+from fundlens.runtime import run_concurrently, scratch_folder, split_hot_keys
+from fundlens.sources import csv_files, storage
+from fundlens.sources.csv_files import ORIGIN, csv_writer, read_back_csv
 from fundlens.sources.schemas import Layout
 
 log = logging.getLogger(__name__)
@@ -26,11 +26,16 @@ class InputFolder:
 
     A numeric prefix and a ``_cleaned`` suffix are allowed in names, so ``01_fund_master.csv``
     and ``fund_master_cleaned.csv`` are both found as the fund master.
+
+    A malformed CSV record is left out, and a value that does not fit its column is read as null.
+    Both are warned about, and listed in ``<name>_flaws`` if a ``quarantine`` is given.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, quarantine: "OutputFolder | None" = None):
+        split_hot_keys(spark)
         self.spark = spark
         self.path = str(path)
+        self.quarantine = quarantine
         self._opened: dict[str, DataFrame] = {}
 
     def available(self, layouts: Iterable[Layout]) -> list[Layout]:
@@ -57,7 +62,7 @@ class InputFolder:
     def read_as_delivered(self, layout: Layout) -> DataFrame:
         """All delivered columns and no others; declared ones get their declared name and type."""
         self.require(layout)
-        return self._opened[layout.name]
+        return _usable(self._opened[layout.name])
 
     def read_identified(self, layout: Layout) -> DataFrame:
         """The delivered columns, and the layout's generated id if it is not among them.
@@ -84,7 +89,12 @@ class InputFolder:
 
     def read_other_csv(self, name: str) -> DataFrame:
         """A CSV dataset without a declared layout; every column is text."""
-        return self._open(f"{name}.csv")
+        self._opened[name] = self._checked(name, self._open(f"{name}.csv"), {})
+        return _usable(self._opened[name])
+
+    def count_records(self, name: str) -> int:
+        """The number of records in a dataset that has been read, malformed ones included."""
+        return self._opened[name].count()
 
     @cached_property
     def _entries(self) -> list[str]:
@@ -104,12 +114,21 @@ class InputFolder:
             raise LayoutError(f"{entry} in {self.path} lacks the columns {', '.join(vital)}")
         if absent:
             log.warning("%s in %s comes without %s", entry, self.path, ", ".join(absent))
-        return cast_columns(rows, layout.columns)
+        return self._checked(layout.name, rows, layout.columns)
+
+    def _checked(self, name: str, rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+        if ORIGIN in rows.columns:
+            flaws = csv_files.flawed(rows, unreadable_value(rows, types))
+            if self.quarantine:
+                self.quarantine.set_aside(f"{name}_flaws", flaws)
+            elif counts := dict(flaws.groupBy("reason").count().collect()):
+                log.warning("%s in %s has flawed records: %s", name, self.path, counts)
+        return cast_columns(rows, types)
 
     def _open(self, entry: str) -> DataFrame:
         path = storage.join(self.path, entry)
         if entry.endswith(".csv"):
-            return read_csv(self.spark, path)
+            return csv_files.read_records(self.spark, path)
         return self.spark.read.parquet(path)
 
 
@@ -137,10 +156,11 @@ class OutputFolder:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def set_aside(self, name: str, rows: DataFrame) -> None:
-        """Write rows that somebody should look at, and warn if there are any."""
+    def set_aside(self, name: str, rows: DataFrame) -> int:
+        """Write and count rows that somebody should look at, and warn if there are any."""
         if count := self.write_parquet(name, rows).count():
             log.warning("%d rows were written to %s in %s", count, name, self.path)
+        return count
 
     def publish(
         self, datasets: Mapping[str, DataFrame], as_csv: Collection[str] = ()
@@ -153,3 +173,7 @@ class OutputFolder:
 
         actions = {name: partial(write_and_count, name) for name in datasets}
         return run_concurrently(self.spark, actions)
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return csv_files.well_formed(rows) if ORIGIN in rows.columns else rows

@@ -23,10 +23,10 @@ def is_same_location(spark: SparkSession, one: str, other: str) -> bool:
     return len({file_system.makeQualified(path).toString() for file_system, path in resolved}) == 1
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at this path."""
     file_system, path = _resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    return file_system.exists(path)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

@@ -1,9 +1,11 @@
 """CSV, dataset folders and column conformance. The odd texts are made up for the tests."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens.errors import LayoutError, MissingInputError
 from fundlens.operators.conform import project_onto, rename_aliases
@@ -28,17 +30,57 @@ def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
     assert_same_table(stored.toArrow(), rows.toArrow())
 
 
-@pytest.mark.parametrize("note, splittable", [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_a_large_csv_is_split_unless_records_span_lines(
-    spark, setting, monkeypatch, tmp_path, note, splittable
+def test_a_delivered_csv_keeps_every_awkward_text(spark, tmp_path):
+    texts = [*AWKWARD_TEXTS, "ends\n", '\n\n","\n', "\r"]
+    rows = frame(spark, "first string, last string", [(a, b) for a in texts for b in texts])
+    OutputFolder(spark, tmp_path).write_csv("awkward", rows)
+    assert tuples(csv_files.read_csv(spark, str(tmp_path / "awkward.csv"))) == tuples(rows)
+
+
+@pytest.mark.parametrize("split_bytes", [300, 10**8])
+def test_mixed_line_ends_and_stray_quotes_read_alike_however_a_file_is_split(
+    spark, setting, tmp_path, split_bytes
 ):
-    monkeypatch.setattr(csv_files, "SPLIT_WORTHY_BYTES", 100)
-    setting("spark.sql.files.maxPartitionBytes", "1000")
+    setting("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    notes = {'"a, ""b"""': 'a, "b"', '5" x': '5" x', "": None, "note": "note"}
+    lines = [f"id,{note}{end}" for end in ("\r\n", "\n", "\r\n") for note in list(notes) * 10]
     path = tmp_path / "notes.csv"
-    path.write_text("id,note\n" + "".join(f"{number},{note}\n" for number in range(300)))
+    path.write_bytes("".join(["\N{BYTE ORDER MARK}id,note\r\n", "  \r\n", *lines]).encode())
     rows = csv_files.read_csv(spark, str(path))
-    assert rows.count() == 300
-    assert (rows.rdd.getNumPartitions() > 1) == splittable
+    assert Counter(tuples(rows, "id", "note")) == {("id", note): 30 for note in notes.values()}
+    assert (rows.rdd.getNumPartitions() > 1) == (split_bytes == 300)
+
+
+def test_a_flawed_record_never_swallows_its_neighbours(spark, tmp_path):
+    lines = ['1,"Goa', "2,ok", '3,"two', 'lines"', "4", '5,"open', '6,"quoted"', '7,"to the end']
+    (tmp_path / "a.csv").write_text("\n".join(["id,state", *lines, "8,ok"]))
+    (tmp_path / "b.csv").write_text("id,state\n9,ok\n10,a,b\n")
+    records = csv_files.read_records(spark, str(tmp_path))
+    assert dict(tuples(csv_files.well_formed(records))) == {
+        "2": "ok",
+        "3": "two\nlines",
+        "6": "quoted",
+        "8": "ok",
+        "9": "ok",
+    }
+    assert dict(tuples(csv_files.flawed(records, F.lit(None)), "record", "reason")) == {
+        **dict.fromkeys(['1,"Goa', '5,"open', '7,"to the end'], "unclosed_quote"),
+        **dict.fromkeys(["4", "10,a,b"], "wrong_field_count"),
+    }
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,state\n1,a\n")
+    (tmp_path / "b.csv").write_text("state,id\nb,2\n")
+    with pytest.raises(LayoutError, match="different headers"):
+        csv_files.read_csv(spark, str(tmp_path))
+
+
+def test_whole_numbers_may_be_written_as_decimals(spark):
+    cases = {"119551.0": 119551, " -7.000 ": -7, "1e+16": 10**16, f"{2**63 - 1}.0": 2**63 - 1}
+    cases |= dict.fromkeys(["7.5", f"{2**63}.0", "NaN", "x"])
+    rows = frame(spark, "text string, code string", [(text, text) for text in cases])
+    assert dict(tuples(project_onto(rows, {"text": "string", "code": "bigint"}))) == cases
 
 
 def test_csv_is_found_by_name_and_read_by_its_declared_layout(spark, tmp_path):
