@@ -22,6 +22,7 @@ FETCHED_PRICES = Layout(
         "date": "string",
         "nav": "string",
         "fetched_at": "timestamp",
+        "fetch_id": "bigint",
     },
 )
 
@@ -36,9 +37,9 @@ def ingest_nav_payloads(spark: SparkSession, raw_dir: str, processed_dir: str) -
     with cached(payloads.parse_fetches(InputFolder(spark, raw_dir).read(NAV_PAYLOADS))) as fetches:
         unusable = payloads.unusable_fetches(fetches)
         OutputFolder(spark, processed_dir).set_aside("unusable_fetches", unusable)
-        histories = payloads.current_histories(fetches)
-        if any(name.startswith("scheme_code=") for name in storage.list_names(spark, store)):
-            histories = _not_older_than(histories, read_fetched_prices(spark, processed_dir))
+        histories = payloads.current_histories(fetches, "fetch_id")
+        if storage.exists(spark, store):
+            histories = _not_older_than(histories, read_back_csv(spark, store, FETCHED_PRICES.ddl))
         writer = csv_writer(histories).partitionBy("scheme_code")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(store)
     return read_fetched_prices(spark, processed_dir)
@@ -47,7 +48,8 @@ def ingest_nav_payloads(spark: SparkSession, raw_dir: str, processed_dir: str) -
 def read_fetched_prices(spark: SparkSession, processed_dir: str) -> DataFrame:
     """The histories stored by :func:`ingest_nav_payloads`."""
     store = storage.join(processed_dir, FETCHED_PRICES.name)
-    return read_back_csv(spark, store, FETCHED_PRICES.ddl).select(*FETCHED_PRICES.columns)
+    stored = read_back_csv(spark, store, FETCHED_PRICES.ddl)
+    return stored.select(*FETCHED_PRICES.columns).drop("fetch_id")
 
 
 def audit_transaction_files(spark: SparkSession, raw_dir: str, quarantine_dir: str) -> DataFrame:
@@ -67,9 +69,11 @@ def audit_transaction_files(spark: SparkSession, raw_dir: str, quarantine_dir: s
 
 
 def _not_older_than(histories: DataFrame, stored: DataFrame) -> DataFrame:
-    times = materialize(stored.groupBy("scheme_code").agg(F.max("fetched_at").alias("stored_at")))
+    """Of two fetches at the same time, the one with the higher id is the newer."""
+    recency = F.struct("fetched_at", "fetch_id")
+    known = materialize(stored.groupBy("scheme_code").agg(F.max(recency).alias("stored")))
     return (
-        histories.join(times, "scheme_code", "left")
-        .where(F.col("stored_at").isNull() | (F.col("fetched_at") >= F.col("stored_at")))
-        .drop("stored_at")
+        histories.join(known, "scheme_code", "left")
+        .where(F.col("stored").isNull() | (recency >= F.col("stored")))
+        .drop("stored")
     )

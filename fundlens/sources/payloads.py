@@ -8,13 +8,15 @@ from fundlens.functions.numbers import parse_plain_decimal
 from fundlens.operators.conform import evaluate_once
 from fundlens.operators.ranking import first_per_group
 
+# The last field belongs to the envelope in which a payload is parsed.
 PAYLOAD_SCHEMA = (
     "struct<meta: struct<scheme_name: string, fund_house: string>,"
-    " data: array<struct<date: string, nav: string>>>"
+    " data: array<struct<date: string, nav: string>>, seal: bigint>"
 )
 UNKNOWN_FUND_HOUSE = "Unknown"
 
 _HTTP_OK = 200
+_UNQUOTED_ITEM = r'("(?:date|nav)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
 def parse_fetches(payloads: DataFrame) -> DataFrame:
@@ -48,15 +50,18 @@ def unusable_fetches(fetches: DataFrame) -> DataFrame:
     )
 
 
-def current_histories(fetches: DataFrame) -> DataFrame:
-    """One row per item of each fund's newest usable fetch; ``date`` and ``nav`` stay text."""
+def current_histories(fetches: DataFrame, *also: str) -> DataFrame:
+    """One row per item of each fund's newest usable fetch; ``date`` and ``nav`` stay text.
+
+    ``also`` names further columns of the fetch to keep.
+    """
     newest = first_per_group(
         fetches.where(F.col("reason").isNull()),
         ["scheme_code"],
         [F.desc("fetched_at"), F.desc("fetch_id")],
     )
     return newest.select(
-        "scheme_code", "scheme_name", "fund_house", F.inline("items"), "fetched_at"
+        "scheme_code", "scheme_name", "fund_house", F.inline("items"), "fetched_at", *also
     )
 
 
@@ -75,21 +80,24 @@ def _with_body(payloads: DataFrame) -> DataFrame:
     """Add the document by its declared schema, or null unless it is one complete JSON object.
 
     Spark's JSON parsers stop after the first value and keep what they have read before an error.
-    The payload is therefore parsed inside an envelope, whose last field is only reached if the
-    payload ends exactly where it should. Valid JSON with a field of an unexpected type defeats
-    the fast typed parser, and only then is the text parsed again, as a variant.
+    The payload is therefore parsed as the first of two array elements. The second, a seal that the
+    payload cannot forge, is in its place only if the payload is exactly one value. Valid JSON with
+    a field of an unexpected type defeats the fast typed parser, and only then is the text parsed
+    again, as a variant. Both would respell a number, so an item's numbers are quoted beforehand.
     """
-    envelope = F.concat(F.lit('{"body":'), "payload", F.lit(',"closed":true}'))
+    seal, text = F.xxhash64("payload"), F.regexp_replace("payload", _UNQUOTED_ITEM, '$1"$2"')
+    envelope = F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    pair_type = f"array<{PAYLOAD_SCHEMA}>"
     typed = F.from_json(
         envelope,
-        f"body {PAYLOAD_SCHEMA}, closed boolean, unparsed string",
+        f"pair {pair_type}, unparsed string",
         {
             "columnNameOfCorruptRecord": "unparsed",
             "allowSingleQuotes": "false",
             "allowNonNumericNumbers": "false",
         },
     )
-    lenient = F.try_variant_get(F.try_parse_json(envelope), "$.body", PAYLOAD_SCHEMA)
-    body = F.when(F.col("typed.unparsed").isNull(), F.col("typed.body")).otherwise(lenient)
-    parsed = evaluate_once(payloads.withColumn("typed", typed), "typed")
-    return parsed.withColumn("body", F.when(F.col("typed.closed"), body))
+    lenient = F.try_variant_get(F.try_parse_json(envelope), "$.pair", pair_type)
+    pair = F.when(F.col("typed.unparsed").isNull(), F.col("typed.pair")).otherwise(lenient)
+    parsed = evaluate_once(payloads.withColumn("typed", typed), "typed").withColumn("pair", pair)
+    return parsed.withColumn("body", F.when(F.get("pair", 1)["seal"] == seal, F.get("pair", 0)))

@@ -31,6 +31,9 @@ def test_every_unusable_fetch_gets_its_reason(spark):
         (200, good[:-1], "not_a_json_object"),
         (200, good + " trailer", "not_a_json_object"),
         (200, good + "}", "not_a_json_object"),
+        (200, good + ',"x":1', "not_a_json_object"),
+        (200, good + "," + good, "not_a_json_object"),
+        (200, good + ',{"seal":0}],"x":[1', "not_a_json_object"),
         (200, f"[{good}]", "not_a_json_object"),
         (200, good.replace('"', "'"), "not_a_json_object"),
         (200, '{"data": []}', "no_prices"),
@@ -53,6 +56,13 @@ def test_the_newest_usable_fetch_wins_and_names_have_defaults(spark):
     assert tuples(histories) == [(7, "Label", "Unknown", "01-01-2024", " N.A.", moment(2))]
 
 
+def test_an_unquoted_price_keeps_its_text(spark):
+    body = '{"data": [{"date": 1, "nav": 12.3400}, {"nav" :12345678.5, "date": 2}]}'
+    fetches = payloads.parse_fetches(frame(spark, NAV_PAYLOADS, [(1, 7, "A", moment(0), 200, body)]))
+    found = payloads.current_histories(fetches)
+    assert tuples(found, "date", "nav") == [("1", "12.3400"), ("2", "12345678.5")]
+
+
 def test_a_refresh_replaces_only_the_funds_it_brings_newer_prices_for(spark, tmp_path):
     def ingest(run, fetches):
         raw = write_dataset(tmp_path / run, NAV_PAYLOADS, fetches)
@@ -65,6 +75,7 @@ def test_a_refresh_replaces_only_the_funds_it_brings_newer_prices_for(spark, tmp
         (4, 1, "A", moment(9), 200, history("newer")),
         (5, 2, "A", moment(9), 200, "cut off"),
         (6, 3, "A", moment(1), 200, history("older")),
+        (-1, 3, "A", moment(5), 200, history("same time, lower id")),
     ]
     expected = [(1, "newer"), (2, "1"), (2, "2"), (3, "1"), (3, "2")]
     assert ingest("second", refresh) == expected
