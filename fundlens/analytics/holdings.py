@@ -48,12 +48,12 @@ def portfolio_turnover(holdings: DataFrame) -> DataFrame:
     """How much each fund's portfolio changed since its previous snapshot.
 
     ``turnover_pct`` is half the sum of all changes in weight, so replacing everything gives 100.
-    Holdings without a weight are left out. Each holding counts once for its own snapshot and once
-    against the next, which finds entries and exits without an outer join.
+    A stock is held as long as it is listed, and its change is skipped where a weight is unknown.
+    Each holding counts once for its own snapshot and once against the next, which finds entries and
+    exits without an outer join.
     """
-    weighted = holdings.where(F.col("weight_pct").isNotNull())
     in_order = Window.partitionBy("amfi_code").orderBy("portfolio_date")
-    snapshots = weighted.select("amfi_code", "portfolio_date").distinct()
+    snapshots = holdings.select("amfi_code", "portfolio_date").distinct()
     neighbours = snapshots.withColumns(
         {
             "before": F.lag("portfolio_date").over(in_order),
@@ -64,12 +64,14 @@ def portfolio_turnover(holdings: DataFrame) -> DataFrame:
         F.lit(2), "portfolio_date", "before", F.lit(1), "after", "portfolio_date", F.lit(-1)
     )
     period = ["amfi_code", "portfolio_date", "previous_date"]
+    is_known = F.count("weight_pct") == F.count("*")
+    change = F.when(is_known, F.sum(F.col("sign") * F.col("weight_pct")))
     stocks = (
-        weighted.join(neighbours, ["amfi_code", "portfolio_date"])
+        holdings.join(neighbours, ["amfi_code", "portfolio_date"])
         .select("amfi_code", "stock_symbol", "weight_pct", sides.alias(*period[1:], "sign"))
         .dropna(subset=period)
         .groupBy(*period, "stock_symbol")
-        .agg(F.sum("sign").alias("net"), F.sum(F.col("sign") * F.col("weight_pct")).alias("change"))
+        .agg(F.sum("sign").alias("net"), change.alias("change"))
     )
     return stocks.groupBy(*period).agg(
         F.count_if(F.col("net") > 0).alias("stocks_entered"),

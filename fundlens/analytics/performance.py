@@ -1,6 +1,6 @@
 """How funds have done: growth, risk-adjusted return, drawdown and fit to an index."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,13 +24,18 @@ TRAILING_MONTHS = {"return_1m": 1, "return_3m": 3, "return_6m": 6, "return_1y":
 
 
 def fund_metrics(
-    aligned: DataFrame, master: DataFrame, risk_free_rate: float = RISK_FREE_RATE
+    aligned: DataFrame,
+    master: DataFrame,
+    risk_free_rate: float = RISK_FREE_RATE,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The performance measures of every fund in the master, from its benchmark-aligned returns.
 
     Three of them differ from the textbook on purpose. The Sortino ratio divides by the spread of
     the losses around their own mean. Alpha and beta regress raw returns on the gilt index, while
     tracking error is measured against the market index. A ratio without a deviation is 0.
+
+    ``per`` names columns that tell several series of one fund apart.
     """
     daily = F.col("daily_return")
 
@@ -40,8 +45,8 @@ def fund_metrics(
     years = F.datediff(F.max("date"), F.min("date")) / CALENDAR_DAYS_PER_YEAR
     growth = finance.compound_growth(F.min_by("nav", "date"), F.max_by("nav", "date"), years)
     measures = (
-        with_drawdown(aligned, "amfi_code", "nav")
-        .groupBy("amfi_code")
+        with_drawdown(aligned, ["amfi_code", *per], "nav")
+        .groupBy("amfi_code", *per)
         .agg(
             growth.alias("cagr"),
             ratio_to(F.stddev_samp(daily)).alias("sharpe_ratio"),
@@ -135,8 +140,8 @@ def trailing_returns(
 ) -> DataFrame:
     """Each fund's point-to-point returns up to a day, as a fact sheet shows them.
 
-    Both ends use the price in force on their day. Returns over more than a year are annualised,
-    and a fund that is younger than a horizon has none for it.
+    Both ends use the price in force on their day. Returns over more than a year are annualised.
+    A fund has no return for a horizon if it is younger than that, or has no price within it.
     """
 
     def price_in_force(months_back: int) -> Column:
@@ -144,7 +149,8 @@ def trailing_returns(
         return F.max_by("nav", F.when(reached, F.col("date")))
 
     def trailing(months: int) -> Column:
-        return F.pow(price_in_force(0) / price_in_force(months), min(1.0, 12 / months)) - 1
+        growth = F.pow(price_in_force(0) / price_in_force(months), min(1.0, 12 / months))
+        return F.when(F.max("date") > F.add_months(F.lit(as_of), -months), growth - 1)
 
     return (
         prices.where(F.col("date") <= as_of)

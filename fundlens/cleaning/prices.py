@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.numbers import is_positive
@@ -19,7 +19,7 @@ def valid_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def resolve_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per fund and day, the delivery that counts, and the number and range of all valid ones.
+    """Per fund and day, the price that counts, and the first time, number and range of all.
 
     The one fetched last counts; of simultaneous ones, the highest. This is an aggregate rather than
     a window, so a price that was sent over and over shrinks to one row per task before the shuffle.
@@ -30,7 +30,7 @@ def resolve_deliveries(deliveries: DataFrame) -> DataFrame:
         .groupBy("amfi_code", "date")
         .agg(
             latest["nav"].alias("nav"),
-            latest["fetched_at"].alias("fetched_at"),
+            F.min("fetched_at").alias("first_fetched_at"),
             F.count("*").alias("deliveries"),
             F.min("nav").alias("lowest_nav"),
             F.max("nav").alias("highest_nav"),
@@ -50,9 +50,14 @@ def latest_prices(deliveries: DataFrame, as_of: date) -> DataFrame:
     return known.groupBy("amfi_code").agg(latest["nav"].alias("nav"))
 
 
+def is_restated() -> Column:
+    """Whether a fund-day of :func:`resolve_deliveries` came with more than one valid price."""
+    return F.col("lowest_nav") < F.col("highest_nav")
+
+
 def conflicting_prices(resolved: DataFrame) -> DataFrame:
     """The fund-days of :func:`resolve_deliveries` that came with different valid prices."""
-    return resolved.where(F.col("lowest_nav") < F.col("highest_nav")).drop("nav", "fetched_at")
+    return resolved.where(is_restated()).drop("nav", "first_fetched_at")
 
 
 def calendar_prices(prices: DataFrame) -> DataFrame:

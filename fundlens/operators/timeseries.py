@@ -13,30 +13,33 @@ from pyspark.sql import functions as F
 from fundlens.functions.dates import each_day
 from fundlens.functions.finance import relative_change
 
+# The column, or the columns, that tell one series from another.
+Key = str | list[str]
 
-def in_date_order(key: str) -> WindowSpec:
+
+def in_date_order(key: Key) -> WindowSpec:
     """The window over one series, oldest row first."""
     return Window.partitionBy(key).orderBy("date")
 
 
-def up_to_date(key: str) -> WindowSpec:
+def up_to_date(key: Key) -> WindowSpec:
     """The window over one series from its start to the current row."""
     return in_date_order(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def with_returns(series: DataFrame, key: str, value: str) -> DataFrame:
+def with_returns(series: DataFrame, key: Key, value: str) -> DataFrame:
     """Add ``daily_return``, the change since the previous row whatever the gap; null at first."""
     previous = F.lag(value).over(in_date_order(key))
     return series.withColumn("daily_return", relative_change(value, previous))
 
 
-def with_drawdown(series: DataFrame, key: str, value: str) -> DataFrame:
+def with_drawdown(series: DataFrame, key: Key, value: str) -> DataFrame:
     """Add ``running_max`` and ``drawdown``, the fall from that peak as a fraction of it."""
     peaks = series.withColumn("running_max", F.max(value).over(up_to_date(key)))
     return peaks.withColumn("drawdown", relative_change(value, "running_max"))
 
 
-def fill_calendar(series: DataFrame, key: str) -> DataFrame:
+def fill_calendar(series: DataFrame, key: Key) -> DataFrame:
     """One row per day from a series' first date to its last; an added day copies the row before.
 
     Each row spreads itself over the gap that follows it, so no calendar has to be joined.
@@ -46,14 +49,14 @@ def fill_calendar(series: DataFrame, key: str) -> DataFrame:
     return spans.withColumn("date", each_day("date", "_until")).drop("_until")
 
 
-def fill_forward(series: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def fill_forward(series: DataFrame, key: Key, columns: Sequence[str]) -> DataFrame:
     """Replace the nulls in each of the columns by that column's latest earlier value."""
     return series.withColumns(
         {name: F.last(name, ignorenulls=True).over(up_to_date(key)) for name in columns}
     )
 
 
-def rebase(series: DataFrame, key: str, value: str, start: date) -> DataFrame:
+def rebase(series: DataFrame, key: Key, value: str, start: date) -> DataFrame:
     """The rows from ``start`` on, with ``rebased_value`` beginning at 100 in every series."""
     first = F.first(value).over(up_to_date(key))
     return series.where(F.col("date") >= start).withColumn(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.cleaning.prices import is_restated
 from fundlens.functions.dates import utc_date
 from fundlens.operators.timeseries import in_date_order, up_to_date, with_returns
 
@@ -11,10 +12,11 @@ SUSPECT_MOVE = 0.10
 
 
 def price_feed_health(resolved: DataFrame, suspect_move: float = SUSPECT_MOVE) -> DataFrame:
-    """Per fund: late prices, the longest gap, the longest standstill and suspect jumps.
+    """Per fund: late and restated prices, the longest gap and standstill, and suspect jumps.
 
     ``resolved`` is :func:`fundlens.cleaning.prices.resolve_deliveries`. Calendar filling hides gaps
     and standstills, and both make a fund look safer than it is; this report shows them.
+    A price is late if no valid one arrived on its own day, whatever was sent afterwards.
     """
     previous_date = F.lag("date").over(in_date_order("amfi_code"))
     moved = ~F.col("daily_return").eqNullSafe(0.0)
@@ -27,7 +29,8 @@ def price_feed_health(resolved: DataFrame, suspect_move: float = SUSPECT_MOVE) -
         .agg(
             F.max("date").alias("last_date"),
             F.count("*").alias("price_count"),
-            F.count_if(utc_date("fetched_at") > F.col("date")).alias("late_prices"),
+            F.count_if(utc_date("first_fetched_at") > F.col("date")).alias("late_prices"),
+            F.count_if(is_restated()).alias("restated_prices"),
             F.max("gap").alias("longest_gap_days"),
             F.max("standstill").alias("longest_standstill_days"),
             F.count_if(F.abs("daily_return") > suspect_move).alias("suspect_moves"),

@@ -111,6 +111,23 @@ def test_a_folder_is_cleaned_dataset_by_dataset(spark, tmp_path, caplog):
     assert "fund_master is missing" in caplog.text
 
 
+def test_every_record_is_counted_and_every_flaw_listed(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    records = ["2024-01-01,A,605000.0", '2024-01-01,"B,1', "2024-01-01,C,lots", "2024-01-01,D,"]
+    (tmp_path / "raw/aum_by_fund_house.csv").write_text(
+        "\n".join(["date,fund_house,aum_crore", *records])
+    )
+    counts = cleaning.clean_raw_folder(spark, tmp_path / "raw", tmp_path)
+    assert tuples(counts, "rows_read", "rows_written") == [(4, 3)]
+    cleaned = read_csv(spark, str(tmp_path / "aum_by_fund_house_cleaned.csv"))
+    assert tuples(cleaned, "fund_house", "aum_crore") == [("A", "605000"), ("C", None), ("D", None)]
+    flaws = spark.read.parquet(str(tmp_path / "aum_by_fund_house_flaws.parquet"))
+    assert tuples(flaws, "record", "reason") == [
+        (records[1], "unclosed_quote"),
+        (records[2], "unreadable_aum_crore"),
+    ]
+
+
 def test_a_raw_folder_is_never_cleaned_into_itself(spark, tmp_path):
     with pytest.raises(ConfigurationError):
         cleaning.clean_raw_folder(spark, str(tmp_path), f"{tmp_path.as_uri()}/")
@@ -118,8 +135,10 @@ def test_a_raw_folder_is_never_cleaned_into_itself(spark, tmp_path):
 
 def test_feed_health_shows_late_prices_gaps_standstills_and_jumps(spark):
     navs = {0: 10.0, 1: 10.1, 2: 10.1, 9: 10.1, 10: 101.0}
-    winners = frame(spark, schemas.NAV_HISTORY, [(1, day(n), navs[n], moment(48)) for n in navs])
-    assert tuples(price_feed_health(winners)) == [(1, day(10), 5, 2, 7, 8, 1)]
+    rows = [(1, day(n), navs[n], moment(48)) for n in navs]
+    sent_again = [(1, day(2), 10.1, moment(999)), (1, day(10), 102.0, moment(999))]
+    resolved = prices.resolve_deliveries(frame(spark, schemas.NAV_HISTORY, rows + sent_again))
+    assert tuples(price_feed_health(resolved)) == [(1, day(10), 5, 2, 1, 7, 8, 1)]
 
 
 def test_a_profile_counts_gaps_and_repeats(spark):

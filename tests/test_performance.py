@@ -103,6 +103,13 @@ def test_trailing_returns_use_the_prices_in_force_and_annualise_long_horizons(sp
     assert tuples(found) == close_to([(1, day(-1), 0.1, 0.1), (2, day(0), None, None)])
 
 
+def test_a_closed_fund_has_no_return_for_a_horizon_without_prices(spark):
+    rows = [(1, day(-800), 100), (1, day(-40), 121)]
+    prices = frame(spark, "amfi_code bigint, date date, nav double", rows)
+    found = performance.trailing_returns(prices, day(0), {"month": 1, "two_years": 24})
+    assert tuples(found) == close_to([(1, day(-40), None, 0.1)])
+
+
 def test_growth_on_the_trading_day_clock(spark):
     prices = price_series(spark, {1: [100] * 504 + [None, 121], 2: [5]})
     growth = performance.trading_day_growth(prices)

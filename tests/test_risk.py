@@ -63,6 +63,10 @@ def test_sector_shares_are_null_if_the_weights_cancel(spark):
 def test_turnover_compares_neighbouring_snapshots_however_far_apart(spark):
     rows = [(1, day(0), "A", 60), (1, day(0), "B", 40), (2, day(0), "A", 100)]
     rows += [(1, day(180), "A", 50), (1, day(180), "C", 50), (1, day(180), "D", None)]
+    rows += [(1, day(270), "A", None), (1, day(270), "C", 40), (1, day(270), "D", 5)]
     columns = "amfi_code bigint, portfolio_date date, stock_symbol string, weight_pct double"
     turnover = holdings.portfolio_turnover(frame(spark, columns, rows))
-    assert tuples(turnover) == [(1, day(180), day(0), 1, 1, 50.0)]
+    assert tuples(turnover) == [
+        (1, day(180), day(0), 2, 1, 50.0),
+        (1, day(270), day(180), 0, 0, 5.0),
+    ]
