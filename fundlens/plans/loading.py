@@ -61,13 +61,15 @@ def load_warehouse(
     """Rebuild the star schema, and account for the distinct source rows of every table.
 
     ``as_of`` is the date of the rating sheet. Each table changes all at once, so a load that
-    stops midway leaves only whole tables behind and can simply be run again.
+    stops midway leaves only whole tables behind and can simply be run again. A table whose source
+    is missing is recreated empty, and reported with zero rows.
     """
     sources = open_sources(InputFolder(spark, raw_dir), schema.TABLES)
     load = partial(load_tables, Warehouse(spark, warehouse_dir), schema.TABLES, sources, as_of)
     counters = {name: rows.distinct().count for name, rows in sources.items()}
     offered = run_concurrently(spark, {"load": load, **counters})
     stored = offered.pop("load")
+    offered = dict.fromkeys(stored, 0) | offered
     return summary(
         spark,
         [(name, count, count - stored[name], stored[name]) for name, count in offered.items()],

@@ -1,7 +1,5 @@
 """Changing a loaded warehouse: backfills, distributors' corrections and refreshed prices."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +25,13 @@ def backfill_transactions(spark: SparkSession, raw_dir: str, warehouse_dir: str)
     raw = InputFolder(spark, raw_dir).read(layout)
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(FACT_TRANSACTIONS)
+    arrivals = materialize(raw.withColumn("year", F.year(utc_date("received_at"))), "year")
     # One row per calendar year.
-    years = raw.groupBy(F.year(utc_date("received_at"))).count().collect()
+    years = arrivals.groupBy("year").count().collect()
 
     ledger = []
     for year, received in sorted(years):
-        first = datetime.min.replace(year=year, tzinfo=timezone.utc)
-        last = datetime.max.replace(year=year, tzinfo=timezone.utc)
-        batch = raw.where(F.col("received_at").between(first, last))
+        batch = arrivals.where(F.col("year") == year)
         warehouse.append(FACT_TRANSACTIONS, fact_transactions(batch), str(year))
 
         own = [commit for commit in table.live_commits() if commit.label == str(year)]
@@ -54,7 +51,7 @@ def merge_corrections(
     inserted, replaced or kept.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    before = warehouse.read(FACT_TRANSACTIONS)
+    table = warehouse.loaded_table(FACT_TRANSACTIONS)
     files = InputFolder(spark, raw_dir).read(schemas.TRANSACTION_FILES)
     reason = F.coalesce(
         "reason",
@@ -70,20 +67,12 @@ def merge_corrections(
             ["transaction_id"],
             [F.desc("received_at"), F.desc("file_id"), F.desc("line_no")],
         )
-        changes = materialize(newest.select(*FACT_TRANSACTIONS.columns))
-    warehouse.merge(FACT_TRANSACTIONS, changes)
+        outcomes = warehouse.merge(FACT_TRANSACTIONS, newest)
 
-    changed = changes.select("transaction_id", F.lit("inserted").alias("if_new"))
-    replaced = before.join(changes, "transaction_id", "left_semi").select(
-        "transaction_id", F.lit("replaced").alias("if_known")
-    )
-    return (
-        warehouse.read(FACT_TRANSACTIONS)
-        .join(changed, "transaction_id", "left")
-        .join(replaced, "transaction_id", "left")
-        .withColumn("action", F.coalesce("if_known", "if_new", F.lit("kept")))
-        .drop("if_known", "if_new")
-    )
+    is_new = F.col("is_new")
+    action = F.when(is_new, "inserted").when(~is_new, "replaced").otherwise("kept")
+    merged = table.read().join(outcomes, "transaction_id", "left")
+    return merged.withColumn("action", action).drop("is_new")
 
 
 def refresh_prices(
@@ -96,25 +85,29 @@ def refresh_prices(
     ``action``: inserted, updated or unchanged.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    before = warehouse.read(FACT_NAV)
+    table = warehouse.loaded_table(FACT_NAV)
     fetches = payloads.parse_fetches(InputFolder(spark, raw_dir).read(schemas.NAV_PAYLOADS))
     with cached(payloads.check_items(payloads.current_histories(fetches))) as items:
         OutputFolder(spark, quarantine_dir).set_aside(
             "refused_prices", items.where(F.col("reason").isNotNull()).drop("price_date", "price")
         )
         usable = items.where(F.col("reason").isNull()).select("scheme_code", "price_date", "price")
-        incoming = fact_nav(usable.toDF("amfi_code", "date", "nav"))
-        # A fetch repeats the fund's whole history, of which little is news.
-        warehouse.merge(FACT_NAV, incoming.join(before, ["nav_id", "nav"], "left_anti"))
-
-    action = (
-        F.when(F.col("previous_nav").isNull(), "inserted")
-        .when(F.col("previous_nav") != F.col("nav"), "updated")
-        .otherwise("unchanged")
-    )
+        incoming = materialize(fact_nav(usable.toDF("amfi_code", "date", "nav")))
+
+    # A fetch repeats the fund's whole history, of which little is news.
+    stored = table.read(within=table.reach_of(incoming)).select("nav_id", F.col("nav").alias("old"))
+    news = materialize(incoming.join(stored, "nav_id", "left").where(~F.equal_null("nav", "old")))
+    warehouse.merge(FACT_NAV, news)
+
+    change = F.nvl2("old", F.lit("updated"), F.lit("inserted")).alias("change")
     return (
-        warehouse.read(FACT_NAV)
-        .join(before.select("nav_id", F.col("nav").alias("previous_nav")), "nav_id", "left")
-        .withColumnRenamed("date_key", "date")
-        .select("amfi_code", "date", "nav", "previous_nav", action.alias("action"))
+        table.read()
+        .join(news.select("nav_id", "old", change), "nav_id", "left")
+        .select(
+            "amfi_code",
+            F.col("date_key").alias("date"),
+            "nav",
+            F.nvl2("change", "old", "nav").alias("previous_nav"),
+            F.coalesce("change", F.lit("unchanged")).alias("action"),
+        )
     )

@@ -2,6 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+
+class Bucketing(NamedTuple):
+    """Runs of ``width`` neighbouring values of an integer ``column`` are stored in one bucket."""
+
+    column: str
+    width: int
 
 
 @dataclass(frozen=True)
@@ -10,6 +18,10 @@ class Layout:
 
     ``key`` names the columns that should identify a row, ``required`` those it cannot do without.
     Rows that are delivered without the column ``generated_id`` are numbered in it.
+
+    As a stored table, it is ``bucketed_by`` the column that changes are matched on, so that a small
+    change reads few folders. Its files are ``sorted_by`` the columns that questions usually filter
+    on, which lets Parquet skip most of their pages.
     """
 
     name: str
@@ -17,6 +29,8 @@ class Layout:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     generated_id: str | None = None
+    bucketed_by: Bucketing | None = None
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -196,6 +210,21 @@ TRANSACTION_FILES = Layout(
     required=("file_id", "file_name", "received_at", "content"),
 )
 
+# Where investors live. Only the regional analysis needs these two.
+INVESTOR_ADDRESSES = Layout(
+    "investor_addresses",
+    {"address_id": "bigint", "investor_id": "bigint", "city_id": "bigint", "valid_from": "date"},
+    key=("address_id",),
+    required=("address_id", "investor_id", "city_id", "valid_from"),
+)
+
+CITIES = Layout(
+    "cities",
+    {"city_id": "bigint", "city": "string", "state": "string", "city_tier": "string"},
+    key=("city_id",),
+    required=("city_id", "city_tier"),
+)
+
 # The flat datasets of a raw folder. Payloads and distributor files hold whole documents instead.
 FLAT_DATASETS = (
     FUND_MASTER,
@@ -210,3 +239,4 @@ FLAT_DATASETS = (
     BENCHMARK_INDICES,
 )
 ALL_DATASETS = (*FLAT_DATASETS, NAV_PAYLOADS, TRANSACTION_FILES)
+ADDRESS_DATASETS = (INVESTOR_ADDRESSES, CITIES)

@@ -8,10 +8,11 @@ DataFrame read before a change keeps showing the old rows. A table has one write
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import chain, takewhile
+from functools import cache, reduce
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlens.errors import ConcurrentWriteError
@@ -22,21 +23,27 @@ from fundlens.sources.schemas import Layout
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
-# Upserts are resolved on reading. After this many they are folded into a fresh copy.
-MAX_PENDING_UPSERTS = 16
+# When a table is made up of this many writes, the newest are folded into one.
+MAX_LIVE_COMMITS = 16
+
+BUCKETS = 32
 
 # Markers are filed in pages, so that a write lists few of them however long the table has lived.
-_MARKERS_PER_PAGE = 256
+_MARKERS_PER_PAGE = 32
 _MARKERS = "_commits"
-_VERSION = "_version"
+_VERSION, _BUCKET = "_version", "_bucket"
 
 
 class Commit(NamedTuple):
-    """One write to a table. ``label`` names the batch of input that it came from."""
+    """One write to a table, which supersedes all earlier ones from version ``since`` on.
+
+    ``label`` names the batch of input that it came from.
+    """
 
     version: int
     mode: str
     token: str
+    since: int
     row_count: int
     label: str
 
@@ -46,12 +53,12 @@ class Commit(NamedTuple):
 
     @property
     def marker(self) -> str:
-        return f"{self.folder}-{self.row_count}-{self.label}"
+        return f"{self.folder}-{self.since}-{self.row_count}-{self.label}"
 
     @classmethod
     def from_marker(cls, marker: str) -> "Commit":
-        version, mode, token, row_count, label = marker.split("-", 4)
-        return cls(int(version), mode, token, int(row_count), label)
+        version, mode, token, since, row_count, label = marker.split("-", 5)
+        return cls(int(version), mode, token, int(since), int(row_count), label)
 
 
 class Table:
@@ -64,32 +71,39 @@ class Table:
 
     def last_commit(self) -> Commit | None:
         """The newest published write, if there is any."""
-        return next(self._history(), None)
+        # Pages are numbered without gaps, so the last one is found by doubling and halving.
+        page, step = 0, 1
+        while step:
+            found = storage.exists(self.spark, self._page_folder(page + step))
+            page, step = (page + step, step * 2) if found else (page, step // 2)
+        commits = self._page(page) or self._page(page - 1)
+        return commits[max(commits)] if commits else None
 
     def live_commits(self, last: Commit | None = None) -> list[Commit]:
-        """The commits that make up the table: the latest replacement and all that follow it."""
-        commits = self._history()
-        if last:
-            commits = chain([last], (older for older in commits if older.version < last.version))
-        live = []
-        for commit in commits:
+        """The commits that make up the table, oldest first; superseded ones are not looked at."""
+        page, commit, live = cache(self._page), last or self.last_commit(), []
+        while commit:
             live.append(commit)
-            if commit.mode == REPLACE:
-                break
+            before = commit.since - 1
+            commit = page(before // _MARKERS_PER_PAGE)[before] if before else None
         return live[::-1]
 
-    def read(self, after: Commit | None = None) -> DataFrame:
-        """The current rows, or those right after a commit, even one that is not published yet."""
-        live = self.live_commits(after)
-        settled = list(takewhile(lambda commit: commit.mode != UPSERT, live))
-        rows = self._scan(settled)
-        if pending := live[len(settled) :]:
-            changes = self._scan(pending)
-            untouched = rows.join(changes, list(self.layout.key), "left_anti")
-            if len(pending) > 1:
-                changes = first_per_group(changes, self.layout.key, [F.desc(_VERSION)])
-            rows = untouched.unionByName(changes)
-        return rows.select(*self.layout.columns)
+    def read(self, after: Commit | None = None, within: Column | None = None) -> DataFrame:
+        """The current rows, or those right after a commit, even one that is not published yet.
+
+        ``within`` narrows them to a result of :meth:`reach_of`.
+        """
+        return self._combine(self.live_commits(after), within)
+
+    def reach_of(self, rows: DataFrame) -> Column | None:
+        """The buckets and the range of values in which stored rows can match these rows."""
+        if not self.layout.bucketed_by:
+            return None
+        column = self.layout.bucketed_by.column
+        buckets, low, high = rows.agg(
+            F.collect_set(self._bucket()), F.min(column), F.max(column)
+        ).first()
+        return F.col(_BUCKET).isin(buckets) & F.col(column).between(low, high)
 
     def size_after(self, commit: Commit) -> int:
         """The number of rows right after a commit. Only upserts make it necessary to count."""
@@ -99,26 +113,28 @@ class Table:
         return sum(earlier.row_count for earlier in live)
 
     @contextmanager
-    def writing(self, rows: DataFrame, mode: str, label: str = "") -> Iterator[Commit]:
+    def writing(
+        self, rows: DataFrame, mode: str, label: str = "", since: int | None = None
+    ) -> Iterator[Commit]:
         """Write ``rows`` by column name, and publish them if the block ends without an error.
 
         The commit carries the number of rows found in the written files, for the block to check.
         """
         previous = self.last_commit()
-        commit = Commit(previous.version + 1 if previous else 1, mode, uuid.uuid4().hex, 0, label)
-        fitted = project_onto(rows, self.layout.columns)
-        stamped = fitted.withColumn(_VERSION, F.lit(commit.version))
-        stamped.write.mode("errorifexists").parquet(storage.join(self.path, commit.folder))
+        version = previous.version + 1 if previous else 1
+        since = 1 if mode == REPLACE else since or version
+        commit = Commit(version, mode, uuid.uuid4().hex, since, 0, label)
+        self._save(rows, commit)
         commit = commit._replace(row_count=self._scan([commit]).count())
         yield commit
         if self.last_commit() != previous:
             raise ConcurrentWriteError(f"{self.path} changed during the write; run the job again")
-        page = f"{commit.version // _MARKERS_PER_PAGE:06d}"
-        storage.create_marker(self.spark, storage.join(self.path, _MARKERS, page, commit.marker))
+        page = self._page_folder(version // _MARKERS_PER_PAGE)
+        storage.create_marker(self.spark, storage.join(page, commit.marker))
 
-    def write(self, rows: DataFrame, mode: str, label: str = "") -> Commit:
+    def write(self, rows: DataFrame, mode: str, label: str = "", since: int | None = None) -> Commit:
         """Write and publish ``rows``."""
-        with self.writing(rows, mode, label) as commit:
+        with self.writing(rows, mode, label, since) as commit:
             return commit
 
     def write_once(self, rows: DataFrame, mode: str, label: str) -> None:
@@ -129,10 +145,14 @@ class Table:
             self.compact_if_due()
 
     def compact_if_due(self) -> None:
-        """Fold piled-up upserts into one plain copy, which keeps the last batch's label."""
+        """Fold piled-up writes into one, which keeps the last batch's label."""
         live = self.live_commits()
-        if sum(commit.mode == UPSERT for commit in live) >= MAX_PENDING_UPSERTS:
-            self.write(self.read(), REPLACE, live[-1].label)
+        if len(live) < MAX_LIVE_COMMITS:
+            return
+        folded = live[-worth_folding([commit.row_count for commit in live]) :]
+        has_upserts = any(commit.mode == UPSERT for commit in live)
+        mode = REPLACE if folded == live else UPSERT if has_upserts else APPEND
+        self.write(self._combine(folded), mode, live[-1].label, folded[0].since)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned writes. They are kept, for a retention policy to expire."""
@@ -140,16 +160,53 @@ class Table:
         names = storage.list_names(self.spark, self.path)
         return [storage.join(self.path, name) for name in names if name not in used]
 
-    def _history(self) -> Iterator[Commit]:
-        """The published writes, newest first."""
-        markers = storage.join(self.path, _MARKERS)
-        for page in reversed(storage.list_names(self.spark, markers)):
-            for marker in reversed(storage.list_names(self.spark, storage.join(markers, page))):
-                yield Commit.from_marker(marker)
+    def _page_folder(self, page: int) -> str:
+        return storage.join(self.path, _MARKERS, f"{page:06d}")
+
+    def _page(self, page: int) -> dict[int, Commit]:
+        commits = map(Commit.from_marker, storage.list_names(self.spark, self._page_folder(page)))
+        return {commit.version: commit for commit in commits}
+
+    def _bucket(self) -> Column:
+        column, width = self.layout.bucketed_by
+        return F.pmod(F.floor(F.col(column) / width), F.lit(BUCKETS)).cast("int")
+
+    def _save(self, rows: DataFrame, commit: Commit) -> None:
+        rows = project_onto(rows, self.layout.columns).withColumn(_VERSION, F.lit(commit.version))
+        folders = []
+        if self.layout.bucketed_by:
+            rows, folders = rows.withColumn(_BUCKET, self._bucket()), [_BUCKET]
+        if self.layout.sorted_by:
+            rows = rows.sortWithinPartitions(*folders, *self.layout.sorted_by)
+        rows.write.partitionBy(folders).parquet(storage.join(self.path, commit.folder))
+
+    def _combine(self, commits: Sequence[Commit], within: Column | None = None) -> DataFrame:
+        settled = list(takewhile(lambda commit: commit.mode != UPSERT, commits))
+        rows = self._scan(settled, within)
+        if pending := commits[len(settled) :]:
+            changes = self._scan(pending, within)
+            untouched = rows.join(changes, list(self.layout.key), "left_anti")
+            if len(pending) > 1:
+                changes = first_per_group(changes, self.layout.key, [F.desc(_VERSION)])
+            rows = untouched.unionByName(changes)
+        return rows.select(*self.layout.columns)
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        stored = Layout(self.layout.name, {**self.layout.columns, _VERSION: "int"})
+    def _scan(self, commits: Sequence[Commit], within: Column | None = None) -> DataFrame:
+        stored = Layout(self.layout.name, {**self.layout.columns, _VERSION: "int", _BUCKET: "int"})
         if not commits:
             return project_onto(self.spark.range(0).limit(0), stored.columns)
         folders = [storage.join(self.path, commit.folder) for commit in commits]
-        return self.spark.read.schema(stored.ddl).parquet(*folders)
+        rows = reduce(DataFrame.union, map(self.spark.read.schema(stored.ddl).parquet, folders))
+        return rows if within is None else rows.where(within)
+
+
+def worth_folding(row_counts: Sequence[int]) -> int:
+    """How many of the newest writes to fold: two, and each older one that is not much larger.
+
+    A large write is so left alone until about as much has been written after it, and a row is
+    rewritten only a logarithmic number of times.
+    """
+    count = 2
+    while count < len(row_counts) and row_counts[-count - 1] <= 2 * sum(row_counts[-count:]):
+        count += 1
+    return count

@@ -1,28 +1,17 @@
 """Letting each row of a stream through once, however often and however late it is repeated."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fundlens.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
+_LANES = 256
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for every value of ``key``. The state holds only the keys seen.
 
     Unlike a batch ``distinct``, Spark's streaming de-duplication shuffles every copy, so a row
-    that a faulty sender repeats without end would swamp one task. Copies that arrive close
-    together are therefore dropped where they are read.
+    that a faulty sender repeats without end would swamp one task. Copies are therefore first thinned
+    out in lanes, by the task that read them, and at most one per lane reaches the key's own task.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column(key).dictionary_encode(null_encoding="encode").indices
-            _, firsts = np.unique(codes.to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates([key])
+    laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])

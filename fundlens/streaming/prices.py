@@ -10,9 +10,11 @@ from fundlens.functions.finance import relative_change
 from fundlens.functions.numbers import parse_plain_decimal
 from fundlens.operators.timeseries import up_to_date
 from fundlens.sources.payloads import parse_fetches, unusable_fetches
-from fundlens.sources.schemas import NAV_HISTORY, Layout
+from fundlens.sources.schemas import NAV_HISTORY, Bucketing, Layout
 from fundlens.streaming.runner import Batch, start_job
 
+_FUNDS_PER_RUN = 128
+
 CURRENT_PRICES = Layout(
     "current_prices",
     {
@@ -25,6 +27,7 @@ CURRENT_PRICES = Layout(
         "latest_nav": "double",
     },
     key=("scheme_code",),
+    bucketed_by=Bucketing("scheme_code", _FUNDS_PER_RUN),
 )
 UNUSABLE_FETCHES = Layout(
     "unusable_fetches",
@@ -37,7 +40,12 @@ UNUSABLE_FETCHES = Layout(
     },
 )
 
-PRICE_LOG = Layout("price_log", NAV_HISTORY.columns)
+PRICE_LOG = Layout(
+    "price_log",
+    NAV_HISTORY.columns,
+    bucketed_by=Bucketing("amfi_code", _FUNDS_PER_RUN),
+    sorted_by=("amfi_code",),
+)
 DRAWDOWNS = Layout(
     "drawdowns",
     {
@@ -49,6 +57,7 @@ DRAWDOWNS = Layout(
         "max_drawdown": "double",
     },
     key=("amfi_code",),
+    bucketed_by=PRICE_LOG.bucketed_by,
 )
 
 
@@ -64,7 +73,7 @@ def track_current_prices(
     def store(batch: Batch) -> None:
         batch.append(UNUSABLE_FETCHES, unusable_fetches(batch.rows))
         touched = batch.rows.select("scheme_code").distinct()
-        known = batch.read(CURRENT_PRICES).join(touched, "scheme_code", "left_semi")
+        known = batch.read_near(CURRENT_PRICES, touched).join(touched, "scheme_code", "left_semi")
         fetches = batch.rows.select(*CURRENT_PRICES.columns)
         batch.upsert(CURRENT_PRICES, _combine_standings(known.unionByName(fetches)))
 
@@ -77,14 +86,16 @@ def track_drawdowns(
     """Keep each fund's current and worst fall from its peak in ``drawdowns``.
 
     If all of a fund's new prices follow its last one, its stored row is simply carried on. A late
-    or restated price may undo a peak, so that fund alone is recomputed from ``price_log``.
+    or restated price may undo a peak, so that fund alone is recomputed, from its bucket of
+    ``price_log``.
     """
 
     def store(batch: Batch) -> None:
         earliest = batch.rows.groupBy("amfi_code").agg(F.min("date").alias("earliest_new"))
-        touched = batch.read(DRAWDOWNS).join(earliest, "amfi_code")
+        touched = batch.read_near(DRAWDOWNS, batch.rows).join(earliest, "amfi_code")
         in_sequence = F.col("earliest_new") > F.col("last_date")
-        history = batch.read(PRICE_LOG).join(touched.where(~in_sequence), "amfi_code", "left_semi")
+        disturbed = touched.where(~in_sequence)
+        history = batch.read_near(PRICE_LOG, disturbed).join(disturbed, "amfi_code", "left_semi")
         prices = published_prices(history.unionByName(batch.rows))
         batch.append(PRICE_LOG, batch.rows)
         batch.upsert(DRAWDOWNS, _continue_drawdowns(prices, touched.where(in_sequence)))

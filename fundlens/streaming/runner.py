@@ -35,9 +35,10 @@ class Batch:
     number: int
     folder: str
 
-    def read(self, layout: Layout) -> DataFrame:
-        """A table's current rows; none before its first write."""
-        return self._table(layout).read()
+    def read_near(self, layout: Layout, rows: DataFrame) -> DataFrame:
+        """A table's current rows in the buckets where they can match ``rows``."""
+        table = self._table(layout)
+        return table.read(within=table.reach_of(rows))
 
     def append(self, layout: Layout, rows: DataFrame) -> None:
         """Add rows to a table."""

@@ -12,7 +12,7 @@ from fundlens.cleaning.transactions import clean_columns, clean_transactions
 from fundlens.functions.numbers import is_positive
 from fundlens.functions.vocabulary import KYC_FAILED
 from fundlens.runtime import run_concurrently
-from fundlens.sources.schemas import INVESTOR_TRANSACTIONS, Layout
+from fundlens.sources.schemas import INVESTOR_TRANSACTIONS, Bucketing, Layout
 from fundlens.streaming.deduplication import first_arrivals
 from fundlens.streaming.runner import Batch, start_job
 
@@ -56,6 +56,7 @@ SIP_STATUS = Layout(
         "status": "string",
     },
     key=("investor_id",),
+    bucketed_by=Bucketing("investor_id", 1 << 16),
 )
 RENEWAL_ALERTS = Layout("renewal_alerts", {**SIP_STATUS.columns, "batch": "bigint"})
 
@@ -106,8 +107,9 @@ def track_sip_continuity(
 
     def store(batch: Batch) -> None:
         # Alerts come first, while the stored statuses are still those before this batch.
-        warned = investors.at_risk_investors(batch.read(SIP_STATUS))
-        alerts = investors.at_risk_investors(batch.rows).join(warned, "investor_id", "left_anti")
+        at_risk = investors.at_risk_investors(batch.rows)
+        warned = investors.at_risk_investors(batch.read_near(SIP_STATUS, at_risk))
+        alerts = at_risk.join(warned, "investor_id", "left_anti")
         batch.append(RENEWAL_ALERTS, alerts.withColumn("batch", F.lit(batch.number)))
         batch.upsert(SIP_STATUS, batch.rows)
 

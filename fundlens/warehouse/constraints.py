@@ -4,11 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.errors import ConstraintError
+from fundlens.sources.folders import OutputFolder
 from fundlens.warehouse.schema import TableSpec
 
 SHOWN_ROWS = 10
 SHOWN_VALUES = 50
 
+# Rows that come out of an aggregation by their key may say in this column whether it could still
+# repeat. Only the keys that could are shuffled for the key check.
+KEY_IN_DOUBT = "_key_in_doubt"
+
 
 def is_allowed(spec: TableSpec, column: str) -> Column:
     """Whether a column holds one of its allowed values; null is not one of them."""
@@ -19,17 +24,23 @@ def validate(rows: DataFrame, spec: TableSpec) -> int:
     """Check all of a table's rules in one pass and return the number of rows.
 
     A broken rule raises a :class:`ConstraintError` that shows some offending rows and the most
-    frequent values of the restricted columns.
+    frequent values of the restricted columns, and says where a longer list of them was written.
     """
     breaches = {f"{name} is null": F.col(name).isNull() for name in (*spec.key, *spec.required)}
     for name, values in spec.domains.items():
         breaches[f"{name} is not one of {', '.join(values)}"] = ~is_allowed(spec, name)
-    total, keys, *counts = rows.agg(
-        F.count("*"), F.count_distinct(*spec.key), *map(F.count_if, breaches.values())
+    in_doubt = F.col(KEY_IN_DOUBT) if KEY_IN_DOUBT in rows.columns else F.lit(True)
+    doubted_key = F.when(in_doubt, F.struct(*spec.key))
+    total, doubted, keys, *counts = rows.agg(
+        F.count("*"),
+        F.count_if(in_doubt),
+        F.count_distinct(*[doubted_key[name] for name in spec.key]),
+        *map(F.count_if, breaches.values()),
     ).first()
-    if keys == total and not any(counts):
+    if keys == doubted and not any(counts):
         return total
 
+    rows = rows.drop(KEY_IN_DOUBT)
     offenders = {
         rule: rows.where(breach) for (rule, breach), count in zip(breaches.items(), counts) if count
     }
@@ -44,6 +55,10 @@ def _describe(rows: DataFrame, spec: TableSpec, offenders: dict[str, DataFrame])
         if examples := offending.take(SHOWN_ROWS):
             lines += [f"{rule}:", *[f"  {row.asDict()}" for row in examples]]
     for name in spec.domains:
-        frequent = rows.groupBy(name).count().orderBy(F.desc("count"), name).take(SHOWN_VALUES)
-        lines.append(f"Values seen in {name}: {[row[name] for row in frequent]}")
+        seen = rows.groupBy(name).count().orderBy(F.desc("count"), name)
+        lines.append(f"Values seen in {name}: {[row[name] for row in seen.take(SHOWN_VALUES)]}")
+        if (distinct := seen.count()) > SHOWN_VALUES:
+            folder = OutputFolder.scratch(rows.sparkSession)
+            folder.write_parquet(name, seen)
+            lines.append(f"  These are the most frequent; all {distinct} are in {folder.path}")
     return "\n".join(lines)

@@ -11,16 +11,16 @@ from fundlens.cleaning.prices import published_prices
 from fundlens.cleaning.transactions import clean_transactions
 from fundlens.conventions import VALUATION_DATE
 from fundlens.functions.dates import each_day
-from fundlens.operators.conform import fit_to
+from fundlens.operators.conform import evaluate_once, fit_to
 from fundlens.sources import schemas
 from fundlens.sources.folders import InputFolder
 from fundlens.warehouse import schema
-from fundlens.warehouse.schema import TableSpec
+from fundlens.warehouse.constraints import KEY_IN_DOUBT
+from fundlens.warehouse.schema import IDS_PER_FUND, TableSpec
 
 CALENDAR_START, CALENDAR_END = date(2020, 1, 1), date(2026, 12, 31)
 
-_DAY_DIGITS = 10**8
-_LARGEST_SPELLED_CODE = 2**63 // _DAY_DIGITS - 1
+_LARGEST_SPELLED_CODE = 2**63 // IDS_PER_FUND - 1
 
 
 def dim_date(
@@ -54,13 +54,27 @@ def dim_fund(master: DataFrame) -> DataFrame:
 def fact_nav(deliveries: DataFrame) -> DataFrame:
     """The published prices. Days without one are not filled."""
     prices = published_prices(fit_to(deliveries, schemas.NAV_HISTORY.columns))
-    return conform(prices.withColumn("nav_id", fund_day_id(F.col("date"))), schema.FACT_NAV)
+    facts = conform(prices.withColumn("nav_id", fund_day_id(F.col("date"))), schema.FACT_NAV)
+    return facts.withColumn(KEY_IN_DOUBT, F.col("nav_id") < 0)
 
 
 def fact_transactions(raw: DataFrame) -> DataFrame:
-    """Each cleaned transaction once, under the id it came with."""
+    """Each cleaned transaction once, under the id it came with.
+
+    One aggregation by id both merges the copies and finds the ids with different rows. Two of those
+    rows stay, so that they fail the key check.
+    """
     cleaned = clean_transactions(fit_to(raw, schemas.INVESTOR_TRANSACTIONS.columns))
-    return conform(cleaned, schema.FACT_TRANSACTIONS).distinct()
+    facts = conform(cleaned, schema.FACT_TRANSACTIONS)
+    content = F.struct(*facts.drop("transaction_id").columns).alias("content")
+    extremes = (
+        evaluate_once(facts.select("transaction_id", content), "content")
+        .groupBy("transaction_id")
+        .agg(F.min("content").alias("low"), F.max("content").alias("high"))
+    )
+    disputed = F.col("low") != F.col("high")
+    variants = F.when(disputed, F.array("low", "high")).otherwise(F.array("low"))
+    return extremes.select("transaction_id", F.inline(variants), disputed.alias(KEY_IN_DOUBT))
 
 
 def fact_performance(sheet: DataFrame, as_of: date = VALUATION_DATE) -> DataFrame:
@@ -107,6 +121,6 @@ def fund_day_id(day: Column) -> Column:
     to be spelled gets a negative hash instead, whose uniqueness the key check confirms.
     """
     code = F.col("amfi_code")
-    spelled = code * _DAY_DIGITS + F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    spelled = code * IDS_PER_FUND + F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
     fits = code.between(0, _LARGEST_SPELLED_CODE) & F.year(day).between(0, 9999)
     return F.when(fits, spelled).otherwise(-1 - F.shiftrightunsigned(F.xxhash64(code, day), 1))

@@ -5,7 +5,10 @@ from dataclasses import dataclass, field
 
 from fundlens.functions.vocabulary import KYC_STATUSES, TRANSACTION_TYPES
 from fundlens.sources import schemas
-from fundlens.sources.schemas import Layout
+from fundlens.sources.schemas import Bucketing, Layout
+
+# A generated id spells a fund code, followed by the eight digits of a day.
+IDS_PER_FUND = 10**8
 
 
 @dataclass(frozen=True)
@@ -14,12 +17,10 @@ class TableSpec(Layout):
 
     ``source`` is the raw dataset it is loaded from; the calendar has none. ``domains`` lists the
     allowed values of a column. ``foreign_keys`` maps a column to the dimension it points to; these
-    are reported on but not enforced. Files are ``sorted_by`` the columns that questions usually
-    filter on, which lets Parquet skip most of their pages.
+    are reported on but not enforced.
     """
 
     source: Layout | None = None
-    sorted_by: tuple[str, ...] = ()
     domains: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     foreign_keys: Mapping[str, "TableSpec"] = field(default_factory=dict)
 
@@ -59,6 +60,7 @@ FACT_NAV = TableSpec(
     key=("nav_id",),
     required=("nav",),
     source=schemas.NAV_HISTORY,
+    bucketed_by=Bucketing("nav_id", 1024 * IDS_PER_FUND),
     sorted_by=("amfi_code", "date_key"),
     foreign_keys={"amfi_code": DIM_FUND, "date_key": DIM_DATE},
 )
@@ -79,6 +81,7 @@ FACT_TRANSACTIONS = TableSpec(
     key=("transaction_id",),
     required=("amount",),
     source=schemas.INVESTOR_TRANSACTIONS,
+    bucketed_by=Bucketing("transaction_id", 1 << 20),
     sorted_by=("transaction_date",),
     domains={"transaction_type": TRANSACTION_TYPES, "kyc_status": KYC_STATUSES},
     foreign_keys={"amfi_code": DIM_FUND, "transaction_date": DIM_DATE},

@@ -3,12 +3,13 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlens.errors import MissingInputError, ReconciliationError
 from fundlens.operators.conform import project_onto
-from fundlens.runtime import cached
+from fundlens.runtime import materialize, split_hot_keys
 from fundlens.sources.tables import APPEND, REPLACE, UPSERT, Table
-from fundlens.warehouse.constraints import validate
+from fundlens.warehouse.constraints import KEY_IN_DOUBT, validate
 from fundlens.warehouse.schema import TABLES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -18,6 +19,7 @@ class Warehouse:
     """The star schema inside one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
+        split_hot_keys(spark)
         self.spark = spark
         self.path = str(path)
 
@@ -25,12 +27,16 @@ class Warehouse:
         """The stored table, with its history of writes."""
         return Table(self.spark, self.path, spec)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The rows of a table that has been loaded."""
+    def loaded_table(self, spec: TableSpec) -> Table:
+        """The stored table, which must have been loaded."""
         table = self.table(spec)
         if table.last_commit() is None:
             raise MissingInputError(f"{spec.name} has not been loaded into {self.path}")
-        return table.read()
+        return table
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table that has been loaded."""
+        return self.loaded_table(spec).read()
 
     def register_views(self) -> None:
         """Make the six tables available to ``spark.sql`` under their names."""
@@ -39,10 +45,10 @@ class Warehouse:
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> int:
         """Recreate a table with exactly these rows, and return how many it holds."""
-        with cached(project_onto(rows, spec.columns)) as offered:
-            count = validate(offered, spec)
-            with self.table(spec).writing(_in_stored_order(offered, spec), REPLACE) as commit:
-                _reconcile(spec, "offered", count, "stored", commit.row_count)
+        offered = materialize(_fitted(rows, spec))
+        count = validate(offered, spec)
+        with self.table(spec).writing(offered, REPLACE) as commit:
+            reconcile(spec, "offered", count, "stored", commit.row_count)
         return commit.row_count
 
     def append(self, spec: TableSpec, rows: DataFrame, batch: str) -> int:
@@ -50,38 +56,43 @@ class Warehouse:
 
         Earlier rows are never touched, so offering a batch again adds only what it has gained.
         """
-        table = self.table(spec)
-        unseen = project_onto(rows, spec.columns).join(table.read(), list(spec.key), "left_anti")
-        with cached(unseen) as offered:
-            count = validate(offered, spec)
-            if count or all(commit.label != batch for commit in table.live_commits()):
-                with table.writing(_in_stored_order(offered, spec), APPEND, batch) as commit:
-                    _reconcile(spec, "offered", count, "added", commit.row_count)
+        table, offered = self.table(spec), materialize(_fitted(rows, spec))
+        stored = table.read(within=table.reach_of(offered))
+        if not stored.isEmpty():
+            offered = materialize(offered.join(stored, list(spec.key), "left_anti"))
+        count = validate(offered, spec)
+        if count or all(commit.label != batch for commit in table.live_commits()):
+            with table.writing(offered, APPEND, batch) as commit:
+                reconcile(spec, "offered", count, "added", commit.row_count)
         return count
 
-    def merge(self, spec: TableSpec, changes: DataFrame) -> int:
-        """Replace the rows whose key is stored, insert the others, and return how many those are.
+    def merge(self, spec: TableSpec, changes: DataFrame) -> DataFrame:
+        """Replace the rows whose key is stored and insert the others.
 
-        Only the changes are written, so the cost of writing does not grow with the table.
+        Only the changes are written, and only the buckets and the key range that they fall in are
+        read. The result has the key of each change, and whether it ``is_new``.
         """
-        table, before = self.table(spec), self.read(spec)
-        with cached(project_onto(changes, spec.columns)) as offered:
-            count = validate(offered, spec)
-            inserted = count - before.join(offered, list(spec.key), "left_semi").count()
-            with table.writing(offered, UPSERT) as commit:
-                growth = table.size_after(commit) - before.count()
-                _reconcile(spec, "offered", count, "merged", commit.row_count)
-                _reconcile(spec, "new", inserted, "added", growth)
+        table, key = self.loaded_table(spec), list(spec.key)
+        offered = materialize(_fitted(changes, spec))
+        count, reach = validate(offered, spec), table.reach_of(offered)
+        before = table.read(within=reach).select(*key, F.lit(False).alias("is_new"))
+        outcomes = materialize(offered.select(*key).join(before, key, "left").fillna(True))
+        with table.writing(offered, UPSERT) as commit:
+            growth = table.read(commit, reach).count() - before.count()
+            reconcile(spec, "offered", count, "merged", commit.row_count)
+            reconcile(spec, "new", outcomes.where("is_new").count(), "added", growth)
         table.compact_if_due()
-        return inserted
-
-
-def _in_stored_order(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.sortWithinPartitions(*spec.sorted_by) if spec.sorted_by else rows
+        return outcomes
 
 
-def _reconcile(spec: TableSpec, given: str, expected: int, outcome: str, found: int) -> None:
+def reconcile(spec: TableSpec, given: str, expected: int, outcome: str, found: int) -> None:
+    """Log two counts that must agree, and stop the write in progress if they do not."""
     account = f"{spec.name}: {expected} rows {given}, {found} {outcome}"
     if found != expected:
         raise ReconciliationError(f"{account}; the table was left unchanged")
     log.info(account)
+
+
+def _fitted(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    hint = {KEY_IN_DOUBT: "boolean"} if KEY_IN_DOUBT in rows.columns else {}
+    return project_onto(rows, {**spec.columns, **hint})

@@ -1,9 +1,11 @@
 """Tables whose changes become visible all at once."""
 
+from pathlib import Path
+
 import pytest
 
 from fundlens.errors import ConcurrentWriteError
-from fundlens.sources import tables
+from fundlens.sources import storage, tables
 from fundlens.sources.schemas import Layout
 from fundlens.sources.tables import APPEND, REPLACE, UPSERT, Table
 from tests.support import frame, tuples
@@ -54,9 +56,47 @@ def test_a_second_writer_is_noticed(spark, table):
 
 
 def test_piled_up_upserts_are_compacted_without_changing_the_rows(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 2)
     table.write_once(frame(spark, NOTES, [(1, "a"), (2, "b")]), UPSERT, "one")
     table.write_once(frame(spark, NOTES, [(2, "c")]), UPSERT, "two")
     assert table.last_commit().mode == REPLACE
     table.write_once(frame(spark, NOTES, [(2, "replayed")]), UPSERT, "two")
     assert tuples(table.read()) == [(1, "a"), (2, "c")]
+
+
+@pytest.mark.parametrize("mode", [APPEND, UPSERT])
+def test_small_batches_are_folded_without_rewriting_a_large_history(spark, table, monkeypatch, mode):
+    monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 4)
+    history = table.write(spark.range(100), REPLACE)
+    for batch in range(5):
+        table.write_once(frame(spark, NOTES, [(7, f"batch {batch}")]), mode, str(batch))
+    assert table.live_commits()[0] == history and len(table.live_commits()) == 2
+    sevens = [(7, None), *((7, f"batch {batch}") for batch in range(5))]
+    assert tuples(table.read().where("id = 7")) == (sevens if mode == APPEND else sevens[-1:])
+
+
+def test_folding_rewrites_a_row_only_a_few_times_over_thousands_of_batches():
+    live, rewritten = [], 0
+    for _ in range(10_000):
+        live.append(1)
+        if len(live) == tables.MAX_LIVE_COMMITS:
+            count = tables.worth_folding(live)
+            live[-count:] = [sum(live[-count:])]
+            rewritten += live[-1]
+    assert rewritten < 10 * 10_000
+
+
+def test_a_long_history_is_not_listed(spark, table, monkeypatch):
+    def counting(spark, folder):
+        listed.append(folder)
+        return list_names(spark, folder)
+
+    for version in range(1, 3001):
+        commit = tables.Commit(version, APPEND, "token", 1 if version == 2998 else version, 0, "")
+        page = Path(table.path, "_commits", f"{version // 2:06d}")
+        page.mkdir(parents=True, exist_ok=True)
+        (page / commit.marker).touch()
+    listed, list_names = [], storage.list_names
+    monkeypatch.setattr(storage, "list_names", counting)
+    assert [commit.version for commit in table.live_commits()] == [2998, 2999, 3000]
+    assert len(listed) <= 3

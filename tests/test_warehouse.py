@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -74,6 +75,29 @@ def test_two_different_rows_for_one_fund_are_refused(spark, warehouse, differenc
         warehouse.replace(schema.DIM_FUND, rows.dim_fund(master))
 
 
+def test_two_different_rows_for_one_transaction_are_refused(spark, warehouse):
+    twins = [raw_transaction(1), raw_transaction(1, units=None), raw_transaction(2)]
+    offered = rows.fact_transactions(frame(spark, schemas.INVESTOR_TRANSACTIONS, twins))
+    with pytest.raises(ConstraintError, match="transaction_id repeats"):
+        warehouse.replace(FACT_TRANSACTIONS, offered)
+
+
+def test_a_long_list_of_values_seen_is_written_out_in_full(spark, warehouse):
+    offered = [{"transaction_id": n, "transaction_type": f"type {n}"} for n in range(80)]
+    with pytest.raises(ConstraintError, match="all 80 are in") as refusal:
+        warehouse.replace(FACT_TRANSACTIONS, frame(spark, FACT_TRANSACTIONS, offered))
+    folder = str(refusal.value).split("all 80 are in ")[1].split()[0]
+    assert spark.read.parquet(f"{folder}/transaction_type.parquet").count() == 80
+
+
+def test_a_small_merge_does_not_open_other_buckets(spark, warehouse):
+    warehouse.replace(FACT_TRANSACTIONS, facts(spark, 1, 2, 5 << 20))
+    [far_away] = Path(warehouse.path).glob("**/_bucket=5/*.parquet")
+    # The file is corrupted on purpose, so that any read of it fails.
+    far_away.write_bytes(b"unreadable")
+    assert tuples(warehouse.merge(FACT_TRANSACTIONS, facts(spark, 2, 3))) == [(2, False), (3, True)]
+
+
 def test_a_count_mismatch_leaves_the_old_table(spark, warehouse, monkeypatch):
     warehouse.replace(FACT_TRANSACTIONS, facts(spark, 1))
     monkeypatch.setattr(store, "validate", lambda offered, spec: 5)
@@ -89,6 +113,7 @@ def test_missing_inputs_give_empty_tables_that_sql_can_query(spark, warehouse, t
     )
     assert tuples(loading.load_warehouse(spark, tmp_path, warehouse.path)) == [
         ("dim_date", 2557, 0, 2557),
+        *[(name, 0, 0, 0) for name in ("dim_fund", "fact_aum", "fact_nav", "fact_performance")],
         ("fact_transactions", 3, 1, 2),
     ]
     assert "nav_history is missing" in caplog.text
