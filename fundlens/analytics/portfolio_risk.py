@@ -1,14 +1,16 @@
 """Value at risk of investors' current portfolios, by replaying their funds' past returns.
 
 Joining every position to every day would multiply the rows by the length of the history.
-Investors are instead dealt into batches; a batch receives the return series of its funds once,
-as arrays, and adds them up with NumPy. The few accounts that hold too many funds for one batch
-take the join, which Spark spreads over all tasks.
+Investors are instead lined up by their largest fund and cut into batches, so that neighbours share
+most of their funds. A batch receives each of its series once, and multiplies them by a matrix of
+the values held.
+
+An account is cut into parts that fit a batch. The daily results of a part are a series like any
+other, so an account with several parts simply holds those in the next pass.
 """
 
 import math
-from collections import defaultdict
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,73 +18,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.analytics.positions import open_positions
-from fundlens.analytics.risk import tail_risk
 from fundlens.conventions import TAIL_FRACTION
+from fundlens.operators.joins import join_aggregate
+from fundlens.operators.ranking import with_running_count
 from fundlens.runtime import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 POSITIONS_PER_BATCH = 8192
-MAX_BATCHED_FUNDS = 1024
+POSITIONS_PER_PART = 512
 
-_RISK_COLUMNS = ["investor_id", "var_95", "cvar_95"]
+_OUTCOMES = {
+    "investor_id": "bigint",
+    "series_id": "bigint",
+    "first_day": "int",
+    "packed": "binary",
+    "var_95": "double",
+    "cvar_95": "double",
+}
 
 
 def portfolio_value_at_risk(
     positions: DataFrame,
     returns: DataFrame,
     positions_per_batch: int = POSITIONS_PER_BATCH,
-    max_batched_funds: int = MAX_BATCHED_FUNDS,
+    positions_per_part: int = POSITIONS_PER_PART,
 ) -> DataFrame:
     """Each investor's portfolio value, one-day 95% value at risk and mean tail loss, in money.
 
     An investor has a result on every day on which one of their funds has a return. Those without
     any such day are left out.
     """
-    held = materialize(open_positions(positions))
-    returns = returns.where(F.col("daily_return").isNotNull())
-    investors = held.groupBy("investor_id").agg(
-        F.sum("market_value").alias("portfolio_value"), F.count("*").alias("funds")
+    held = materialize(open_positions(positions).toDF("investor_id", "series_id", "value"))
+    values = held.groupBy("investor_id").agg(F.sum("value").alias("portfolio_value"))
+    series, risks = _fund_series(returns), []
+    while not risks or not held.isEmpty():
+        batched = _in_batches(held, positions_per_batch, positions_per_part)
+        outcomes = materialize(_replay(batched, series))
+        risks.append(outcomes.select("investor_id", "var_95", "cvar_95").dropna())
+        series = outcomes.where(F.col("packed").isNotNull())
+        held = series.select("investor_id", "series_id", F.lit(1.0).alias("value"))
+    return values.join(reduce(DataFrame.union, risks), "investor_id")
+
+
+def _fund_series(returns: DataFrame) -> DataFrame:
+    moves = F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))
+    pack = F.pandas_udf(_pack_returns, "binary")
+    return (
+        returns.where(F.col("daily_return").isNotNull())
+        .groupBy(F.col("amfi_code").alias("series_id"))
+        .agg(F.min(F.unix_date("date")).alias("first_day"), moves.alias("moves"))
+        .withColumn("packed", pack("moves.day", "moves.daily_return"))
     )
-    position_count, widest = investors.agg(F.sum("funds"), F.max("funds")).first()
-    batches = math.ceil((position_count or 1) / positions_per_batch)
-
-    if (widest or 0) <= max_batched_funds:
-        risks = _risk_in_batches(held, returns, batches)
-    else:
-        returns = materialize(returns)
-        wide = investors.where(F.col("funds") > max_batched_funds)
-        risks = _risk_in_batches(
-            held.join(wide, "investor_id", "left_anti"), returns, batches
-        ).unionByName(_risk_by_join(held.join(wide, "investor_id", "left_semi"), returns))
-    return investors.drop("funds").join(risks, "investor_id")
-
-
-def _risk_by_join(held: DataFrame, returns: DataFrame) -> DataFrame:
-    results = (
-        held.join(returns, "amfi_code")
-        .groupBy("investor_id", "date")
-        .agg(F.sum(F.col("market_value") * F.col("daily_return")).alias("result"))
+
+
+def _in_batches(held: DataFrame, positions_per_batch: int, positions_per_part: int) -> DataFrame:
+    """Add the ``batch``, a ``place`` that identifies the part, and the account's ``parts``."""
+    accounts = held.groupBy("investor_id").agg(
+        F.ceil(F.count("*") / positions_per_part).alias("parts")
+    )
+    divided = join_aggregate(held, accounts, "investor_id").withColumn(
+        "part", F.pmod(F.xxhash64("series_id"), "parts")
+    )
+    parts = divided.groupBy("investor_id", "part").agg(
+        F.max(F.struct("value", "series_id"))["series_id"].alias("largest"),
+        F.count("*").alias("size"),
+    )
+    lined_up = with_running_count(parts, [], ["largest", "investor_id", "part"], weight="size")
+    places = lined_up.select("investor_id", "part", F.col("preceding").alias("place"))
+    return divided.join(places, ["investor_id", "part"]).withColumn(
+        "batch", F.floor(F.col("place") / positions_per_batch)
     )
-    return tail_risk(results, "investor_id", "result")
 
 
-def _risk_in_batches(held: DataFrame, returns: DataFrame, batches: int) -> DataFrame:
-    moves = F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))
-    pack = F.pandas_udf(_pack_returns, "binary")
-    series = (
-        returns.groupBy(F.col("amfi_code").alias("fund"))
-        .agg(F.min(F.unix_date("date")).alias("first_day"), moves.alias("moves"))
-        .select("fund", "first_day", pack("moves.day", "moves.daily_return").alias("packed"))
+def _replay(batched: DataFrame, series: DataFrame) -> DataFrame:
+    batched = materialize(batched)
+    needed = batched.select("batch", "series_id").distinct()
+    histories = needed.join(series, "series_id").select(
+        F.col("batch").alias("needed_by"), F.col("series_id").alias("id"), "first_day", "packed"
     )
-    batch = F.pmod(F.xxhash64("investor_id"), F.lit(batches)).alias("batch")
-    needed = held.select(batch, F.col("amfi_code").alias("fund")).distinct()
-    histories = needed.join(series, "fund").withColumnRenamed("batch", "needed_by")
     return (
-        spread(held.select("*", batch), "batch")
+        spread(batched, "batch")
         .groupBy("batch")
         .cogroup(spread(histories, "needed_by").groupBy("needed_by"))
-        .applyInPandas(_batch_risk, "investor_id bigint, var_95 double, cvar_95 double")
+        .applyInPandas(_replay_batch, ", ".join(map(" ".join, _OUTCOMES.items())))
     )
 
 
@@ -100,51 +119,50 @@ def _pack_returns(days: pd.Series, returns: pd.Series) -> pd.Series:
     return pd.Series(map(pack, days, returns))
 
 
-class _History(NamedTuple):
-    """A fund's returns from day ``start`` until before ``end``; 0 on days not marked ``known``."""
-
-    start: int
-    end: int
-    returns: np.ndarray
-    known: np.ndarray
-
-    @classmethod
-    def unpack(cls, first_day: int, packed: bytes) -> "_History":
-        dense = np.frombuffer(packed)
-        known = ~np.isnan(dense)
-        return cls(first_day, first_day + len(dense), np.where(known, dense, 0.0), known)
-
-
-def _batch_risk(held: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
-    """Value at risk and tail mean of every investor of one batch."""
-    histories = {
-        row.fund: _History.unpack(row.first_day, row.packed) for row in series.itertuples()
-    }
-    portfolios = defaultdict(list)
-    for row in held.sort_values("amfi_code").itertuples():
-        if row.amfi_code in histories:
-            portfolios[row.investor_id].append((row.market_value, histories[row.amfi_code]))
-    risks = [(investor, *_tail(_daily_results(own))) for investor, own in portfolios.items()]
-    return pd.DataFrame(risks, columns=_RISK_COLUMNS)
-
-
-def _daily_results(portfolio: list[tuple[float, _History]]) -> np.ndarray:
-    """What the positions together gained or lost on each day on which any of them has a return."""
-    start = min(history.start for _, history in portfolio)
-    length = max(history.end for _, history in portfolio) - start
-    results, known = np.zeros(length), np.zeros(length, dtype=bool)
-    for value, history in portfolio:
-        days = slice(history.start - start, history.end - start)
-        results[days] += value * history.returns
-        known[days] |= history.known
-    return results[known]
-
-
-def _tail(results: np.ndarray) -> tuple[float, float]:
-    """The same two figures as :func:`fundlens.analytics.risk.tail_risk`, for one array."""
-    ordered = np.sort(results)
-    position = (len(ordered) - 1) * TAIL_FRACTION
-    lower, upper = ordered[math.floor(position)], ordered[math.ceil(position)]
-    value_at_risk = lower + (upper - lower) * (position % 1)
-    tail = ordered[: ordered.searchsorted(lower, side="right")]
-    return value_at_risk, min(tail.mean(), value_at_risk)
+def _replay_batch(held: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+    """One row of outcomes per part, computed for a block of neighbouring parts at a time."""
+    series = series.set_index("id")
+    held = held[held["series_id"].isin(series.index)]
+    blocks = held.groupby(held["place"] // POSITIONS_PER_PART)
+    return pd.concat([_replay_block(block, series) for _, block in blocks] or [pd.DataFrame()])
+
+
+def _replay_block(held: pd.DataFrame, series: pd.DataFrame) -> pd.DataFrame:
+    """The risk of each whole account, and the daily results of each part of a divided one."""
+    places, firsts, rows = np.unique(held["place"], return_index=True, return_inverse=True)
+    ids, columns = np.unique(held["series_id"], return_inverse=True)
+    values = np.zeros((len(places), len(ids)))
+    values[rows, columns] = held["value"]
+    first_day, returns = _side_by_side(series.loc[ids])
+    known = ~np.isnan(returns)
+    has_result = (values > 0).astype(np.float32) @ known.astype(np.float32) > 0
+    results = np.where(has_result, values @ np.where(known, returns, 0.0), np.nan)
+
+    is_whole = held["parts"].to_numpy()[firsts] == 1
+    packed = np.full(len(places), None)
+    packed[~is_whole] = [row.tobytes() for row in results[~is_whole]]
+    risks = np.where(is_whole, _tails(results), np.nan)
+    investors = held["investor_id"].to_numpy()[firsts]
+    return pd.DataFrame(dict(zip(_OUTCOMES, [investors, places, first_day, packed, *risks])))
+
+
+def _side_by_side(series: pd.DataFrame) -> tuple[int, np.ndarray]:
+    """The first day of any of the series, and a row per series from that day on."""
+    first_day = series["first_day"].min()
+    starts = series["first_day"].to_numpy()[:, None] - first_day
+    ends = starts + series["packed"].str.len().to_numpy()[:, None] // 8
+    days = np.arange(ends.max())
+    matrix = np.full((len(series), len(days)), np.nan)
+    matrix[(starts <= days) & (days < ends)] = np.frombuffer(b"".join(series["packed"]))
+    return first_day, matrix
+
+
+def _tails(results: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same two figures as :func:`fundlens.analytics.risk.tail_risk`, for each row."""
+    positions = (np.sum(~np.isnan(results), axis=1) - 1) * TAIL_FRACTION
+    reach, rows = math.ceil(positions.max()), np.arange(len(results))
+    worst = np.sort(np.partition(results, reach, axis=1)[:, : reach + 1], axis=1)
+    lower, upper = (worst[rows, edge(positions).astype(int)] for edge in (np.floor, np.ceil))
+    value_at_risk = lower + (upper - lower) * (positions % 1)
+    tail_mean = results.mean(axis=1, where=results <= lower[:, None])
+    return value_at_risk, np.minimum(tail_mean, value_at_risk)

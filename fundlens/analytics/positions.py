@@ -10,6 +10,7 @@ from fundlens.functions.finance import total_purchased, total_redeemed
 from fundlens.functions.numbers import is_positive
 from fundlens.functions.vocabulary import is_redemption
 from fundlens.operators.joins import join_aggregate, join_as_of
+from fundlens.runtime import materialize
 
 POSITION_COLUMNS = (
     "investor_id",
@@ -92,14 +93,15 @@ def sector_exposure(positions: DataFrame, portfolios: DataFrame) -> DataFrame:
     Funds without a portfolio count towards the total only, and weights are not rescaled. Holdings
     are summed per sector first, so a position fans out to a few sectors and not to every stock.
     """
-    held = open_positions(positions)
+    # Stored, the positions are computed once, and are shuffled anew so that a hot fund is split.
+    held = materialize(open_positions(positions))
     sectors = (
         portfolios.where(F.col("sector").isNotNull())
         .groupBy("amfi_code", "sector")
         .agg((F.sum("weight_pct") / 100).alias("fraction"))
     )
     exposures = (
-        held.join(sectors, "amfi_code")
+        join_aggregate(held, sectors, "amfi_code")
         .groupBy("investor_id", "sector")
         .agg(F.sum(F.col("market_value") * F.col("fraction")).alias("exposure"))
     )

@@ -46,8 +46,8 @@ def test_funds_without_a_portfolio_count_towards_the_total_only(spark):
     assert tuples(exposure) == close_to([(1, "Banks", 130, 0.13)])
 
 
-@pytest.mark.parametrize("batch_size, max_funds", [(1000, 100), (4, 3)])
-def test_portfolio_risk_is_the_same_in_batches_and_by_join(spark, batch_size, max_funds):
+@pytest.mark.parametrize("batch_size, part_size", [(1000, 100), (4, 2)])
+def test_portfolio_risk_is_the_same_however_accounts_are_cut(spark, batch_size, part_size):
     chance = np.random.default_rng(4)
     lives = {1: range(80), 2: range(30, 80), 3: range(10), 4: range(60, 70), 5: range(40)}
     returns = [
@@ -71,7 +71,7 @@ def test_portfolio_risk_is_the_same_in_batches_and_by_join(spark, batch_size, ma
         frame(spark, POSITIONS, held),
         frame(spark, "amfi_code bigint, date date, daily_return double", returns),
         batch_size,
-        max_funds,
+        part_size,
     )
     assert tuples(found) == close_to(expected)
 

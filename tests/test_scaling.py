@@ -1,15 +1,24 @@
 """Properties of the plans that decide whether the analyses hold up on large, skewed data."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from fundlens.analytics import positions
 from fundlens.operators.joins import join_aggregate
 from fundlens.operators.tiles import map_tiles
 from fundlens.queries.catalog import all_queries
+from fundlens.streaming.deduplication import first_arrivals
 
 QUERIES = all_queries()
+SMALL_SKEW_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture
@@ -59,9 +68,8 @@ def test_growing_tables_are_not_broadcast_gathered_or_sent_to_python(plan_of, na
 
 
 def test_a_hot_key_joined_to_an_aggregate_is_split_among_tasks(spark, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
-    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    for name, value in SMALL_SKEW_LIMITS.items():
+        setting(name, value)
     rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
     joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
     placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
@@ -69,6 +77,28 @@ def test_a_hot_key_joined_to_an_aggregate_is_split_among_tasks(spark, setting):
     assert placed["task"].value_counts().max() < 10_000
 
 
+def test_a_hot_fund_is_split_in_a_session_that_the_library_did_not_build(spark):
+    plain = spark.newSession()
+    for name, value in SMALL_SKEW_LIMITS.items():
+        plain.conf.set(name, value)
+    assert plain.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
+    held = plain.range(0, 50_000, 1, 8).selectExpr(
+        "id AS investor_id", "least(id, 100) AS amfi_code", "1D AS net_units"
+    )
+    funds = plain.range(101).selectExpr("id AS amfi_code", "'Banks' AS sector", "50D AS weight_pct")
+    valued = positions.with_market_value(held, funds.selectExpr("amfi_code", "10D AS nav"))
+    for joined in (valued, positions.sector_exposure(valued, funds)):
+        assert len(joined.collect()) == 50_000
+        plan = joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+        assert re.findall(r"SortMergeJoin(\S*) \[amfi_code", plan) == ["(skew=true)"]
+
+
+def test_streams_are_deduplicated_without_python(spark):
+    stream = first_arrivals(spark.readStream.format("rate").load(), "value")
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Deduplicate") == 2 and not re.search("Arrow|Pandas|Python", plan)
+
+
 def test_the_tiles_of_one_large_group_are_bounded_and_use_all_tasks(spark):
     def describe(tile):
         task = TaskContext.get().partitionId()
