@@ -1,6 +1,7 @@
 """The learned models: accuracy on what they have not seen, and behaviour on tiny inputs."""
 
 from datetime import timedelta
+from itertools import filterfalse, islice
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -61,15 +62,13 @@ def test_lapse_prediction_without_any_past_outcome_is_undecided(spark):
     assert tuples(lapse.predict_lapses(book)) == [(1, 6, last, 0.5)]
 
 
-def test_suggestions_beat_popularity_on_later_purchases(spark, large_data_dir):
-    bought = sql_result(large_data_dir, "purchased_funds")
+def assert_beats_popularity(found, bought):
     history = bought[bought["known"]]
     owned = history.groupby("investor_id")["amfi_code"].agg(set)
     later = bought.drop(history.index).groupby("investor_id")["amfi_code"].agg(set)
     popular = history.groupby("amfi_code").size().sort_values(ascending=False, kind="stable").index
 
-    found = investors.investor_fund_recommendations(spark, large_data_dir).toPandas()
-    by_investor = found.sort_values("suggestion_rank").groupby("investor_id")
+    by_investor = found.toPandas().sort_values("suggestion_rank").groupby("investor_id")
     suggested = by_investor["amfi_code"].agg(set)
     assert suggested.index.tolist() == owned.index.tolist()
     assert by_investor["score"].is_monotonic_decreasing.all()
@@ -77,8 +76,22 @@ def test_suggestions_beat_popularity_on_later_purchases(spark, large_data_dir):
 
     buyers = later.index.intersection(owned.index)
     hits = sum(bool(suggested[who] & later[who]) for who in buyers)
-    obvious = {who: [fund for fund in popular if fund not in owned[who]][:3] for who in buyers}
-    assert hits >= 1.2 * sum(bool(later[who].intersection(obvious[who])) for who in buyers)
+    obvious = {who: islice(filterfalse(owned[who].__contains__, popular), 3) for who in buyers}
+    assert hits >= 1.2 * sum(bool(later[who].intersection(obvious[who])) for who in buyers) > 0
+
+
+def test_suggestions_beat_popularity_on_later_purchases(spark, large_data_dir):
+    found = investors.investor_fund_recommendations(spark, large_data_dir)
+    assert_beats_popularity(found, sql_result(large_data_dir, "purchased_funds"))
+
+
+def test_suggestions_beat_popularity_with_ten_times_the_funds(spark, large_data_dir):
+    bought = sql_result(large_data_dir, "purchased_funds")
+    # Each fund is divided into ten, which leaves a tenth of the evidence for each.
+    bought["amfi_code"] = bought["amfi_code"] * 10 + bought["investor_id"] % 10
+    history = bought.loc[bought["known"], ["investor_id", "amfi_code"]].to_numpy().tolist()
+    found = suggestions.suggest_funds(frame(spark, PURCHASES, history), tile_side=1000)
+    assert_beats_popularity(found, bought)
 
 
 def test_suggestions_prefer_affinity_fall_back_on_popularity_and_can_run_out(spark):
@@ -94,6 +107,8 @@ def test_suggestions_prefer_affinity_fall_back_on_popularity_and_can_run_out(spa
     assert funds_for(44) == [3, 1, 2]
     assert funds_for(43) == [5, 6]
     assert funds_for(42) == [6]
+    in_small_tiles = suggestions.suggest_funds(frame(spark, PURCHASES, purchases), tile_side=2)
+    assert tuples(in_small_tiles) == close_to(found, 1e-4)
 
 
 def test_only_dated_purchases_up_to_the_end_of_history_are_learned_from(spark):
