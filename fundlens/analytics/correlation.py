@@ -5,6 +5,9 @@ its first date to the end of the grid, so it returns 0 on the grid dates it skip
 have in common the last n grid dates, where n is the number of returns of the younger one.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,7 +16,14 @@ from pyspark.sql import functions as F
 from fundlens.cleaning.funds import fund_attributes
 from fundlens.operators.components import connected_components
 from fundlens.operators.joins import join_aggregate
-from fundlens.operators.tiles import BLOCK_SIZE, Tile, map_tiles, nearest_peers
+from fundlens.operators.tiles import (
+    BLOCK_SIZE,
+    Bound,
+    Tile,
+    map_promising_tiles,
+    map_tiles,
+    nearest_peers,
+)
 from fundlens.operators.timeseries import with_returns
 from fundlens.runtime import ship_with_tasks
 
@@ -23,6 +33,21 @@ MIN_COMMON_DAYS = 90
 SUBSTITUTE_CORRELATION = 0.9
 
 _DECIMALS = 8
+_PROJECTIONS = 16
+_CONES_PER_BLOCK = 16
+
+
+class _Outline(NamedTuple):
+    """A block of funds, whose centred returns all lie in cones of some ``angles`` around ``axes``.
+
+    ``shortest`` is the fewest returns that one of them has. Each fund's newest n returns vary at
+    least ``recent_share[n]`` times as much as all its returns.
+    """
+
+    axes: np.ndarray
+    angles: np.ndarray
+    shortest: int
+    recent_share: np.ndarray
 
 
 def correlation_matrix(
@@ -52,7 +77,8 @@ def correlation_matrix(
     schema = (
         f"fund_a bigint, fund_b bigint, {within} string, common_days bigint, correlation double"
     )
-    return map_tiles(_groups(master, within), _return_series(prices), cells_of, schema, block_size)
+    series = _return_series(prices).drop("locality", "bulk")
+    return map_tiles(_groups(master, within), series, cells_of, schema, block_size)
 
 
 def closest_peers(
@@ -67,6 +93,7 @@ def closest_peers(
         _groups(master, "sub_category"),
         _return_series(prices),
         lambda tile: _correlations(tile, min_common_days),
+        _bound(min_common_days),
         count,
         _DECIMALS,
         block_size,
@@ -93,7 +120,10 @@ def comovement_groups(
         return _spanning_links(*tile.members(linked))
 
     groups, series = _groups(master, "sub_category"), _return_series(prices)
-    links = map_tiles(groups, series, links_of, "node bigint, root bigint", block_size)
+    schema, bound = "node bigint, root bigint", _bound(min_common_days)
+    links = map_promising_tiles(
+        groups, series, links_of, schema, bound, lambda block: threshold, block_size
+    )
     roots = connected_components(links).withColumnRenamed("node", "amfi_code")
     followers = roots.groupBy(F.col("root").alias("group_id")).count()
     members = (
@@ -114,8 +144,11 @@ def _groups(master: DataFrame, column: str) -> DataFrame:
 def _return_series(prices: DataFrame) -> DataFrame:
     """One row per fund: its returns and, as ``age``, how many grid dates follow each of them.
 
-    The calendar bounds both the arrays and the grid, so the grid can be broadcast.
+    The calendar bounds both the arrays and the grid, so the grid can be broadcast. ``locality``
+    holds the signs of a few random projections, on which well-correlated funds mostly agree.
     """
+    flips = [F.bit_get(F.xxhash64("age"), F.lit(bit)) - 0.5 for bit in range(_PROJECTIONS)]
+    locality = F.array(*[F.sum(F.col("daily_return") * flip) > 0 for flip in flips])
     dates = prices.select("date").distinct().agg(F.collect_list("date").alias("dates"))
     grid = dates.select(F.posexplode(F.sort_array("dates", asc=False)).alias("age", "date"))
     return (
@@ -124,11 +157,13 @@ def _return_series(prices: DataFrame) -> DataFrame:
         .groupBy(F.col("amfi_code").alias("member"))
         .agg(
             F.max("age").alias("length"),
+            locality.alias("locality"),
             F.collect_list(
                 F.when(F.col("daily_return").isNotNull(), F.struct("age", "daily_return"))
             ).alias("moves"),
         )
-        .select("member", "length", "moves.age", "moves.daily_return")
+        .withColumn("bulk", F.lit(1))
+        .select("member", "length", "locality", "bulk", "moves.age", "moves.daily_return")
     )
 
 
@@ -150,6 +185,46 @@ def _correlations(tile: Tile, min_common_days: int = 2) -> tuple[np.ndarray, np.
     return np.clip(covariation / scale, -1.0, 1.0), days
 
 
+def _bound(min_common_days: int) -> Bound:
+    return Bound(partial(_outline, min_common_days=min_common_days), _highest_correlation)
+
+
+def _outline(funds: pd.DataFrame, min_common_days: int) -> _Outline | None:
+    """Cover the funds that can have a correlation, adding a cone around the worst covered."""
+    lengths = funds["length"].to_numpy()
+    returns = _shifted_returns(funds, lengths.max() + 1)
+    days = np.minimum.outer(lengths, np.arange(returns.shape[1]))
+    sums, spreads = _moments(returns, days)
+    usable = (lengths >= min_common_days) & (spreads[:, -1] > 0)
+    if not usable.any():
+        return None
+    lengths, spreads = lengths[usable, None], spreads[usable].clip(0)
+    centred = (returns[usable] - sums[usable, -1:] / lengths) * (days[usable] < lengths)
+    directions = centred / np.sqrt(spreads[:, -1:])
+
+    axes = directions[:1]
+    while len(axes) < min(_CONES_PER_BLOCK, len(directions)):
+        axes = np.vstack([axes, directions[(directions @ axes.T).max(axis=1).argmin()]])
+    cosines, angles = directions @ axes.T, np.zeros(len(axes))
+    np.maximum.at(angles, cosines.argmax(axis=1), np.arccos(cosines.max(axis=1).clip(-1, 1)))
+    return _Outline(axes, angles, lengths.min(), np.sqrt(spreads / spreads[:, -1:]).min(axis=0))
+
+
+def _highest_correlation(one: _Outline | None, other: _Outline | None) -> float:
+    """The triangle inequality bounds the cosine of two funds' whole series.
+
+    Their correlation over the common days is that cosine, divided by the share of the older fund's
+    variation that falls on those days.
+    """
+    if one is None or other is None:
+        return np.nan
+    width = min(one.axes.shape[1], other.axes.shape[1])
+    between = np.arccos((one.axes[:, :width] @ other.axes[:, :width].T).clip(-1, 1))
+    narrowest = (between - np.add.outer(one.angles, other.angles)).min().clip(0, np.pi / 2)
+    share = min(a.recent_share[: b.shortest + 1][-1] for a, b in ((one, other), (other, one)))
+    return np.cos(narrowest) / share if share > 0 else 1.0
+
+
 def _shifted_returns(funds: pd.DataFrame, width: int) -> np.ndarray:
     """One row per fund, newest first, with its newest return subtracted from all of them.
 

@@ -1,8 +1,8 @@
 """Funds that own the same stocks.
 
 A few stocks are in nearly every fund, so a join on the stock would pair all funds many times over.
-Portfolios are compared tile by tile instead. Only a fund with too many stocks to fit into a tile
-takes the join, which Spark spreads over all tasks.
+Portfolios are compared tile by tile instead. Only the stocks that a peer holds too are kept, so the
+market bounds a portfolio's length, and a long one takes several places in its block.
 """
 
 import numpy as np
@@ -11,51 +11,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.funds import fund_attributes
-from fundlens.operators.ranking import top_per_group
-from fundlens.operators.tiles import BLOCK_SIZE, Tile, nearest_peers
+from fundlens.operators.tiles import BLOCK_SIZE, Bound, Tile, nearest_peers
 from fundlens.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_TILED_STOCKS = 5000
-
+_STOCKS_PER_PLACE = 1024
 _DECIMALS = 6
 
 
 def most_overlapping_peers(
-    portfolios: DataFrame,
-    master: DataFrame,
-    count: int = 3,
-    block_size: int = BLOCK_SIZE,
-    max_tiled_stocks: int = MAX_TILED_STOCKS,
+    portfolios: DataFrame, master: DataFrame, count: int = 3, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """For every fund, the ``count`` funds of its sub-category that most duplicate its holdings.
 
     ``portfolios`` is :func:`fundlens.cleaning.funds.current_portfolios`. The overlap of two funds
     sums the smaller of their weights over the stocks they share.
     """
-    held = materialize(
-        portfolios.select(F.col("amfi_code").alias("member"), "stock_symbol", "weight_pct")
-    )
     groups = fund_attributes(master, "sub_category").toDF("member", "peer_group")
-    wide = held.groupBy("member").count().where(F.col("count") > max_tiled_stocks)
-
-    def best_in_tiles(tiled: DataFrame) -> DataFrame:
-        features = (
-            tiled.groupBy("member")
-            .agg(F.collect_list(F.struct("stock_symbol", "weight_pct")).alias("stocks"))
-            .select("member", "stocks.stock_symbol", "stocks.weight_pct")
+    weights = portfolios.select(F.col("amfi_code").alias("member"), "stock_symbol", "weight_pct")
+    held, stock = materialize(weights.join(groups, "member")), ["peer_group", "stock_symbol"]
+    shared = held.groupBy(stock).count().where(F.col("count") > 1).hint("rebalance")
+    features = (
+        held.join(shared, stock, "left_semi")
+        .groupBy("member")
+        .agg(
+            F.collect_list(F.struct("stock_symbol", "weight_pct")).alias("stocks"),
+            F.min(F.xxhash64("stock_symbol")).alias("locality"),
+            F.ceil(F.count("*") / _STOCKS_PER_PLACE).alias("bulk"),
         )
-        return nearest_peers(groups, features, _overlaps, count, _DECIMALS, block_size)
-
-    if wide.isEmpty():
-        peers = best_in_tiles(held)
-    else:
-        wide = materialize(wide)
-        tiled = best_in_tiles(held.join(wide, "member", "left_anti")).drop("peer_rank")
-        candidates = tiled.unionByName(_overlaps_by_join(held.join(groups, "member"), wide))
-        order = [F.round("score", _DECIMALS).desc(), "peer"]
-        peers = top_per_group(candidates, ["member"], order, count, "peer_rank")
+        .select("member", "locality", "bulk", "stocks.stock_symbol", "stocks.weight_pct")
+    )
+    bound = Bound(_largest_weights, _highest_overlap)
+    peers = nearest_peers(groups, features, _overlaps, bound, count, _DECIMALS, block_size)
     return peers.select(
         F.col("member").alias("amfi_code"),
         "peer_rank",
@@ -65,21 +53,13 @@ def most_overlapping_peers(
     )
 
 
-def _overlaps_by_join(held: DataFrame, wide: DataFrame) -> DataFrame:
-    """The overlaps between the ``wide`` funds and their peers, once in each direction."""
-    others = held.withColumnsRenamed({"member": "peer", "weight_pct": "peer_weight"})
-    outward = (
-        held.join(wide, "member", "left_semi")
-        .join(others, ["peer_group", "stock_symbol"])
-        .where(F.col("member") != F.col("peer"))
-        .groupBy("member", "peer")
-        .agg(
-            F.sum(F.least("weight_pct", "peer_weight")).alias("score"),
-            F.count("*").cast("int").alias("support"),
-        )
-    )
-    inward = outward.toDF("peer", "member", "score", "support").join(wide, "member", "left_anti")
-    return outward.unionByName(inward)
+def _largest_weights(funds: pd.DataFrame) -> dict[str, float]:
+    return {stock: weights.max() for stock, (_, weights) in _holders_by_stock(funds).items()}
+
+
+def _highest_overlap(one: dict[str, float], other: dict[str, float]) -> float:
+    """No two funds overlap more than two that had all the largest weights of their blocks."""
+    return sum(min(one[stock], other[stock]) for stock in one.keys() & other.keys()) or np.nan
 
 
 def _overlaps(tile: Tile) -> tuple[np.ndarray, np.ndarray]:

@@ -4,24 +4,33 @@ A group is cut into blocks of bounded size, and each task takes one tile: two bl
 matrices. The task keeps only what the caller wants from the tile, such as each member's best
 matches. Memory per task does not depend on the size of the group, and a large group is spread
 over as many tasks as it has tiles.
+
+A search need not visit every tile. Similar members are put into the same blocks, each block is
+summed up in a small outline, and a tile is skipped if the two outlines prove that it holds no score
+high enough to matter.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.operators.joins import join_aggregate
-from fundlens.operators.ranking import top_per_group
-from fundlens.runtime import ship_with_tasks, spread
+from fundlens.operators.ranking import top_per_group, with_running_count
+from fundlens.runtime import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
 BLOCK_SIZE = 1024
 
+_OUTLINES_PER_BLOCK = 128
+# A bound is trusted only with this margin, which covers noise and the rounding of scores.
+_MARGIN = 1e-5
+
 
 class Tile(NamedTuple):
     """Two blocks of one group, each sorted by ``member``; on the diagonal they are one block."""
@@ -43,6 +52,16 @@ class Tile(NamedTuple):
         return self.left["member"].to_numpy()[rows], self.right["member"].to_numpy()[columns]
 
 
+class Bound(NamedTuple):
+    """``outline`` sums up a block; ``ceiling`` gives the most that two outlines' members can score.
+
+    The ceiling is NaN if none of them are candidates for each other.
+    """
+
+    outline: Callable[[pd.DataFrame], Any]
+    ceiling: Callable[[Any, Any], float]
+
+
 def map_tiles(
     groups: DataFrame,
     features: DataFrame,
@@ -61,24 +80,68 @@ def map_tiles(
         features.join(join_aggregate(groups, sizes, "peer_group"), "member")
         .withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
+    return _compare_copies(copies, compare, schema)
 
-    def compare_tile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = key
-        rows = rows.sort_values("member")
-        left = rows[rows["block"] == low]
-        right = left if low == high else rows[rows["block"] == high]
-        return pd.DataFrame() if left.empty or right.empty else compare(Tile(left, right))
 
-    tile_key = ("peer_group", "low", "high")
-    return spread(copies, *tile_key).groupBy(*tile_key).applyInPandas(compare_tile, schema)
+def map_promising_tiles(
+    groups: DataFrame,
+    features: DataFrame,
+    compare: Callable[[Tile], pd.DataFrame],
+    schema: str,
+    bound: Bound,
+    floor: Callable[[pd.DataFrame], float],
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Like :func:`map_tiles`, without the tiles that cannot reach the ``floor`` of either block.
+
+    ``features`` also has a ``locality`` that sorts similar members close together, and a ``bulk``:
+    the number of places that a member takes in a block. Neither can change the result.
+    """
+    members = materialize(features.join(groups.dropna(), "member"))
+    lined_up = with_running_count(
+        members.select("peer_group", "locality", "member", "bulk"),
+        ["peer_group"],
+        ["locality", "member"],
+        weight="bulk",
+    )
+    block = F.floor(F.col("preceding") / block_size).alias("block")
+    blocked = members.join(materialize(lined_up.select("member", "total", block)), "member")
+
+    def outline(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        summary = cloudpickle.dumps((floor(rows), bound.outline(rows)))
+        return pd.DataFrame([(*key, rows["member"].min(), summary)])
+
+    def promising(tile: Tile) -> pd.DataFrame:
+        left, right = (list(map(cloudpickle.loads, side["summary"])) for side in tile)
+        slack = [[bound.ceiling(a, b) - min(x, y) for y, b in right] for x, a in left]
+        rows, columns = tile.cells(np.array(slack) >= -_MARGIN)
+        ends = tile.left["number"].to_numpy()[rows], tile.right["number"].to_numpy()[columns]
+        both_ways = {"block": np.concatenate(ends), "other": np.concatenate(ends[::-1])}
+        return pd.DataFrame({"peer_group": tile.left["peer_group"].iloc[0], **both_ways})
+
+    outlines = materialize(
+        spread(blocked.where(F.col("total") > block_size), "peer_group", "block")
+        .groupBy("peer_group", "block")
+        .applyInPandas(outline, "peer_group string, number bigint, member bigint, summary binary")
+    )
+    partners = map_tiles(
+        outlines.select("member", "peer_group"),
+        outlines.drop("peer_group"),
+        promising,
+        "peer_group string, block bigint, other bigint",
+        _OUTLINES_PER_BLOCK,
+    )
+    diagonal = blocked.withColumn("other", F.col("block"))
+    copies = diagonal.unionByName(blocked.join(partners, ["peer_group", "block"]))
+    return _compare_copies(copies, compare, schema)
 
 
 def nearest_peers(
     groups: DataFrame,
     features: DataFrame,
     similarity: Callable[[Tile], tuple[np.ndarray, np.ndarray]],
+    bound: Bound,
     count: int,
     decimals: int,
     block_size: int = BLOCK_SIZE,
@@ -88,9 +151,17 @@ def nearest_peers(
     ``similarity`` gives two left-by-right matrices for a tile: the score, NaN where two members
     are no candidates for each other, and the number of observations behind it. Scores are
     compared at ``decimals`` places, and ties go to the lowest peer. The result is exact, because
-    a member's best peers overall are also its best in their own tiles.
+    a member's best peers overall are also its best in their own tiles. A tile is skipped if it
+    cannot match the peers that all members have already found in their own blocks.
     """
 
+    def weakest_finalist(block: pd.DataFrame) -> float:
+        score, _ = similarity(Tile(block, block))
+        can_have_peers = ~np.isnan(score.diagonal())
+        np.fill_diagonal(score, np.nan)
+        ranked = np.sort(np.where(np.isnan(score), -np.inf, score), axis=1)
+        return ranked[can_have_peers, -min(count, len(block))].min(initial=np.inf)
+
     def best_of_tile(tile: Tile) -> pd.DataFrame:
         score, support = similarity(tile)
         if tile.on_diagonal:
@@ -105,11 +176,30 @@ def nearest_peers(
         )
 
     schema = "member bigint, peer bigint, score double, support int, comparable double"
-    finalists = map_tiles(groups, features, best_of_tile, schema, block_size)
+    finalists = map_promising_tiles(
+        groups, features, best_of_tile, schema, bound, weakest_finalist, block_size
+    )
     best = top_per_group(finalists, ["member"], [F.desc("comparable"), "peer"], count, "peer_rank")
     return best.select("member", "peer_rank", "peer", "score", "support")
 
 
+def _compare_copies(
+    copies: DataFrame, compare: Callable[[Tile], pd.DataFrame], schema: str
+) -> DataFrame:
+    """``copies`` has each member once for every ``other`` block that its own ``block`` meets."""
+
+    def compare_tile(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        rows = rows.sort_values("member")
+        left = rows[rows["block"] == low]
+        right = left if low == high else rows[rows["block"] == high]
+        return pd.DataFrame() if left.empty or right.empty else compare(Tile(left, right))
+
+    corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    tiles = spread(copies.withColumns(corners), "peer_group", *corners)
+    return tiles.groupBy("peer_group", *corners).applyInPandas(compare_tile, schema)
+
+
 def _best_per_row(
     tile: Tile, score: np.ndarray, support: np.ndarray, count: int, decimals: int
 ) -> pd.DataFrame:

@@ -97,8 +97,8 @@ def test_a_chain_of_neighbours_is_one_group_though_its_ends_differ(spark, block_
     assert tuples(found) == [(1, 1, 1), *[(fund, 2, 8) for fund in sorted(chain)], (10, 10, 1)]
 
 
-@pytest.mark.parametrize("max_tiled_stocks", [3, 100])
-def test_overlap_matches_a_comparison_of_all_pairs(spark, block_size, max_tiled_stocks):
+def test_overlap_matches_a_comparison_of_all_pairs(spark, block_size, monkeypatch):
+    monkeypatch.setattr(overlap, "_STOCKS_PER_PLACE", 3)
     chance = random.Random(2)
     weights = {
         fund: {stock: chance.choice([0.1, 0.2, 0.3]) for stock in chance.sample("ABCDEFGH", 3)}
@@ -118,9 +118,7 @@ def test_overlap_matches_a_comparison_of_all_pairs(spark, block_size, max_tiled_
         [(fund, *holding) for fund in weights for holding in weights[fund].items()],
     )
     master = master_of(spark, dict.fromkeys(weights, "A"))
-    found = overlap.most_overlapping_peers(
-        portfolios, master, block_size=block_size, max_tiled_stocks=max_tiled_stocks
-    )
+    found = overlap.most_overlapping_peers(portfolios, master, block_size=block_size)
     assert tuples(found) == close_to(
         (fund, rank, peer, len(shared[fund, peer]), scores[fund, peer])
         for fund, rank, peer in best_three(scores, 6)
