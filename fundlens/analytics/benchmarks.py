@@ -1,6 +1,6 @@
 """Market indices: their closes, their returns, and fund returns set beside them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,18 +84,23 @@ def benchmark_returns(
 
 
 def align_with_benchmarks(
-    prices: DataFrame, benchmarks: DataFrame, min_days: int = MIN_ALIGNED_DAYS
+    prices: DataFrame,
+    benchmarks: DataFrame,
+    min_days: int = MIN_ALIGNED_DAYS,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Each fund's returns on the days of :func:`benchmark_returns`, beside the index returns.
 
     Returns are taken before any day is dropped. A fund's first price has no return and is left
-    out, and so are funds that keep fewer than ``min_days`` rows.
+    out, and so are funds that keep fewer than ``min_days`` rows. ``per`` names columns that tell
+    several series of one fund apart.
     """
-    returns = with_returns(prices, "amfi_code", "nav").where(F.col("daily_return").isNotNull())
+    series = ["amfi_code", *per]
+    returns = with_returns(prices, series, "nav").where(F.col("daily_return").isNotNull())
     index_days = F.broadcast(benchmarks.select("date", "nifty_return", "gilt_return"))
     return (
         returns.join(index_days, "date")
-        .withColumn("days", F.count("*").over(Window.partitionBy("amfi_code")))
+        .withColumn("days", F.count("*").over(Window.partitionBy(series)))
         .where(F.col("days") >= min_days)
-        .select("amfi_code", "date", "nav", "daily_return", "nifty_return", "gilt_return")
+        .select(*series, "date", "nav", "daily_return", "nifty_return", "gilt_return")
     )

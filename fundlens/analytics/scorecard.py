@@ -1,6 +1,6 @@
 """One score per fund, and what is built on it: the leaders' chart and peer recommendations."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,28 +27,32 @@ LOWER_IS_BETTER = ("expense_ratio_pct", "tracking_error")
 COMPARISON_START = date(2023, 1, 1)
 
 
-def score_funds(metrics: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS) -> DataFrame:
+def score_funds(
+    metrics: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS, per: Sequence[str] = ()
+) -> DataFrame:
     """Score funds from 0 to 100 by the weighted sum of their percentile ranks.
 
     Measures are compared at 10 decimals. A fund that lacks one has no score, but still counts in
-    the other rankings. ``metrics`` is read several times and should be materialized.
+    the other rankings. ``metrics`` is read several times and should be materialized. Funds are
+    ranked separately for each value of the columns ``per``.
     """
+    keys = ["amfi_code", *per]
     merits = [
         F.round(-F.col(name) if name in LOWER_IS_BETTER else F.col(name), 10).alias(name)
         for name in weights
     ]
-    measured = metrics.unpivot("amfi_code", merits, "measure", "merit")
+    measured = metrics.unpivot(keys, merits, "measure", "merit")
     weighted_ranks = [
         weight * F.max(F.when(F.col("measure") == name, F.col("percentile_rank")))
         for name, weight in weights.items()
     ]
     scores = (
-        with_percentile_rank(measured, ["measure"], "merit")
-        .groupBy("amfi_code")
+        with_percentile_rank(measured, [*per, "measure"], "merit")
+        .groupBy(keys)
         .agg((100 * sum(weighted_ranks)).alias("composite_score"))
     )
-    return metrics.join(scores, "amfi_code").select(
-        "amfi_code", "scheme_name", "composite_score", "cagr", "sharpe_ratio", "sortino_ratio"
+    return metrics.join(scores, keys).select(
+        *keys, "scheme_name", "composite_score", "cagr", "sharpe_ratio", "sortino_ratio"
     )
 
 
@@ -61,7 +65,7 @@ def leaders_against_index(
     index: str = MARKET_INDEX,
 ) -> DataFrame:
     """The ``count`` best-scored funds and one index, each as a series that starts at 100."""
-    best = scorecard.orderBy(_best_score_first(), "amfi_code").limit(count)
+    best = scorecard.orderBy(best_score_first(), "amfi_code").limit(count)
     leaders = F.broadcast(materialize(best.select("amfi_code", "scheme_name")))
     # Spark moves a semi join below aggregations, so other funds' prices are never resolved.
     funds = (
@@ -92,7 +96,7 @@ def recommend_peers(
         .join(fund_attributes(master, peer_column, "scheme_name", "expense_ratio_pct"), "amfi_code")
         .where(F.col(peer_column).isNotNull())
     )
-    order = [_best_score_first(), F.asc_nulls_last("expense_ratio_pct"), "amfi_code"]
+    order = [best_score_first(), F.asc_nulls_last("expense_ratio_pct"), "amfi_code"]
     shortlists = (
         top_per_group(pool, [peer_column], order, count + 1, "place")
         .groupBy(peer_column)
@@ -110,6 +114,6 @@ def recommend_peers(
     )
 
 
-def _best_score_first() -> Column:
+def best_score_first() -> Column:
     """Scores are compared at 8 decimals, so equal sums of different ranks tie."""
     return F.round("composite_score", 8).desc_nulls_last()

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 
 from fundlens.errors import FundlensError
 from fundlens.plans import (
+    assets,
     cleaning,
     exploration,
     findings,
+    importing,
     ingestion,
     inspection,
     loading,
@@ -26,6 +28,7 @@ from fundlens.queries.catalog import all_queries, run_query
 from fundlens.runtime import build_session
 from fundlens.sources.csv_files import csv_writer
 from fundlens.streaming.jobs import STREAM_JOBS, run_stream
+from fundlens.warehouse.schema import TABLES
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "refresh": refresh.run_full_refresh,
@@ -34,6 +37,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "inspect": inspection.inspect_raw_folder,
     "clean": cleaning.clean_raw_folder,
     "load": loading.load_warehouse,
+    "load-csv": importing.load_csv_dataset,
+    "asset-history": assets.store_asset_history,
     "backfill": updating.backfill_transactions,
     "merge-corrections": updating.merge_corrections,
     "merge-prices": updating.refresh_prices,
@@ -59,7 +64,10 @@ ARGUMENTS = {
     "quarantine_dir": {"help": "folder for rows that could not be loaded"},
     "landing_dir": {"help": "folder in which Parquet files arrive"},
     "stream_dir": {"help": "the streaming job's own folder, for its tables and checkpoint"},
-    "as_of": {"type": date.fromisoformat, "help": "date of the rating sheet"},
+    "as_of": {"type": date.fromisoformat, "help": "date of the rating sheet or the valuation"},
+    "csv_path": {"help": "a CSV file, or a folder of them"},
+    "table": {"choices": [spec.name for spec in TABLES]},
+    "date_column": {"help": "header of the column that holds the table's date"},
     "from_start": {"action": "store_true", "help": "run all stages instead of resuming"},
     "statement": {"help": "a Spark SQL query"},
     "risk_free_rate": {"type": float, "help": "annual rate, as a fraction"},

@@ -49,8 +49,13 @@ def month_number(day: ColumnOrName) -> Column:
 
 def month_label(number: ColumnOrName) -> Column:
     """A :func:`month_number` as ``yyyy-MM``."""
+    return F.date_format(month_end(number), "yyyy-MM")
+
+
+def month_end(number: ColumnOrName) -> Column:
+    """The last day of the month with this :func:`month_number`."""
     year = F.floor(as_column(number) / 12).cast("int")
-    return F.date_format(F.make_date(year, as_column(number) % 12 + 1, F.lit(1)), "yyyy-MM")
+    return F.last_day(F.make_date(year, as_column(number) % 12 + 1, F.lit(1)))
 
 
 def each_day(first: ColumnOrName, last: ColumnOrName) -> Column:

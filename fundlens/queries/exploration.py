@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.analytics import estimates, exploration
+from fundlens.analytics import estimates, exploration, regions
 from fundlens.data import FundData
 from fundlens.sources import schemas
 
@@ -60,3 +60,10 @@ def approx_sip_ticket_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 def capital_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross capital per known state, largest first."""
     return exploration.capital_by_state(FundData(spark, data_dir).transactions("state", "amount"))
+
+
+def capital_by_city_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross capital from the top 30 cities and from the rest, by the address at the time."""
+    data = FundData(spark, data_dir)
+    transactions = data.transactions("investor_id", "transaction_date", "amount")
+    return regions.capital_by_city_tier(transactions, *map(data.read, schemas.ADDRESS_DATASETS))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.analytics import performance, scorecard
+from fundlens.analytics import backtest, performance, scorecard
 from fundlens.data import FundData
 from fundlens.plans import scoring
 from fundlens.runtime import scratch_folder
 from fundlens.sources.folders import OutputFolder
+from fundlens.sources.schemas import NAV_HISTORY
 
 
 def benchmark_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,12 @@ def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.run_scorecard(spark, data_dir, scratch_folder(spark, "reports"))
 
 
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fund's score as known at each quarter end, beside its return in the next quarter."""
+    data = FundData(spark, data_dir)
+    return backtest.backtest_scorecard(data.read(NAV_HISTORY), data.indices(), data.master())
+
+
 def top_funds_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-scored funds and the market index, rebased to 100."""
     data = FundData(spark, data_dir)

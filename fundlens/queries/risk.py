@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.analytics import estimates, risk
+from fundlens.analytics import comparisons, estimates, holdings, investors, risk
 from fundlens.data import FundData
 from fundlens.models import clusters
 from fundlens.sources.folders import OutputFolder
@@ -38,6 +38,22 @@ def market_phase_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.market_phase_performance(ratios, data.master())
 
 
+def risk_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohorts ranked by ticket, and strategies by concentration, return and Sharpe ratio."""
+    data = FundData(spark, data_dir)
+    master, sector_hhi = data.master(), holdings.sector_hhi(data.holdings())
+    cohorts = investors.investor_cohorts(data.transactions(*investors.SIP_COLUMNS, "amount"))
+    ratios = risk.rolling_sharpe(data.calendar_returns())
+    return comparisons.ranked(
+        {
+            "cohort_ticket": comparisons.cohort_tickets(cohorts),
+            "sector_concentration": comparisons.sector_concentration(sector_hhi, master),
+            "raw_return": comparisons.raw_returns(data.prices(), master),
+            "correction_sharpe": comparisons.phase_sharpe(ratios, master),
+        }
+    )
+
+
 def fund_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five peer groups learned from the funds' return, volatility and drawdown."""
     return clusters.cluster_funds(clusters.risk_profiles(FundData(spark, data_dir).prices()))

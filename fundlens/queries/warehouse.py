@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlens.plans import loading, updating
+from fundlens.plans import assets, loading, updating
 from fundlens.runtime import scratch_folder
 from fundlens.sources.folders import InputFolder
 from fundlens.warehouse import rows, schema
@@ -63,6 +63,11 @@ def upsert_nav_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return updating.refresh_prices(spark, data_dir, warehouse.path, quarantine)
 
 
+def fund_aum_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund's month-end assets as stored, with every change split into flows and gains."""
+    return assets.store_asset_history(spark, data_dir, scratch_folder(spark, "warehouse"))
+
+
 def run_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the standard reports, published from a newly built warehouse."""
     warehouse = _loaded(spark, data_dir, *schema.TABLES)

@@ -11,6 +11,12 @@ from fundlens.runtime import build_session, temporary_setting
 pytest.register_assert_rewrite("tests.support")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -29,19 +35,19 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A folder with a sample of all twelve raw datasets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_data_dir() -> str:
     """The smallest sample, for tests of how jobs behave."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """A sample large enough to measure the accuracy of models and estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture

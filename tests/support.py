@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.cleaning.transactions import clean_transactions
 from fundlens.queries.sql import statement
-from fundlens.sources.schemas import ALL_DATASETS, INVESTOR_TRANSACTIONS, Layout
+from fundlens.sources.schemas import ADDRESS_DATASETS, ALL_DATASETS, INVESTOR_TRANSACTIONS, Layout
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -119,7 +119,7 @@ def close_to(rows: Iterable[Sequence], tolerance: float = 1e-9) -> list:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every dataset in the folder."""
     connection = duckdb.connect()
-    for layout in ALL_DATASETS:
+    for layout in ALL_DATASETS + ADDRESS_DATASETS:
         path = Path(data_dir, f"{layout.name}.parquet")
         if path.exists():
             connection.read_parquet(str(path)).create_view(layout.name)
