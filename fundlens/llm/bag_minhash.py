@@ -1,12 +1,12 @@
 """Signatures of multisets whose components agree with the probability of their weighted Jaccard.
 
-The method is that of Ertl, "BagMinHash: Minwise Hashing Algorithm for Weighted Sets" (2018). Weights
-are whole numbers. Every unit of an element's weight emits the points of a Poisson process of rate
-one, and every point falls on a random component. A component takes the earliest point of any unit
-in the bag. Two bags agree on it exactly if that point comes from a unit they share.
+The method is that of Ertl, "BagMinHash: Minwise Hashing Algorithm for Weighted Sets" (2018).
+Weights are whole numbers. Every unit of an element's weight emits the points of a Poisson process
+of rate one, and every point falls on a random component. A component takes the earliest point of
+any unit in the bag. Two bags agree on it exactly if that point comes from a unit they share.
 
-The units are never visited one by one. They form a hierarchy of ranges (0, 1], (1, 2], (2, 4] and so
-on. Each range is one merged process, whose points are handed down to a unit by random bits, so a
+The units are never visited one by one. They form a hierarchy of ranges (0, 1], (1, 2], (2, 4] and
+so on. Each range is one merged process, whose points are handed down to a unit by random bits, so a
 weight of w costs log w processes. A process stops as soon as it has passed the latest component of
 its bag's signature, which for most elements of a long text is at their first point.
 """

@@ -4,8 +4,8 @@ A turn is written as ``<turn ROLE>TEXT</turn>`` and a line break. Inside roles a
 ``<`` and ``>`` become entities, so no text can pose as a marker and every text can be restored.
 
 Prefix sums of the turns' tokens cut a conversation into the longest spans of whole turns that fit.
-Each window starts with the system turn and a little of the history before it. Those repeats carry no
-loss, so every assistant text is a target exactly once.
+Each window starts with the system turn and a little of the history before it. Those repeats carry
+no loss, so every assistant text is a target exactly once.
 """
 
 from dataclasses import dataclass

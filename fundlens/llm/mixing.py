@@ -6,8 +6,9 @@ Tillé, 1998) instead pairs two undecided documents and moves words from one to
 and without bias, until one of them has a whole number of copies. The other meets the next document.
 
 Each group of a few hundred documents so leaves one undecided. These residuals are grouped again, up
-a reduction tree, until a source has one left, which is rounded to the nearest whole number. A source
-therefore misses its target by at most half a document, and no task holds more than one group.
+a reduction tree, until a source has one left, which is rounded to the nearest whole number. A
+source therefore misses its target by at most half a document, and no task holds more than one
+group.
 """
 
 import math

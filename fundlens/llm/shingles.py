@@ -1,4 +1,4 @@
-"""What one task does to find near duplicates: sketching texts, and linking a bounded set of them."""
+"""What one task does to find near duplicates: sketch texts, and link a bounded set of them."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass

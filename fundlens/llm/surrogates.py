@@ -52,7 +52,7 @@ class Cipher:
                 return value
 
     def string(self, characters: str) -> str:
-        """Permute the lower-case strings of this shape: a digit for a digit, a vowel for a vowel."""
+        """Permute the lower-case strings of this shape: digit for digit, vowel for vowel."""
         alphabets = list(map(_alphabet, characters))
         value = 0
         for character, alphabet in zip(characters, alphabets):

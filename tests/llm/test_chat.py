@@ -55,7 +55,8 @@ def test_windows_equal_a_plain_loop_and_read_back_exactly(spark, segment_turns):
 
 
 def test_a_repeated_answer_is_shown_but_masked(spark):
-    said = [("system", "s"), ("user", "q1"), ("assistant", "a<1"), ("user", "q2"), ("assistant", "b")]
+    said = [("system", "s"), ("user", "q1"), ("assistant", "a<1")]
+    said += [("user", "q2"), ("assistant", "b")]
     rows = frame(spark, TURNS, [(1, n, *turn) for n, turn in enumerate(said)])
     windows = chat_windows(rows, Budget(tokens=4, marker_tokens=0), F.lit(1))
     last = windows.orderBy("first_turn").collect()[-1]

@@ -53,7 +53,8 @@ def test_a_disguised_item_is_located_at_the_end_of_a_long_text(spark):
     disguised = "WHICH GROSSE!! river\nflows through, the very old town"
     text = f"Straße 😀 {prose(random.Random(1), 200_000)} {disguised}."
     odd_items = [(1, QUESTION), (1, QUESTION), (2, None), (3, ""), (4, "the")]
-    [found] = tuples(find_contamination(documents(spark, [text]), frame(spark, BENCHMARK, odd_items)))
+    benchmark = frame(spark, BENCHMARK, odd_items)
+    [found] = tuples(find_contamination(documents(spark, [text]), benchmark))
     assert found[:3] == (0, 1, 2) and text[found[3] : found[4]] == disguised
 
 

@@ -79,6 +79,6 @@ def test_without_labels_every_score_is_zero(spark):
 def test_held_out_accuracy(spark, large_data_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(large_data_dir, "labels")}
     found = tuples(queries.document_toxicity(spark, large_data_dir))
-    judged = np.array([(truth[i], flag) for i, held_out, _, flag in found if held_out and i in truth])
-    toxic, flagged = judged.T.astype(bool)
+    judged = [(truth[i], flag) for i, held_out, _, flag in found if held_out and i in truth]
+    toxic, flagged = np.array(judged, bool).T
     assert flagged[toxic].mean() > 0.8 and flagged[~toxic].mean() < 0.01
