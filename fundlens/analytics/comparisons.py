@@ -57,7 +57,7 @@ def phase_sharpe(
 
 def ranked(comparisons: Mapping[str, DataFrame]) -> DataFrame:
     """Stack named comparisons, each ranked from its highest value; ties at 8 decimals share."""
-    named = [rows.select(F.lit(name).alias("comparison"), "*") for name, rows in comparisons.items()]
+    named = [own.select(F.lit(name).alias("comparison"), "*") for name, own in comparisons.items()]
     highest_first = Window.partitionBy("comparison").orderBy(F.round("value", 8).desc())
     stacked = reduce(DataFrame.unionByName, named).where(F.col("value").isNotNull())
     return stacked.withColumn("value_rank", F.rank().over(highest_first))

@@ -106,7 +106,8 @@ def _convert(value: Column, found: str, wanted: str) -> Column:
     if found == "string" and wanted in ("int", "bigint"):
         # Many tools write a whole number as 119551.0 once its column has a blank.
         decimal = value.try_cast("decimal(38, 18)")
-        return F.coalesce(value.try_cast(wanted), F.when(decimal % 1 == 0, decimal.try_cast(wanted)))
+        whole = F.when(decimal % 1 == 0, decimal.try_cast(wanted))
+        return F.coalesce(value.try_cast(wanted), whole)
     if (found, wanted) == ("timestamp_ntz", "timestamp"):
         # Delivered times are UTC; a plain cast would place them in the session's time zone.
         value = F.concat(value.cast("string"), F.lit("Z"))

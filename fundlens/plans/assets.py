@@ -30,7 +30,8 @@ def store_asset_history(
 ) -> DataFrame:
     """Rebuild ``fund_aum_history`` from the transactions and prices, and return it as stored.
 
-    The table changes all at once. ``fact_aum``, which holds a rating agency's figures, is left alone.
+    The table changes all at once. ``fact_aum``, which holds a rating agency's figures, is left
+    alone.
     """
     data, table = FundData(spark, raw_dir), Table(spark, warehouse_dir, ASSET_HISTORY)
     data.require(INVESTOR_TRANSACTIONS, NAV_HISTORY)

@@ -37,9 +37,10 @@ def load_csv_dataset(
 ) -> DataFrame:
     """Append a CSV file or folder to a warehouse table, and return the table as stored.
 
-    Headers are matched whatever their case, padding or alias, and ``date_column`` names the one that
-    holds the table's date. Rows are not cleaned: repeats stay, and an unreadable date becomes null.
-    Facts that come without ids get new, negative ones, so loading a dataset twice adds it twice.
+    Headers are matched whatever their case, padding or alias, and ``date_column`` names the one
+    that holds the table's date. Rows are not cleaned: repeats stay, and an unreadable date becomes
+    null. Facts that come without ids get new, negative ones, so loading a dataset twice adds it
+    twice.
 
     Records that are malformed, hold an unreadable number or lack a required value go to the
     warehouse's ``quarantine`` folder. A value that is not allowed, or a key that repeats, stops the

@@ -132,7 +132,9 @@ class Table:
         page = self._page_folder(version // _MARKERS_PER_PAGE)
         storage.create_marker(self.spark, storage.join(page, commit.marker))
 
-    def write(self, rows: DataFrame, mode: str, label: str = "", since: int | None = None) -> Commit:
+    def write(
+        self, rows: DataFrame, mode: str, label: str = "", since: int | None = None
+    ) -> Commit:
         """Write and publish ``rows``."""
         with self.writing(rows, mode, label, since) as commit:
             return commit

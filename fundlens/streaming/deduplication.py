@@ -9,9 +9,9 @@ _LANES = 256
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """The first row to arrive for every value of ``key``. The state holds only the keys seen.
 
-    Unlike a batch ``distinct``, Spark's streaming de-duplication shuffles every copy, so a row
-    that a faulty sender repeats without end would swamp one task. Copies are therefore first thinned
-    out in lanes, by the task that read them, and at most one per lane reaches the key's own task.
+    Unlike a batch ``distinct``, Spark's streaming de-duplication shuffles every copy, so a row that
+    a faulty sender repeats without end would swamp one task. Copies are therefore first thinned out
+    in lanes, by the task that read them, and at most one per lane reaches the key's own task.
     """
     laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
     return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])

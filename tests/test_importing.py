@@ -39,12 +39,13 @@ def test_a_broken_rule_leaves_the_table_as_it_was(spark, load, tmp_path, caplog)
     header = "transaction_id,amt,transaction_type,kyc_status\n"
     stored = tuples(load(header + "1,5, sip ,verified\n", "fact_transactions"))
     assert stored == [(1, None, None, None, "SIP", 5.0, None, None, "Yes")]
-    cases = {"1,5,sip,no": "already holds", "2,5,swap,no": "not one of", "2,5,sip,\n" * 2: "repeats"}
+    cases = {"1,5,sip,no": "already holds", "2,5,swap,no": "not one of"}
+    cases["2,5,sip,no\n2,6,sip,no"] = "repeats"
     for records, complaint in cases.items():
         with pytest.raises(ConstraintError, match=complaint):
             load(header + records, "fact_transactions")
     with pytest.raises(LayoutError, match="date column"):
         load(header, "fact_transactions", "booked")
 
-    skipped = load_csv_dataset(spark, tmp_path / "none", tmp_path / "warehouse", "fact_transactions")
-    assert tuples(skipped) == stored and "is missing" in caplog.text
+    same = load_csv_dataset(spark, tmp_path / "none", tmp_path / "warehouse", "fact_transactions")
+    assert tuples(same) == stored and "is missing" in caplog.text

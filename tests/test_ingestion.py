@@ -58,8 +58,8 @@ def test_the_newest_usable_fetch_wins_and_names_have_defaults(spark):
 
 def test_an_unquoted_price_keeps_its_text(spark):
     body = '{"data": [{"date": 1, "nav": 12.3400}, {"nav" :12345678.5, "date": 2}]}'
-    fetches = payloads.parse_fetches(frame(spark, NAV_PAYLOADS, [(1, 7, "A", moment(0), 200, body)]))
-    found = payloads.current_histories(fetches)
+    landed = frame(spark, NAV_PAYLOADS, [(1, 7, "A", moment(0), 200, body)])
+    found = payloads.current_histories(payloads.parse_fetches(landed))
     assert tuples(found, "date", "nav") == [("1", "12.3400"), ("2", "12345678.5")]
 
 

@@ -65,7 +65,7 @@ def test_piled_up_upserts_are_compacted_without_changing_the_rows(spark, table,
 
 
 @pytest.mark.parametrize("mode", [APPEND, UPSERT])
-def test_small_batches_are_folded_without_rewriting_a_large_history(spark, table, monkeypatch, mode):
+def test_small_batches_are_folded_without_rewriting_the_history(spark, table, monkeypatch, mode):
     monkeypatch.setattr(tables, "MAX_LIVE_COMMITS", 4)
     history = table.write(spark.range(100), REPLACE)
     for batch in range(5):
