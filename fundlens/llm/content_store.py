@@ -13,9 +13,9 @@ from fundlens.sources import storage
 class ContentStore:
     """An append-only Parquet folder of entries with the given ``schema`` (DDL).
 
-    An entry follows from its key alone. A run that stops halfway, or two that append the same
-    entry, can therefore only leave gaps or repeats; the next run fills the former, and readers
-    aggregate the latter away.
+    An entry follows from its key alone. A run that stops halfway can therefore only leave gaps
+    or repeats; the next run fills the former, and readers aggregate the latter away. A store has
+    one writer at a time.
     """
 
     spark: SparkSession

@@ -132,7 +132,7 @@ def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _reduce_level(units: DataFrame, salt: tuple[int, int], fan_in: int) -> DataFrame:
-    """Settle the units within random nodes. ``width`` bounds the residuals that a source has left."""
+    """Settle the units within random nodes. ``width`` bounds the residuals that a source has."""
     width, constants = F.ceil(F.col("width") / fan_in), list(map(F.lit, salt))
     node = F.pmod(F.xxhash64("unit.doc_id", "unit.size", *constants), width)
 

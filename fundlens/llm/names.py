@@ -5,8 +5,8 @@
 GIVEN_NAMES = {
     ("latin", "female"): (
         "Aisha Alice Amelia Anna Barbara Camille Carmen Charlotte Claudia Deepa Elena Elizabeth "
-        "Emily Emma Fatima Hannah Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lucia "
-        "Maria Marie Mary Olivia Patricia Priya Sarah Sophie Susan"
+        "Emily Emma Fatima Hannah Ingrid Isabel Jane Jennifer Jessica Julia Karen Laura Linda "
+        "Lucia Maria Marie Mary Olivia Patricia Priya Sarah Sophie Susan"
     ),
     ("latin", "male"): (
         "Ahmed Andrew Antonio Arjun Carlos Charles Daniel David Diego Edward George Hans Henry "

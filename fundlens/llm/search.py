@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from fundlens.runtime import ship_with_tasks, spread
+from fundlens.runtime import materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -94,9 +94,10 @@ def _is_finite(component: Column) -> Column:
 
 
 def _usable(rows: DataFrame, number: str) -> DataFrame:
-    return rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", _is_finite)).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        F.col("embedding").cast(f"array<{number}>").alias("embedding"),
+    return materialize(
+        rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", _is_finite))
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        .agg(F.max(F.col("embedding").cast(f"array<{number}>")).alias("embedding"))
     )
 
 
@@ -145,24 +146,23 @@ def _search_tile(asked: pa.Table, stored: pa.Table, keep: int) -> pa.Table:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their embeddings padded to one width."""
+    """The ids in ascending order, and their embeddings padded to one width."""
     ids = rows["vec_id"].to_numpy()
     lengths = pc.list_value_length(rows["embedding"]).to_numpy()
     components = pc.list_flatten(rows["embedding"]).to_numpy()
     matrix = np.zeros((len(ids), lengths.max(initial=0)), components.dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = components
-    distinct, first = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        greatest_first = np.lexsort([*matrix.T[::-1], ids])[::-1]
-        first = greatest_first[np.unique(ids[greatest_first], return_index=True)[1]]
-    return distinct, matrix[first]
+    order = np.argsort(ids)
+    return ids[order], matrix[order]
 
 
 def _multiplier(queries: np.ndarray, vectors: np.ndarray):
     """Doubles multiply fastest and hold integers up to 2^53; larger sums need Python's integers."""
     columns = vectors.T.astype(np.float64)
     largest = np.abs(queries.astype(np.float64)).sum(axis=1).max(initial=0)
-    if vectors.dtype.kind == "f" or largest * np.abs(columns).max(initial=0) < 2.0**53:
+    if vectors.dtype.kind == "f":
+        return lambda rows: np.nan_to_num(rows @ columns, copy=False)
+    if largest * np.abs(columns).max(initial=0) < 2.0**53:
         return lambda rows: rows.astype(np.float64) @ columns
     exact = vectors.T.astype(object)
     return lambda rows: (
