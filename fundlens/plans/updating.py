@@ -32,7 +32,7 @@ def backfill_transactions(spark: SparkSession, raw_dir: str, warehouse_dir: str)
     ledger = []
     for year, received in sorted(years):
         batch = arrivals.where(F.col("year") == year)
-        warehouse.append(FACT_TRANSACTIONS, fact_transactions(batch), str(year))
+        warehouse.append(FACT_TRANSACTIONS, fact_transactions(batch, mark_keys=True), str(year))
 
         own = [commit for commit in table.live_commits() if commit.label == str(year)]
         added = sum(commit.row_count for commit in own)

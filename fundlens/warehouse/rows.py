@@ -51,14 +51,14 @@ def dim_fund(master: DataFrame) -> DataFrame:
     return funds.withColumn("keep", complete | disputed).where("keep").drop("keep")
 
 
-def fact_nav(deliveries: DataFrame) -> DataFrame:
+def fact_nav(deliveries: DataFrame, mark_keys: bool = False) -> DataFrame:
     """The published prices. Days without one are not filled."""
     prices = published_prices(fit_to(deliveries, schemas.NAV_HISTORY.columns))
     facts = conform(prices.withColumn("nav_id", fund_day_id(F.col("date"))), schema.FACT_NAV)
-    return facts.withColumn(KEY_IN_DOUBT, F.col("nav_id") < 0)
+    return facts.withColumn(KEY_IN_DOUBT, F.col("nav_id") < 0) if mark_keys else facts
 
 
-def fact_transactions(raw: DataFrame) -> DataFrame:
+def fact_transactions(raw: DataFrame, mark_keys: bool = False) -> DataFrame:
     """Each cleaned transaction once, under the id it came with.
 
     One aggregation by id both merges the copies and finds the ids with different rows. Two of those
@@ -74,7 +74,8 @@ def fact_transactions(raw: DataFrame) -> DataFrame:
     )
     disputed = F.col("low") != F.col("high")
     variants = F.when(disputed, F.array("low", "high")).otherwise(F.array("low"))
-    return extremes.select("transaction_id", F.inline(variants), disputed.alias(KEY_IN_DOUBT))
+    marks = [disputed.alias(KEY_IN_DOUBT)] if mark_keys else []
+    return extremes.select("transaction_id", F.inline(variants), *marks)
 
 
 def fact_performance(sheet: DataFrame, as_of: date = VALUATION_DATE) -> DataFrame:
@@ -97,12 +98,15 @@ def source_of(inputs: InputFolder, spec: TableSpec) -> DataFrame:
 
 
 def derive(spec: TableSpec, source: DataFrame, as_of: date = VALUATION_DATE) -> DataFrame:
-    """The rows of any table, from those of its source."""
+    """The rows of any table, from those of its source.
+
+    The two large facts mark the keys that could repeat, which spares their key check a shuffle.
+    """
     builders = {
         schema.DIM_DATE.name: partial(conform, spec=schema.DIM_DATE),
         schema.DIM_FUND.name: dim_fund,
-        schema.FACT_NAV.name: fact_nav,
-        schema.FACT_TRANSACTIONS.name: fact_transactions,
+        schema.FACT_NAV.name: partial(fact_nav, mark_keys=True),
+        schema.FACT_TRANSACTIONS.name: partial(fact_transactions, mark_keys=True),
         schema.FACT_PERFORMANCE.name: partial(fact_performance, as_of=as_of),
         schema.FACT_AUM.name: partial(fact_aum, as_of=as_of),
     }
