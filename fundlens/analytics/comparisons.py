@@ -1,11 +1,13 @@
 """The league tables behind the risk report: cohorts by ticket, and strategies by three measures."""
 
 from collections.abc import Mapping
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlens.analytics.risk import ROLLING_DAYS, rolling_sharpe
 from fundlens.cleaning.funds import fund_attributes
 from fundlens.conventions import CORRECTION, MarketPhase
 from fundlens.functions.finance import relative_change
@@ -48,10 +50,11 @@ def raw_returns(
 
 
 def phase_sharpe(
-    sharpe_ratios: DataFrame, master: DataFrame, phase: MarketPhase = CORRECTION
+    calendar_returns: DataFrame, master: DataFrame, phase: MarketPhase = CORRECTION
 ) -> DataFrame:
     """Per strategy, the mean rolling Sharpe ratio over all fund-days of a market phase."""
-    during = sharpe_ratios.where(F.col("date").between(phase.start, phase.end))
+    in_reach = F.col("date").between(phase.start - timedelta(days=ROLLING_DAYS), phase.end)
+    during = rolling_sharpe(calendar_returns.where(in_reach)).where(F.col("date") >= phase.start)
     return _strategy_means(during.withColumnRenamed("rolling_sharpe", "value"), master)
 
 

@@ -41,8 +41,9 @@ def clean_raw_folder(spark: SparkSession, raw_dir: str, processed_dir: str) -> D
         readers[name] = partial(inputs.read_other_csv, name)
 
     def clean_and_count(name: str) -> tuple[str, str, int, int]:
-        stored = clean_dataset(name, readers[name](), processed)
-        return name, name + CLEANED_SUFFIX, inputs.count_records(name), stored.count()
+        raw = readers[name]()
+        written = clean_dataset(name, raw, processed).count() if raw.columns else 0
+        return name, name + CLEANED_SUFFIX, inputs.count_records(name), written
 
     counts = run_concurrently(spark, {name: partial(clean_and_count, name) for name in readers})
     columns = "dataset string, output_name string, rows_read bigint, rows_written bigint"

@@ -43,13 +43,12 @@ def risk_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     data = FundData(spark, data_dir)
     master, sector_hhi = data.master(), holdings.sector_hhi(data.holdings())
     cohorts = investors.investor_cohorts(data.transactions(*investors.SIP_COLUMNS, "amount"))
-    ratios = risk.rolling_sharpe(data.calendar_returns())
     return comparisons.ranked(
         {
             "cohort_ticket": comparisons.cohort_tickets(cohorts),
             "sector_concentration": comparisons.sector_concentration(sector_hhi, master),
             "raw_return": comparisons.raw_returns(data.prices(), master),
-            "correction_sharpe": comparisons.phase_sharpe(ratios, master),
+            "correction_sharpe": comparisons.phase_sharpe(data.calendar_returns(), master),
         }
     )
 

@@ -117,8 +117,10 @@ def test_every_record_is_counted_and_every_flaw_listed(spark, tmp_path):
     (tmp_path / "raw/aum_by_fund_house.csv").write_text(
         "\n".join(["date,fund_house,aum_crore", *records])
     )
+    (tmp_path / "raw/blank.csv").touch()
+    (tmp_path / "raw/tags.csv").write_text("tag,path\n#1,a\\\n")
     counts = cleaning.clean_raw_folder(spark, tmp_path / "raw", tmp_path)
-    assert tuples(counts, "rows_read", "rows_written") == [(4, 3)]
+    assert tuples(counts, "rows_read", "rows_written") == [(0, 0), (1, 1), (4, 3)]
     cleaned = read_csv(spark, str(tmp_path / "aum_by_fund_house_cleaned.csv"))
     assert tuples(cleaned, "fund_house", "aum_crore") == [("A", "605000"), ("C", None), ("D", None)]
     flaws = spark.read.parquet(str(tmp_path / "aum_by_fund_house_flaws.parquet"))

@@ -122,3 +122,14 @@ def test_a_restated_peak_leaves_no_trace(spark, tmp_path):
     assert feed.deliver(third) == close_to(
         [(1, day(5), 50, 125, -0.6, -0.6), (2, day(3), 150, 400, -0.625, -0.8)]
     )
+
+
+def test_a_late_price_reads_only_its_bucket_of_the_log(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "drawdowns")
+    feed.deliver([(fund, day(1), 100, moment(1)) for fund in (1, 700)])
+    [other_fund] = tmp_path.glob("job/price_log/*/_bucket=5/*.parquet")
+    # The file is corrupted on purpose, so that any read of it fails.
+    other_fund.write_bytes(b"unreadable")
+    assert feed.deliver([(1, day(0), 200, moment(2)), (700, day(2), 90, moment(2))]) == close_to(
+        [(1, day(1), 100, 200, -0.5, -0.5), (700, day(2), 90, 100, -0.1, -0.1)]
+    )
