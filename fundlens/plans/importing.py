@@ -67,7 +67,7 @@ def load_csv_dataset(
     )
     quarantine = OutputFolder(spark, storage.join(warehouse_dir, QUARANTINE_FOLDER))
     with target.writing(accepted, APPEND, "csv") as commit:
-        placed = commit.row_count + quarantine.set_aside(f"{table}_{commit.version}", refused)
+        placed = commit.row_count + quarantine.set_aside(f"{table}-{commit.folder}", refused)
         reconcile(spec, "read", staged.count(), "added or quarantined", placed)
     target.compact_if_due()
     return target.read()

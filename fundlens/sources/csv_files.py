@@ -56,7 +56,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("record"),
     )
-    names, tangled = _survey(lines)
+    names, tangled = _inspect_files(lines)
     # With a separator that never occurs, the CSV reader gives the lines after each file's header.
     plain = spark.read.csv(
         path, "record string", sep=_UNUSED, quote="", lineSep="\n", header=True
@@ -98,7 +98,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.options(**_DIALECT, header=True, timestampFormat=_TIMESTAMP_FORMAT)
 
 
-def _survey(lines: DataFrame) -> tuple[list[str], list[str]]:
+def _inspect_files(lines: DataFrame) -> tuple[list[str], list[str]]:
     """The column names, and the files in which some line ends inside quotes."""
     record = F.col("record")
     files = (

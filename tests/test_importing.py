@@ -25,7 +25,7 @@ def test_every_record_is_added_or_quarantined_and_ids_stay_unique(spark, load, t
     first = tuples(load(text, "fact_nav", " price DAY"))
     kept = [(None, None, 2.0), (None, None, 2.0), (9007199254740993, day(1), -1.5)]
     assert sorted((row[1:] for row in first), key=kept.index) == kept
-    refused = spark.read.parquet(str(tmp_path / "warehouse/quarantine/fact_nav_1.parquet"))
+    refused = spark.read.parquet(str(tmp_path / "warehouse/quarantine/fact_nav-*.parquet"))
     assert dict(tuples(refused, "record", "reason")) == {
         "7.5,x,,1": "unreadable_amfi_code",
         "7,x,,NaN": "missing_nav",
