@@ -118,14 +118,17 @@ def round_copies(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Repeat every row as often as ``plan`` says, numbering the repeats from 1 in ``copy``."""
+    """Repeat every row as often as ``plan`` says, numbering the repeats from 1 in ``copy``.
+
+    The plan grows with the corpus, so it is never broadcast. A hash join spares the texts a sort.
+    """
     key, copies = unused_name(), unused_name()
     identity = F.struct("source", F.col("doc_id").cast("long").alias("doc_id"), "size")
     own_identity = F.struct("source", F.col("doc_id").cast("long"), word_count())
     wanted = plan.where(F.col("copies") > 0).select(identity, "copies").toDF(key, copies)
     return (
         documents.withColumn(key, own_identity)
-        .join(wanted, key)
+        .join(wanted.hint("shuffle_hash"), key)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         .drop(key, copies)
     )
