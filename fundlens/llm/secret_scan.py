@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.content_store import ContentStore, content_digest, texts_by_digest
 from fundlens.llm.key_filter import split_by_keys
-from fundlens.llm.texts import unused_name, whole_text
+from fundlens.llm.texts import send_small_batches, unused_name, whole_text
 from fundlens.operators.joins import join_aggregate
 from fundlens.runtime import materialize, ship_with_tasks
 
@@ -126,6 +126,7 @@ def _findings(
     """Bring the ledger up to date, and give the ``findings`` of each ``digest`` that has any."""
     if not rules:
         raise ValueError("At least one rule is needed.")
+    send_small_batches(versions.sparkSession)
     ledger = ContentStore(versions.sparkSession, ledger_dir, _LEDGER)
     _scan_unseen_pairs(versions, blobs.distinct(), ledger, rules)
 

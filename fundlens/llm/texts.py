@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from fundlens.runtime import ship_with_tasks
+from fundlens.runtime import set_defaults, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -20,6 +20,8 @@ Kernel = Callable[[list[str]], Iterable[tuple]]
 # A kernel sees about this much text at once. A longer text is still passed whole.
 CHUNK_BYTES = 1 << 20
 
+_BATCH_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
+
 
 def whole_text(column: str = "text") -> Column:
     """The text as all operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
@@ -31,12 +33,18 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass texts to Python a few megabytes at a time, as both sides buffer them."""
+    set_defaults(spark, _BATCH_DEFAULTS)
+
+
 def with_text_results(rows: DataFrame, fields: str, make_kernel: Callable[[], Kernel]) -> DataFrame:
     """Add the ``fields`` (DDL) that a kernel computes from ``text``, replacing namesakes.
 
     ``make_kernel`` runs once per task. The kernel maps a list of texts to one tuple per text. Only
     the text travels to Python; all other columns stay in the JVM.
     """
+    send_small_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
 
