@@ -4,6 +4,7 @@ import pytest
 
 from fundlens.llm import queries, statements
 from fundlens.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, redact_secrets, scan_secrets
+from fundlens.llm.tables import STATE_SETTING
 from tests.llm.support import DOCUMENTS, assert_matches, documents, with_clutter
 from tests.support import frame, tuples
 
@@ -80,8 +81,11 @@ def test_redaction_merges_overlaps_and_leaves_clean_rows_alone(spark, tmp_path):
     assert tuples(redacted) == [(1, blanked, "en", "s", len(blanked)), *rows[1:]]
 
 
-def test_the_query_matches_sql(spark, data_dir):
-    result = queries.document_secrets(spark, data_dir)
+def test_the_query_matches_sql_and_keeps_its_ledger(spark, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(STATE_SETTING, str(tmp_path))
+    result = queries.document_secrets(session, data_dir)
+    assert any((tmp_path / "secret-ledger").glob("*.parquet"))
     assert_matches(result, statements.SECRET_COUNTS_SQL, data_dir)
     assert result.where("base_sha256 != sha2(spans, 256)").isEmpty()
     assert result.where(r"spans RLIKE '^assign(:\\d+:\\d+),hex\\1$'").count() > 5
