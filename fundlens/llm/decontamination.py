@@ -4,6 +4,9 @@ An item of n words may differ from a passage by k = floor(error_rate * n) insert
 replaced words. If it is cut into k + 1 pieces, one piece must then occur unchanged. Documents are
 searched for exact pieces where they are read, and only the surroundings of a hit are verified by
 edit distance. No match within the budget is missed, and no text is shuffled.
+
+A question that is quoted without its answer is too far from the whole item, yet it leaks. Hits that
+fail verification are therefore extended to both sides, and a long verbatim run counts as well.
 """
 
 import math
@@ -26,21 +29,31 @@ ship_with_tasks(__name__)
 
 ERROR_RATE = 0.25
 MIN_WORDS = 5
+QUOTE_WORDS = 13
 # The amount of benchmark text that is indexed and sent to the tasks at once.
 INDEX_CHARS = 1 << 24
 
 _SIEVE_BITS = 22
-_MATCHES = "array<struct<item_id: bigint, distance: int, start: bigint, end: bigint>>"
+_MATCH = "struct<item_id: bigint, distance: int, start: bigint, end: bigint, partial: boolean>"
 
 
 class PieceIndex:
     """The pieces of a bounded set of items, sorted by their hashes."""
 
-    def __init__(self, ids: Sequence[int], texts: Sequence[str], error_rate: float, min_words: int):
-        self.ids, self.words = ids, split_words(texts)
+    def __init__(
+        self,
+        ids: Sequence[int],
+        texts: Sequence[str],
+        error_rate: float,
+        min_words: int,
+        quote_words: int,
+    ):
+        self.ids, self.words, self.quote_words = ids, split_words(texts), quote_words
         sizes = np.diff(self.words.bounds)
         self.budgets = np.floor(sizes * error_rate + 1e-9).astype(np.int64)
-        counts = np.where(sizes >= max(1, min_words), self.budgets + 1, 0)
+        # Under a tight budget, further cuts make sure that every quotation holds a whole piece.
+        counts = np.maximum(self.budgets + 1, -(-sizes // ((quote_words + 1) // 2)))
+        counts[sizes < max(1, min_words)] = 0
         items = np.repeat(np.arange(len(ids)), counts)
         numbers = np.arange(len(items)) - np.repeat(np.cumsum(counts) - counts, counts)
         offsets = numbers * sizes[items] // counts[items]
@@ -55,14 +68,18 @@ class PieceIndex:
         self.hashes, self.items, self.offsets = hashes[order], items[order], offsets[order]
 
     def search(self, texts: Sequence[str]) -> Iterator[tuple[list[tuple]]]:
-        """Per text, the closest passage of each item it holds: id, distance, start and end."""
+        """Per text, the best passage of each item it holds: id, distance, start, end, partial."""
         words = split_words(texts)
         hits = self._hits(words)
         for number, text in enumerate(texts):
             own = words.hashes[words.bounds[number] : words.bounds[number + 1]]
             found = list(self._verify(own, hits[number])) if number in hits else []
             spans = word_spans(text) if found else None
-            yield ([(item, edits, spans[a, 0], spans[b - 1, 1]) for item, edits, a, b in found],)
+            located = [
+                (item, distance, spans[start, 0], spans[end - 1, 1], partial)
+                for item, distance, start, end, partial in found
+            ]
+            yield (located,)
 
     def _hits(self, words: Words) -> dict[int, list[tuple[int, slice]]]:
         """By text number: the positions where pieces occur, and which pieces those are."""
@@ -85,13 +102,17 @@ class PieceIndex:
             for item, offset in zip(self.items[pieces].tolist(), self.offsets[pieces].tolist()):
                 implied_starts[item].add(int(place) - offset)
         for item, starts in sorted(implied_starts.items()):
-            pattern = self.words.hashes[slice(*self.words.bounds[item : item + 2])].tolist()
+            pattern = self.words.hashes[slice(*self.words.bounds[item : item + 2])]
             budget, passages = int(self.budgets[item]), []
             for low, high in _merged_windows(sorted(starts), len(pattern), budget):
-                distance, start, end = closest_passage(pattern, words[low:high].tolist())
+                distance, start, end = closest_passage(pattern.tolist(), words[low:high].tolist())
                 passages.append((distance, low + start, low + end))
             if min(passages)[0] <= budget:
-                yield self.ids[item], *min(passages)
+                yield self.ids[item], *min(passages), False
+                continue
+            missing, start, end = min(_longest_quote(pattern, words, start) for start in starts)
+            if end - start >= self.quote_words:
+                yield self.ids[item], missing, start, end, True
 
 
 def find_contamination(
@@ -99,6 +120,7 @@ def find_contamination(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
+    quote_words: int = QUOTE_WORDS,
     index_chars: int = INDEX_CHARS,
     key: str = "doc_id",
 ) -> DataFrame:
@@ -106,7 +128,9 @@ def find_contamination(
 
     ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits, so case,
     punctuation and spacing do not matter. ``distance`` counts the edited words of the closest
-    passage, and ``start`` and ``end`` give its place in code points.
+    passage, and ``start`` and ``end`` give its place in code points. Where no passage is close
+    enough but ``quote_words`` or more words of the item stand in a row, the match is ``partial``:
+    it spans the first longest such run, and ``distance`` counts the words left out.
 
     Null texts are empty. Items of fewer than ``min_words`` words would match everywhere and are not
     searched for. Repeated items count once. A benchmark of more than ``index_chars`` characters is
@@ -114,14 +138,16 @@ def find_contamination(
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError("error_rate must be between 0 and 0.5.")
+    if quote_words < 1:
+        raise ValueError("quote_words must be at least 1.")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     parts = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / index_chars)
     part_of_item, matches = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)), unused_name()
 
     def search(part: int) -> DataFrame:
         own = items.where(part_of_item == part).toArrow().to_pydict()
-        index = PieceIndex(own["item_id"], own["text"], error_rate, min_words)
-        searched = with_text_results(documents, f"{matches} {_MATCHES}", lambda: index.search)
+        index = PieceIndex(own["item_id"], own["text"], error_rate, min_words, quote_words)
+        searched = with_text_results(documents, f"{matches} array<{_MATCH}>", lambda: index.search)
         return materialize(searched.select(key, F.inline(matches)))
 
     return reduce(DataFrame.union, map(search, range(parts)))
@@ -132,14 +158,25 @@ def drop_contaminated(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
+    quote_words: int = QUOTE_WORDS,
 ) -> DataFrame:
-    """The rows, unchanged, whose text holds no benchmark item. Ids play no part."""
+    """The rows, unchanged, whose text neither holds nor quotes an item. Ids play no part."""
     digest = unused_name()
     keyed = documents.withColumn(digest, content_digest())
-    matches = find_contamination(keyed, benchmark, error_rate, min_words, key=digest)
+    matches = find_contamination(keyed, benchmark, error_rate, min_words, quote_words, key=digest)
     return without_keys(keyed, matches, digest).drop(digest)
 
 
+def _longest_quote(pattern: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
+    """With the item laid at ``start``, its longest equal run: words left out, start and end."""
+    low, high = max(0, start), min(len(words), start + len(pattern))
+    differing = np.flatnonzero(words[low:high] != pattern[low - start : high - start])
+    breaks = np.concatenate([[low - 1], low + differing, [high]])
+    widest = np.diff(breaks).argmax()
+    first, end = int(breaks[widest]) + 1, int(breaks[widest + 1])
+    return len(pattern) - (end - first), first, end
+
+
 def _merged_windows(starts: list[int], length: int, budget: int) -> Iterator[tuple[int, int]]:
     """The ranges of words in which an item can lie if it starts near one of these sorted places."""
     low, high = starts[0] - budget, starts[0] + length + budget

@@ -97,12 +97,12 @@ def pseudonymised_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, and how close its closest passage is."""
+    """Whether each document holds or quotes benchmark items, and its closest passage."""
     documents = read_table(spark, sf_dir, "documents")
     matches = find_contamination(documents, read_table(spark, sf_dir, "benchmark"))
     by_document = matches.groupBy("doc_id").agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"),
-        F.min(F.struct("distance", "item_id", "start", "end")).alias("closest"),
+        F.min(F.struct("distance", "item_id", "start", "end", "partial")).alias("closest"),
     )
     return join_aggregate(documents.select("doc_id"), by_document, "doc_id", "left").select(
         "doc_id",

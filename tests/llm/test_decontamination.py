@@ -1,6 +1,7 @@
 """Edit matching against the plain distance table."""
 
 import random
+from difflib import SequenceMatcher
 
 import pytest
 from hypothesis import given
@@ -58,6 +59,32 @@ def test_a_disguised_item_is_located_at_the_end_of_a_long_text(spark):
     assert found[:3] == (0, 1, 2) and text[found[3] : found[4]] == disguised
 
 
+@pytest.mark.parametrize("error_rate", [0.0, 0.25])
+def test_quotations_equal_the_longest_common_runs(spark, error_rate):
+    rng = random.Random(2)
+    items = [rng.choices("abc", k=rng.randint(8, 30)) for _ in range(12)]
+    texts = [rng.choices("abc", k=rng.randint(0, 50)) for _ in range(80)]
+    expected = [
+        (doc_id, item_id, len(item) - run.size, 2 * run.a, 2 * (run.a + run.size) - 1)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if min(last_row(item, text)) > len(item) * error_rate
+        and (run := SequenceMatcher(None, text, item, False).find_longest_match()).size >= 6
+    ]
+    benchmark = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    corpus = documents(spark, map(" ".join, texts))
+    found = find_contamination(corpus, benchmark, error_rate, quote_words=6)
+    assert len(expected) > 100 and tuples(found.where("partial").drop("partial")) == expected
+
+
+def test_half_an_item_leaks_but_a_common_phrase_does_not(spark):
+    rng = random.Random(3)
+    item = prose(rng, 50).split()
+    texts = [f"{prose(rng, 40)} {' '.join(item[9:end])} {prose(rng, 40)}" for end in (34, 22, 21)]
+    benchmark = frame(spark, BENCHMARK, [(1, " ".join(item))])
+    assert tuples(drop_contaminated(documents(spark, texts), benchmark), "doc_id") == [(2,)]
+
+
 def test_the_filter_judges_each_row_by_its_text(spark):
     rows = [(None, "fine"), (1, None), (2, "fine"), (2, "fine"), (2, QUESTION), (None, QUESTION)]
     corpus = with_clutter(frame(spark, DOCUMENTS, rows), "item_id", "distance")
