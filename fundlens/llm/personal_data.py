@@ -1,12 +1,14 @@
 """Replacing personal data by surrogates, so that a text still reads naturally but names nobody.
 
 A surrogate has the type, format and script of its original, and a given name keeps its gender. It
-follows from the original and a secret key, so an entity gets the same surrogate in every document
-without any shuffle or lookup table.
+is the original's image under a keyed permutation without fixed points. Across the whole corpus,
+equal entities so get equal surrogates and different ones different surrogates, without any shuffle
+or lookup table.
 
 Within a document, each surrogate is checked against the originals, the other surrogates and the
-capitalised words, and drawn again if it collides. Different entities therefore stay different, and
-all mentions of one entity stay the same however they are spaced or capitalised.
+capitalised words. If it collides, it is drawn again for that document alone. Different entities
+therefore stay different, and all mentions of one entity stay the same however they are spaced or
+capitalised.
 """
 
 import re

@@ -30,7 +30,7 @@ _FEISTEL_ROUNDS = 8
 
 @dataclass(frozen=True)
 class Cipher:
-    """A family of permutations, one for each secret ``key``."""
+    """A family of permutations, one for each secret ``key``, that leave no value in its place."""
 
     key: bytes
 
@@ -39,17 +39,9 @@ class Cipher:
         return Cipher(hmac.digest(self.key, repr(purpose).encode(), "sha256"))
 
     def number(self, value: int, limit: int) -> int:
-        """Permute ``range(limit)``: a Feistel network, reapplied until it lands inside."""
-        base = math.isqrt(limit - 1) + 1
-        width = base.bit_length() // 8 + 8
-        while True:
-            high, low = divmod(value, base)
-            for step in range(_FEISTEL_ROUNDS):
-                noise = shake_256(self.key + bytes([step]) + low.to_bytes(width, "big"))
-                high, low = low, (high + int.from_bytes(noise.digest(width), "big")) % base
-            value = high * base + low
-            if value < limit:
-                return value
+        """The successor of ``value`` on a keyed cycle through all of ``range(limit)``."""
+        place = self._shuffle(value, limit)
+        return self._shuffle((place + 1) % limit, limit, undo=True)
 
     def string(self, characters: str) -> str:
         """Permute the lower-case strings of this shape: digit for digit, vowel for vowel."""
@@ -86,6 +78,27 @@ class Cipher:
             cipher = cipher.derive(part)
         return ".".join(parts)
 
+    def _shuffle(self, value: int, limit: int, undo: bool = False) -> int:
+        """Permute ``range(limit)``: a Feistel network, reapplied until it lands inside."""
+        base = math.isqrt(limit - 1) + 1
+        width = base.bit_length() // 8 + 8
+
+        def noise(step: int, half: int) -> int:
+            message = self.key + bytes([step]) + half.to_bytes(width, "big")
+            return int.from_bytes(shake_256(message).digest(width), "big")
+
+        while True:
+            high, low = divmod(value, base)
+            if undo:
+                for step in reversed(range(_FEISTEL_ROUNDS)):
+                    high, low = (low - noise(step, high)) % base, high
+            else:
+                for step in range(_FEISTEL_ROUNDS):
+                    high, low = low, (high + noise(step, low)) % base
+            value = high * base + low
+            if value < limit:
+                return value
+
 
 def luhn_residue(digits: str) -> int:
     """Zero for a valid payment card number."""

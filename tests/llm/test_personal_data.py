@@ -36,6 +36,15 @@ def test_the_cipher_is_a_permutation(limit):
     assert sorted(Cipher(KEY).number(value, limit) for value in range(limit)) == list(range(limit))
 
 
+@pytest.mark.parametrize("key", [bytes([number]) for number in range(8)])
+def test_entities_of_different_documents_stay_different(key):
+    names = [f"Ms {name}" for name in GIVEN_NAMES["latin", "female"].split()]
+    addresses = [f"{a}@{b}.example" for a in "aeiou" for b in "aeiou"]
+    rewritten = {text: Pseudonymiser(key).rewrite(text)[0] for text in names + addresses}
+    assert all(text != new for text, new in rewritten.items())
+    assert len(set(rewritten.values())) == len(rewritten)
+
+
 @pytest.mark.parametrize(
     ("kind", "original"),
     [
