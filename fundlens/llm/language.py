@@ -31,6 +31,7 @@ _EXCERPT_CHARS = 512
 _TRAINING_BYTES, _TRAINING_WINDOWS = 48, 96
 _PEAK_RATE = 0.03
 
+_LETTER = r"\p{L}"
 # The bytes that say something about a language: ASCII letters and all parts of other characters.
 _IS_LETTER = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
 
@@ -93,7 +94,7 @@ def fit_language_model(
     slack = F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1))
     excerpt = F.substring(text, (F.pmod(F.xxhash64(text), slack) + 1).cast("int"), _EXCERPT_CHARS)
     excerpts = labelled.select(F.col("lang").cast("string"), excerpt.alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+        F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
     )
     examples = sorted(balanced_sample(excerpts, "lang", "text", max_examples).collect())
     by_language = {
@@ -133,8 +134,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` (default: any learned one).
 
-    Undetermined texts go, and so do those whose best language has less than ``min_score``.
+    Undetermined texts go, and so do those whose best language has less than ``min_score``. If no
+    language was learned and none is asked for, only the texts without a letter go.
     """
+    if languages is None and not model.languages:
+        return documents.where(whole_text().rlike(_LETTER))
     wanted, accepted = set(model.languages if languages is None else languages), unused_name()
 
     def accept(texts: list[str]) -> Iterator[tuple[bool]]:

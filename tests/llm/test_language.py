@@ -88,6 +88,13 @@ def test_without_examples_everything_is_undetermined(spark):
     assert identify_language(documents(spark, []), model).collect() == []
 
 
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    rows = documents(spark, [None, "123", "kalomi tane"])
+    model = fit_language_model(rows)
+    assert tuples(keep_languages(rows, model)) == tuples(rows)[2:]
+    assert keep_languages(rows, model, ["aa"]).collect() == []
+
+
 def test_held_out_accuracy(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(data_dir, "documents")}
     found = tuples(queries.document_languages(spark, data_dir))
