@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.key_filter import split_by_keys, without_keys
-from fundlens.llm.texts import whole_text
+from fundlens.llm.texts import unused_name, whole_text
 from fundlens.operators.ranking import with_running_count
 from fundlens.runtime import materialize
 
@@ -54,7 +54,8 @@ def chat_windows(
     - ``repeated_turns``, the number of leading turns that an earlier window has already shown;
     - ``n_tokens``. Turns are never cut or dropped, so one that does not fit beside the system turn
       gets a window of its own, marked ``over_budget``;
-    - the formatted ``text``, and ``loss_spans``, the code points of its new assistant texts.
+    - the formatted ``text``, and ``loss_spans``, the code points of its new assistant texts;
+    - ``divided``, whether the conversation has more than one segment.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. Repeated rows are separate
     turns. Null roles and texts are empty, and null ids form one conversation. The system turn is a
@@ -69,8 +70,21 @@ def chat_windows(
         (count.cast("long") + budget.marker_tokens).alias("tokens"),
     )
     # As a struct, a null id is a key like any other.
-    entries = turns.select(F.struct("conv_id").alias("conversation"), entry.alias("entry"))
-    return _render(_cut(_segments(entries, budget), budget), budget)
+    key = unused_name()
+    keyed = turns.withColumn(key, F.struct("conv_id"))
+    lengths = keyed.groupBy(key).count()
+    long = materialize(lengths.where(F.col("count") > budget.segment_turns).drop("count"))
+
+    def windows_of(rows: DataFrame, divided: bool) -> DataFrame:
+        entries = rows.select(F.col(key).alias("conversation"), entry.alias("entry"))
+        segments = _divided(entries, budget) if divided else _undivided(entries)
+        return _render(_cut(segments, budget), budget).withColumn("divided", F.lit(divided))
+
+    windows = windows_of(without_keys(keyed, long, key), divided=False)
+    if long.isEmpty():
+        return windows
+    of_long = split_by_keys(keyed, long, key)[0].join(long, key, "left_semi")
+    return windows.union(windows_of(of_long, divided=True))
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -99,8 +113,14 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and text, with a line break after either, and
     ``loss_sha256`` the text under the loss mask. SHA-256 cannot be computed in parts, so unlike the
-    formatting this needs each conversation's text in one task.
+    formatting this needs each conversation's text in one task. The windows of an undivided
+    conversation are there already, and are digested without another shuffle.
     """
+    divided = F.col("divided")
+    return _digest(windows.where(~divided)).union(_digest(windows.where(divided)))
+
+
+def _digest(windows: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     content = F.struct("first_turn", F.array_join(lines, "").alias("said"), "loss_text")
     said, loss = (F.array_join(f"contents.{name}", "") for name in ("said", "loss_text"))
@@ -123,39 +143,35 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     )
 
 
-def _segments(entries: DataFrame, budget: Budget) -> DataFrame:
-    """Bounded, ordered lists of ``turns``.
-
-    The first ``borrowed`` of them belong to earlier segments; the next is at position ``offset``.
-    A conversation that fits one segment needs a single shuffle. Longer ones are numbered first.
-    """
-    lengths = entries.groupBy("conversation").count()
-    long = materialize(lengths.where(F.col("count") > budget.segment_turns).drop("count"))
-    short = without_keys(entries, long, "conversation").select(
-        "conversation", "entry", F.lit(0).cast("long").alias("segment"), F.lit(False).alias("lent")
-    )
-    of_long = split_by_keys(entries, long, "conversation")[0].join(long, "conversation")
-    seated = short if long.isEmpty() else short.union(_divide(of_long, budget))
+def _undivided(entries: DataFrame) -> DataFrame:
+    """Each conversation as a single segment, partitioned by ``conv_id``."""
     return (
-        seated.groupBy("conversation", "segment")
-        .agg(
-            F.sort_array(F.collect_list("entry")).alias("turns"),
-            F.count_if("lent").cast("int").alias("borrowed"),
-        )
-        .withColumn("offset", F.col("segment") * budget.segment_turns)
+        entries.groupBy(F.col("conversation.conv_id").alias("conv_id"))
+        .agg(F.sort_array(F.collect_list("entry")).alias("turns"))
+        .withColumns({"borrowed": F.lit(0), "offset": F.lit(0).cast("long")})
     )
 
 
-def _divide(entries: DataFrame, budget: Budget) -> DataFrame:
-    """Put each turn in its segment, and lend it to the later ones that may repeat it."""
+def _divided(entries: DataFrame, budget: Budget) -> DataFrame:
+    """Long conversations as segments: bounded, ordered lists of ``turns``.
+
+    A turn is put in its own segment and lent to the later ones that may repeat it. The first
+    ``borrowed`` turns of a list are such loans; the next is at position ``offset``.
+    """
     marked = materialize(entries.withColumn("mark", F.monotonically_increasing_id()))
     numbered = with_running_count(marked, ["conversation"], ["entry", "mark"])
     position, last = F.col("preceding"), F.col("total") - 1
     is_system = (position == 0) & (F.col("entry.role") == "system")
     reach = F.when(is_system, last).otherwise(F.least(position + budget.history_turns, last))
     own, furthest = (F.floor(place / budget.segment_turns) for place in (position, reach))
-    return numbered.withColumn("segment", F.explode(F.sequence(own, furthest))).select(
-        "conversation", "entry", "segment", (F.col("segment") > own).alias("lent")
+    return (
+        numbered.withColumn("segment", F.explode(F.sequence(own, furthest)))
+        .groupBy(F.col("conversation.conv_id").alias("conv_id"), "segment")
+        .agg(
+            F.sort_array(F.collect_list("entry")).alias("turns"),
+            F.count_if(F.col("segment") > own).cast("int").alias("borrowed"),
+        )
+        .withColumn("offset", F.col("segment") * budget.segment_turns)
     )
 
 
@@ -199,7 +215,9 @@ def _cut(segments: DataFrame, budget: Budget) -> DataFrame:
         segments.withColumn("sums", _prefix_sums(turns["tokens"]))
         .withColumn("pinned", has_system.cast("int"))
         .withColumn("cuts", F.aggregate(F.sequence(borrowed, F.size(turns) - 1), opening, extend))
-        .select("conversation.conv_id", F.inline(F.transform(cuts, window)))
+        # Unlike inline, explode lets Spark prune a branch that a filter on ``divided`` empties.
+        .select("conv_id", F.explode(F.transform(cuts, window)).alias("window"))
+        .select("conv_id", "window.*")
     )
 
 

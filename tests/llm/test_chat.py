@@ -82,5 +82,32 @@ def test_nulls_ties_repeats_and_a_huge_turn(spark):
     assert found[:5] == (None, 5, digests[0], 2 * len(huge), digests[1])
 
 
+def test_digests_do_not_depend_on_how_conversations_are_divided(spark):
+    rng = random.Random(1)
+    sizes = {None: 9, 1: 3, 2: 4, 3: 40}
+    rows = [
+        (number, turn, rng.choice(["user", "assistant"]), rng.choice(HOSTILE))
+        for number, size in sizes.items()
+        for turn in range(size)
+    ]
+    whole, cut = (
+        chat_windows(frame(spark, TURNS, rows), Budget(segment_turns=turns)) for turns in (40, 3)
+    )
+    assert dict(tuples(cut, "conv_id", "divided")) == {None: True, 1: False, 2: True, 3: True}
+    one, other = (tuples(digest_conversations(w).drop("formatted_chars")) for w in (whole, cut))
+    assert one == other and {row[0]: row[1] for row in one} == sizes
+
+
+def test_digesting_short_conversations_adds_no_shuffle(spark):
+    rows = [(1, 0, "user", "q"), *[(2, turn, "assistant", "a") for turn in range(5)]]
+    cluttered = with_clutter(frame(spark, TURNS, rows), "count", "conversation", "divided")
+    windows = chat_windows(cluttered, Budget(segment_turns=2))
+    formatting, digesting = map(physical_plan, (windows, digest_conversations(windows)))
+    short_branch = physical_plan(digest_conversations(windows.where("not divided")))
+    assert digesting.count("Exchange") == formatting.count("Exchange") + 1
+    assert "hashpartitioning(conv_id" in digesting
+    assert "hashpartitioning(conv_id" not in short_branch
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert digest_conversations(chat_windows(frame(spark, TURNS, []))).collect() == []
