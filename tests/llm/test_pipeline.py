@@ -3,6 +3,7 @@
 import random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from fundlens.runtime import materialize
@@ -40,6 +41,26 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert outputs[4].count(kept[0]) == 3 and len(outputs[4]) == 21
 
 
+@pytest.mark.parametrize(
+    ("name", "survivors"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("near_dedup", [None, 1, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("secret_scan", [None, 1, 2, 3, 3, 4]),
+        ("source_mix", [None, 3, 3, 4]),
+    ],
+)
+def test_each_stage_on_odd_rows_of_its_own(spark, tmp_path, name, survivors):
+    rng = random.Random(1)
+    texts = {None: prose(rng, 30), 1: None, 2: "", 3: prose(rng, 30), 4: prose(rng, 100_000)}
+    rows = [(doc_id, texts[doc_id], None, None, None) for doc_id in (*texts, 3)]
+    docs = write_tables(spark, tmp_path, rows, [None, "an item that no text holds"])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert kept.dtypes[: len(docs.columns)] == docs.dtypes
+    assert tuples(kept, "doc_id", "text", "size") == [(n, texts[n], "mine") for n in survivors]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
