@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
 ``<tables>`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage takes all that the
-one before it kept, and all but the last return the columns of ``documents``.
+one before it kept, and all but the last return the columns of ``documents``. Every stage reads texts
+whole, passes extra columns through, and turns an empty table into an empty table.
 """
 
 import argparse
@@ -21,27 +22,45 @@ from fundlens.runtime import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    Each row is judged by its text alone, so repeated rows and null labels or ids stay. Texts that
+    are null or have no letter go. Without any label, nothing else does.
+    """
     return keep_languages(docs, fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of exact and near copies."""
+    """Keep the document with the lowest id of each class of exact and near copies.
+
+    Null and blank texts are copies of each other. One of several rows with the same id stays, and
+    so do all rows without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, verbatim or lightly edited."""
+    """Drop the documents that hold a benchmark item, even lightly edited, or a long part of one.
+
+    Each row is judged by its text alone. Null and empty texts stay, and so do clean repeated rows.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder; the documents themselves stay."""
+    """Replace every credential by a placeholder, and correct ``n_chars`` where a text changes.
+
+    Every row stays, repeated ones too, and a null text stays null.
+    """
     return redact_secrets(docs, state_folder(spark, "secret-ledger"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; adds ``copy``."""
+    """Repeat or leave out documents so that the sources meet their weights.
+
+    ``copy`` numbers the repeats and replaces a namesake. Null is a source like any other, texts
+    without a word go, and repeated rows share one decision.
+    """
     return apply_mix(docs, plan_source_mix(docs))
 
 
