@@ -18,9 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.content_store import content_digest
 from fundlens.llm.edit_distance import closest_passage
-from fundlens.llm.key_filter import without_keys
 from fundlens.llm.texts import unused_name, whole_text, with_text_results
 from fundlens.llm.words import Words, run_hashes, split_words, word_spans
 from fundlens.runtime import materialize, ship_with_tasks
@@ -122,9 +120,8 @@ def find_contamination(
     min_words: int = MIN_WORDS,
     quote_words: int = QUOTE_WORDS,
     index_chars: int = INDEX_CHARS,
-    key: str = "doc_id",
 ) -> DataFrame:
-    """One row per document row and item in it: ``key``, ``item_id``, ``distance`` and the span.
+    """One row per document row and item in it: ``doc_id``, ``item_id``, ``distance`` and a span.
 
     ``benchmark`` has an ``item_id`` and a ``text``. Words are runs of letters and digits, so case,
     punctuation and spacing do not matter. ``distance`` counts the edited words of the closest
@@ -136,21 +133,14 @@ def find_contamination(
     searched for. Repeated items count once. A benchmark of more than ``index_chars`` characters is
     searched in parts of about that size, one pass over the documents each.
     """
-    if not 0 <= error_rate <= 0.5:
-        raise ValueError("error_rate must be between 0 and 0.5.")
-    if quote_words < 1:
-        raise ValueError("quote_words must be at least 1.")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    parts = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / index_chars)
-    part_of_item, matches = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)), unused_name()
+    matches = unused_name()
 
-    def search(part: int) -> DataFrame:
-        own = items.where(part_of_item == part).toArrow().to_pydict()
-        index = PieceIndex(own["item_id"], own["text"], error_rate, min_words, quote_words)
+    def search(index: PieceIndex) -> DataFrame:
         searched = with_text_results(documents, f"{matches} array<{_MATCH}>", lambda: index.search)
-        return materialize(searched.select(key, F.inline(matches)))
+        return materialize(searched.select("doc_id", F.inline(matches)))
 
-    return reduce(DataFrame.union, map(search, range(parts)))
+    indexes = _indexes(benchmark, error_rate, min_words, quote_words, index_chars)
+    return reduce(DataFrame.union, map(search, indexes))
 
 
 def drop_contaminated(
@@ -159,12 +149,40 @@ def drop_contaminated(
     error_rate: float = ERROR_RATE,
     min_words: int = MIN_WORDS,
     quote_words: int = QUOTE_WORDS,
+    index_chars: int = INDEX_CHARS,
 ) -> DataFrame:
-    """The rows, unchanged, whose text neither holds nor quotes an item. Ids play no part."""
-    digest = unused_name()
-    keyed = documents.withColumn(digest, content_digest())
-    matches = find_contamination(keyed, benchmark, error_rate, min_words, quote_words, key=digest)
-    return without_keys(keyed, matches, digest).drop(digest)
+    """The rows, unchanged, in whose text :func:`find_contamination` would find nothing.
+
+    Each row is judged where it is read, so ids play no part and no document is shuffled.
+    """
+    leaks = unused_name()
+
+    def without_leaks(rows: DataFrame, index: PieceIndex) -> DataFrame:
+        searched = with_text_results(rows, f"{leaks} array<{_MATCH}>", lambda: index.search)
+        return searched.where(F.size(leaks) == 0).drop(leaks)
+
+    indexes = _indexes(benchmark, error_rate, min_words, quote_words, index_chars)
+    kept = without_leaks(documents, next(indexes))
+    for index in indexes:
+        # Storing the survivors means that no task holds more than one index.
+        kept = without_leaks(materialize(kept), index)
+    return kept
+
+
+def _indexes(
+    benchmark: DataFrame, error_rate: float, min_words: int, quote_words: int, index_chars: int
+) -> Iterator[PieceIndex]:
+    """One index after another, at least one, each over about ``index_chars`` characters."""
+    if not 0 <= error_rate <= 0.5:
+        raise ValueError("error_rate must be between 0 and 0.5.")
+    if quote_words < 1:
+        raise ValueError("quote_words must be at least 1.")
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+    parts = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / index_chars)
+    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    for part in range(parts):
+        own = items.where(part_of_item == part).toArrow().to_pydict()
+        yield PieceIndex(own["item_id"], own["text"], error_rate, min_words, quote_words)
 
 
 def _longest_quote(pattern: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:

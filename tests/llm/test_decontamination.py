@@ -48,6 +48,9 @@ def test_no_match_within_the_budget_is_missed(spark, index_chars):
     corpus = documents(spark, map(" ".join, texts))
     found = find_contamination(corpus, benchmark, index_chars=index_chars)
     assert len(expected) > 100 and tuples(found, "doc_id", "item_id", "distance") == expected
+    kept = drop_contaminated(corpus, benchmark, index_chars=index_chars)
+    clean = set(range(len(texts))) - {doc_id for doc_id, _, _ in expected}
+    assert clean and tuples(kept, "doc_id") == list(zip(sorted(clean)))
 
 
 def test_a_disguised_item_is_located_at_the_end_of_a_long_text(spark):
