@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
 ``<tables>`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage takes all that the
-one before it kept, and all but the last return the columns of ``documents``. Every stage reads texts
-whole, passes extra columns through, and turns an empty table into an empty table.
+one before it kept, and all but the last return the columns of ``documents``. Every stage reads
+texts whole, passes extra columns through, and turns an empty table into an empty table.
 """
 
 import argparse
