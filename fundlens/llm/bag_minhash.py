@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fundlens.llm.words import GOLDEN, scramble
+from fundlens.llm.words import GOLDEN, counting, scramble
 from fundlens.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -33,7 +33,8 @@ class Bag(NamedTuple):
 
     def units(self) -> np.ndarray:
         """One value per unit of weight, so that two bags overlap as these sets do."""
-        return np.repeat(self.elements, self.weights) + _counting(self.weights) * GOLDEN
+        numbers = counting(self.weights).view(np.uint64)
+        return np.repeat(self.elements, self.weights) + numbers * GOLDEN
 
 
 def signatures(bags: Sequence[Bag], size: int) -> np.ndarray:
@@ -71,13 +72,7 @@ def _processes(bags: Sequence[Bag]) -> tuple[np.ndarray, ...]:
     elements, weights = (np.concatenate(part) for part in zip(*bags))
     owners = np.repeat(np.arange(len(bags)), [len(bag.elements) for bag in bags])
     depths = np.frexp(weights - 1)[1] + 1
-    level = _counting(depths)
-    lower = (np.int64(1) << level.astype(np.int64)) >> 1
-    seeds = scramble(np.repeat(scramble(elements), depths) + level)
+    level = counting(depths)
+    lower = (np.int64(1) << level) >> 1
+    seeds = scramble(np.repeat(scramble(elements), depths) + level.view(np.uint64))
     return np.repeat(owners, depths), seeds, lower.clip(1), np.repeat(weights, depths) - lower
-
-
-def _counting(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, ..., n - 1 for each n in turn."""
-    starts = np.cumsum(lengths) - lengths
-    return (np.arange(lengths.sum()) - np.repeat(starts, lengths)).astype(np.uint64)

@@ -5,6 +5,9 @@ replaced words. If it is cut into k + 1 pieces, one piece must then occur unchan
 searched for exact pieces where they are read, and only the surroundings of a hit are verified by
 edit distance. No match within the budget is missed, and no text is shuffled.
 
+A stock phrase may be a piece of thousands of items. As an edit breaks at most two pairs of
+neighbouring words, the items of which a document has too few pairs are ruled out all at once.
+
 A question that is quoted without its answer is too far from the whole item, yet it leaks. Hits that
 fail verification are therefore extended to both sides, and a long verbatim run counts as well.
 """
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.edit_distance import closest_passage
 from fundlens.llm.texts import unused_name, whole_text, with_text_results
-from fundlens.llm.words import Words, run_hashes, split_words, word_spans
+from fundlens.llm.words import Words, counting, run_hashes, split_words, word_spans
 from fundlens.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,6 +37,9 @@ INDEX_CHARS = 1 << 24
 _SIEVE_BITS = 22
 _MATCH = "struct<item_id: bigint, distance: int, start: bigint, end: bigint, partial: boolean>"
 
+# For each range of equal pieces in the index, the positions where a text has that piece.
+Hits = dict[tuple[int, int], list[int]]
+
 
 class PieceIndex:
     """The pieces of a bounded set of items, sorted by their hashes."""
@@ -49,11 +55,13 @@ class PieceIndex:
         self.ids, self.words, self.quote_words = ids, split_words(texts), quote_words
         sizes = np.diff(self.words.bounds)
         self.budgets = np.floor(sizes * error_rate + 1e-9).astype(np.int64)
+        self.pairs = run_hashes(self.words.hashes, 2)
+        self.pairs_needed = np.minimum(sizes - 2 * self.budgets, quote_words) - 1
         # Under a tight budget, further cuts make sure that every quotation holds a whole piece.
         counts = np.maximum(self.budgets + 1, -(-sizes // ((quote_words + 1) // 2)))
         counts[sizes < max(1, min_words)] = 0
         items = np.repeat(np.arange(len(ids)), counts)
-        numbers = np.arange(len(items)) - np.repeat(np.cumsum(counts) - counts, counts)
+        numbers = counting(counts)
         offsets = numbers * sizes[items] // counts[items]
         lengths = (numbers + 1) * sizes[items] // counts[items] - offsets
 
@@ -79,27 +87,45 @@ class PieceIndex:
             ]
             yield (located,)
 
-    def _hits(self, words: Words) -> dict[int, list[tuple[int, slice]]]:
-        """By text number: the positions where pieces occur, and which pieces those are."""
+    def _hits(self, words: Words) -> dict[int, Hits]:
+        """The hits of each text that has any, by its number."""
         shift = np.uint64(64 - _SIEVE_BITS)
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[self.hashes >> shift] = True
-        owners, hits = words.owners(), defaultdict(list)
+        owners, hits = words.owners(), defaultdict(lambda: defaultdict(list))
         for length in self.lengths:
             runs = run_hashes(words.hashes, length)
             places = np.flatnonzero(sieve[runs >> shift])
             first = np.searchsorted(self.hashes, runs[places], "left")
             last = np.searchsorted(self.hashes, runs[places], "right")
-            for place, low, high in np.stack([places, first, last], axis=1)[first < last]:
-                hits[owners[place]].append((place - words.bounds[owners[place]], slice(low, high)))
+            found = np.stack([owners[places], places - words.bounds[owners[places]], first, last])
+            for owner, place, low, high in found.T[first < last].tolist():
+                hits[owner][low, high].append(place)
         return hits
 
-    def _verify(self, words: np.ndarray, hits: list[tuple[int, slice]]) -> Iterator[tuple]:
-        implied_starts = defaultdict(set)
-        for place, pieces in hits:
+    def _implied_starts(self, words: np.ndarray, hits: Hits) -> dict[int, set[int]]:
+        """Where each item would begin by its hits, if the text has enough of its pairs."""
+        items = np.unique(np.concatenate([self.items[low:high] for low, high in hits]))
+        hopeful = items[self._pairs_present(words, items) >= self.pairs_needed[items]]
+        starts = defaultdict(set)
+        for (low, high), places in hits.items():
+            pieces = low + np.flatnonzero(np.isin(self.items[low:high], hopeful))
             for item, offset in zip(self.items[pieces].tolist(), self.offsets[pieces].tolist()):
-                implied_starts[item].add(int(place) - offset)
-        for item, starts in sorted(implied_starts.items()):
+                starts[item].update(place - offset for place in places)
+        return starts
+
+    def _pairs_present(self, words: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For each item, how many of its pairs of neighbouring words occur in the text."""
+        firsts = self.words.bounds[items]
+        counts = self.words.bounds[items + 1] - firsts - 1
+        wanted = self.pairs[np.repeat(firsts, counts) + counting(counts)]
+        # The closing value gives every search a place to land.
+        held = np.append(np.sort(run_hashes(words, 2)), ~np.uint64(0))
+        is_present = held[np.searchsorted(held, wanted)] == wanted
+        return np.bincount(np.repeat(np.arange(len(items)), counts), is_present, len(items))
+
+    def _verify(self, words: np.ndarray, hits: Hits) -> Iterator[tuple]:
+        for item, starts in sorted(self._implied_starts(words, hits).items()):
             pattern = self.words.hashes[slice(*self.words.bounds[item : item + 2])]
             budget, passages = int(self.budgets[item]), []
             for low, high in _merged_windows(sorted(starts), len(pattern), budget):

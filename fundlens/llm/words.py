@@ -48,6 +48,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def counting(lengths: np.ndarray) -> np.ndarray:
+    """0, 1, ..., n - 1 for each n in turn."""
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
 def split_words(texts: Sequence[str], in_word: Callable[[str], bool] = is_alphanumeric) -> Words:
     """Hash every run of ``in_word`` characters to 64 bits, ignoring case."""
     folded = [text.casefold() for text in texts]

@@ -7,8 +7,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fundlens.llm import queries
-from fundlens.llm.decontamination import drop_contaminated, find_contamination
+from fundlens.llm import decontamination, queries
+from fundlens.llm.decontamination import PieceIndex, drop_contaminated, find_contamination
 from fundlens.llm.edit_distance import closest_passage
 from tests.llm.support import DOCUMENTS, documents, prose, table_rows, with_clutter
 from tests.support import frame, tuples
@@ -53,6 +53,36 @@ def test_no_match_within_the_budget_is_missed(spark, index_chars):
     assert clean and tuples(kept, "doc_id") == list(zip(sorted(clean)))
 
 
+@given(
+    st.lists(st.text("abcdef", min_size=1, max_size=14), min_size=1, max_size=5),
+    st.lists(st.text("abcdef", max_size=30), min_size=1, max_size=5),
+    st.sampled_from([0.0, 0.25, 0.5]),
+)
+def test_the_bound_on_pairs_rules_out_no_match(items, texts, error_rate):
+    index = PieceIndex(range(len(items)), list(map(" ".join, items)), error_rate, 1, 15)
+    for text, (found,) in zip(texts, index.search(list(map(" ".join, texts)))):
+        assert [match[:2] for match in found] == [
+            (item_id, distance)
+            for item_id, item in enumerate(items)
+            if (distance := min(last_row(item, text))) <= len(item) * error_rate
+        ]
+
+
+def test_a_phrase_that_all_items_share_costs_no_edit_distances(monkeypatch):
+    rng, phrase, verified = random.Random(4), "which of the following is true about the", []
+
+    def recorded(pattern, text):
+        verified.append(pattern)
+        return closest_passage(pattern, text)
+
+    monkeypatch.setattr(decontamination, "closest_passage", recorded)
+    items = [f"{phrase} {prose(rng, 40)}" for _ in range(500)]
+    texts = [f"{prose(rng, 100)} {held} {prose(rng, 100)}" for held in (phrase, items[7])]
+    found = PieceIndex(range(len(items)), items, 0.25, 5, 13).search(texts)
+    assert [[match[:2] for match in matches] for (matches,) in found] == [[], [(7, 0)]]
+    assert len(verified) == 1
+
+
 def test_a_disguised_item_is_located_at_the_end_of_a_long_text(spark):
     disguised = "WHICH GROSSE!! river\nflows through, the very old town"
     text = f"Straße 😀 {prose(random.Random(1), 200_000)} {disguised}."
