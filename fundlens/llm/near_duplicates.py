@@ -6,7 +6,10 @@
 3. A neighbourhood is cut into blocks of bounded weight. Each block is verified together with the
    neighbourhood's most central text, its *anchor*, so a huge group of close copies becomes one
    class at linear cost.
-4. Only texts that are still outside the anchor's class are then compared across blocks.
+4. Texts that are still outside the anchor's class are *strays*. A neighbourhood with many of them,
+   as a widespread passage makes one, is regrouped by its texts' rarest shingles, which loses no
+   link, and goes through step 3 again.
+5. Only the remaining strays are compared across blocks.
 
 Tasks return merged labels, never pairs, and no candidate is dropped. Texts without a bucket mate
 are not shuffled.
@@ -14,11 +17,11 @@ are not shuffled.
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.llm.key_filter import split_by_keys
-from fundlens.llm.shingles import Similarity
+from fundlens.llm.shingles import TOLERANCE, Similarity
 from fundlens.llm.texts import unused_name, whole_text, with_text_results
 from fundlens.operators.components import connected_components
 from fundlens.operators.joins import join_aggregate
@@ -27,6 +30,8 @@ from fundlens.runtime import materialize, spread
 BLOCK_WEIGHT = 1 << 19
 # What a text weighs in a block beyond its shingles, which bounds the number of short texts too.
 _TEXT_WEIGHT = 64
+# Up to this many blocks of strays, copying texts to each costs less than shuffling their shingles.
+_FEW_STRAYS = 8
 
 
 def duplicate_classes(
@@ -51,17 +56,14 @@ def duplicate_classes(
     redundant = copies.where(F.col("doc_id") != F.col("original"))
     originals = sketches.join(redundant, ["bag", "doc_id"], "left_anti")
 
-    members = materialize(_neighbourhoods(originals))
+    weight = (F.col("shingles") + _TEXT_WEIGHT).alias("weight")
+    entries = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
+    members = materialize(_neighbourhoods(entries))
     candidates = materialize(_with_buckets(texts, sketches, members))
-    roots = connected_components(
-        _verify(_within_blocks(members, block_weight), candidates, similarity)
-    )
-    classes = _relabel(copies.select("doc_id", F.col("original").alias("label")), roots)
 
-    divided = members.where(F.col("total") > block_weight)
-    if not divided.isEmpty():
-        seats = _across_blocks(divided, roots, block_weight)
-        classes = _relabel(classes, connected_components(_verify(seats, candidates, similarity)))
+    classes = copies.select("doc_id", F.col("original").alias("label"))
+    for roots in _merges(members, candidates, similarity, block_weight):
+        classes = _relabel(classes, roots)
     return classes.groupBy("doc_id").agg(
         F.min("label").alias("class_id"), F.count("*").alias("n_rows")
     )
@@ -79,13 +81,36 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return untouched.drop(key).union(survivors.drop(key))
 
 
-def _neighbourhoods(originals: DataFrame) -> DataFrame:
+def _merges(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity, block_weight: int
+) -> list[DataFrame]:
+    """Maps from ``node`` to ``root`` that, applied in turn, give linked texts their lowest id."""
+
+    def links_within_blocks(neighbours: DataFrame) -> DataFrame:
+        return _verify(_within_blocks(neighbours, block_weight), candidates, similarity)
+
+    roots = connected_components(links_within_blocks(members))
+    if members.where(F.col("total") > block_weight).isEmpty():
+        return [roots]
+
+    unsettled = _unsettled(members, roots, block_weight)
+    is_crowded = F.col("strays") > _FEW_STRAYS
+    if not unsettled.where(is_crowded).isEmpty():
+        rarest = _rarest_shingles(unsettled.where(is_crowded), candidates, similarity)
+        regrouped = materialize(_neighbourhoods(materialize(rarest)))
+        roots = connected_components(roots.union(links_within_blocks(regrouped)))
+        others = unsettled.where(~is_crowded).select(regrouped.columns)
+        unsettled = _unsettled(others.union(regrouped), roots, block_weight)
+    links = _verify(_across_blocks(unsettled), candidates, similarity)
+    return [roots, connected_components(links)]
+
+
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
     """One row per ``home`` and ``doc_id``: its ``weight``, the home's ``total`` and ``anchor``.
 
-    A bucket's pivot is its lowest id. Its home is the lowest pivot among that pivot's buckets.
+    An entry puts a ``doc_id`` of some ``weight`` into a ``bucket``. A bucket's pivot is its lowest
+    id. Its home is the lowest pivot among that pivot's buckets.
     """
-    weight = (F.col("shingles") + _TEXT_WEIGHT).alias("weight")
-    entries = originals.select("doc_id", weight, F.explode("buckets").alias("bucket"))
     shared = materialize(
         entries.groupBy("bucket")
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("mates"))
@@ -131,9 +156,14 @@ def _within_blocks(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
-def _across_blocks(members: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
-    """Seat the members so that each one outside the anchor's class meets every other member."""
-    anchored = _relabel(members.withColumnRenamed("anchor", "label"), roots)
+def _unsettled(members: DataFrame, roots: DataFrame, block_weight: int) -> DataFrame:
+    """The members of those neighbourhoods that have several blocks and several classes.
+
+    Each gets its ``label``, the anchor's label ``main``, and the numbers of blocks that the
+    ``strays`` and the ``mains`` of its neighbourhood fill.
+    """
+    divided = members.where(F.col("total") > block_weight)
+    anchored = _relabel(divided.withColumn("label", F.col("anchor")), roots)
     anchored = anchored.withColumns({"main": F.col("label"), "label": F.col("doc_id")})
     labelled = materialize(_relabel(anchored, roots))
     is_stray = F.col("label") != F.col("main")
@@ -144,15 +174,43 @@ def _across_blocks(members: DataFrame, roots: DataFrame, block_weight: int) -> D
     counts = labelled.groupBy("home").agg(
         blocks_for(is_stray).alias("strays"), blocks_for(~is_stray).alias("mains")
     )
-    strays, mains = F.col("strays"), F.col("mains")
+    return join_aggregate(labelled, counts.where(F.col("strays") > 0), "home")
+
+
+def _rarest_shingles(crowd: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Entries with shingles for buckets, of which linked texts of different labels share one.
+
+    Linked texts have at least the threshold's share of either's shingles in common. Counted from
+    a text's commonest shingle, the rarest of these therefore lies at that share or beyond. This is
+    the prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data
+    Cleaning" (2006). Shingles that only one label holds can link nothing new and are left out.
+    """
+    texts = crowd.select("doc_id", "weight", "label").distinct().join(candidates, "doc_id")
+    hashed = with_text_results(texts, "units array<bigint>", lambda: similarity.units)
+    shingles = hashed.select("doc_id", "weight", "label", F.explode("units").alias("bucket"))
+    contested = (
+        shingles.groupBy("bucket")
+        .agg(F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("contested"))
+        .where("contested")
+    )
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket"))
+    in_common = (similarity.threshold - TOLERANCE) * (F.col("weight") - _TEXT_WEIGHT)
+    return (
+        join_aggregate(shingles, contested, "bucket")
+        .withColumn("place", place)
+        .where(F.col("place") >= in_common)
+        .select("doc_id", "weight", "bucket")
+    )
+
+
+def _across_blocks(unsettled: DataFrame) -> DataFrame:
+    """Seat the members so that each one outside the anchor's class meets every other member."""
+    is_stray, strays, mains = F.col("label") != F.col("main"), F.col("strays"), F.col("mains")
     block = F.when(is_stray, _one_of(strays)).otherwise(strays + _one_of(mains))
     partners = _all_of(F.when(is_stray, strays + mains).otherwise(strays))
     tile = F.array("home", F.least("block", "partner"), F.greatest("block", "partner"))
-    return (
-        join_aggregate(labelled, counts.where(strays > 0), "home")
-        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .select(tile.alias("tile"), "block", "doc_id", "label")
-    )
+    seats = unsettled.select("*", block.alias("block"), F.explode(partners).alias("partner"))
+    return seats.select(tile.alias("tile"), "block", "doc_id", "label")
 
 
 def _verify(seats: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

@@ -13,7 +13,7 @@ from fundlens.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Absorbs rounding, so that a similarity of exactly the threshold counts.
-_TOLERANCE = 1e-12
+TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,10 @@ class Similarity:
             digest = blake2b(bag.elements + bag.weights.view(np.uint64), digest_size=16).digest()
             yield digest, int(bag.weights.sum()), keys
 
+    def units(self, texts: Sequence[str]) -> Iterator[tuple[np.ndarray]]:
+        """Per text: a hash for each occurrence of a shingle, so that texts overlap as sets do."""
+        return ((bag.units().view(np.int64),) for bag in self.bags(texts))
+
     def merge_labels(
         self, texts: Sequence[str], buckets: np.ndarray, labels: np.ndarray, blocks: np.ndarray
     ) -> np.ndarray:
@@ -62,11 +66,11 @@ class Similarity:
         """
         sizes, shared, distinct = _shared_units(self.bags(texts))
         in_common = np.array(list(map(len, shared)))
-        share_needed = self.threshold / (1 + self.threshold) - _TOLERANCE
+        share_needed = self.threshold / (1 + self.threshold) - TOLERANCE
         is_one_block = blocks.min() == blocks.max()
         labels, is_own = labels.copy(), np.zeros(distinct, bool)
 
-        hopeful = np.flatnonzero(in_common >= (self.threshold - _TOLERANCE) * sizes)
+        hopeful = np.flatnonzero(in_common >= (self.threshold - TOLERANCE) * sizes)
         for place, one in enumerate(hopeful[:-1], start=1):
             others = hopeful[place:]
             others = others[

@@ -37,6 +37,19 @@ def edited(rng, base, edits):
     return changed
 
 
+@pytest.fixture
+def seated(monkeypatch):
+    """How many texts each verification was sent."""
+
+    def counting(seats, *rest):
+        counts.append(seats.count())
+        return verify(seats, *rest)
+
+    counts, verify = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return counts
+
+
 @pytest.mark.parametrize(
     ("one", "other"),
     [
@@ -85,18 +98,27 @@ def test_weights_count_and_the_threshold_is_inclusive(spark):
     assert [label for _, label in found] == [0, 1, 2, 2, 4, 5, 6, 6, 8, 9, 10, 10]
 
 
-def test_a_large_group_of_close_copies_is_seated_about_once_per_text(spark, monkeypatch):
-    def counting(seats, *rest):
-        seated.append(seats.count())
-        return verify(seats, *rest)
-
-    seated, verify, base = [], near_duplicates._verify, prose(random.Random(2), 200)
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
+def test_a_large_group_of_close_copies_is_seated_about_once_per_text(spark, seated):
+    base = prose(random.Random(2), 200)
     group = documents(spark, [f"{base} {n}" for n in range(1000)])
     assert tuples(duplicate_classes(group, block_weight=5000), "class_id") == [(0,)] * 1000
     assert seated[0] < 1200 and seated[1] == 0
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_across_blocks(spark, seated):
+    rng = random.Random(3)
+    passage = words(rng, 64)
+    own = [words(rng, 20) for _ in range(600)]
+    # Without its last 16 words a text keeps 64 of its 80 shingles, exactly the threshold.
+    shortened = [ending[:4] for ending in own[:20]]
+    groups = [[*ending, str(n)] for ending in own[20:22] for n in range(200)]
+    texts = [" ".join(passage + ending) for ending in own + shortened + groups]
+    rng.shuffle(texts)
+    classes = duplicate_classes(documents(spark, texts), block_weight=2000)
+    assert tuples(classes, "doc_id", "class_id") == brute_force(texts)
+    assert sum(seated) < 6 * len(texts)
+
+
 def test_one_row_per_class_stays_with_all_its_columns(spark):
     rows = [(5, "a b"), (3, "A  b"), (3, "A  b"), (7, "c"), (7, "c"), (None, "c"), (None, "c")]
     cluttered = with_clutter(frame(spark, DOCUMENTS, rows), "class_id", "bag", "n_rows")
