@@ -1,10 +1,12 @@
 """Results that are kept between runs under the digest of the text they were computed from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.llm.key_filter import FILTER_CAPACITY, split_by_keys
 from fundlens.llm.texts import whole_text
 from fundlens.sources import storage
 
@@ -28,9 +30,15 @@ class ContentStore:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(self._array_type())))
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
-    def append(self, entries: DataFrame) -> None:
-        """Add entries; stored ones are never changed."""
-        entries.write.mode("append").parquet(self.folder)
+    def complete(
+        self, rows: DataFrame, census: DataFrame, compute: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Append the entries that ``compute`` makes of the :func:`pending_texts`, if there are any.
+
+        Stored entries are never changed.
+        """
+        if not census.where(F.col("task").isNotNull()).isEmpty():
+            compute(pending_texts(rows, census)).write.mode("append").parquet(self.folder)
 
     def _array_type(self) -> str:
         return f"array<struct<{self.schema}>>"
@@ -41,11 +49,29 @@ def content_digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
-def texts_by_digest(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One ``digest`` and ``text`` for each digest in ``wanted``, which should be materialized.
+def pending_texts(rows: DataFrame, census: DataFrame, capacity: int = FILTER_CAPACITY) -> DataFrame:
+    """One ``digest``, ``text`` and ``task`` for each distinct text of ``rows`` that has a task.
+
+    The materialized ``census`` lists every ``digest`` of the rows once, with its ``n_rows`` and
+    the ``task`` that it still needs, or null. Key filters settle most texts where they are read:
+    those without a task are left out, and those that occur once and have the commonest task are
+    passed on in place. Only the rest is shuffled, once per partition however many copies there are.
 
-    Copies are merged before the shuffle, so a hot text moves once per task. If ``wanted`` is small,
-    as in an incremental run, Spark applies it at the scan and the other texts do not move at all.
+    More than ``capacity`` exceptions would fill the second filter, so its scan is then saved and
+    all pending texts are shuffled. The result is the same.
     """
+    task = F.col("task")
+    pending = census.where(task.isNotNull()).select("digest", "task")
     contents = rows.select(content_digest().alias("digest"), whole_text().alias("text"))
-    return contents.dropDuplicates(["digest"]).join(wanted.select("digest"), "digest", "left_semi")
+    candidates, _ = split_by_keys(contents, pending, "digest")
+
+    def looked_up(texts: DataFrame) -> DataFrame:
+        return texts.dropDuplicates(["digest"]).join(pending, "digest")
+
+    commonest = pending.groupBy(task).count().orderBy(F.desc("count"), task).first()
+    usual = F.lit(commonest.task if commonest else None).cast(census.schema["task"].dataType)
+    exceptions = census.where(task.isNull() | (task != usual) | (F.col("n_rows") > 1))
+    if exceptions.count() > capacity:
+        return looked_up(candidates)
+    doubtful, settled = split_by_keys(candidates, exceptions, "digest")
+    return settled.withColumn("task", usual).unionByName(looked_up(doubtful))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from fundlens.llm.texts import unused_name
 
 FILTER_WORDS = 1 << 18
+# With this many keys, about half of all other keys pass as well.
+FILTER_CAPACITY = 32 * FILTER_WORDS
 _BIT_CHOICES = (40, 46, 52)
 
 

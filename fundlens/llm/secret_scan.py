@@ -14,7 +14,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.llm.content_store import ContentStore, content_digest, texts_by_digest
+from fundlens.llm.content_store import ContentStore, content_digest
 from fundlens.llm.key_filter import split_by_keys
 from fundlens.llm.texts import send_small_batches, unused_name, whole_text
 from fundlens.operators.joins import join_aggregate
@@ -128,7 +128,7 @@ def _findings(
         raise ValueError("At least one rule is needed.")
     send_small_batches(versions.sparkSession)
     ledger = ContentStore(versions.sparkSession, ledger_dir, _LEDGER)
-    _scan_unseen_pairs(versions, blobs.distinct(), ledger, rules)
+    _scan_unseen_pairs(versions, blobs, ledger, rules)
 
     in_force = F.lit([rule.version for rule in rules])
     kinds = F.lit([rule.kind for rule in rules])
@@ -161,16 +161,18 @@ def _scan_unseen_pairs(
     def scan(text, wanted):
         return [(rule, *span) for rule in wanted for span in by_version[rule].spans(text)]
 
+    def entries_for(unseen: DataFrame) -> DataFrame:
+        return unseen.select("digest", "task", scan("text", "task")).toDF("digest", "rules", "hits")
+
     met = ledger.entries().groupBy("digest").agg(F.flatten(F.collect_set("rules")).alias("met"))
     unmet = F.array_except(F.lit(list(by_version)), F.coalesce("met", F.array()))
-    pending = materialize(
-        blobs.join(met, "digest", "left")
-        .select("digest", unmet.alias("rules"))
-        .where(F.size("rules") > 0)
+    census = (
+        blobs.groupBy("digest")
+        .agg(F.count("*").alias("n_rows"))
+        .join(met, "digest", "left")
+        .select("digest", "n_rows", F.when(F.size(unmet) > 0, unmet).alias("task"))
     )
-    if not pending.isEmpty():
-        unseen = texts_by_digest(versions, pending).join(pending, "digest")
-        ledger.append(unseen.select("digest", "rules", scan("text", "rules").alias("hits")))
+    ledger.complete(versions, materialize(census), entries_for)
 
 
 def _without_repeats(ordered: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.errors import ConfigurationError
-from fundlens.llm.content_store import ContentStore, content_digest, texts_by_digest
+from fundlens.llm.content_store import ContentStore, content_digest
 from fundlens.llm.texts import Kernel, unused_name, whole_text, with_text_results
 from fundlens.operators.joins import join_aggregate
 from fundlens.runtime import materialize, ship_with_tasks
@@ -75,15 +75,20 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, cache_dir: str) -
     sizes = {digest: content_digest(), "n_bytes": F.octet_length(whole_text()).cast("long")}
     addressed = materialize(documents.withColumns(sizes).drop("text", "n_tokens"))
 
-    asked = addressed.select(F.col(digest).alias("digest")).distinct()
-    misses = materialize(asked.join(cache.entries(), "digest", "left_anti"))
-    if not misses.isEmpty():
-        unseen = texts_by_digest(documents, misses)
-        cache.append(with_text_results(unseen, "n_tokens bigint", vocabulary.counter).drop("text"))
+    def stored_counts() -> DataFrame:
+        return cache.entries().groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
-    counts = (
-        cache.entries()
-        .groupBy(F.col("digest").alias(digest))
-        .agg(F.min("n_tokens").alias("n_tokens"))
+    def encode(misses: DataFrame) -> DataFrame:
+        counted = with_text_results(misses, "n_tokens bigint", vocabulary.counter)
+        return counted.select("digest", "n_tokens")
+
+    census = (
+        addressed.groupBy(F.col(digest).alias("digest"))
+        .agg(F.count("*").alias("n_rows"))
+        .join(stored_counts(), "digest", "left")
+        .select("digest", "n_rows", F.when(F.col("n_tokens").isNull(), "encode").alias("task"))
     )
+    cache.complete(documents, materialize(census), encode)
+
+    counts = stored_counts().withColumnRenamed("digest", digest)
     return join_aggregate(addressed, counts, digest, "left").drop(digest)
