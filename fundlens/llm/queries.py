@@ -9,7 +9,7 @@ from fundlens.llm.language import fit_language_model, identify_language
 from fundlens.llm.near_duplicates import duplicate_classes
 from fundlens.llm.personal_data import replace_personal_data
 from fundlens.llm.search import quantize, top_matches
-from fundlens.llm.secret_scan import BASE_RULES, scan_secrets
+from fundlens.llm.secret_scan import BASE_RULES, REPORT_RULES, scan_secrets
 from fundlens.llm.tables import read_table, state_folder
 from fundlens.llm.token_counts import count_tokens, load_vocabulary
 from fundlens.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -47,7 +47,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
-    return scan_secrets(documents, state_folder(spark, "secret-ledger")).select(
+    return scan_secrets(documents, state_folder(spark, "secret-ledger"), REPORT_RULES).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

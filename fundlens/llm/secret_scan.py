@@ -39,20 +39,33 @@ class Rule:
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The secrets among the leftmost, non-overlapping matches."""
+        return (match.span(self.group) for match in self._matches(text))
+
+    def _matches(self, text: str) -> Iterator[re.Match]:
         for match in re.finditer(self.pattern, text, re.ASCII):
-            start, end = match.span(self.group)
-            if end - start >= self.min_length:
-                yield start, end
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield match
+
 
+class WholeMatchRule(Rule):
+    """A rule that gives the whole match, if its ``group`` is long enough."""
+
+    @property
+    def version(self) -> str:
+        """Differs from that of the plain rule, so that a ledger never mixes their spans."""
+        return f"{super().version}w"
+
+    def spans(self, text: str) -> Iterator[tuple[int, int]]:
+        """Those of the leftmost, non-overlapping matches that hold a secret."""
+        return (match.span() for match in self._matches(text))
+
+
+_ASSIGNED_TO = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+_VALUE_CHAR = "[A-Za-z0-9+/_.=-]"
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
 BASE_RULES = (
-    Rule(
-        "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
-        group=2,
-        min_length=8,
-    ),
+    Rule("assign", f"(?i){_ASSIGNED_TO}({_VALUE_CHAR}+)", group=2, min_length=8),
     Rule("access", r"AKIA[A-Z0-9]+", min_length=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
@@ -73,6 +86,11 @@ FORMAT_RULES = (
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
 
+# A report points at a whole assignment, name included, where a redaction blanks only its value.
+REPORT_RULES = tuple(
+    WholeMatchRule(*astuple(rule)) if rule.kind == "assign" else rule for rule in DEFAULT_RULES
+)
+
 _HITS = "array<struct<rule: string, start: int, end: int>>"
 _LEDGER = f"digest binary, rules array<string>, hits {_HITS}"
 

@@ -1,11 +1,21 @@
 """Secret scans and their ledger. All credentials here are made up for the tests."""
 
+import re
+from hashlib import sha256
+
 import pytest
 
 from fundlens.llm import queries, statements
-from fundlens.llm.secret_scan import BASE_RULES, DEFAULT_RULES, Rule, redact_secrets, scan_secrets
+from fundlens.llm.secret_scan import (
+    BASE_RULES,
+    DEFAULT_RULES,
+    REPORT_RULES,
+    Rule,
+    redact_secrets,
+    scan_secrets,
+)
 from fundlens.llm.tables import STATE_SETTING
-from tests.llm.support import DOCUMENTS, assert_matches, documents, with_clutter
+from tests.llm.support import DOCUMENTS, assert_matches, documents, table_rows, with_clutter
 from tests.support import frame, tuples
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "TEST" * 4
@@ -88,4 +98,27 @@ def test_the_query_matches_sql_and_keeps_its_ledger(spark, data_dir, tmp_path):
     assert any((tmp_path / "secret-ledger").glob("*.parquet"))
     assert_matches(result, statements.SECRET_COUNTS_SQL, data_dir)
     assert result.where("base_sha256 != sha2(spans, 256)").isEmpty()
-    assert result.where(r"spans RLIKE '^assign(:\\d+:\\d+),hex\\1$'").count() > 5
+    texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
+    nested = result.where(r"spans RLIKE '^assign:\\d+(:\\d+),hex:\\d+\\1$'")
+    assigned_hex = tuples(nested, "doc_id", "spans")
+    assert len(assigned_hex) > 5
+    for doc_id, listed in assigned_hex:
+        start, end, value_start, _ = map(int, re.findall(r"\d+", listed))
+        assignment = re.compile(BASE_RULES[0].pattern).match(texts[doc_id], start)
+        assert assignment.span(2) == (value_start, end)
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("😀 Api_KEY' = \"not/a+real=\"", 1, 0, 0, "assign:2:25"),
+        (f"token: {HEX} {ACCESS}", 1, 1, 1, "assign:0:39,hex:7:39,access:40:60"),
+        ("password=1234567 token:secret: 12345678", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    rows = documents(spark, [text for text, *_ in cases])
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.document_secrets(spark, str(tmp_path))) == [
+        (doc_id, *counts, sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, *counts, listed) in enumerate(cases)
+    ]
+    assert REPORT_RULES[0].version != BASE_RULES[0].version
