@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.functions.numbers import is_positive
+from fundlens.operators.repeats import split_repeats
 from fundlens.operators.timeseries import fill_calendar, with_returns
 
 PRICE_COLUMNS = ("amfi_code", "date", "nav")
@@ -38,6 +39,19 @@ def resolve_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def resolve_in_place(deliveries: DataFrame) -> DataFrame:
+    """The rows of :func:`resolve_deliveries`, without shuffling the prices that were sent once."""
+    doubtful, lone = split_repeats(valid_deliveries(deliveries), "amfi_code", "date")
+    settled = lone.select(
+        *PRICE_COLUMNS,
+        F.col("fetched_at").alias("first_fetched_at"),
+        F.lit(1).alias("deliveries"),
+        F.col("nav").alias("lowest_nav"),
+        F.col("nav").alias("highest_nav"),
+    )
+    return settled.unionByName(resolve_deliveries(doubtful))
+
+
 def published_prices(deliveries: DataFrame) -> DataFrame:
     """The price that counts for each fund and day, in ``PRICE_COLUMNS``."""
     return resolve_deliveries(deliveries).select(*PRICE_COLUMNS)

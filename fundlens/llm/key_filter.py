@@ -5,28 +5,20 @@ therefore safe to broadcast however long the list is. Rows that pass it still go
 join. A list of many millions of keys fills the filter up; that costs shuffle, never correctness.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlens.llm.texts import unused_name
+from fundlens.operators.key_filter import split_by_filter
 
 FILTER_WORDS = 1 << 18
 # With this many keys, about half of all other keys pass as well.
 FILTER_CAPACITY = 32 * FILTER_WORDS
-_BIT_CHOICES = (40, 46, 52)
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be among ``keys``, and those where it is null or surely not."""
-    slot, bits = unused_name(), unused_name()
-    hashed = F.xxhash64(key)
-    word, mask = F.pmod(hashed, F.lit(FILTER_WORDS)), _mask(hashed)
-    words = keys.groupBy(word.alias(slot)).agg(F.bit_or(mask).alias(bits))
-    probed = rows.join(F.broadcast(words), word == F.col(slot), "left")
-    passes = F.col(key).isNotNull() & F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
-    return probed.where(passes).drop(slot, bits), probed.where(~passes).drop(slot, bits)
+    return split_by_filter(rows, keys, key, FILTER_WORDS)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -37,10 +29,3 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
         keys.select(F.col(key).alias(listed)), F.col(key) == F.col(listed), "left_anti"
     )
     return cleared.union(unlisted)
-
-
-def _mask(hashed: Column) -> Column:
-    one = F.lit(1).cast("long")
-    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in _BIT_CHOICES]
-    bits = [F.call_function("shiftleft", one, place) for place in places]
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -9,7 +9,7 @@ from fundlens.cleaning.prices import (
     PRICE_COLUMNS,
     calendar_prices,
     conflicting_prices,
-    resolve_deliveries,
+    resolve_in_place,
 )
 from fundlens.cleaning.transactions import clean_transactions
 from fundlens.errors import ConfigurationError
@@ -56,9 +56,10 @@ def clean_dataset(name: str, raw: DataFrame, processed: OutputFolder) -> DataFra
     Prices become gap-free daily series, and their conflicts go to ``price_conflicts``.
     Transactions and the rating sheet are standardised. Any other dataset loses its repeated rows.
     """
-    store = partial(processed.write_csv, name + CLEANED_SUFFIX)
+    store = partial(processed.write_csv, name + CLEANED_SUFFIX, compress=True)
     if name == schemas.NAV_HISTORY.name:
-        with cached(resolve_deliveries(project_onto(raw, schemas.NAV_HISTORY.columns))) as resolved:
+        with cached(project_onto(raw, schemas.NAV_HISTORY.columns)) as deliveries:
+            resolved = resolve_in_place(deliveries)
             processed.set_aside("price_conflicts", conflicting_prices(resolved))
             return store(calendar_prices(resolved.select(*PRICE_COLUMNS)))
     if name == schemas.INVESTOR_TRANSACTIONS.name:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.analytics import correlation, exploration, holdings
 from fundlens.data import FundData
+from fundlens.operators.repeats import distinct_rows
 from fundlens.plans.summaries import summary
 from fundlens.runtime import cached, run_concurrently
 from fundlens.sources import schemas
@@ -45,9 +46,10 @@ def run_exploration(
 def chart_builders(data: FundData) -> Iterator[dict[str, Callable[[], DataFrame]]]:
     """A builder for each chart's table. Within the block they share prices and transactions."""
     data.require(*INPUTS)
+    delivered = data.transactions_with_repeats("transaction_type", "amount", "state", "age_group")
     with (
         cached(data.prices()) as prices,
-        cached(data.transactions("transaction_type", "amount", "state", "age_group")) as deals,
+        cached(distinct_rows(delivered, "transaction_id")) as deals,
     ):
         yield {
             "nav_trend": partial(exploration.nav_trend, prices, data.master()),

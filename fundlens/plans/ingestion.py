@@ -40,7 +40,7 @@ def ingest_nav_payloads(spark: SparkSession, raw_dir: str, processed_dir: str) -
         histories = payloads.current_histories(fetches, "fetch_id")
         if storage.exists(spark, store):
             histories = _not_older_than(histories, read_back_csv(spark, store, FETCHED_PRICES.ddl))
-        writer = csv_writer(histories).partitionBy("scheme_code")
+        writer = csv_writer(histories, compress=True).partitionBy("scheme_code")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(store)
     return read_fetched_prices(spark, processed_dir)
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlens.conventions import VALUATION_DATE
+from fundlens.operators.repeats import distinct_rows
 from fundlens.plans.summaries import summary
 from fundlens.runtime import run_concurrently
 from fundlens.sources.folders import InputFolder, OutputFolder
@@ -66,7 +67,11 @@ def load_warehouse(
     """
     sources = open_sources(InputFolder(spark, raw_dir), schema.TABLES)
     load = partial(load_tables, Warehouse(spark, warehouse_dir), schema.TABLES, sources, as_of)
-    counters = {name: rows.distinct().count for name, rows in sources.items()}
+    counters = {
+        spec.name: partial(_count_distinct, spec, sources[spec.name])
+        for spec in schema.TABLES
+        if spec.name in sources
+    }
     offered = run_concurrently(spark, {"load": load, **counters})
     stored = offered.pop("load")
     offered = dict.fromkeys(stored, 0) | offered
@@ -111,3 +116,10 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) ->
 def check_foreign_keys(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the fund codes and dates that the stored facts use but the dimensions lack."""
     return find_orphans(Warehouse(spark, warehouse_dir).read)
+
+
+def _count_distinct(spec: TableSpec, source: DataFrame) -> int:
+    """Of the two large sources, only the rows that may share their key are compared."""
+    if spec in (schema.FACT_NAV, schema.FACT_TRANSACTIONS):
+        return distinct_rows(source, *spec.source.key).count()
+    return source.distinct().count()

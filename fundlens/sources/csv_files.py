@@ -29,6 +29,11 @@ ship_with_tasks(__name__)
 ORIGIN = "_origin"
 UNCLOSED_QUOTE, WRONG_FIELD_COUNT = "unclosed_quote", "wrong_field_count"
 
+# The codec of the part files of whole datasets; "none" gives plain text.
+COMPRESSION_SETTING = "spark.fundlens.csv.compression"
+# Higher gzip levels take much longer and save little more.
+_GZIP_LEVEL = {"zlib.compress.level": "FOUR"}
+
 # A quote that is still open after this many characters is taken for a mistake.
 MAX_RECORD_CHARS = 1 << 24
 _RECORDS_PER_BATCH = 4096
@@ -92,9 +97,12 @@ def read_back_csv(spark: SparkSession, path: str, schema: StructType | str) -> D
     return reader.csv(path, schema, nullValue=_UNUSED)
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
+def csv_writer(rows: DataFrame, compress: bool = False) -> DataFrameWriter:
     """A writer of ``rows`` in the dialect that :func:`read_csv` reads."""
     writer = rows.write.format("csv")
+    if compress:
+        codec = rows.sparkSession.conf.get(COMPRESSION_SETTING, "gzip")
+        writer = writer.options(**_GZIP_LEVEL, compression=codec)
     return writer.options(**_DIALECT, header=True, timestampFormat=_TIMESTAMP_FORMAT)
 
 

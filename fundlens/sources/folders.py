@@ -144,10 +144,10 @@ class OutputFolder:
         """A new, empty folder inside the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "output"))
 
-    def write_csv(self, name: str, rows: DataFrame) -> DataFrame:
+    def write_csv(self, name: str, rows: DataFrame, compress: bool = False) -> DataFrame:
         """Write ``<name>.csv``, with a header in every part file."""
         path = storage.join(self.path, f"{name}.csv")
-        csv_writer(rows).mode("overwrite").save(path)
+        csv_writer(rows, compress).mode("overwrite").save(path)
         return read_back_csv(self.spark, path, rows.schema)
 
     def write_parquet(self, name: str, rows: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlens.cleaning.funds import clean_rating_sheet
-from fundlens.cleaning.prices import published_prices
+from fundlens.cleaning.prices import PRICE_COLUMNS, resolve_in_place
 from fundlens.cleaning.transactions import clean_transactions
 from fundlens.conventions import VALUATION_DATE
 from fundlens.functions.dates import each_day
 from fundlens.operators.conform import evaluate_once, fit_to
+from fundlens.operators.repeats import split_repeats
 from fundlens.sources import schemas
 from fundlens.sources.folders import InputFolder
 from fundlens.warehouse import schema
@@ -53,7 +54,8 @@ def dim_fund(master: DataFrame) -> DataFrame:
 
 def fact_nav(deliveries: DataFrame, mark_keys: bool = False) -> DataFrame:
     """The published prices. Days without one are not filled."""
-    prices = published_prices(fit_to(deliveries, schemas.NAV_HISTORY.columns))
+    resolved = resolve_in_place(fit_to(deliveries, schemas.NAV_HISTORY.columns))
+    prices = resolved.select(*PRICE_COLUMNS)
     facts = conform(prices.withColumn("nav_id", fund_day_id(F.col("date"))), schema.FACT_NAV)
     return facts.withColumn(KEY_IN_DOUBT, F.col("nav_id") < 0) if mark_keys else facts
 
@@ -62,20 +64,21 @@ def fact_transactions(raw: DataFrame, mark_keys: bool = False) -> DataFrame:
     """Each cleaned transaction once, under the id it came with.
 
     One aggregation by id both merges the copies and finds the ids with different rows. Two of those
-    rows stay, so that they fail the key check.
+    rows stay, so that they fail the key check. Rows whose id occurs once need no aggregation.
     """
-    cleaned = clean_transactions(fit_to(raw, schemas.INVESTOR_TRANSACTIONS.columns))
-    facts = conform(cleaned, schema.FACT_TRANSACTIONS)
-    content = F.struct(*facts.drop("transaction_id").columns).alias("content")
+    parts = split_repeats(fit_to(raw, schemas.INVESTOR_TRANSACTIONS.columns), "transaction_id")
+    doubtful, lone = (conform(clean_transactions(part), schema.FACT_TRANSACTIONS) for part in parts)
+    content = F.struct(*doubtful.drop("transaction_id").columns).alias("content")
     extremes = (
-        evaluate_once(facts.select("transaction_id", content), "content")
+        evaluate_once(doubtful.select("transaction_id", content), "content")
         .groupBy("transaction_id")
         .agg(F.min("content").alias("low"), F.max("content").alias("high"))
     )
     disputed = F.col("low") != F.col("high")
     variants = F.when(disputed, F.array("low", "high")).otherwise(F.array("low"))
-    marks = [disputed.alias(KEY_IN_DOUBT)] if mark_keys else []
-    return extremes.select("transaction_id", F.inline(variants), *marks)
+    merged = extremes.select("transaction_id", F.inline(variants), disputed.alias(KEY_IN_DOUBT))
+    facts = lone.withColumn(KEY_IN_DOUBT, F.lit(False)).unionByName(merged)
+    return facts if mark_keys else facts.drop(KEY_IN_DOUBT)
 
 
 def fact_performance(sheet: DataFrame, as_of: date = VALUATION_DATE) -> DataFrame:
