@@ -29,6 +29,9 @@ ship_with_tasks(__name__)
 ORIGIN = "_origin"
 UNCLOSED_QUOTE, WRONG_FIELD_COUNT = "unclosed_quote", "wrong_field_count"
 
+# A written part is read back whole by one task, so it must not grow with the task that wrote it.
+ROWS_PER_FILE = 250_000
+
 # The codec of the part files of whole datasets; "none" gives plain text.
 COMPRESSION_SETTING = "spark.fundlens.csv.compression"
 # Higher gzip levels take much longer and save little more.
@@ -92,14 +95,14 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`csv_writer` wrote. Its files are a task's worth each and need no split."""
+    """Read what :func:`csv_writer` wrote. Its files are bounded in rows and need no split."""
     reader = spark.read.options(**_DIALECT, header=True, enforceSchema=False, multiLine=True)
     return reader.csv(path, schema, nullValue=_UNUSED)
 
 
 def csv_writer(rows: DataFrame, compress: bool = False) -> DataFrameWriter:
     """A writer of ``rows`` in the dialect that :func:`read_csv` reads."""
-    writer = rows.write.format("csv")
+    writer = rows.write.format("csv").option("maxRecordsPerFile", ROWS_PER_FILE)
     if compress:
         codec = rows.sparkSession.conf.get(COMPRESSION_SETTING, "gzip")
         writer = writer.options(**_GZIP_LEVEL, compression=codec)

@@ -46,3 +46,11 @@ def test_repeats_are_found_exactly_however_full_the_filter(spark, monkeypatch, f
     assert tuples(repeats.distinct_rows(rows, "amfi_code", "date")) == tuples(rows.distinct())
     in_place, shuffled = prices.resolve_in_place(rows), prices.resolve_deliveries(rows)
     assert (in_place.dtypes, tuples(in_place)) == (shuffled.dtypes, tuples(shuffled))
+
+
+def test_what_one_task_wrote_as_csv_is_read_back_by_several(spark, tmp_path):
+    stored = OutputFolder(spark, tmp_path).write_csv("ids", spark.range(0, 600_000, 1, 1))
+    assert tuples(stored.agg(F.count("*"), F.sum("id"))) == [(600_000, sum(range(600_000)))]
+    per_file = stored.groupBy("_metadata.file_name").count()
+    assert tuples(per_file, "count") == [(100_000,), (250_000,), (250_000,)]
+    assert stored.rdd.getNumPartitions() > 1
