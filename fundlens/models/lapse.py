@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.analytics.investors import MAX_HEALTHY_GAP_DAYS, MIN_REGULAR_SIPS, dated_sips
 from fundlens.conventions import CALENDAR_DAYS_PER_YEAR
-from fundlens.runtime import materialize
+from fundlens.runtime import materialize, small_tasks
 
 LAPSE_CUTOFF = date(2025, 9, 30)
 
@@ -40,7 +40,8 @@ def predict_lapses(
     """
     step = timedelta(days=lapse_days + 1)
     days = [cutoff - step * back for back in range(snapshots + 1)]
-    books = materialize(paying_investors(transactions, days, lapse_days))
+    with small_tasks(transactions.sparkSession, transactions):
+        books = materialize(paying_investors(transactions, days, lapse_days))
     features = _features()
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
         books.withColumns(features)
@@ -65,18 +66,24 @@ def paying_investors(transactions: DataFrame, days: Sequence[date], lapse_days:
 
     A plan is one investor's SIPs into one fund. ``lapsed`` is only meaningful for a snapshot that
     lies at least ``lapse_days`` before the latest one.
+
+    A plan's payments are counted per day, so that the calendar bounds them, and brought together
+    before they are copied to the snapshots. The copies are then summed up where they are made.
     """
     age = F.datediff("snapshot", "transaction_date")
     known, recent = age >= 0, age.between(0, _HABIT_DAYS)
     plans = (
         dated_sips(transactions)
         .where(F.col("transaction_date") <= max(days))
+        .groupBy("investor_id", "amfi_code", "transaction_date")
+        .agg(F.count("*").alias("paid"))
+        .repartition("investor_id", "amfi_code")
         .withColumn("snapshot", F.explode(F.lit(list(days))))
         .where(age >= -lapse_days)
         .groupBy("investor_id", "snapshot", "amfi_code")
         .agg(
-            F.count_if(known).alias("payments"),
-            F.count_if(recent).alias("recent_payments"),
+            F.sum(F.when(known, F.col("paid")).otherwise(0)).alias("payments"),
+            F.sum(F.when(recent, F.col("paid")).otherwise(0)).alias("recent_payments"),
             F.min(F.when(known, age)).alias("newest"),
             F.max(F.when(recent, age)).alias("oldest"),
             F.max(~known).alias("continued"),

@@ -1,11 +1,12 @@
 """Sessions, intermediate results and side-by-side Spark actions."""
 
+import re
 import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -34,6 +35,10 @@ _SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 # Without this, cached rows keep every shuffle partition and are written as that many tiny files.
 _CACHE_DEFAULTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# Rows in a hash table take ten or more times the room that they take in a file or a shuffle.
+SCAN_BYTES_PER_TASK = 16 << 20
+SHUFFLE_BYTES_PER_TASK = 8 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Master and sizing come from the launcher or from ``settings``.
@@ -78,6 +83,27 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
         spark.conf.set(name, before)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, *inputs: DataFrame) -> Iterator[None]:
+    """Have the actions in the block meet larger ``inputs`` with more tasks, not larger ones.
+
+    This is for aggregations with nearly as many groups as rows, whose tasks hold all that they
+    read. A session that already cuts its work finer is left as it is.
+    """
+    limits = {
+        "spark.sql.files.maxPartitionBytes": SCAN_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES_PER_TASK,
+    }
+    settings = {name: min(limit, _bytes(spark.conf.get(name))) for name, limit in limits.items()}
+    size = sum(storage.size_of(spark, file) for rows in inputs for file in rows.inputFiles())
+    partitions = "spark.sql.shuffle.partitions"
+    settings[partitions] = max(int(spark.conf.get(partitions)), size // SHUFFLE_BYTES_PER_TASK)
+    with ExitStack() as changes:
+        for name, value in settings.items():
+            changes.enter_context(temporary_setting(spark, name, str(value)))
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
@@ -155,5 +181,10 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")

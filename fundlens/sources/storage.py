@@ -1,5 +1,7 @@
 """Small file operations on any store that Spark can reach (HDFS, object stores, local disk)."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_of(spark: SparkSession, file: str) -> int:
+    """The number of bytes in a file, given by its URI as ``DataFrame.inputFiles`` spells it."""
+    file_system, path = _resolve(spark, unquote(file))
+    return file_system.getFileStatus(path).getLen()
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write a small UTF-8 file."""
     file_system, path = _resolve(spark, location)

@@ -5,7 +5,9 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from fundlens import runtime
 from fundlens.cleaning import prices
+from fundlens.models.lapse import paying_investors
 from fundlens.operators import repeats
 from fundlens.plans.cleaning import clean_dataset
 from fundlens.sources import csv_files, schemas
@@ -14,6 +16,13 @@ from fundlens.warehouse.rows import fact_nav, fact_transactions
 from tests.support import day, frame, moment, raw_transaction, tuples
 
 
+def shuffle_metrics(plan, name: str) -> list[int]:
+    """One metric of every shuffle in a plan that ran without adaptive execution."""
+    own = [plan.metrics().apply(name).value()] if plan.nodeName() == "Exchange" else []
+    children = [plan.children().apply(place) for place in range(plan.children().size())]
+    return own + [value for child in children for value in shuffle_metrics(child, name)]
+
+
 def test_cleaned_datasets_are_gzipped_unless_plain_text_is_asked_for(spark, tmp_path):
     session = spark.newSession()
     rows, folder = frame(session, "branch string", [("Pune",)]), OutputFolder(session, tmp_path)
@@ -54,3 +63,34 @@ def test_what_one_task_wrote_as_csv_is_read_back_by_several(spark, tmp_path):
     per_file = stored.groupBy("_metadata.file_name").count()
     assert tuples(per_file, "count") == [(100_000,), (250_000,), (250_000,)]
     assert stored.rdd.getNumPartitions() > 1
+
+
+def test_payments_are_not_shuffled_once_per_snapshot(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    # Each of 50 investors pays twice a day, on 20 days.
+    payments = spark.range(0, 2000, 1, 20).select(
+        (F.col("id") % 50).alias("investor_id"),
+        F.lit(None).cast("long").alias("amfi_code"),
+        F.date_add(F.lit(day(0)), (F.col("id") / 100).cast("int")).alias("transaction_date"),
+        F.lit("SIP").alias("transaction_type"),
+    )
+    books = paying_investors(payments, [day(20 + later) for later in range(9)], 90)
+    assert [(row.sip_count, row.last_sip_date) for row in books.collect()] == [(40, day(19))] * 450
+    plan = books._jdf.queryExecution().executedPlan()
+    assert max(shuffle_metrics(plan, "shuffleRecordsWritten")) <= 1000
+
+
+def test_small_tasks_multiply_with_the_input_and_leave_the_session_as_it_was(
+    spark, tmp_path, monkeypatch
+):
+    def tasks():
+        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.select("id").rdd.getNumPartitions(), shuffle_partitions
+
+    monkeypatch.setattr(runtime, "SCAN_BYTES_PER_TASK", 10_000)
+    monkeypatch.setattr(runtime, "SHUFFLE_BYTES_PER_TASK", 10_000)
+    rows = OutputFolder(spark, tmp_path).write_parquet("many ids", spark.range(0, 50_000, 1, 1))
+    before = tasks()
+    with runtime.small_tasks(spark, rows):
+        assert min(tasks()) > 10 > max(before)
+    assert tasks() == before
