@@ -112,12 +112,14 @@ def csv_writer(rows: DataFrame, compress: bool = False) -> DataFrameWriter:
 def _inspect_files(lines: DataFrame) -> tuple[list[str], list[str]]:
     """The column names, and the files in which some line ends inside quotes."""
     record = F.col("record")
+    is_open = record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)
     files = (
         lines.where(strip(record) != "")
         .groupBy("file")
         .agg(
             F.min_by(record, "place").alias("header"),
-            F.bool_or(record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES)).alias("tangled"),
+            # With a set among the aggregates Spark groups by hashing, and does not sort every line.
+            F.array_contains(F.collect_set(is_open), True).alias("tangled"),
         )
     )
     tangled = F.collect_list(F.when(F.col("tangled"), F.col("file")))

@@ -94,3 +94,19 @@ def test_small_tasks_multiply_with_the_input_and_leave_the_session_as_it_was(
     with runtime.small_tasks(spark, rows):
         assert min(tasks()) > 10 > max(before)
     assert tasks() == before
+
+
+def test_gzipped_csv_is_inspected_without_sorting_its_lines(spark, tmp_path, monkeypatch, capsys):
+    def explain_and_collect(rows):
+        rows.explain()
+        return collect(rows)
+
+    frame_type = type(spark.range(0))
+    collect = frame_type.collect
+    monkeypatch.setattr(frame_type, "collect", explain_and_collect)
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'id,note\n1,"two\nlines"\n'))
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"id,note\n2,plain\n"))
+    records = csv_files.read_records(spark, str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "min_by" in plan and "Sort" not in plan
+    assert tuples(csv_files.well_formed(records)) == [("1", "two\nlines"), ("2", "plain")]
