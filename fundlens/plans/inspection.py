@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundlens.plans.summaries import summary
 from fundlens.quality import violations
 from fundlens.quality.profile import PROFILE_SCHEMA, profile_dataset
-from fundlens.runtime import run_concurrently
+from fundlens.runtime import run_concurrently, small_tasks
 from fundlens.sources import schemas
 from fundlens.sources.folders import InputFolder, OutputFolder
 
@@ -32,11 +32,11 @@ def profile_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     Sample rows are logged, and so are warnings about missing datasets, gaps and repeats.
     """
     inputs = InputFolder(spark, raw_dir)
-    actions = {
-        layout.name: partial(_profile, inputs, layout)
-        for layout in inputs.available(schemas.FLAT_DATASETS)
-    }
-    profiles = run_concurrently(spark, actions).values()
+    layouts = inputs.available(schemas.FLAT_DATASETS)
+    inputs.require(*layouts)
+    actions = {layout.name: partial(_profile, inputs, layout) for layout in layouts}
+    with small_tasks(spark, *map(inputs.read_as_delivered, layouts)):
+        profiles = run_concurrently(spark, actions).values()
     return summary(spark, [column for profile in profiles for column in profile], PROFILE_SCHEMA)
 
 

@@ -1,8 +1,12 @@
 """Shape, missing values and repeated rows of a dataset."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlens.operators.repeats import split_repeats
+
 PROFILE_SCHEMA = (
     "dataset string, column_name string, column_position int, data_type string,"
     " missing_count bigint, row_count bigint, column_count int, duplicate_rows bigint"
@@ -10,13 +14,16 @@ PROFILE_SCHEMA = (
 
 
 def profile_dataset(name: str, rows: DataFrame) -> DataFrame:
-    """One row per column, in ``PROFILE_SCHEMA``, from a single pass over the data.
+    """One row per column, in ``PROFILE_SCHEMA``.
 
     Null, NaN and empty text count as missing. ``duplicate_rows`` counts the rows beyond the first
-    of each set of equal ones.
+    of each set of equal ones. Only rows that may share their hash are shuffled, to be compared in
+    all columns.
     """
     types = {f"column_{place}": data_type for place, (_, data_type) in enumerate(rows.dtypes)}
-    versions = rows.toDF(*types).groupBy(*types).agg(F.count("*").alias("copies"))
+    doubtful, lone = split_repeats(rows.toDF(*types), _row_hash(types))
+    compared = doubtful.groupBy(*types).agg(F.count("*").alias("copies"))
+    versions = compared.union(lone.withColumn("copies", F.lit(1)))
     totals = versions.agg(
         _rows_where(F.lit(True)).alias("row_count"),
         F.count("*").alias("distinct_rows"),
@@ -35,6 +42,12 @@ def profile_dataset(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash(types: dict[str, str]) -> Column:
+    """The same for equal rows. That would not hold with maps or collated text in it."""
+    hashable = [name for name, kind in types.items() if not re.search("map<|collate", kind)]
+    return F.xxhash64(F.lit(0), *hashable)
+
+
 def _rows_where(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
 

@@ -1,6 +1,7 @@
 """How much the jobs write, shuffle and hand to one task. All rows are made up for the tests."""
 
 import gzip
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from fundlens.cleaning import prices
 from fundlens.models.lapse import paying_investors
 from fundlens.operators import repeats
 from fundlens.plans.cleaning import clean_dataset
+from fundlens.quality.profile import profile_dataset
 from fundlens.sources import csv_files, schemas
 from fundlens.sources.folders import OutputFolder
 from fundlens.warehouse.rows import fact_nav, fact_transactions
@@ -110,3 +112,15 @@ def test_gzipped_csv_is_inspected_without_sorting_its_lines(spark, tmp_path, mon
     plan = capsys.readouterr().out
     assert "min_by" in plan and "Sort" not in plan
     assert tuples(csv_files.well_formed(records)) == [("1", "two\nlines"), ("2", "plain")]
+
+
+def test_a_profile_compares_only_the_rows_that_may_repeat(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    wide = [(f"{number:01000d}", None, 1.0) for number in range(1000)]
+    equal = [("a", "a", number) for number in (0.0, -0.0, math.nan, -math.nan)]
+    hashed_alike = [("b", None, None), (None, "b", None)]
+    rows = frame(spark, "one string, other string, number double", wide + equal + hashed_alike)
+    profile = profile_dataset("notes", rows)
+    found = [(row.missing_count, row.row_count, row.duplicate_rows) for row in profile.collect()]
+    assert found == [(1, 1006, 2), (1001, 1006, 2), (4, 1006, 2)]
+    assert sum(shuffle_metrics(profile._jdf.queryExecution().executedPlan(), "dataSize")) < 100_000
